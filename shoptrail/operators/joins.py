@@ -1,0 +1,48 @@
+"""A join that spreads the rows of very frequent keys over many tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 500_000
+MAX_SALTED_KEYS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join distinct ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
+
+    A key gets one salt per ``rows_per_salt`` rows, and only the lookup rows of such keys are
+    copied. The list of salted keys is broadcast and holds the ``MAX_SALTED_KEYS`` most frequent at
+    most; a key beyond them has under a ten-thousandth of the rows and is joined unsalted. Salts are
+    hashes of the row, so a retried task sends every row to the same place.
+
+    Adaptive execution cannot do this for us when the lookup is an aggregate on the join key.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of lookup rows")
+    digest = F.xxhash64(*keys).alias("_digest")
+    salted_keys = F.broadcast(
+        rows.groupBy(digest)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_digest")
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", digest).join(salted_keys, "_digest", "left")
+
+    salt = F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    spread = with_salts(rows).select(*rows.columns, salt)
+    copied = with_salts(lookup).select(*lookup.columns, every_salt)
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
