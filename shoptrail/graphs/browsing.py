@@ -75,11 +75,12 @@ def purchase_chances(source: DataFrame) -> DataFrame:
             F.sum(F.expr("if(source <=> target, 0, moves)")).alias("departures"),
         )
     )
-    edges = salted_join(moves.where("source <> target"), pages.drop("buys"), ["source"])
-    chances = settle(
-        pages.selectExpr("source AS node", "buys / departures AS base"),
-        materialize(edges.selectExpr("source", "target", "moves / departures AS weight")),
+    # A page inherits its chance from the pages after it, so values flow against the moves.
+    edges = salted_join(moves.where("source <> target"), pages.drop("buys"), ["source"]).selectExpr(
+        "target AS source", "source AS target", "moves / departures AS weight"
     )
+    nodes = pages.selectExpr("source AS node", "buys / departures AS base")
+    chances = settle(nodes, materialize(edges))
     return pages.join(chances, F.col("source") == F.col("node")).selectExpr(
         "source AS product_id", "move_count", "least(greatest(value, 0), 1) AS buy_chance"
     )

@@ -14,7 +14,7 @@ ml AS (
 finished AS (SELECT dataset, count(*) AS total FROM (FROM published UNION ALL FROM ml) GROUP BY ALL)
 SELECT dataset,
        if(dataset = 'core_data', (SELECT count(*) FROM held), 0) AS rows_before,
-       if(dataset = 'core_data', total, 0) AS rows_at_stop,
+       if(dataset = 'core_data', coalesce(total, 0), 0) AS rows_at_stop,
        coalesce(total, 0) AS rows_after
 FROM (
     VALUES ('core_data'), ('revenue_data'), ('free_product_data'), ('error_values'), ('ml_data')

@@ -1,12 +1,16 @@
 """Builders for small inputs, and comparisons of results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.rows import literal_rows
@@ -94,6 +98,32 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     """Assert that rows are those of a DuckDB statement, with columns matched by name."""
-    expected = duck(folder).sql(statement)
-    assert sorted(actual.columns) == sorted(expected.columns)
-    assert_rows(actual.select(*expected.columns), expected.fetchall())
+    connection = duck(folder)
+    connection.register("actual", actual.toArrow())
+    connection.execute(f"CREATE TABLE expected AS {statement}")
+    assert sorted(actual.columns) == sorted(connection.table("expected").columns)
+    columns = ", ".join(f'"{name}"' for name in actual.columns)
+
+    def only_in(one: str, other: str) -> list[tuple]:
+        difference = f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}"
+        return connection.sql(difference).fetchall()
+
+    assert_rows(only_in("actual", "expected"), only_in("expected", "actual"))
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Make one call of a method fail before it does anything, and expect the block to fail too."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="on purpose"):
+        yield
