@@ -20,8 +20,8 @@ from shoptrail.functions.actions import (
 from shoptrail.functions.categories import main_category
 from shoptrail.functions.prices import is_finite, unsigned_zero
 from shoptrail.functions.times import elapsed_seconds
-from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordered import Running, time_band, with_next_match, with_running
+from shoptrail.operators.skew import for_hot_keys, salted_join
 from shoptrail.session import materialize
 
 JOURNEY = [*SESSION, "product_id"]
@@ -36,10 +36,10 @@ def time_of(*event_types: str) -> Column:
     return F.when(is_type(*event_types), F.col("event_time"))
 
 
-def purchase_times(source: DataFrame) -> DataFrame:
+def _purchases(source: DataFrame) -> DataFrame:
     """Each user, product and ``purchased_at`` of a purchase, once."""
     bought = source.where(is_type(PURCHASE) & has("event_time", *INTEREST))
-    return bought.select(*INTEREST, F.col("event_time").alias("purchased_at")).distinct()
+    return materialize(bought.selectExpr(*INTEREST, "event_time AS purchased_at").distinct())
 
 
 def summarise_sessions(source: DataFrame) -> DataFrame:
@@ -85,9 +85,10 @@ def funnel(source: DataFrame) -> DataFrame:
         F.count("*").alias("viewed"),
         F.count_if(F.expr("last_cart >= first_view.event_time")).alias("carted"),
     )
-    carts = rows.where(is_type(CART)).select(*JOURNEY, "event_time").distinct()
+    carts = rows.where(is_type(CART)).select(*JOURNEY, "event_time")
+    bought = journeys.where(has("last_cart", "last_purchase"))
     completed = (
-        salted_join(carts, journeys.where(has("last_cart", "last_purchase")), JOURNEY)
+        salted_join(carts.distinct(), bought, JOURNEY, count_in=carts)
         .where("event_time BETWEEN first_view.event_time AND last_purchase")
         .groupBy("main_category")
         .agg(F.count_distinct(*JOURNEY).alias("purchased"))
@@ -113,7 +114,7 @@ def left_in_cart(source: DataFrame, recovery: timedelta = WEEK) -> DataFrame:
         .where("cart IS NOT NULL AND (emptied_at IS NULL OR emptied_at < cart.event_time)")
         .select(*JOURNEY, F.col("cart.event_time").alias("carted_at"), "cart.price")
     )
-    recoveries = purchase_times(source).withColumnRenamed("purchased_at", "recovered_at")
+    recoveries = _purchases(source).withColumnRenamed("purchased_at", "recovered_at")
     return with_next_match(abandoned, recoveries, INTEREST, "carted_at", "recovered_at", recovery)
 
 
@@ -124,13 +125,14 @@ def views_before_purchases(source: DataFrame, lookback: timedelta = WEEK) -> Dat
     The running counts at the two marks give the views in between, so no purchase is ever paired
     with its views. At equal times, ``side`` sorts an opening before the views and a closing after.
     """
-    purchases = materialize(purchase_times(source))
-    every_view = (
-        distinct_events(source.where(is_type(VIEW) & has(*INTEREST)))
+    purchases = _purchases(source)
+    every_view = source.where(is_type(VIEW) & has(*INTEREST))
+    bought = purchases.select(*INTEREST).distinct()
+    views = (
+        salted_join(distinct_events(every_view), bought, INTEREST, "left_semi", count_in=every_view)
         .groupBy(*INTEREST, F.col("event_time").alias("viewed_at"))
         .agg(F.count("*").alias("views"))
     )
-    views = salted_join(every_view, purchases.select(*INTEREST).distinct(), INTEREST, "left_semi")
     closes = F.col("purchased_at")
     marks = F.stack(F.lit(2), closes - F.lit(lookback), F.lit(-1), closes, F.lit(1))
     timeline = purchases.select("*", marks.alias("time", "side")).unionByName(
@@ -143,7 +145,7 @@ def views_before_purchases(source: DataFrame, lookback: timedelta = WEEK) -> Dat
             timeline,
             INTEREST,
             ["time", "side"],
-            time_band("time"),
+            for_hot_keys(time_band("time"), timeline, INTEREST),
             views_so_far=Running(F.sum, "views"),
             view_before=Running(F.max, "viewed_at"),
             view_after=Running(F.min, "viewed_at", ahead=True),

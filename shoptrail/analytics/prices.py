@@ -8,6 +8,7 @@ from shoptrail.functions.actions import CART, PURCHASE, VIEW, has, is_type
 from shoptrail.functions.categories import main_category
 from shoptrail.functions.prices import is_chargeable, is_free, is_positive, unsigned_zero
 from shoptrail.operators.ordered import exact_quantiles, time_band, with_next, with_previous
+from shoptrail.operators.skew import for_hot_keys
 from shoptrail.session import materialize
 
 # An elasticity this close to zero is floating-point noise.
@@ -42,17 +43,15 @@ def giveaways(source: DataFrame) -> DataFrame:
 
 def price_periods(source: DataFrame) -> DataFrame:
     """Each product's prices as gapless validity periods. At one instant the greatest price holds."""
-    product = ["product_id"]
-    prices = (
-        source.where(has("event_time", "product_id") & is_chargeable())
-        .groupBy("product_id", F.col("event_time").alias("valid_from"))
-        .agg(F.max(unsigned_zero()).alias("price"))
+    product, order = ["product_id"], ["valid_from"]
+    priced = source.where(has("event_time", "product_id") & is_chargeable())
+    prices = priced.groupBy("product_id", F.col("event_time").alias("valid_from")).agg(
+        F.max(unsigned_zero()).alias("price")
     )
-    band = time_band("valid_from")
-    changes = with_previous(prices, product, ["valid_from"], band, previous_price="price").where(
-        "price IS DISTINCT FROM previous_price"
-    )
-    periods = with_next(changes, product, ["valid_from"], band, valid_to="valid_from")
+    band = for_hot_keys(time_band("valid_from"), priced, product)
+    compared = with_previous(prices, product, order, band, previous_price="price")
+    changes = compared.where("price IS DISTINCT FROM previous_price")
+    periods = with_next(changes, product, order, band, valid_to="valid_from")
     return periods.select("product_id", "valid_from", "valid_to", "price", "previous_price")
 
 

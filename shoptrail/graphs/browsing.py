@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import PURCHASE, SESSION, VIEW, has, in_session, is_type
-from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordered import time_band, with_next
 from shoptrail.operators.propagation import settle
+from shoptrail.operators.skew import for_hot_keys, salted_join
 from shoptrail.session import materialize
 
 _PATH_ORDER = ["event_time", "product_id"]
 
 
-def _page_views(source: DataFrame) -> DataFrame:
+def _view_rows(source: DataFrame) -> DataFrame:
+    return source.where(is_type(VIEW) & in_session() & has("product_id"))
+
+
+def _stops(view_rows: DataFrame) -> DataFrame:
     """One row per session, time and product, with its number of distinct view events."""
-    views = distinct_events(source.where(is_type(VIEW) & in_session() & has("product_id")))
-    return views.groupBy(*SESSION, *_PATH_ORDER).agg(F.count("*").alias("views"))
+    views = distinct_events(view_rows).groupBy(*SESSION, *_PATH_ORDER)
+    return views.agg(F.count("*").alias("views"))
 
 
-def _with_next_product(views: DataFrame) -> DataFrame:
-    return with_next(views, SESSION, _PATH_ORDER, time_band(), next_product="product_id")
+def _with_next_product(stops: DataFrame, view_rows: DataFrame) -> DataFrame:
+    band = for_hot_keys(time_band(), view_rows, SESSION)
+    return with_next(stops, SESSION, _PATH_ORDER, band, next_product="product_id")
 
 
 def pagerank(source: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -29,8 +34,9 @@ def pagerank(source: DataFrame, damping: float = 0.85) -> DataFrame:
     Jumps, and moves out of dead ends, go to all products alike. They only scale the scores, so
     they are left out of the iteration and restored by normalising at the end.
     """
+    views = _view_rows(source)
     moves = materialize(
-        _with_next_product(_page_views(source)).groupBy("product_id", "next_product").count()
+        _with_next_product(_stops(views), views).groupBy("product_id", "next_product").count()
     )
     links = moves.where("product_id <> next_product").toDF("source", "target", "moves")
     departures = links.groupBy("source").agg(F.sum("moves").alias("departures"))
@@ -51,16 +57,17 @@ def purchase_chances(source: DataFrame) -> DataFrame:
     A session's path ends with its first purchase, or else when it leaves. A move from a page to
     itself only delays the outcome, so it counts in ``move_count`` but not in the walk.
     """
-    first_purchases = (
+    views = _view_rows(source)
+    first_purchases = materialize(
         source.where(is_type(PURCHASE) & in_session() & has("event_time"))
         .groupBy(*SESSION)
         .agg(F.min("event_time").alias("bought_at"))
     )
-    paths = salted_join(materialize(_page_views(source)), first_purchases, SESSION, "left").where(
+    paths = salted_join(_stops(views), first_purchases, SESSION, "left", count_in=views).where(
         "bought_at IS NULL OR event_time <= bought_at"
     )
     moves = materialize(
-        _with_next_product(paths)
+        _with_next_product(paths, views)
         .groupBy(F.col("product_id").alias("source"), F.col("next_product").alias("target"))
         .agg(
             F.sum("views").alias("views"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import SESSION, has, in_session
 from shoptrail.operators.components import component_roots
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 

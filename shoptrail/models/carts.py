@@ -11,7 +11,7 @@ from shoptrail.functions.actions import CART, PURCHASE, has, in_session, is_type
 from shoptrail.functions.prices import is_positive
 from shoptrail.functions.times import day_of, midnight
 from shoptrail.models.classifier import Classifier
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 FEATURES = ("log_price", "unpriced", "user_record", "product_record")

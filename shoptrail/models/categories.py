@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.datasets.extract import distinct_events
+from shoptrail.datasets.extract import timed_rows
 from shoptrail.functions.actions import SESSION, has
 from shoptrail.functions.categories import first_level
 from shoptrail.functions.prices import is_positive
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 # What one clue of each kind is worth. A product has many sessions, but few brands and prices.
@@ -65,9 +65,9 @@ def impute_categories(source: DataFrame) -> DataFrame:
     Every clue votes for the categories of the other products that share it. A product's own
     category is taken out of all counts, so the known products show how good the predictions are.
     """
-    events = materialize(distinct_events(source.where(has("product_id"))))
-    products = materialize(known_categories(events))
-    clues = materialize(salted_join(_clues(events), products, ["product_id"]))
+    rows = timed_rows(source.where(has("product_id")))
+    products = materialize(known_categories(rows.distinct()))
+    clues = materialize(salted_join(_clues(rows), products, ["product_id"], count_in=rows))
     ballots = (
         clues.where(has("known_category"))
         .groupBy("clue", F.col("known_category").alias("category"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import SESSION, has, in_session
 from shoptrail.models.categories import known_categories
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 DIMENSIONS = 32

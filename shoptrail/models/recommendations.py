@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shoptrail.datasets.extract import before_day, timed_rows
 from shoptrail.functions.actions import has
 from shoptrail.models.categories import known_categories
-from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordered import top_per_key, with_positions
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 TASTE_SHARE = 0.4

@@ -7,7 +7,7 @@ the number of edges never grows. No node's neighbours are ever gathered in one p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 

@@ -11,14 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordered import Running, top_per_key, with_running
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize
 
 MAX_LISTED = 32
 
-# Joins against large groups multiply their rows, so they are salted much more finely than others.
-_ROWS_PER_SALT = 1_000
 _BANDS_PER_SIZE = 64
 
 # The number of groups that two items must share, given the supports of the rarer and the commoner
@@ -132,7 +130,7 @@ class Memberships:
             indexed = indexed.join(_first_of_twins(rows, best_partners + 1), "item", "left_semi")
         indexed = indexed.select("group", F.col("member").alias("partner"))
         return (
-            salted_join(probes, indexed, ["group"], rows_per_salt=_ROWS_PER_SALT)
+            salted_join(probes, indexed, ["group"], fan_out=MAX_LISTED)
             .where("member.item <> partner.item")
             .select(F.least("member", "partner"), F.greatest("member", "partner"), F.lit(0))
         )

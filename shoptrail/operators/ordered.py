@@ -2,8 +2,9 @@
 
 A plain window sends all rows of a key to one task. These operators cut each key's rows into
 *bands* along the sort order, work inside each band, and pass only a row or two per band through a
-second window that connects the bands. A band is any non-null expression that never decreases in
-the sort order, such as ``time_band`` or ``value_band``.
+second window that connects the bands. A band is any expression that never decreases in the sort
+order, such as ``time_band`` or ``value_band``. A key whose band is null throughout is not cut and
+skips the second window; ``skew.for_hot_keys`` makes that so for all ordinary keys.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import time_slot
+from shoptrail.operators.skew import for_hot_keys
 from shoptrail.session import materialize
 
 TIME_BAND_WIDTH = timedelta(minutes=10)
@@ -77,7 +79,8 @@ def with_running(
         return total.aggregate(name).over(window)
 
     carried = (
-        banded.groupBy(*keys, "_band")
+        banded.where("_band IS NOT NULL")
+        .groupBy(*keys, "_band")
         .agg(*[total.aggregate(name).alias(name) for name, total in totals.items()])
         .withColumns({name: across_bands(name, total) for name, total in totals.items()})
         .where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
@@ -111,17 +114,18 @@ def _with_neighbour(
     across_bands = Window.partitionBy(*keys).orderBy(*sort)
     linked = rows.withColumn("_band", band).withColumns(
         {
-            "_opens": F.row_number().over(inside_band) == 1,
+            "_opens": F.lag("_band").over(inside_band).isNull(),
             "_closes": F.lead("_band").over(inside_band).isNull(),
             **{name: F.lag(source).over(inside_band) for name, source in sources.items()},
         }
     )
     openers = (
-        linked.where("_opens OR _closes")
+        linked.where("_band IS NOT NULL AND (_opens OR _closes)")
         .withColumns({name: F.lag(source).over(across_bands) for name, source in sources.items()})
         .where("_opens")
     )
-    return linked.where("NOT _opens").unionByName(openers).drop("_band", "_opens", "_closes")
+    others = linked.where("_band IS NULL OR NOT _opens")
+    return others.unionByName(openers).drop("_band", "_opens", "_closes")
 
 
 def with_previous(
@@ -149,16 +153,18 @@ def with_next_match(
     """Forward as-of join: add the key's earliest ``match_time`` at or after ``row_time``.
 
     It is null unless it follows ``within`` the given time, the end included. Both sides are
-    sorted together, so the work is linear where a range join would pair every row of a key.
+    sorted together, so the work is linear where a range join would pair every row of a key. Both
+    are read once more to find the hot keys.
     """
     timeline = rows.withColumn("_time", F.col(row_time)).unionByName(
         matches.select(*keys, match_time, F.col(match_time).alias("_time")),
         allowMissingColumns=True,
     )
     earliest = {match_time: Running(F.min, match_time, ahead=True)}
+    band = for_hot_keys(time_band("_time"), timeline, keys)
     in_time = F.col(match_time) <= F.col(row_time) + F.lit(within)
     return (
-        with_running(timeline, keys, ["_time"], time_band("_time"), **earliest)
+        with_running(timeline, keys, ["_time"], band, **earliest)
         .where(F.col(row_time).isNotNull())
         .select(*rows.columns, F.when(in_time, F.col(match_time)).alias(match_time))
     )
@@ -176,31 +182,24 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per key and value of a finite numeric column, placed among the key's rows.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, **percents: int
+) -> DataFrame:
+    """Per key, the smallest finite values that given percentages of its rows do not exceed.
 
-    ``equal``, ``below`` and ``above`` count the rows with that, a smaller and a greater value.
+    Rows are reduced to a count per value first. They are read once more to find the hot keys.
     """
-    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("equal"))
     ranked = with_running(
-        counts,
+        rows.groupBy(*keys, column).count(),
         keys,
         [column],
-        value_band(column),
-        below=Running(F.sum, "equal"),
-        above=Running(F.sum, "equal", ahead=True),
+        for_hot_keys(value_band(column), rows, keys),
+        at_most=Running(F.sum, "count"),
+        at_least=Running(F.sum, "count", ahead=True),
     )
-    return ranked.withColumns({side: F.col(side) - F.col("equal") for side in ("below", "above")})
-
-
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, **percents: int
-) -> DataFrame:
-    """Per key, the smallest values that the given percentages of its rows do not exceed."""
-    reached = F.col("below") + F.col("equal")
-    total = reached + F.col("above")
+    total = F.col("at_most") + F.col("at_least") - F.col("count")
     quantiles = [
-        F.min(F.when(reached * 100 >= total * percent, F.col(column))).alias(name)
+        F.min(F.when(F.col("at_most") * 100 >= total * percent, F.col(column))).alias(name)
         for name, percent in percents.items()
     ]
-    return value_ranks(rows, keys, column).groupBy(*keys).agg(*quantiles)
+    return ranked.groupBy(*keys).agg(*quantiles)

@@ -1,24 +1,25 @@
 """Propagates values along weighted edges until they settle, as in random-walk models.
 
 The values satisfy ``value(n) = base(n) + sum of weight * value(m) over the edges from m to n``.
-Plain iteration needs one shuffle per step and crawls where walks linger. So each cycle takes a few
-steps and then jumps to the combination of them that leaves the least error, which is restarted
-GMRES (Saad and Schultz, 1986). Only a small matrix of inner products leaves the executors.
+Plain iteration needs one shuffle per step and crawls where walks linger. So each cycle keeps a few
+successive estimates and jumps to the mix of them that would change least, which is reduced rank
+extrapolation (Sidi, 1991). Only a small matrix of inner products leaves the executors.
 """
 
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import HOT_KEY_ROWS, salted_join
 from shoptrail.session import materialize, temporary_folder
 
-STEPS_PER_CYCLE = 8
+# The steps of a sweep form one plan, so they share one shuffle of the edges.
+STEPS_PER_SWEEP = 4
+SWEEPS_PER_CYCLE = 5
 MAX_CYCLES = 500
-EDGES_PER_SALT = 500_000
-
-_STEPS = [f"step{number}" for number in range(STEPS_PER_CYCLE + 1)]
 
 
 class NotConverged(RuntimeError):
@@ -26,12 +27,9 @@ class NotConverged(RuntimeError):
 
 
 def settle(
-    nodes: DataFrame,
-    edges: DataFrame,
-    tolerance: float = 1e-11,
-    edges_per_salt: int = EDGES_PER_SALT,
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, edges_per_salt: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """The ``value`` of each ``node``, once no node's equation is off by more than ``tolerance``.
+    """The ``value`` of each ``node``, to within about ``tolerance * (1 + value)``.
 
     ``nodes`` has ``node`` and ``base``; ``edges`` has ``source``, ``target`` and ``weight``, with
     both ends among the nodes. A node with many outgoing edges is salted, once for all steps.
@@ -39,68 +37,70 @@ def settle(
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
         F.ceil(F.count("*") / edges_per_salt).alias("salts")
     )
+    bases = nodes.join(degrees, "node", "left").selectExpr(
+        "node", "coalesce(salts, 1) AS salts", "double(base) AS value"
+    )
     with temporary_folder(nodes.sparkSession, "propagation") as folder:
-        start = nodes.join(degrees, "node", "left").selectExpr(
-            "node", "coalesce(salts, 1) AS salts", "0D AS value", "double(base) AS step0"
+        values = bases = materialize(bases, folder)
+        hubs = bases.where("salts > 1").selectExpr("node AS source", "salts")
+        salted = salted_join(edges, hubs, ["source"], "left").selectExpr(
+            "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
         )
-        state = materialize(start, folder)
-        hubs = state.where("salts > 1").selectExpr("node AS source", "salts")
-        salt = F.pmod(F.xxhash64("target"), F.coalesce("salts", F.lit(1))).alias("salt")
-        salted = materialize(edges.join(hubs, "source", "left").select(*edges.columns, salt), folder)
+        salted = materialize(salted, folder)
         for _ in range(MAX_CYCLES):
-            walked = materialize(_walk(state, salted), folder)
-            state = _advance(walked, _best_mix(walked))
-            if state.where(~(F.abs("step0") <= tolerance)).isEmpty():
-                return materialize(state.selectExpr("node", "value + step0 AS value"))
-    raise NotConverged(f"no fixed point within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
-
+            estimates = [values.drop("error")]
+            for _ in range(SWEEPS_PER_CYCLE):
+                estimates.append(materialize(_sweep(estimates[-1], bases, salted), folder))
+            values = _extrapolate(materialize(_side_by_side(estimates), folder))
+            if values.where(F.col("error") / (1 + F.abs("value")) > tolerance).isEmpty():
+                return materialize(values.select("node", "value"))
+    raise NotConverged(f"the values still move after {MAX_CYCLES} cycles")
+
+
+def _sweep(values: DataFrame, bases: DataFrame, edges: DataFrame) -> DataFrame:
+    for _ in range(STEPS_PER_SWEEP):
+        values = (
+            values.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "value")
+            .join(edges, ["source", "salt"])
+            .selectExpr("target AS node", "1L AS salts", "weight * value AS value")
+            .union(bases)
+            .groupBy("node")
+            .agg(F.max("salts").alias("salts"), F.sum("value").alias("value"))
+        )
+    return values
 
-def _walk(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add a column per step, for where the unsettled remainder ``step0`` has flowed by then.
 
-    Every node keeps its earlier columns over an extra edge to itself. Each step thus reads the one
-    before it just once, and the plan grows linearly.
-    """
-    self_edges = state.selectExpr("node AS source", "node AS target", "0L AS salt")
-    routes = edges.unionByName(self_edges, allowMissingColumns=True)
-    for last, step in zip(_STEPS, _STEPS[1:]):
-        kept = [f"max(if(weight IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:]]
-        flow = f"coalesce(sum(weight * {last}), 0) AS {step}"
-        state = (
-            state.selectExpr("*", "node AS source", "explode(sequence(0, salts - 1)) AS salt")
-            .join(routes, ["source", "salt"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, [*kept, flow]))
-        )
-    return state
+def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
+    """One row per node with its successive estimates as ``x0``, ``x1`` and so on."""
+    names = [f"x{number}" for number in range(len(estimates))]
+    named = [rows.withColumn("name", F.lit(name)) for name, rows in zip(names, estimates)]
+    return reduce(DataFrame.union, named).groupBy("node", "salts").pivot("name", names).sum("value")
 
 
-def _best_mix(walked: DataFrame) -> np.ndarray:
-    """Weights for the steps, summing to 1, whose mix is the smallest remainder."""
-    places = list(combinations_with_replacement(range(len(_STEPS)), 2))
-    sums = walked.selectExpr(*[f"coalesce(sum(step{i} * step{j}), 0)" for i, j in places]).first()
-    products = np.zeros((len(_STEPS), len(_STEPS)))
-    for (i, j), total in zip(places, sums, strict=True):
-        products[i, j] = products[j, i] = total
+def _extrapolate(estimates: DataFrame) -> DataFrame:
+    """The best mix of the estimates as ``value``, with an estimate of its ``error``.
 
-    plain_steps, lengths = np.eye(len(_STEPS))[-1], np.sqrt(products.diagonal())
+    Large weights mean that values creep, so a small change may still hide a large error.
+    """
+    changes = [f"(x{sweep + 1} - x{sweep})" for sweep in range(SWEEPS_PER_CYCLE)]
+    sums = [f"coalesce(sum({one} * {other}), 0)" for one, other in product(changes, changes)]
+    mix = _least_change_mix(np.reshape(estimates.selectExpr(*sums).first(), (len(changes), -1)))
+    weights = [f"{weight:.17e}D" for weight in mix]
+    value = " + ".join(f"{weight} * x{sweep + 1}" for sweep, weight in enumerate(weights))
+    change = " + ".join(f"{weight} * {change}" for weight, change in zip(weights, changes))
+    error = f"abs({change}) * {np.abs(mix).sum():.17e}D"
+    return estimates.selectExpr("node", "salts", f"{value} AS value", f"{error} AS error")
+
+
+def _least_change_mix(products: np.ndarray) -> np.ndarray:
+    """Weights that sum to 1 and make the mix of vectors with these inner products shortest."""
+    identity, lengths = np.eye(len(products)), np.sqrt(products.diagonal())
+    latest_only = identity[-1]
     if not lengths.all():
-        return plain_steps
-    cosines = products / np.outer(lengths, lengths) + 1e-15 * np.eye(len(_STEPS))
+        return latest_only
+    cosines = products / np.outer(lengths, lengths) + 1e-14 * identity
     mix = np.linalg.solve(cosines, 1 / lengths) / lengths
     mix /= mix.sum()
     # Along a long chain no mix gains much, and walking on is the fastest way to its end.
     worthwhile = mix @ products @ mix < min(products[-1, -1], products[0, 0] / 16)
-    return mix if worthwhile else plain_steps
-
-
-def _advance(walked: DataFrame, mix: np.ndarray) -> DataFrame:
-    """Move into ``value`` just so much of each step that the mix is what remains."""
-
-    def combination(weights: np.ndarray) -> str:
-        return " + ".join(f"{weight:.17e}D * {step}" for weight, step in zip(weights, _STEPS))
-
-    settled = np.cumsum(mix[::-1])[::-1][1:]
-    return walked.selectExpr(
-        "node", "salts", f"value + {combination(settled)} AS value", f"{combination(mix)} AS step0"
-    )
+    return mix if worthwhile else latest_only

@@ -7,7 +7,7 @@ from shoptrail.analytics.prices import usual_prices
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import has
 from shoptrail.functions.prices import is_finite, is_free
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS
 from shoptrail.session import materialize
 

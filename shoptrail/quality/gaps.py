@@ -8,6 +8,7 @@ from shoptrail.functions.actions import has
 from shoptrail.functions.faults import has_missing_value
 from shoptrail.functions.prices import unsigned_zero
 from shoptrail.operators.ordered import Running, time_band, with_running
+from shoptrail.operators.skew import for_hot_keys
 from shoptrail.schemas import EVENTS, subset
 
 FILLED = ("category_code", "brand", "price")
@@ -23,8 +24,9 @@ def _known_values(rows: DataFrame) -> DataFrame:
         .withColumns({name: F.when(has(name), F.struct("event_time", name)) for name in FILLED})
     )
     latest = {name: Running(F.max, name) for name in FILLED}
+    band = for_hot_keys(time_band(), rows.where(has("product_id")), ["product_id"])
     return (
-        with_running(sightings, ["product_id"], ["event_time"], time_band(), **latest)
+        with_running(sightings, ["product_id"], ["event_time"], band, **latest)
         .where("has_gap")
         .select(*_MOMENT, *[F.col(f"{name}.{name}").alias(f"known_{name}") for name in FILLED])
     )

@@ -72,7 +72,8 @@ class StagedCsv:
         ``work_folder``.
         """
         rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        parsed = materialize(self._parse(text).withColumn("line_text", rejected_text), work_folder)
+        verdicts = self._parse(text, work_folder).withColumn("line_text", rejected_text)
+        parsed = materialize(verdicts, work_folder)
         return _events(parsed), _rejects(parsed)
 
     def _batch_folder(self, batch_date: date) -> Location:
@@ -82,7 +83,7 @@ class StagedCsv:
         below_root = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?/([^/]+/){{{self.root.depth()}}}", "")
         return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
-    def _parse(self, text: DataFrame) -> DataFrame:
+    def _parse(self, text: DataFrame, work_folder: str | None = None) -> DataFrame:
         """Every line with its verdict. A header is never good: its own names fit no type."""
         value = F.col("value")
         without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
@@ -101,7 +102,7 @@ class StagedCsv:
             .withColumns(layout_columns(F.col("header")))
             .drop("header")
         )
-        return parse_lines(lines.join(materialize(layouts), "file"))
+        return parse_lines(lines.join(materialize(layouts, work_folder), "file"))
 
 
 def _events(parsed: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 
 from shoptrail.session import CHECKPOINT_SETTING, build_session
 from shoptrail.warehouse.store import Warehouse
 from tests.awkward_data import write_awkward_folder
-from tests.support import data_dir
+from tests.support import data_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +38,21 @@ def awkward_folder(tmp_path_factory):
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def as_if_huge(spark):
+    """Sends small rows down the paths meant for large ones: no broadcasts, and many hot keys."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("shoptrail.operators.skew.HOT_KEY_ROWS", 8),
+        patch("shoptrail.warehouse.table.LARGE_TARGET_BYTES", 0),
+    ):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request, awkward_folder):
-    """A data folder: once the sample tables, once small rows full of ties and gaps."""
-    return data_dir("sf0.01") if request.param == "sample" else awkward_folder
+    """A data folder: the sample tables, or rows full of ties and gaps that are treated as huge."""
+    if request.param == "sample":
+        return data_dir("sf0.01")
+    request.getfixturevalue("as_if_huge")
+    return awkward_folder

@@ -127,3 +127,16 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, method, interrupted), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    usual = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from shoptrail.operators.components import component_roots
 from shoptrail.operators.cooccurrence import Memberships
-from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordered import (
     Running,
     exact_quantiles,
@@ -23,7 +22,8 @@ from shoptrail.operators.ordered import (
 )
 from shoptrail.operators.propagation import settle
 from shoptrail.operators.rows import literal_rows
-from tests.support import assert_rows
+from shoptrail.operators.skew import salted_join
+from tests.support import assert_rows, settings
 
 
 @pytest.fixture
@@ -39,17 +39,22 @@ def skewed(table):
     return table("id long, key long, time long, value long", rows)
 
 
-def test_running_aggregates_equal_plain_windows(skewed):
+@pytest.fixture(params=["time div 7", "if(key = 1, time div 7, NULL)"], ids=["all cut", "one cut"])
+def band(request, spark):
+    return F.expr(request.param)
+
+
+def test_running_aggregates_equal_plain_windows(skewed, band):
     past, future = (Window.partitionBy("key").orderBy(order("time")) for order in (F.asc, F.desc))
     totals = {"total": Running(F.sum, "value"), "least": Running(F.min, "value", ahead=True)}
     assert_rows(
-        with_running(skewed, ["key"], ["time"], F.expr("time div 7"), **totals),
+        with_running(skewed, ["key"], ["time"], band, **totals),
         skewed.select("*", F.sum("value").over(past), F.min("value").over(future)),
     )
 
 
-def test_neighbours_equal_lag_and_lead(skewed):
-    window, band = Window.partitionBy("key").orderBy("time", "id"), F.expr("time div 7")
+def test_neighbours_equal_lag_and_lead(skewed, band):
+    window = Window.partitionBy("key").orderBy("time", "id")
     for operator, plain in [(with_previous, F.lag), (with_next, F.lead)]:
         assert_rows(
             operator(skewed, ["key"], ["time", "id"], band, neighbour="value"),
@@ -71,10 +76,17 @@ def test_quantiles_are_exact_across_signs_and_magnitudes(table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(table, skewed, how):
+def test_salting_does_not_change_a_join(table, skewed, how, as_if_huge):
     lookup = table("key int, name string", [(1, "hot"), (1, "twice"), (2, "cold"), (None, "none")])
-    salted = salted_join(skewed, lookup, ["key"], how, rows_per_salt=50)
-    assert_rows(salted, skewed.join(lookup, ["key"], how))
+    assert_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, ["key"], how))
+
+
+def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
+    rows = spark.range(3_000).selectExpr("id", "if(id < 2500, 0, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(row["count"] for row in tasks.collect()) < 750
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(table):

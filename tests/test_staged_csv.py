@@ -13,7 +13,7 @@ from shoptrail.sources.csv_archive import restore_files
 from shoptrail.sources.csv_lines import rejected_lines
 from shoptrail.sources.staged_csv import StagedCsv
 from tests.awkward_data import CSV_FILES
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, settings
 
 HEADER = ",".join(EVENTS.names)
 LINE = "2024-01-15T10:11:12.000Z,view,1,2,a.b,acme,1.5,3,s1"
@@ -29,9 +29,8 @@ def lines(spark):
 
 @pytest.fixture
 def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        yield
 
 
 def test_files_are_restored_byte_for_byte(lines, tmp_path):
