@@ -42,7 +42,7 @@ def giveaways(source: DataFrame) -> DataFrame:
 
 
 def price_periods(source: DataFrame) -> DataFrame:
-    """Each product's prices as gapless validity periods. At one instant the greatest price holds."""
+    """Each product's prices as gapless periods. Of prices seen at once, the greatest holds."""
     product, order = ["product_id"], ["valid_from"]
     priced = source.where(has("event_time", "product_id") & is_chargeable())
     prices = priced.groupBy("product_id", F.col("event_time").alias("valid_from")).agg(

@@ -1,7 +1,8 @@
 WITH abandoned AS (
     SELECT user_id, user_session, product_id,
            max(event_time) FILTER (event_type = 'cart') AS carted_at,
-           last(finite ORDER BY event_time, finite NULLS FIRST) FILTER (event_type = 'cart') AS price
+           last(finite ORDER BY event_time, finite NULLS FIRST)
+               FILTER (event_type = 'cart') AS price
     FROM (SELECT *, if(isfinite(price), price, NULL) AS finite FROM session_events)
     WHERE product_id IS NOT NULL
     GROUP BY user_id, user_session, product_id

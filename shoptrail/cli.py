@@ -17,7 +17,7 @@ from shoptrail.plans.csv_load import load_staged_csv
 from shoptrail.plans.daily import run_daily_load
 from shoptrail.schemas import EVENTS, OBJECT_LISTING
 from shoptrail.session import build_session
-from shoptrail.sources.csv_dataset import write_csv
+from shoptrail.sources.csv_dataset import read_csv, write_csv
 from shoptrail.sources.jdbc import CHUNK_ROWS, EventDatabase
 from shoptrail.sources.parquet import read_parquet
 from shoptrail.sources.staged_csv import StagedCsv
@@ -39,6 +39,8 @@ _OPTIONS = {
     "--retention-days": {"type": int, "default": 0, "help": "the age at which a batch expires"},
     "--table": {"required": True, "choices": list(SCHEMAS)},
     "--files": {"required": True, "help": "a folder whose subfolders hold CSV extracts"},
+    "--csv": {"required": True, "help": "a folder of CSV files in the table's column order"},
+    "--escape": {"default": '"', "help": "the character that escapes a quote inside a field"},
     "--listing": {"required": True, "help": "the store's inventory, as Parquet"},
     "--data": {"required": True, "help": "a data folder"},
     "--to": {"required": True, "help": "the folder to write"},
@@ -101,6 +103,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_csv(Warehouse(spark, args.warehouse).tables[args.table].read(), args.to)
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add to a table the rows that it lacks from a folder of CSV files with headers."""
+    table = Warehouse(spark, args.warehouse).tables[args.table]
+    table.merge(read_csv(spark, args.csv, table.schema, args.escape))
+
+
 def _sweep(spark: SparkSession, args: Namespace) -> None:
     """Divide a store's inventory into kept and expired objects."""
     listing = read_parquet(spark, args.listing, OBJECT_LISTING)
@@ -125,6 +133,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "load-csv": (_load_csv, ["--files", "--warehouse"]),
     "repair": (_repair, ["--warehouse", "--table"]),
     "export": (_export, ["--warehouse", "--table", "--to"]),
+    "import": (_import, ["--warehouse", "--table", "--csv", "--escape"]),
     "sweep": (_sweep, ["--listing", "--run-date", "--retention-days", "--to"]),
     "query": (_query, ["name", "--data", "--to"]),
 }

@@ -4,5 +4,5 @@ from datetime import date
 
 RUN_DATE = date(2024, 1, 16)
 
-# Models learn from the events before this day and are judged on those from it on.
+# Models learn from the events before this day and are evaluated on those from it on.
 TRAINING_CUTOFF = date(2024, 1, 1)

@@ -41,8 +41,9 @@ def pagerank(source: DataFrame, damping: float = 0.85) -> DataFrame:
     links = moves.where("product_id <> next_product").toDF("source", "target", "moves")
     departures = links.groupBy("source").agg(F.sum("moves").alias("departures"))
     weight = (F.col("moves") / F.col("departures") * damping).alias("weight")
-    edges = materialize(salted_join(links, departures, ["source"]).select("source", "target", weight))
-    ranks = settle(moves.selectExpr("product_id AS node", "1 AS base").distinct(), edges)
+    edges = salted_join(links, departures, ["source"]).select("source", "target", weight)
+    nodes = moves.selectExpr("product_id AS node", "1 AS base").distinct()
+    ranks = settle(nodes, materialize(edges))
     arrivals = links.groupBy(F.col("target").alias("node")).agg(F.sum("moves").alias("in_weight"))
     return ranks.join(arrivals, "node", "left").select(
         F.col("node").alias("product_id"),

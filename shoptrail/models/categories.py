@@ -73,13 +73,16 @@ def impute_categories(source: DataFrame) -> DataFrame:
         .groupBy("clue", F.col("known_category").alias("category"))
         .agg(F.count("*").alias("votes"))
         .groupBy("clue")
-        .agg(F.sum("votes").alias("voters"), F.collect_list(F.struct("category", "votes")).alias("cast"))
+        .agg(
+            F.sum("votes").alias("voters"),
+            F.collect_list(F.struct("category", "votes")).alias("per_category"),
+        )
     )
     votes = F.expr("votes - int(category <=> known_category)")
     voters = F.expr("voters - int(known_category IS NOT NULL)")
     winners = (
         salted_join(clues, ballots, ["clue"])
-        .select("*", F.inline("cast"))
+        .select("*", F.inline("per_category"))
         .where(votes > 0)
         .groupBy("product_id", "category")
         .agg(F.round(F.sum(F.col("weight") * votes / (voters + 1)), 6).alias("score"))

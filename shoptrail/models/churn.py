@@ -19,11 +19,12 @@ FEATURES = ("log_active_days", "log_days_absent", "log_earlier_days")
 
 
 def _snapshots(source: DataFrame, cutoff: date) -> DataFrame:
-    """The active users as seen at the cutoff, and at earlier days whose outcome is known by then."""
+    """The active users as of the cutoff, and as of earlier days whose outcome is known by then."""
     as_of_days = [cutoff - step * AWAY_DAYS * DAY for step in range(TRAINING_SNAPSHOTS + 1)]
     needed = on_days(min(as_of_days) - 2 * ACTIVE_DAYS * DAY, cutoff + (AWAY_DAYS - 1) * DAY)
     age = F.datediff("as_of", "day")
-    is_recent, is_earlier = age.between(1, ACTIVE_DAYS), age.between(ACTIVE_DAYS + 1, 2 * ACTIVE_DAYS)
+    is_recent = age.between(1, ACTIVE_DAYS)
+    is_earlier = age.between(ACTIVE_DAYS + 1, 2 * ACTIVE_DAYS)
     return (
         source.where(needed & has("user_id"))
         .select("user_id", day_of().alias("day"))
@@ -45,7 +46,7 @@ def predict_churn(source: DataFrame, cutoff: date, model_path: str) -> DataFrame
     """For each user of the four weeks before the cutoff, the chance of two weeks without them.
 
     The model is trained on the same question asked two and four weeks earlier, and stored. Later
-    events only fill ``churned``, against which the prediction can be judged.
+    events only fill ``churned``, against which the prediction can be checked.
     """
     snapshots = materialize(_snapshots(source, cutoff))
     classifier = Classifier(model_path, FEATURES)

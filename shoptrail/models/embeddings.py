@@ -34,7 +34,7 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
 def embed_products(source: DataFrame, min_sessions: int = MIN_SESSIONS) -> DataFrame:
     """A unit ``embedding`` for each product seen in enough sessions.
 
-    Only co-occurrence shapes the vectors. ``known_category`` is there to judge them by.
+    Only co-occurrence shapes the vectors. ``known_category`` is there to evaluate them.
     """
     rows = source.where(has("event_time", "product_id"))
     visits = materialize(rows.where(in_session()).select(*SESSION, "product_id").distinct())

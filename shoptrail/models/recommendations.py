@@ -35,16 +35,13 @@ def _tastes(met: DataFrame, products: DataFrame) -> DataFrame:
     """
     total = products.select(F.sum("users")).scalar()
     shares = products.groupBy("chart").agg(F.sum("users").alias("chart_users"))
-    per_category = (
+    per_category = materialize(
         salted_join(met, products.select("product_id", "chart"), ["product_id"])
         .groupBy("user_id", "chart")
         .agg(F.count("*").alias("met"))
         .withColumn("met_overall", F.sum("met").over(Window.partitionBy("user_id")))
     )
-    per_category = materialize(per_category)
-    overall = per_category.select(
-        "user_id", F.lit(_ALL_PRODUCTS).alias("chart"), F.col("met_overall").alias("met"), "met_overall"
-    )
+    overall = per_category.withColumns({"chart": F.lit(_ALL_PRODUCTS), "met": F.col("met_overall")})
     evidence = F.coalesce(F.col("met") / (F.col("chart_users") / total), F.lit(0))
     taste = (evidence + TASTE_SMOOTHING) / (F.col("met_overall") + TASTE_SMOOTHING)
     lift = (1 - TASTE_SHARE + TASTE_SHARE * taste) / total
@@ -61,9 +58,10 @@ def _chart_positions(tastes: DataFrame, count: int) -> DataFrame:
     A crawler has met most of the catalogue, so the positions are dealt out in blocks.
     """
     depth, first = F.col("met") + count, F.col("first")
+    block_starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
     block = F.sequence(first, F.least(first + _POSITIONS_PER_ROW - 1, depth))
     return (
-        tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
+        tastes.withColumn("first", F.explode(block_starts))
         .repartition("user_id", "first")
         .select("user_id", "chart", "lift", F.explode(block).alias("position"))
     )

@@ -64,8 +64,8 @@ class Memberships:
         of both its items, by most shared groups and then smallest item.
         """
         needed = required(F.col("rarer.support"), F.col("commoner.support"))
-        firsts = _take_one(self._lists, "rarer")
-        proposals = _take_one(firsts, "commoner").select("rarer", "commoner", F.lit(1).alias("shared"))
+        listed = _take_one(_take_one(self._lists, "rarer"), "commoner")
+        proposals = listed.select("rarer", "commoner", F.lit(1).alias("shared"))
         if self._has_large_groups:
             proposals = proposals.union(self._large_group_proposals(required, best_partners))
         counts = _add_up(proposals.where(F.col("rarer.support") >= needed))
@@ -92,7 +92,8 @@ class Memberships:
         singles = listed.unionByName(self._large.select("group", "item"), allowMissingColumns=True)
         holders = self._grow(singles.select("group", F.array("item").alias("items"), "rest"), pairs)
         while not found[-1].isEmpty():
-            holders = materialize(self._grow(holders.join(found[-1], "items", "left_semi"), pairs))
+            of_frequent_sets = salted_join(holders, found[-1], ["items"], "left_semi")
+            holders = materialize(self._grow(of_frequent_sets, pairs))
             counts = holders.groupBy("items").agg(F.count("*").alias("shared"))
             found.append(materialize(counts.where(F.col("shared") >= min_groups)))
         return reduce(DataFrame.union, found)
@@ -106,7 +107,8 @@ class Memberships:
         if self._has_large_groups:
             partners = pairs.selectExpr("item AS last", "other_item AS item")
             asked = holders.where("rest IS NULL").withColumn("last", F.element_at("items", -1))
-            held = asked.join(partners, "last").join(self._large, ["group", "item"], "left_semi")
+            proposed = salted_join(asked, partners, ["last"], fan_out=MAX_LISTED)
+            held = proposed.join(self._large, ["group", "item"], "left_semi")
             grown = grown.unionByName(held.drop("last"))
         return grown.select("group", F.array_append("items", F.col("item")).alias("items"), "rest")
 
@@ -136,13 +138,13 @@ class Memberships:
         )
 
     def _found_in_large_groups(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and large group that holds it, found from the item with fewer of them."""
+        """One row per pair and large group that holds it, starting at the item that is in fewer."""
         ends = [F.struct(f"{end}.large_groups", f"{end}.item") for end in ("rarer", "commoner")]
         lookups = pairs.where(F.least(*ends)["large_groups"] > 0).withColumns(
             {"start": F.least(*ends)["item"], "item": F.greatest(*ends)["item"]}
         )
         return (
-            lookups.join(self._large.selectExpr("item AS start", "group"), "start")
+            salted_join(lookups, self._large.selectExpr("item AS start", "group"), ["start"])
             .join(self._large, ["group", "item"], "left_semi")
             .select("rarer", "commoner", F.lit(1))
         )

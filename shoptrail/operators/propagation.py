@@ -7,7 +7,6 @@ extrapolation (Sidi, 1991). Only a small matrix of inner products leaves the exe
 """
 
 from functools import reduce
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,8 +16,8 @@ from shoptrail.operators.skew import HOT_KEY_ROWS, salted_join
 from shoptrail.session import materialize, temporary_folder
 
 # The steps of a sweep form one plan, so they share one shuffle of the edges.
-STEPS_PER_SWEEP = 4
-SWEEPS_PER_CYCLE = 5
+STEPS_PER_SWEEP = 2
+SWEEPS_PER_CYCLE = 10
 MAX_CYCLES = 500
 
 
@@ -27,7 +26,7 @@ class NotConverged(RuntimeError):
 
 
 def settle(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, edges_per_salt: int = HOT_KEY_ROWS
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, edges_per_salt: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """The ``value`` of each ``node``, to within about ``tolerance * (1 + value)``.
 
@@ -80,15 +79,19 @@ def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
 def _extrapolate(estimates: DataFrame) -> DataFrame:
     """The best mix of the estimates as ``value``, with an estimate of its ``error``.
 
-    Large weights mean that values creep, so a small change may still hide a large error.
+    A long jump means that values creep, so a small change may still hide a large error.
     """
     changes = [f"(x{sweep + 1} - x{sweep})" for sweep in range(SWEEPS_PER_CYCLE)]
-    sums = [f"coalesce(sum({one} * {other}), 0)" for one, other in product(changes, changes)]
-    mix = _least_change_mix(np.reshape(estimates.selectExpr(*sums).first(), (len(changes), -1)))
+    upper = np.triu_indices(len(changes))
+    sums = [f"coalesce(sum({changes[i]} * {changes[j]}), 0)" for i, j in zip(*upper)]
+    products = np.zeros((len(changes), len(changes)))
+    products[upper] = products.T[upper] = estimates.selectExpr(*sums).first()
+    mix = _least_change_mix(products)
     weights = [f"{weight:.17e}D" for weight in mix]
     value = " + ".join(f"{weight} * x{sweep + 1}" for sweep, weight in enumerate(weights))
     change = " + ".join(f"{weight} * {change}" for weight, change in zip(weights, changes))
-    error = f"abs({change}) * {np.abs(mix).sum():.17e}D"
+    sweeps_skipped = abs(mix @ np.arange(1 - len(mix), 1))
+    error = f"abs({change}) * {1 + sweeps_skipped:.17e}D"
     return estimates.selectExpr("node", "salts", f"{value} AS value", f"{error} AS error")
 
 

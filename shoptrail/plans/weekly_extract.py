@@ -4,7 +4,6 @@ from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
 from shoptrail.datasets.extract import distinct_events, on_days, up_to_cutoff

@@ -25,7 +25,7 @@ _VERDICTS = schema_of(
 )
 
 
-def judge_days(events: DataFrame) -> DataFrame:
+def day_verdicts(events: DataFrame) -> DataFrame:
     """A verdict per day of distinct events.
 
     A day is ``invalid`` if over a tenth of its events lack a product, user, session or usable
@@ -64,11 +64,11 @@ class QualityGate:
         self.verdicts = Table(spark, f"{root}/verdicts", _VERDICTS)
 
     def run(self, source: DataFrame) -> None:
-        """Judge every day of the source and store it whole in just one of the two event tables."""
+        """Check every day of the source and store it whole in just one of the two event tables."""
         with temporary_folder(self.spark, "gate") as work_folder:
             distinct = distinct_events(conform(source, EVENTS))
             events = materialize(cluster_by_day(distinct), work_folder)
-            self.verdicts.replace(judge_days(events))
+            self.verdicts.replace(day_verdicts(events))
             verdicts = dict(self.verdicts.read().select("event_day", "verdict").collect())
             failed = day_of().isin([day for day, verdict in verdicts.items() if verdict != "pass"])
 

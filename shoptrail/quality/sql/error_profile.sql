@@ -3,7 +3,8 @@ SELECT event_day, column_name, count(*) AS row_count,
        count(*) FILTER (regexp_full_match(text, ' *')) AS blank_count,
        count(*) FILTER (column_name = 'price' AND contains(text, 'nan')) AS nan_count,
        count(DISTINCT text) FILTER (
-           NOT regexp_full_match(text, ' *') AND NOT (column_name = 'price' AND contains(text, 'nan'))
+           NOT regexp_full_match(text, ' *')
+           AND NOT (column_name = 'price' AND contains(text, 'nan'))
        ) AS distinct_count
 FROM (
     SELECT event_time::DATE AS event_day, COLUMNS(*)::VARCHAR

@@ -1,4 +1,4 @@
-"""Finds traffic that no shopper caused: events sent twice, and accounts that click like machines."""
+"""Finds traffic that no shopper caused: events sent twice, and accounts run by machines."""
 
 from datetime import timedelta
 
@@ -32,14 +32,12 @@ def _peaks(events: DataFrame, span: timedelta) -> DataFrame:
     gives the count of every span in linear time, however dense the clicks are.
     """
     moments = events.groupBy("user_id", "event_time").count()
-    changes = F.array(
-        F.struct(F.col("event_time").alias("time"), F.col("count").alias("change")),
-        F.struct((F.col("event_time") + F.lit(span)).alias("time"), (-F.col("count")).alias("change")),
-    )
+    time, count = F.col("event_time"), F.col("count")
+    changes = F.stack(F.lit(2), time, count, time + F.lit(span), -count).alias("time", "change")
     so_far = Window.partitionBy("user_id", "band").orderBy("time")
     return (
         with_reach_bands(moments, "event_time", span)
-        .select("user_id", "band", F.inline(changes))
+        .select("user_id", "band", changes)
         .withColumn("in_span", F.sum("change").over(so_far))
         .groupBy("user_id")
         .agg(F.max("in_span").alias("peak_count"))

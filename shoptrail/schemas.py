@@ -92,6 +92,12 @@ _STAND_INS = {
 }
 
 
+def _stands_in(actual: DataType, declared: DataType) -> bool:
+    if declared == LongType() and isinstance(actual, DecimalType):
+        return actual.scale == 0
+    return isinstance(actual, _STAND_INS.get(declared, ()))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``SchemaMismatch`` unless the rows have all the named columns."""
     present = set(rows.columns)
@@ -114,7 +120,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         name, declared, actual = quoted(field.name), field.dataType, found[field.name]
         if actual.simpleString() == declared.simpleString():
             columns.append(name)
-        elif isinstance(actual, _STAND_INS.get(declared, ())):
+        elif _stands_in(actual, declared):
             columns.append(f"CAST({name} AS {declared.simpleString()}) AS {name}")
         else:
             raise SchemaMismatch(

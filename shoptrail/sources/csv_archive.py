@@ -23,42 +23,40 @@ def first_body_line(file_name: Column) -> Column:
     return F.coalesce(F.regexp_extract(file_name, _PART_PATTERN, 1).try_cast("bigint"), F.lit(2))
 
 
+def _lines_by_file(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """The ``line_text`` of every ``file`` to be written, grouped and in order."""
+    start = F.col("start")
+    parted = lines.withColumn("start", F.expr(f"line_no - pmod(line_no - 1, {lines_per_part})"))
+    later_starts = F.array_remove(F.collect_set(start), F.min(start))
+    repeated_headers = (
+        parted.groupBy("object_name")
+        .agg(F.min_by("line_text", "line_no").alias("line_text"), later_starts.alias("starts"))
+        .select("object_name", "line_text", F.explode("starts").alias("start"))
+    )
+    return (
+        parted.unionByName(repeated_headers, allowMissingColumns=True)
+        .withColumn("file", F.concat_ws(_PART_SUFFIX, "object_name", F.when(start != 1, start)))
+        .repartition("file")
+        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
+        .select("file", "line_text")
+    )
+
+
 def restore_files(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write each object of a line table to ``root/object_name``.
 
     The executors write the files out of sight. Each is then renamed into place, so that a reader
     who watches the folder never sees half a file.
     """
-    spark = lines.sparkSession
-    part_start = F.col("line_no") - F.pmod(F.col("line_no") - 1, F.lit(lines_per_part))
-    parted = lines.withColumn("start", part_start)
-    repeated_headers = (
-        parted.groupBy("object_name")
-        .agg(F.min_by("line_text", "line_no").alias("line_text"), F.collect_set("start").alias("all"))
-        .select(
-            "object_name",
-            "line_text",
-            F.explode(F.array_remove("all", F.array_min("all"))).alias("start"),
-        )
-    )
-    file_name = F.concat_ws(_PART_SUFFIX, "object_name", F.when(F.col("start") != 1, F.col("start")))
-    drafts = OwnFolder.inside(Location(spark, root), "_restoring")
+    target = Location(lines.sparkSession, root)
+    drafts = OwnFolder.inside(target, "_restoring")
     try:
-        (
-            parted.unionByName(repeated_headers, allowMissingColumns=True)
-            .withColumn("file", file_name)
-            .repartition("file")
-            .sortWithinPartitions("file", "line_no")
-            .select("file", "line_text")
-            .write.partitionBy("file")
-            .option("maxRecordsPerFile", 0)
-            .mode("append")
-            .text(drafts.path)
-        )
+        writer = _lines_by_file(lines, lines_per_part).write.partitionBy("file")
+        writer.option("maxRecordsPerFile", 0).mode("append").text(drafts.path)
         for partition in drafts.names():
             (written,) = (drafts / partition).names()
             name = _checked(unquote(partition.removeprefix("file=")))
-            (drafts / partition / written).rename(Location(spark, root) / name)
+            (drafts / partition / written).rename(target / name)
     finally:
         drafts.remove()
 

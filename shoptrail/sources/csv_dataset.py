@@ -7,12 +7,13 @@ kept. For CSV files of unknown quality from other producers, see ``staged_csv``.
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from shoptrail.files import Location
 from shoptrail.functions.text import quoted
-from shoptrail.schemas import SchemaMismatch
+from shoptrail.schemas import SchemaMismatch, schema_of
 
 # Files with line breaks inside values cannot be split for reading, so they are kept small.
 ROWS_PER_FILE = 1_000_000
@@ -57,14 +58,28 @@ def write_csv_chunks(chunks: Iterable[DataFrame], path: str) -> None:
         (append_csv if number else write_csv)(chunk, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def _wall_clock(text: Column) -> Column:
+    """A time as it is written. A zone after it, which Spark's reader would refuse, is dropped."""
+    refusal = F.when(text.isNotNull(), F.raise_error(F.format_string("'%s' is no time", text)))
+    return F.coalesce(text.try_cast("timestamp_ntz"), refusal)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, escape: str = '"'
+) -> DataFrame:
     """Read a dataset. A header or value that does not fit the schema fails the read.
 
-    Without a schema, types are inferred in an extra pass over the files.
+    Without a schema, types are inferred in an extra pass over the files. Files written with
+    Spark's default options need a backslash as ``escape``.
     """
     # Spark reads an unquoted empty field as its null token. Left at the default, the token would
     # also match the empty string; a random one matches no stored text.
     reader = spark.read.options(
         **_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    if schema is None:
+        return reader.csv(path, escape=escape, inferSchema=True)
+    types = {field.name: field.dataType for field in schema}
+    times = [name for name in types if types[name] == TimestampNTZType()]
+    rows = reader.csv(path, schema_of(**types | dict.fromkeys(times, StringType())), escape=escape)
+    return rows.withColumns({name: _wall_clock(F.col(quoted(name))) for name in times})

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from shoptrail.functions.csv_fields import field_text, header_names, raw_fields, typed_value
 from shoptrail.functions.faults import any_of
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS, FILE_LINES
 from shoptrail.session import materialize
 
@@ -33,11 +34,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The rows carry ``line_text`` and the ``layout_columns`` of their file.
     """
+    names = EVENTS.names
     kept = [name for name in lines.columns if name not in ("width", "places")]
-    raws = {f"raw_{name}": F.get("fields", F.get("places", i)) for i, name in enumerate(EVENTS.names)}
-    texts = {f"text_{name}": field_text(F.col(f"raw_{name}")) for name in EVENTS.names}
+    raws = {f"raw_{name}": F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)}
+    texts = {f"text_{name}": field_text(F.col(f"raw_{name}")) for name in names}
     values = {f.name: typed_value(F.col(f"text_{f.name}"), f.dataType) for f in EVENTS}
-    misfits = [F.expr(f"text_{name} IS NOT NULL AND {name} IS NULL") for name in EVENTS.names]
+    misfits = [F.expr(f"text_{name} IS NOT NULL AND {name} IS NULL") for name in names]
     reason = (
         F.when(F.col("width").isNull() | F.array_contains("places", -1), "header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "shape")
@@ -45,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     # Filters do not move below a generator. Without it, each filter on the result would be
     # rewritten in terms of the raw line and split that line again for every column it names.
-    verdict = F.inline(F.array(F.struct(*EVENTS.names, reason.alias("reason"))))
+    verdict = F.inline(F.array(F.struct(*names, reason.alias("reason"))))
     return (
         lines.withColumn("fields", raw_fields(F.col("line_text")))
         .withColumns(raws)
@@ -63,7 +65,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return lines.join(headers, "object_name").where("line_no > header_no").drop("header")
+    return salted_join(lines, headers.drop("header"), ["object_name"]).where("line_no > header_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

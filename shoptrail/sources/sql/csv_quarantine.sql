@@ -1 +1 @@
-SELECT object_name, line_no, line_text, reason FROM judged_lines WHERE reason IS NOT NULL
+SELECT object_name, line_no, line_text, reason FROM checked_lines WHERE reason IS NOT NULL

@@ -1,11 +1,12 @@
--- Archived CSV lines cut into fields, judged, and typed.
+-- Archived CSV lines cut into fields, checked, and typed.
 split_lines AS (
     SELECT *,
            line_no = min(line_no) OVER (PARTITION BY object_name) AS is_header,
            CASE WHEN regexp_full_match(',' || line_text, '(?s)(,("([^"\\]|\\.)*"|[^,"]*))+') THEN [
                if(regexp_full_match(text, ' *'), NULL, text) FOR text IN [
                    if(raw[1] = '"', regexp_replace(raw[2:-2], '\\(["\\])', '\1', 'g'), raw)
-                   FOR raw IN regexp_extract_all(',' || line_text, '(?s),("([^"\\]|\\.)*"|[^,"]*)', 1)
+                   FOR raw IN
+                   regexp_extract_all(',' || line_text, '(?s),("([^"\\]|\\.)*"|[^,"]*)', 1)
                ]
            ] END AS fields
     FROM staged_lines
@@ -44,7 +45,7 @@ typed_lines AS (
            END) AS has_misfit
     FROM cells GROUP BY ALL
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT * EXCLUDE (names, fields, is_header, has_misfit),
            CASE
                WHEN list_has_all(names, [
@@ -56,4 +57,6 @@ judged_lines AS (
            END AS reason
     FROM body_lines LEFT JOIN typed_lines USING (object_name, line_no)
 ),
-good_lines AS (SELECT * EXCLUDE (line_no, line_text, reason) FROM judged_lines WHERE reason IS NULL)
+good_lines AS (
+    SELECT * EXCLUDE (line_no, line_text, reason) FROM checked_lines WHERE reason IS NULL
+)

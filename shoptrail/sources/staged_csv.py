@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType
 from shoptrail.files import Location
 from shoptrail.functions.times import date_in_name
 from shoptrail.operators.rows import literal_rows
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS, schema_of
 from shoptrail.session import materialize
 from shoptrail.sources.csv_archive import first_body_line, whole_name
@@ -80,7 +81,9 @@ class StagedCsv:
         return self.root / f"extracted_data_{batch_date.isoformat()}.csv"
 
     def _relative_name(self, uri: Column) -> Column:
-        below_root = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?/([^/]+/){{{self.root.depth()}}}", "")
+        """A file's path below the root, from its URI. In a path, a plus sign is no space."""
+        scheme_host_and_root = rf"\A[^/]*(//[^/]*)?/([^/]+/){{{self.root.depth()}}}"
+        below_root = F.regexp_replace(uri, scheme_host_and_root, "")
         return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
     def _parse(self, text: DataFrame, work_folder: str | None = None) -> DataFrame:
@@ -102,7 +105,7 @@ class StagedCsv:
             .withColumns(layout_columns(F.col("header")))
             .drop("header")
         )
-        return parse_lines(lines.join(materialize(layouts, work_folder), "file"))
+        return parse_lines(salted_join(lines, materialize(layouts, work_folder), ["file"]))
 
 
 def _events(parsed: DataFrame) -> DataFrame:
@@ -122,5 +125,6 @@ def _rejects(parsed: DataFrame) -> DataFrame:
         .join(splits, ["file", "split"])
         .withColumn("after_header", F.expr("lines_before + row - first_row"))
         .where("after_header > 0")
-        .selectExpr("object_name", "body_start + after_header - 1 AS line_no", "line_text", "reason")
+        .withColumn("line_no", F.expr("body_start + after_header - 1"))
+        .select("object_name", "line_no", "line_text", "reason")
     )

@@ -11,7 +11,7 @@ from shoptrail.operators.rows import literal_rows
 from shoptrail.schemas import EVENTS, FILE_LINES, conform
 from shoptrail.session import concurrently, temporary_folder
 from shoptrail.sources.staged_csv import TEXT_OPTIONS, StagedCsv
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import StreamJob, file_reader
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
@@ -70,9 +70,9 @@ class CsvIngest(StreamJob):
         self.quarantine = Quarantine(self.spark, f"{self.path}/rejected_lines")
         self._events = Location(self.spark, self.path) / "events"
 
-    def watch(self, files_per_batch: int = 1_000) -> DataFrame:
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files to start this job on. A file must be complete when it appears."""
-        reader = self.spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        reader = file_reader(self.spark, files_per_batch).options(**TEXT_OPTIONS)
         return reader.text(self.files.root.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

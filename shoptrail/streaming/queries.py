@@ -29,7 +29,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restored_csv(spark, data_dir)
     files_per_batch = math.ceil(len(files.text().inputFiles()) / REPLAY_BATCHES)
     job = CsvIngest(files, scratch_path(spark, "csv-ingest"))
-    return job.catch_up(job.watch(max(files_per_batch, 1)))
+    return job.catch_up(job.watch(files_per_batch))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ class Warehouse:
             self._note_ml_build(versions)
 
     def read_all(self, names: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
-        """Every row of the named tables, with its table in ``dataset`` and null for other columns."""
+        """The rows of the named tables, told apart by ``dataset``; absent columns are null."""
         return self._stacked(Table.read, names).select("dataset", *_ALL_COLUMNS)
 
     def daily_counts(self) -> DataFrame:

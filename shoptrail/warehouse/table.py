@@ -146,10 +146,11 @@ class Table:
         """Replace the days that the rows lie on, and leave those of ``days`` without rows empty."""
         rows = conform(rows, self.schema)
         self.check()
-        witnesses = [(folder, name) for folder in self._folders(days) for name in folder.names()[:1]]
+        # A day that still has one of its old files after the write has received no rows.
+        old_files = [(day, name) for day in self._folders(days) for name in day.names()[:1]]
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite")
-        for folder, old_file in witnesses:
+        for folder, old_file in old_files:
             if (folder / old_file).exists():
                 nothing = literal_rows(self.spark, self.schema).drop(self.day_column)
                 nothing.write.parquet(folder.path, "overwrite")
@@ -235,9 +236,9 @@ class Table:
         return f"{self.day_column}={day.isoformat() if day else _NULL_PARTITION}"
 
     def _folders(self, days: Collection[Day] | None) -> list[Location]:
-        home = self.folder
-        whole = days is None or not self.partition_by
-        wanted = [home] if whole else [home / name for name in sorted(set(map(self._partition, days)))]
+        wanted = [self.folder]
+        if days is not None and self.partition_by:
+            wanted = [wanted[0] / name for name in sorted(set(map(self._partition, days)))]
         return [folder for folder in wanted if folder.exists()]
 
     def _scan(self, folders: list[Location]) -> DataFrame:

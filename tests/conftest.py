@@ -1,11 +1,11 @@
-from unittest.mock import patch
+from contextlib import contextmanager
 
 import pytest
 
 from shoptrail.session import CHECKPOINT_SETTING, build_session
 from shoptrail.warehouse.store import Warehouse
 from tests.awkward_data import write_awkward_folder
-from tests.support import data_dir, settings
+from tests.support import as_if_huge, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "shoptrail tests",
         "local[*]",
         {
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -38,21 +39,24 @@ def awkward_folder(tmp_path_factory):
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Sends small rows down the paths meant for large ones: no broadcasts, and many hot keys."""
-    with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        patch("shoptrail.operators.skew.HOT_KEY_ROWS", 8),
-        patch("shoptrail.warehouse.table.LARGE_TARGET_BYTES", 0),
-    ):
-        yield
+@contextmanager
+def _data_folder(kind, spark, awkward_folder):
+    if kind == "sample":
+        yield data_dir("sf0.01")
+    else:
+        with as_if_huge(spark):
+            yield awkward_folder
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request, awkward_folder):
+def folder(request, spark, awkward_folder):
     """A data folder: the sample tables, or rows full of ties and gaps that are treated as huge."""
-    if request.param == "sample":
-        return data_dir("sf0.01")
-    request.getfixturevalue("as_if_huge")
-    return awkward_folder
+    with _data_folder(request.param, spark, awkward_folder) as path:
+        yield path
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def module_folder(request, spark, awkward_folder):
+    """Like ``folder``, for all tests of a module at once."""
+    with _data_folder(request.param, spark, awkward_folder) as path:
+        yield path

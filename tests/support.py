@@ -140,3 +140,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in usual.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Send small rows down the paths meant for large ones: no broadcasts, and many hot keys."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("shoptrail.operators.skew.HOT_KEY_ROWS", 8),
+        patch("shoptrail.warehouse.table.LARGE_TARGET_BYTES", 0),
+    ):
+        yield

@@ -3,6 +3,7 @@
 import pytest
 
 from shoptrail.cli import main
+from shoptrail.datasets.transforms import core_rows
 from shoptrail.schemas import CORE
 from shoptrail.sources.csv_dataset import read_csv
 from tests.support import assert_rows, data_dir, event, events
@@ -27,6 +28,15 @@ def test_commands_build_mend_and_export_a_warehouse(spark, warehouse, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/export", CORE), warehouse.ml.read())
 
 
+def test_a_table_kept_as_default_spark_csv_can_be_imported(spark, warehouse, tmp_path):
+    core = core_rows(events(spark, event(brand='a "b", c'), event(brand=None), event(brand=None)))
+    zoned = core.withColumn("event_time", core["event_time"].cast("timestamp"))
+    zoned.write.csv(f"{tmp_path}/old", header=True)
+    files = ["--csv", f"{tmp_path}/old", "--escape", "\\"]
+    main(["import", "--warehouse", warehouse.root, "--table", "core_data", *files])
+    assert_rows(warehouse.core.read(), core.distinct())
+
+
 def test_a_sweep_writes_kept_and_expired_objects_apart(spark, tmp_path):
     listing = f"{data_dir('sf0.001')}/cache_objects.parquet"
     options = ["--run-date", "2024-01-16", "--retention-days", "30", "--to", str(tmp_path)]

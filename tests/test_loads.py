@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.datasets.transforms import core_rows, ml_rows
+from shoptrail.functions.times import moment
 from shoptrail.plans.arrivals import ArrivalLoad
 from shoptrail.plans.backfill import run_backfill
 from shoptrail.plans.corrections import load_missed_days, restate_days
@@ -167,7 +168,7 @@ def test_catch_up_loads_absent_and_emptied_days_once(spark, warehouse):
 
 def test_an_event_belongs_to_the_run_of_its_first_delivery(spark, warehouse):
     def delivery(row, received_at):
-        return events(spark, row).withColumn("received_at", F.lit(received_at).cast("timestamp_ntz"))
+        return events(spark, row).withColumn("received_at", moment(at(received_at)))
 
     feed = (
         delivery(event(user_id=1), "2024-01-16 09:11:00")

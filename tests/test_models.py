@@ -1,4 +1,4 @@
-"""Models are judged on events they did not learn from, and must not depend on those events."""
+"""Models are evaluated on events they did not learn from, and must not depend on those events."""
 
 import math
 from collections import Counter, defaultdict
@@ -82,7 +82,8 @@ def test_every_recently_active_user_is_scored(spark, folder):
     scored = queries.churn_model(spark, folder)
     users = """
         SELECT user_id,
-               count(DISTINCT event_day) FILTER (event_day BETWEEN '2023-12-04' AND '2023-12-31') AS n,
+               count(DISTINCT event_day)
+                   FILTER (event_day BETWEEN '2023-12-04' AND '2023-12-31') AS n,
                count(*) FILTER (event_day BETWEEN '2024-01-01' AND '2024-01-14') = 0
         FROM history WHERE user_id IS NOT NULL GROUP BY ALL HAVING n > 0
     """
@@ -111,7 +112,8 @@ def test_recommendations_equal_scoring_every_unmet_product(spark, folder):
     crowd, total = Counter(category[product] for product in users.elements()), users.total()
     found = defaultdict(list)
     for row in sorted(queries.product_recommendations(spark, folder).collect()):
-        assert row.product_id not in met[row.user_id] and row.position == len(found[row.user_id]) + 1
+        assert row.product_id not in met[row.user_id]
+        assert row.position == len(found[row.user_id]) + 1
         found[row.user_id].append(row.score)
 
     for user, products in met.items():

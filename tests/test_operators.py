@@ -23,7 +23,7 @@ from shoptrail.operators.ordered import (
 from shoptrail.operators.propagation import settle
 from shoptrail.operators.rows import literal_rows
 from shoptrail.operators.skew import salted_join
-from tests.support import assert_rows, settings
+from tests.support import as_if_huge, assert_rows, settings
 
 
 @pytest.fixture
@@ -33,9 +33,9 @@ def table(spark):
 
 @pytest.fixture
 def skewed(table):
-    chance = random.Random(1)
+    pick = random.Random(1).choice
     keys, values = [1, 1, 1, 1, 2, 3, None], [None, *range(-5, 6)]
-    rows = [(n, chance.choice(keys), chance.randrange(60), chance.choice(values)) for n in range(300)]
+    rows = [(n, pick(keys), pick(range(60)), pick(values)) for n in range(300)]
     return table("id long, key long, time long, value long", rows)
 
 
@@ -76,14 +76,15 @@ def test_quantiles_are_exact_across_signs_and_magnitudes(table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(table, skewed, how, as_if_huge):
+def test_salting_does_not_change_a_join(spark, table, skewed, how):
     lookup = table("key int, name string", [(1, "hot"), (1, "twice"), (2, "cold"), (None, "none")])
-    assert_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, ["key"], how))
+    with as_if_huge(spark):
+        assert_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, ["key"], how))
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
+def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = spark.range(3_000).selectExpr("id", "if(id < 2500, 0, id) AS key")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with as_if_huge(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert max(row["count"] for row in tasks.collect()) < 750
@@ -91,7 +92,8 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(table):
     chain = random.Random(2).sample(range(100, 228), 128)
-    links = [*zip(chain, chain[1:]), *[(50, n) for n in range(-20, 20)], (300, 301), (301, 300), (7_000, 7_000)]
+    hub, loops = [(50, n) for n in range(-20, 20)], [(300, 301), (301, 300), (400, 400)]
+    links = [*zip(chain, chain[1:]), *hub, *loops]
     expected = [(n, 100) for n in range(101, 228)] + [(n, -20) for n in [*range(-19, 20), 50]]
     assert_rows(component_roots(table("a long, b long", links)), [*expected, (301, 300)])
 

@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns exactly what that definition says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,21 @@ PACKAGES = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, name, folder):
+def compare(spark, name, folder):
     query = getattr(importlib.import_module(f"shoptrail.{PACKAGES[name]}.queries"), name)
     assert_matches_sql(query(spark, folder), DEFINITIONS[name], folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, module_folder):
+    """The selected comparisons, run a few at a time: alone, a small query leaves cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, spark, name, module_folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

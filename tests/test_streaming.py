@@ -72,7 +72,8 @@ def deliver(spark, tmp_path):
     def run(job_type, *rows):
         landing = str(tmp_path / "landing")
         events(spark, *rows).write.parquet(landing, "append")
-        return job_type(spark, str(tmp_path / "job")).catch_up(watch_parquet(spark, landing, EVENTS))
+        job = job_type(spark, str(tmp_path / "job"))
+        return job.catch_up(watch_parquet(spark, landing, EVENTS))
 
     return run
 
