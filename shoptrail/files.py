@@ -1,9 +1,20 @@
-"""Folder metadata and small marker files, on any file system that Spark can reach."""
+"""Folder metadata, marker files and appends, on any file system that Spark can reach."""
 
 import posixpath
+import random
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in append mode, safe to use after an append that was killed.
+
+    Hadoop publishes whatever finished tasks have left in the pending folder of the job's attempt
+    number, which is always 0. With a number of its own, a job publishes only its own files.
+    """
+    attempt = random.SystemRandom().randrange(1, 2**31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Location:

@@ -1,11 +1,11 @@
 """Learns a vector per product such that products browsed together lie close.
 
-Every product starts at a pseudo-random point and moves to the mean of the sessions it occurs in,
-a session being the mean of its products. This is a random projection of the product-to-product
-walk (Chen et al., 2019). It needs no pairs of products and no model held in one process.
+Every product starts at a pseudo-random point and moves towards the other products of the sessions
+it occurs in. This is a random projection of the product-to-product walk (Chen et al., 2019). It
+works on one mean per session, so it needs no pairs of products and no model held in one process.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import distinct_events
@@ -18,17 +18,35 @@ DIMENSIONS = 32
 MIN_SESSIONS = 20
 PASSES = 2
 
+# Of a product's own part in a session's mean, this much is taken out again. The rest keeps a
+# product that is always alone from ending at the origin.
+OWN_PART_REMOVED = 0.9
+
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
 
-def _mean_by(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(*[F.expr(f"avg({axis}) AS {axis}") for axis in _AXES])
+def _per_axis(template: str) -> list[Column]:
+    return [F.expr(template.format(x=axis)) for axis in _AXES]
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in _AXES)))
-    scaled = [f"{axis} / length AS {axis}" for axis in _AXES]
-    return vectors.withColumn("length", length).selectExpr("product_id", *scaled)
+    scaled = _per_axis("{x} / length AS {x}")
+    return vectors.withColumn("length", length).select("product_id", *scaled)
+
+
+def _towards_neighbours(vectors: DataFrame, members: DataFrame, placed: DataFrame) -> DataFrame:
+    """One pass. ``placed`` has a row per member of a session, with that product's vector."""
+    sessions = placed.groupBy("session").agg(
+        (OWN_PART_REMOVED / F.count("*")).alias("own_part"), *_per_axis("avg({x}) AS {x}")
+    )
+    pulls = (
+        salted_join(members, sessions, ["session"])
+        .groupBy("product_id")
+        .agg(F.sum("own_part").alias("own_part"), *_per_axis("sum({x}) AS pull_{x}"))
+    )
+    moved = _per_axis("pull_{x} - own_part * {x} AS {x}")
+    return materialize(_unit_length(pulls.join(vectors, "product_id").select("product_id", *moved)))
 
 
 def embed_products(source: DataFrame, min_sessions: int = MIN_SESSIONS) -> DataFrame:
@@ -48,12 +66,12 @@ def embed_products(source: DataFrame, min_sessions: int = MIN_SESSIONS) -> DataF
             F.xxhash64(*SESSION).alias("session"), "product_id"
         )
     )
-    start = [f"xxhash64('{axis}', product_id) / pow(2, 63) AS {axis}" for axis in _AXES]
-    placed = members.selectExpr("session", *start)
-    for _ in range(PASSES):
-        pulled = salted_join(members, _mean_by(placed, "session"), ["session"])
-        vectors = _unit_length(_mean_by(pulled, "product_id"))
+    start = _per_axis("xxhash64('{x}', product_id) / pow(2, 63) AS {x}")
+    vectors, placed = products.select("product_id", *start), members.select("session", *start)
+    vectors = _towards_neighbours(vectors, members, placed)
+    for _ in range(PASSES - 1):
         placed = salted_join(members, vectors, ["product_id"])
+        vectors = _towards_neighbours(vectors, members, placed)
     return (
         products.join(vectors, "product_id")
         .join(known_categories(distinct_events(rows)), "product_id")

@@ -36,7 +36,7 @@ class RevenueSummary:
         self.table = Table(core.spark, path, _SUMMARY)
 
     def rebuild(self) -> None:
-        """Summarise the distinct rows of the whole core table."""
+        """Summarise the distinct rows of the whole core table. Finish a stopped load first."""
         self.table.replace(_summarise(self._core.read()).withColumn("sales_added", F.lit(0)))
 
     def load(self, source: DataFrame, load_id: str) -> None:

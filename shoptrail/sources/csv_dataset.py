@@ -7,11 +7,11 @@ kept. For CSV files of unknown quality from other producers, see ``staged_csv``.
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from shoptrail.files import Location
+from shoptrail.files import Location, appending
 from shoptrail.functions.text import quoted
 from shoptrail.schemas import SchemaMismatch, schema_of
 
@@ -31,14 +31,13 @@ _TIME_FORMATS = {
 }
 
 
-def _write(rows: DataFrame, path: str, mode: str) -> None:
-    writer = rows.write.options(**_FORMAT, **_TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode(mode).csv(path)
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_FORMAT, **_TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the dataset's content in full."""
-    _write(rows, path, "overwrite")
+    _writer(rows).csv(path, "overwrite")
 
 
 def append_csv(rows: DataFrame, path: str) -> None:
@@ -49,7 +48,7 @@ def append_csv(rows: DataFrame, path: str) -> None:
         if sorted(header) != sorted(rows.columns):
             raise SchemaMismatch(f"{path} has the columns {header}, not {rows.columns}")
         rows = rows.select(*map(quoted, header))
-    _write(rows, path, "append")
+    appending(_writer(rows)).csv(path)
 
 
 def write_csv_chunks(chunks: Iterable[DataFrame], path: str) -> None:

@@ -8,7 +8,7 @@ never spans lines. A line that cannot be read gets the first of these reasons th
 ``value``   a field does not fit its column's type
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
@@ -22,17 +22,20 @@ from shoptrail.session import materialize
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType()}
 
 
-def layout_columns(header: Column) -> dict[str, Column]:
-    """What parsing needs to know of a header: its width, and where each event column stands."""
-    names = header_names(header)
-    places = [(F.array_position(names, name) - 1).cast("int") for name in EVENTS.names]
-    return {"width": F.array_size(names), "places": F.array(*places)}
+def with_layout(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header`` by its ``width`` and the ``places`` of the event columns."""
+    places = [F.expr(f"int(array_position(names, '{name}')) - 1") for name in EVENTS.names]
+    return (
+        files.withColumn("names", header_names(F.col("header")))
+        .withColumns({"width": F.array_size("names"), "places": F.array(*places)})
+        .drop("header", "names")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed event columns and ``reason``, which is null for a good line.
 
-    The rows carry ``line_text`` and the ``layout_columns`` of their file.
+    The rows carry ``line_text`` and the layout of their file.
     """
     names = EVENTS.names
     kept = [name for name in lines.columns if name not in ("width", "places")]
@@ -65,13 +68,12 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return salted_join(lines, headers.drop("header"), ["object_name"]).where("line_no > header_no")
+    return salted_join(lines, headers, ["object_name"]).where("line_no > header_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of a line table that cannot be read as events, each with its ``reason``."""
-    layouts = _headers(lines).withColumns(layout_columns(F.col("header")))
-    parsed = parse_lines(_body_lines(lines, layouts))
+    parsed = parse_lines(_body_lines(lines, with_layout(_headers(lines))))
     return parsed.where("reason IS NOT NULL").select(*FILE_LINES.names, "reason")
 
 

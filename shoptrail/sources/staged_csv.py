@@ -18,7 +18,7 @@ from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS, schema_of
 from shoptrail.session import materialize
 from shoptrail.sources.csv_archive import first_body_line, whole_name
-from shoptrail.sources.csv_lines import layout_columns, parse_lines
+from shoptrail.sources.csv_lines import parse_lines, with_layout
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "ignoreCorruptFiles": False}
 
@@ -97,15 +97,14 @@ class StagedCsv:
             F.coalesce(without_return, value).alias("line_text"),
         )
         name = self._relative_name(F.col("file"))
-        layouts = (
+        headers = (
             lines.where("split = 0")
             .groupBy("file")
             .agg(F.min_by("line_text", "row").alias("header"))
             .withColumns({"object_name": whole_name(name), "body_start": first_body_line(name)})
-            .withColumns(layout_columns(F.col("header")))
-            .drop("header")
         )
-        return parse_lines(salted_join(lines, materialize(layouts, work_folder), ["file"]))
+        layouts = materialize(with_layout(headers), work_folder)
+        return parse_lines(salted_join(lines, layouts, ["file"]))
 
 
 def _events(parsed: DataFrame) -> DataFrame:

@@ -153,6 +153,7 @@ class CurrentPrices(StreamJob):
         )
 
     def load(self, batch: DataFrame, load_id: str) -> None:
+        self.prices.complete_revision()
         if self.recent.size() < self.prices.size() * COMPACTION_SHARE:
             self.recent.append(_latest_prices(batch))
             return

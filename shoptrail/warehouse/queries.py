@@ -14,7 +14,7 @@ from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_core, read_history, read_listing, read_live
 from shoptrail.warehouse.audits import reconcile, rows_lost_by_backfill, sales_lost_by_merge
 from shoptrail.warehouse.repair import remove_repeats
-from shoptrail.warehouse.retention import is_expired, sweep
+from shoptrail.warehouse.retention import is_expired, is_staged_history, sweep, usage_by_fate
 from shoptrail.warehouse.store import Warehouse
 
 
@@ -57,6 +57,18 @@ def batch_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     )
 
 
+def backfill_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects of the staging inventory that can go once a backfill is published."""
+    return read_listing(spark, data_dir).where(is_staged_history())
+
+
+def staging_usage(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days_old: int = 0
+) -> DataFrame:
+    """What fills the staging store, and how much of it no cleanup will ever remove."""
+    return usage_by_fate(read_listing(spark, data_dir), run_date, days_old)
+
+
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how the live source and the core table agree."""
     return reconcile(read_live(spark, data_dir), read_core(spark, data_dir))

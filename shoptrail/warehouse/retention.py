@@ -1,11 +1,14 @@
-"""Decides, from a store's inventory, which staged objects have expired."""
+"""Decides, from a store's inventory, which staged objects are no longer needed."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.datasets.transforms import FROM_EVENTS
+from shoptrail.functions.faults import any_of
 from shoptrail.functions.times import date_in_name
+from shoptrail.warehouse.staging import EXTRACT, HISTORY_PREFIX
 
 
 def with_batch_age(listing: DataFrame, run_date: date) -> DataFrame:
@@ -29,3 +32,36 @@ def sweep(listing: DataFrame, run_date: date, days_old: int, path: str) -> DataF
     writer = judged.write.option("partitionOverwriteMode", "static").partitionBy("status")
     writer.parquet(path, "overwrite")
     return listing.sparkSession.read.schema(judged.schema).parquet(path)
+
+
+def is_staged_history() -> Column:
+    """True for objects whose name starts like a backfill's staged CSV dataset.
+
+    Object stores delete by prefix, so this also takes in names such as ``h_core_data.csv.bak``.
+    """
+    prefixes = [f"{HISTORY_PREFIX}{name}.csv" for name in (EXTRACT, *FROM_EVENTS)]
+    return any_of([F.col("object_name").startswith(prefix) for prefix in prefixes])
+
+
+def usage_by_fate(listing: DataFrame, run_date: date, days_old: int) -> DataFrame:
+    """Objects and bytes per dataset, by the ``fate`` that awaits them.
+
+    That is ``expired`` now, ``expires_later``, removed ``after_backfill``, or ``orphaned`` if no
+    cleanup will ever reach them. A dataset is a top-level folder with its digits masked.
+    """
+    dataset = F.regexp_replace(F.substring_index("object_name", "/", 1), "[0-9]+", "#")
+    fate = (
+        F.when(is_expired(days_old), "expired")
+        .when(F.col("batch_date").isNotNull(), "expires_later")
+        .when(is_staged_history(), "after_backfill")
+        .otherwise("orphaned")
+    )
+    return (
+        with_batch_age(listing, run_date)
+        .groupBy(dataset.alias("dataset"), fate.alias("fate"))
+        .agg(
+            F.count("*").alias("object_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.min("last_modified").alias("oldest_change"),
+        )
+    )

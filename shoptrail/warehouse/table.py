@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from shoptrail.files import Location
+from shoptrail.files import Location, appending
 from shoptrail.functions.times import day_of
 from shoptrail.operators.rows import literal_rows, unseen_rows
 from shoptrail.schemas import SchemaMismatch, conform, schema_of
@@ -25,6 +25,8 @@ type Day = date | None
 
 LOAD_COLUMN = "load_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_APPROVED = "_APPROVED"
+_DRAFT_NOTE = "_DRAFTED"
 
 # A merge of at most this many rows into at least this many bytes broadcasts the rows' hashes.
 SMALL_BATCH_ROWS = 2_000_000
@@ -67,7 +69,7 @@ class Table:
     def folder(self) -> Location:
         """The table's folder. Completes a ``switch_to_successor`` that stopped halfway."""
         folder, successor = Location(self.spark, self.path), self._beside("next")
-        if not folder.exists() and (successor / "_APPROVED").exists():
+        if not folder.exists() and (successor / _APPROVED).exists():
             successor.rename(folder)
         return folder
 
@@ -157,7 +159,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Repeat this only where readers do not mind repeats."""
-        self._writer(conform(rows, self.schema)).parquet(self.folder.path, "append")
+        appending(self._writer(conform(rows, self.schema))).parquet(self.folder.path)
 
     def merge(
         self, rows: DataFrame, days: Collection[Day] | None = None, load_id: str | None = None
@@ -175,7 +177,7 @@ class Table:
         unseen = unseen_rows(rows, self._rivals(rows, folders)) if folders else rows.distinct()
         if load_id is not None:
             unseen = unseen.withColumn(LOAD_COLUMN, F.lit(load_id))
-        self._writer(unseen).parquet(self.path, "append")
+        appending(self._writer(unseen)).parquet(self.path)
 
     def revise(
         self,
@@ -189,28 +191,30 @@ class Table:
         leaves the table untouched; after that, the next call copies the draft in again instead of
         computing it from a table that may already have changed.
         """
-        draft, applied = self._sibling("draft"), Ledger(self._beside("loads"))
-        note = draft.folder / "_LOAD"
-
-        def apply_draft() -> None:
-            drafted = json.loads(note.read_text())
-            if drafted["load_id"] in applied:
-                return
-            if drafted["partitions"] is None:
-                self.replace(draft.read(), clustered=True)
-            else:
-                drafted_days = [_parse_day(name) for name in drafted["partitions"]]
-                self.replace_days(draft.read(), drafted_days, clustered=True)
-            applied.record(drafted["load_id"])
-
-        if note.exists():
-            apply_draft()
-        if load_id not in applied:
-            self.check()
-            draft.replace(revision(self.read(days)))
-            partitions = None if days is None else [self._partition(day) for day in days]
-            note.create(json.dumps({"load_id": load_id, "partitions": partitions}))
-            apply_draft()
+        self.complete_revision()
+        if load_id in self._applied_loads():
+            return
+        self.check()
+        draft = self._sibling("draft")
+        draft.replace(revision(self.read(days)))
+        partitions = None if days is None else [self._partition(day) for day in days]
+        (draft.folder / _DRAFT_NOTE).create(json.dumps([load_id, partitions]))
+        self.complete_revision()
+
+    def complete_revision(self) -> None:
+        """Copy in the draft of a revision that is not yet recorded as applied, if there is one."""
+        draft, applied = self._sibling("draft"), self._applied_loads()
+        note = draft.folder / _DRAFT_NOTE
+        if not note.exists():
+            return
+        load_id, partitions = json.loads(note.read_text())
+        if load_id in applied:
+            return
+        if partitions is None:
+            self.replace(draft.read(), clustered=True)
+        else:
+            self.replace_days(draft.read(), list(map(_parse_day, partitions)), clustered=True)
+        applied.record(load_id)
 
     def successor(self) -> "Table":
         """A table beside this one, in which a replacement can be built and checked."""
@@ -219,7 +223,7 @@ class Table:
     def switch_to_successor(self) -> "Table":
         """Put the successor in this table's place. The old table is kept and returned."""
         successor, retired = self._beside("next"), self._sibling(f"retired-{uuid.uuid4().hex}")
-        (successor / "_APPROVED").create()
+        (successor / _APPROVED).create()
         self.folder.rename(retired.folder)
         successor.rename(Location(self.spark, self.path))
         return retired
@@ -232,6 +236,9 @@ class Table:
     def _sibling(self, suffix: str) -> "Table":
         return Table(self.spark, self._beside(suffix).path, self.schema, self.partition_by)
 
+    def _applied_loads(self) -> Ledger:
+        return Ledger(self._beside("loads"))
+
     def _partition(self, day: Day) -> str:
         return f"{self.day_column}={day.isoformat() if day else _NULL_PARTITION}"
 

@@ -50,6 +50,13 @@ def test_merge_keeps_repeats_and_adds_each_unseen_row_once(spark, table, large_t
     assert_rows(table.added_by("first"), [ON_TUESDAY])
 
 
+def test_output_that_a_killed_merge_left_unpublished_stays_out(spark, table):
+    left_behind = f"{table.path}/_temporary/0/task_202401160911_0001_m_000000/event_day=2024-01-15"
+    events(spark, ON_MONDAY).write.parquet(left_behind)
+    table.merge(events(spark, ON_MONDAY))
+    assert_rows(table.read(), [ON_MONDAY])
+
+
 def test_merge_opens_no_file_of_other_days(spark, table):
     table.replace(events(spark, ON_MONDAY, ON_TUESDAY))
     for file in data_files(table.day_folder(MONDAY).path):
