@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import distinct_events, timed_rows
 from shoptrail.functions.actions import (
     CART,
+    INTEREST,
+    JOURNEY,
     PURCHASE,
     REMOVAL,
     SESSION,
@@ -16,6 +18,7 @@ from shoptrail.functions.actions import (
     in_session,
     is_sale,
     is_type,
+    time_of,
 )
 from shoptrail.functions.categories import main_category
 from shoptrail.functions.prices import is_finite, unsigned_zero
@@ -24,18 +27,11 @@ from shoptrail.operators.ordered import Running, time_band, with_next_match, wit
 from shoptrail.operators.skew import for_hot_keys, salted_join
 from shoptrail.session import materialize
 
-JOURNEY = [*SESSION, "product_id"]
-INTEREST = ["user_id", "product_id"]
 WEEK = timedelta(days=7)
 
 _COUNTED_TYPES = {"views": VIEW, "carts": CART, "removals": REMOVAL, "purchases": PURCHASE}
 
 
-def time_of(*event_types: str) -> Column:
-    """The event's time if it is of one of the types, else null."""
-    return F.when(is_type(*event_types), F.col("event_time"))
-
-
 def _purchases(source: DataFrame) -> DataFrame:
     """Each user, product and ``purchased_at`` of a purchase, once."""
     bought = source.where(is_type(PURCHASE) & has("event_time", *INTEREST))

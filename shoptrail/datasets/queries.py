@@ -14,14 +14,14 @@ from shoptrail.operators.rows import (
     incomplete_rows,
     set_union,
 )
+from shoptrail.sandbox import empty_warehouse
 from shoptrail.schemas import EVENTS
-from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_core, read_feed, read_history, read_live
 from shoptrail.warehouse.staging import EXTRACT, HISTORY_PREFIX, Staging
 
 
 def _staging(spark: SparkSession) -> Staging:
-    return Staging(spark, scratch_path(spark, "staging"))
+    return empty_warehouse(spark).staging
 
 
 def history_cutoff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -13,6 +13,9 @@ PURCHASE = "purchase"
 
 # Trackers hand one session value to several accounts, so a session is identified by both.
 SESSION = ("user_id", "user_session")
+# One session's dealings with one product, and one user's across all their sessions.
+JOURNEY = (*SESSION, "product_id")
+INTEREST = ("user_id", "product_id")
 
 
 def is_type(*event_types: str) -> Column:
@@ -20,6 +23,11 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def time_of(*event_types: str) -> Column:
+    """The event's time if it is of one of the types, else null."""
+    return F.when(is_type(*event_types), F.col("event_time"))
+
+
 def is_sale() -> Column:
     """True for a purchase at a finite price of zero or more."""
     return is_type(PURCHASE) & is_chargeable()

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.journeys import JOURNEY, time_of
 from shoptrail.datasets.extract import before_day
-from shoptrail.functions.actions import CART, PURCHASE, has, in_session, is_type
+from shoptrail.functions.actions import CART, JOURNEY, PURCHASE, has, in_session, is_type, time_of
 from shoptrail.functions.prices import is_positive
 from shoptrail.functions.times import day_of, midnight
 from shoptrail.models.classifier import Classifier

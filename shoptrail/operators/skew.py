@@ -3,7 +3,6 @@
 Only such *hot* keys pay for being split. Which keys count as hot affects speed, never results.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,8 @@ from shoptrail.schemas import schema_of
 HOT_KEY_ROWS = 50_000
 # Any key beyond the most frequent ten thousand has under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+# Many small salts even out the tasks better than a few that happen to meet in one.
+MIN_SALTS = 8
 MAX_SALTS = 100_000
 
 _SALT_COUNTS = schema_of(_digest=LongType(), _salts=LongType())
@@ -59,13 +60,13 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
-    rows_per_salt = max(HOT_KEY_ROWS // fan_out, 1)
+    hot_rows = max(HOT_KEY_ROWS // fan_out, 1)
     counted = rows if count_in is None else count_in
-    hot = {} if _is_broadcast(lookup) else _hot_keys(counted, keys, rows_per_salt)
+    hot = {} if _is_broadcast(lookup) else _hot_keys(counted, keys, hot_rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    counts = [(key, min(math.ceil(count / rows_per_salt), MAX_SALTS)) for key, count in hot.items()]
+    counts = [(key, min(MIN_SALTS * count // hot_rows, MAX_SALTS)) for key, count in hot.items()]
     salt_counts = F.broadcast(literal_rows(rows.sparkSession, _SALT_COUNTS, counts))
     digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     salts = F.coalesce("_salts", F.lit(1))

@@ -18,11 +18,10 @@ from shoptrail.plans.daily import run_daily_load
 from shoptrail.plans.product_dimension import ProductDimension
 from shoptrail.plans.revenue_summary import RevenueSummary
 from shoptrail.plans.weekly_extract import WeeklyExtract
+from shoptrail.sandbox import empty_warehouse, existing_warehouse, restored_csv
 from shoptrail.schemas import schema_of
 from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_feed, read_history, read_live
-from shoptrail.sources.queries import restored_csv
-from shoptrail.warehouse.queries import empty_warehouse, existing_warehouse
 
 _RESTART_REPORT = schema_of(
     dataset=StringType(), rows_before=LongType(), rows_at_stop=LongType(), rows_after=LongType()

@@ -8,7 +8,7 @@ from shoptrail.functions.actions import has
 from shoptrail.functions.faults import has_missing_value
 from shoptrail.functions.prices import unsigned_zero
 from shoptrail.operators.ordered import Running, time_band, with_running
-from shoptrail.operators.skew import for_hot_keys
+from shoptrail.operators.skew import for_hot_keys, salted_join
 from shoptrail.schemas import EVENTS, subset
 
 FILLED = ("category_code", "brand", "price")
@@ -40,11 +40,12 @@ def fill_gaps(source: DataFrame) -> DataFrame:
     """
     rows = timed_rows(source)
     price = F.when(~F.isnan("price"), unsigned_zero())
-    with_gaps = rows.where(has_missing_value(subset(EVENTS, *FILLED))).distinct()
+    with_gaps = rows.where(has_missing_value(subset(EVENTS, *FILLED)))
+    known = _known_values(rows.withColumn("price", price))
     filled = [F.expr(f"int({name} IS NULL AND known_{name} IS NOT NULL)") for name in FILLED]
     return (
-        with_gaps.withColumn("price", price)
-        .join(_known_values(rows.withColumn("price", price)), _MOMENT, "left")
+        salted_join(with_gaps.distinct(), known, _MOMENT, "left", count_in=with_gaps)
+        .withColumn("price", price)
         .withColumn("filled_count", sum(filled))
         .withColumns({name: F.coalesce(name, f"known_{name}") for name in FILLED})
         .select(*EVENTS.names, "filled_count")

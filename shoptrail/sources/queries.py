@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from shoptrail.dates import RUN_DATE
 from shoptrail.functions.times import days_between
 from shoptrail.operators.rows import literal_rows
+from shoptrail.sandbox import restored_csv
 from shoptrail.schemas import EVENTS
 from shoptrail.session import scratch_path
-from shoptrail.sources.csv_archive import restore_files
 from shoptrail.sources.csv_lines import infer_column_types, rejected_lines
 from shoptrail.sources.parquet import read_file_lines
-from shoptrail.sources.staged_csv import StagedCsv
 from shoptrail.warehouse.quarantine import Quarantine
 
 
-def restored_csv(spark: SparkSession, data_dir: str) -> StagedCsv:
-    """The data folder's archived lines, laid out again as folders of CSV files."""
-    root = scratch_path(spark, "csv")
-    restore_files(read_file_lines(spark, data_dir), root)
-    return StagedCsv(spark, root)
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events of every good line in every staged file."""
     return restored_csv(spark, data_dir).read()

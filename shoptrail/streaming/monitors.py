@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampNTZType
 
-from shoptrail.analytics.journeys import INTEREST
 from shoptrail.datasets.extract import timed_rows
-from shoptrail.functions.actions import CART, PURCHASE, has, is_type
+from shoptrail.functions.actions import CART, INTEREST, PURCHASE, has, is_type
 from shoptrail.functions.faults import has_missing_value
 from shoptrail.functions.prices import is_chargeable, unsigned_zero
 from shoptrail.functions.times import DAY

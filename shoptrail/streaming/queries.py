@@ -4,14 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sandbox import empty_warehouse, restored_csv
 from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_feed, read_history, read_live
-from shoptrail.sources.queries import restored_csv
 from shoptrail.streaming.job import REPLAY_BATCHES, replay
 from shoptrail.streaming.loads import CsvIngest, Deduplication, WarehouseLoad
 from shoptrail.streaming.monitors import CartPurchases, CurrentPrices, ErrorRate
 from shoptrail.streaming.summaries import FreeProductAlerts, HourlyRevenue, Visits
-from shoptrail.warehouse.queries import empty_warehouse
 
 
 def _live_stream(spark: SparkSession, data_dir: str) -> DataFrame:

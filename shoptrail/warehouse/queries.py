@@ -10,24 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.datasets.extract import timed_rows
 from shoptrail.datasets.transforms import core_rows
 from shoptrail.dates import RUN_DATE
+from shoptrail.sandbox import existing_warehouse
 from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_core, read_history, read_listing, read_live
 from shoptrail.warehouse.audits import reconcile, rows_lost_by_backfill, sales_lost_by_merge
 from shoptrail.warehouse.repair import remove_repeats
 from shoptrail.warehouse.retention import is_expired, is_staged_history, sweep, usage_by_fate
-from shoptrail.warehouse.store import Warehouse
-
-
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse in scratch space."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
-
-
-def existing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse in scratch space whose only table is a copy of the folder's core table."""
-    warehouse = empty_warehouse(spark)
-    warehouse.core.replace(read_core(spark, data_dir))
-    return warehouse
 
 
 def publish_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

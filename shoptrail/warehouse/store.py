@@ -13,7 +13,7 @@ from shoptrail.session import concurrently
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.staging import HISTORY_PREFIX, Staging
-from shoptrail.warehouse.table import Day, Table
+from shoptrail.warehouse.table import Day, Table, day_versions
 
 log = logging.getLogger(__name__)
 
@@ -83,9 +83,9 @@ class Warehouse:
 
     def rebuild_ml_data(self) -> None:
         """Replace the ML table by what all of the published core table gives."""
-        versions = self.core.day_versions()
-        self.ml.replace(ml_rows(self.core.read()))
-        self._note_ml_build(versions)
+        core = self.core.read()
+        self.ml.replace(ml_rows(core))
+        self._note_ml_build(day_versions(core))
 
     def refresh_ml_data(self) -> None:
         """Leave the ML table exactly as ``rebuild_ml_data`` would, at the cost of what changed.
@@ -98,7 +98,7 @@ class Warehouse:
         if not steps:
             self.rebuild_ml_data()
             return
-        built, versions = builds.facts(steps[-1]), self.core.day_versions()
+        built, versions = builds.facts(steps[-1]), day_versions(self.core.read())
         days = {*versions, *self.ml.days()}
         if stale := [day for day in days if built.get(str(day)) != versions.get(day)]:
             self.ml.replace_days(ml_rows(self.core.read(stale)), stale)

@@ -44,6 +44,15 @@ def cluster_by_day(events: DataFrame) -> DataFrame:
     return rebalanced.sortWithinPartitions("event_time").drop("_day")
 
 
+def day_versions(scan: DataFrame) -> dict[Day, str]:
+    """Per day, a digest of the file names that a table scan reads. Any write changes it."""
+    digests = defaultdict(hashlib.sha256)
+    for file in sorted(scan.inputFiles()):
+        partition, name = file.split("/")[-2:]
+        digests[_parse_day(partition)].update(name.encode())
+    return {day: digest.hexdigest() for day, digest in digests.items()}
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -111,14 +120,6 @@ class Table:
         days = self._scan(self._folders(None)).select(day.alias(self.day_column))
         return days.groupBy(self.day_column).agg(F.count("*").alias("row_count"))
 
-    def day_versions(self) -> dict[Day, str]:
-        """Per day, a digest of its file names. Files are never edited, so it tells any change."""
-        digests = defaultdict(hashlib.sha256)
-        for file in sorted(self.read().inputFiles()):
-            partition, name = file.split("/")[-2:]
-            digests[_parse_day(partition)].update(name.encode())
-        return {day: digest.hexdigest() for day, digest in digests.items()}
-
     def check(self) -> None:
         """Raise ``SchemaMismatch`` if the stored table has another layout or other columns."""
         folder = self.folder

@@ -3,10 +3,10 @@
 import pytest
 
 from shoptrail.definitions import sql_definitions
+from shoptrail.sandbox import restored_csv
 from shoptrail.schemas import EVENTS
 from shoptrail.sources.csv_lines import rejected_lines
 from shoptrail.sources.parquet import read_feed, read_file_lines, read_history, read_live
-from shoptrail.sources.queries import restored_csv
 from shoptrail.streaming.job import replay, watch_parquet
 from shoptrail.streaming.loads import CsvIngest, Deduplication, WarehouseLoad
 from shoptrail.streaming.monitors import CartPurchases, CurrentPrices, ErrorRate
