@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import PURCHASE, SESSION, VIEW, has, in_session, is_type
 from shoptrail.operators.cooccurrence import Memberships
-from shoptrail.operators.ordered import top_per_key
 from shoptrail.session import materialize
 
 
@@ -21,13 +20,10 @@ def _session_products(source: DataFrame, event_type: str) -> DataFrame:
 def best_partners(source: DataFrame, count: int = 5, min_baskets: int = 2) -> DataFrame:
     """For each product, the products most often bought with it, with confidence and lift."""
     baskets = _session_products(source, PURCHASE)
-    pairs = Memberships(baskets, min_baskets).pairs(lambda *_: F.lit(min_baskets), count)
-    one, other = ("item", "support"), ("other_item", "other_support")
-    both_ways = F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other)
-    ranking = [F.desc("shared"), "other_item"]
+    partners = Memberships(baskets, min_baskets).best_partners(count, min_baskets)
     all_baskets = baskets.select(F.count_distinct("group")).scalar()
     confidence = F.col("shared") / F.col("support")
-    return top_per_key(pairs.select("shared", both_ways), ["item"], ranking, count).select(
+    return partners.select(
         F.col("item").alias("product_id"),
         "position",
         F.col("other_item").alias("other_product_id"),

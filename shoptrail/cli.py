@@ -10,9 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.times import DAY
+from shoptrail.functions.times import DAY, days_between
 from shoptrail.plans.backfill import run_backfill
-from shoptrail.plans.corrections import load_missed_days, restate_days
+from shoptrail.plans.corrections import missed_days, reload_days
 from shoptrail.plans.csv_load import load_staged_csv
 from shoptrail.plans.daily import run_daily_load
 from shoptrail.schemas import EVENTS, OBJECT_LISTING
@@ -73,17 +73,15 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Add the days that the core and ML tables lack altogether."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load_missed_days(_source(spark, args), warehouse.core)
-    warehouse.refresh_ml_data()
+    """Load the days that the warehouse lacks altogether."""
+    warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
+    reload_days(source, warehouse, missed_days(source, warehouse.core))
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
-    """Replace a range of days in the core and ML tables by what the source holds now."""
-    warehouse, days = Warehouse(spark, args.warehouse), (args.first, args.last)
-    restate_days(_source(spark, args, *days), warehouse.core, *days)
-    warehouse.refresh_ml_data()
+    """Replace a range of days by what the source holds now."""
+    source = _source(spark, args, args.first, args.last)
+    reload_days(source, Warehouse(spark, args.warehouse), days_between(args.first, args.last))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:

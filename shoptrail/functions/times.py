@@ -11,6 +11,8 @@ RUN_TIME = time(9, 11)
 
 def days_between(first: date, last: date) -> list[date]:
     """Every day from the first to the last, both included."""
+    if first > last:
+        raise ValueError(f"the range from {first} to {last} runs backwards")
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 

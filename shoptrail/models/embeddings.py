@@ -37,8 +37,10 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
 
 def _towards_neighbours(vectors: DataFrame, members: DataFrame, placed: DataFrame) -> DataFrame:
     """One pass. ``placed`` has a row per member of a session, with that product's vector."""
+    # Averages would double the aggregation's state and run several times slower.
     sessions = placed.groupBy("session").agg(
-        (OWN_PART_REMOVED / F.count("*")).alias("own_part"), *_per_axis("avg({x}) AS {x}")
+        (OWN_PART_REMOVED / F.count("*")).alias("own_part"),
+        *_per_axis("sum({x}) / count(*) AS {x}"),
     )
     pulls = (
         salted_join(members, sessions, ["session"])

@@ -1,8 +1,11 @@
 """Exact counts of the items that occur together in groups, however large a group is.
 
 Only groups of at most ``MAX_LISTED`` items are gathered into a list and expanded, which bounds the
-work per row. A larger group is never expanded: it stays as rows, in which combinations that were
-proposed elsewhere are looked up. Nothing is dropped, so the counts are exact.
+work per row. A larger group stays as rows, in which proposed combinations are looked up.
+
+Pairs that meet only in large groups are proposed by prefix filtering (Chaudhuri, Ganti and Kaushik,
+2006). With groups in order of size, two items share at most as many groups as either has *left*
+from their first common one on. The largest groups therefore propose nothing.
 """
 
 from collections.abc import Callable
@@ -27,17 +30,17 @@ type Requirement = Callable[[Column, Column], Column]
 class Memberships:
     """Distinct (``group``, ``item``) rows, prepared for counting combinations of items.
 
-    An item's *support* is its number of groups; items below ``min_support`` are left out. Each
-    item is carried as a ``member`` struct that sorts rarer items first.
+    An item's *support* is its number of groups; items below ``min_support`` are left out. Pairs
+    are returned as ``item``, ``support``, ``other_item``, ``other_support`` and ``shared``. Inside,
+    an item travels as a ``member`` struct, and a pair as its ``rarer`` and its ``commoner`` member.
     """
 
     def __init__(self, rows: DataFrame, min_support: int, max_listed: int = MAX_LISTED):
-        large_groups = (
+        large_groups = materialize(
             rows.groupBy("group")
             .agg(F.count("*").alias("large_size"))
             .where(F.col("large_size") > max_listed)
         )
-        large_groups = materialize(large_groups)
         self._has_large_groups = not large_groups.isEmpty()
         sized = rows.withColumn("large_size", F.lit(None).cast("bigint"))
         if self._has_large_groups:
@@ -56,30 +59,38 @@ class Memberships:
             .agg(F.sort_array(F.collect_list("member")).alias("rest"))
         )
 
-    def pairs(self, required: Requirement, best_partners: int | None = None) -> DataFrame:
-        """The pairs of items that share the required number of groups, the rarer item first.
-
-        Returns ``item``, ``support``, ``other_item``, ``other_support`` and ``shared``. With
-        ``best_partners``, a pair may be missing if it is provably outside that many best partners
-        of both its items, by most shared groups and then smallest item.
-        """
+    def pairs(self, required: Requirement) -> DataFrame:
+        """Each pair of items that shares the required number of groups, the rarer item first."""
         needed = required(F.col("rarer.support"), F.col("commoner.support"))
-        listed = _take_one(_take_one(self._lists, "rarer"), "commoner")
-        proposals = listed.select("rarer", "commoner", F.lit(1).alias("shared"))
-        if self._has_large_groups:
-            proposals = proposals.union(self._large_group_proposals(required, best_partners))
-        counts = _add_up(proposals.where(F.col("rarer.support") >= needed))
+        proposals = self._listed_pairs()
         if self._has_large_groups:
-            at_most = F.col("shared") + F.least("rarer.large_groups", "commoner.large_groups")
-            hopeful = materialize(counts.where(at_most >= needed))
-            counts = _add_up(hopeful.union(self._found_in_large_groups(hopeful)))
-        return counts.where(F.col("shared") >= needed).select(
-            "rarer.item",
-            "rarer.support",
-            F.col("commoner.item").alias("other_item"),
-            F.col("commoner.support").alias("other_support"),
-            "shared",
-        )
+            support = F.col("member.support")
+            prefixes = self._large_prefixes(required(F.lit(0), support))
+            of_rarer = prefixes.where(F.col("left") >= required(support, support))
+            proposals = proposals.union(_proposed(_meetings(prefixes, of_rarer)))
+        return _flat(self._verified(proposals, needed))
+
+    def best_partners(self, count: int, min_shared: int) -> DataFrame:
+        """Each item's first partners by most shared groups, then least item, with ``position``.
+
+        Listed groups and the most widespread members of large ones give every item a bar to beat.
+        Other members of its large groups are counted only if they could clear that bar.
+        """
+        needed, proposals = F.lit(min_shared), self._listed_pairs()
+        prefixes = self._large_prefixes(needed) if self._has_large_groups else None
+        if prefixes is None or prefixes.isEmpty():
+            return _best(self._verified(proposals, needed), count)
+
+        widespread = top_per_key(prefixes, ["group"], [F.desc("left"), "item"], MAX_LISTED)
+        proposals = proposals.union(_proposed(_meetings(prefixes, widespread)))
+        known = materialize(self._verified(proposals, needed))
+        last_places = _best(known, count).where(F.col("position") == count)
+        bars = last_places.selectExpr("item", "array(-shared, other_item) AS bar")
+        rivals = salted_join(prefixes, self._first_of_twins(count + 1), ["item"], "left_semi")
+        contenders = _meetings(materialize(salted_join(prefixes, bars, ["item"], "left")), rivals)
+        hopeful = contenders.where("bar IS NULL OR array(-at_most, partner.item) < bar")
+        both = known.union(self._verified(_proposed(hopeful), needed))
+        return _best(both.groupBy("rarer", "commoner").agg(F.max("shared").alias("shared")), count)
 
     def frequent_sets(self, min_groups: int) -> DataFrame:
         """Every set of two or more ``items`` that enough groups hold, with their number ``shared``.
@@ -98,6 +109,42 @@ class Memberships:
             found.append(materialize(counts.where(F.col("shared") >= min_groups)))
         return reduce(DataFrame.union, found)
 
+    def _listed_pairs(self) -> DataFrame:
+        pairs = _take_one(_take_one(self._lists, "rarer"), "commoner")
+        return pairs.select("rarer", "commoner", F.lit(1).alias("shared"))
+
+    def _large_prefixes(self, needed: Column) -> DataFrame:
+        """The rows of large groups at which their item has the needed number of groups ``left``."""
+        rows = self._large.where(F.col("member.large_groups") >= needed).withColumn("one", F.lit(1))
+        band = F.col("large_size") * _BANDS_PER_SIZE + F.pmod(F.hash("group"), _BANDS_PER_SIZE)
+        left = Running(F.sum, "one", ahead=True)
+        ordered = with_running(rows, ["item"], ["group"], band, left=left)
+        return materialize(ordered.where(F.col("left") >= needed).drop("one", "large_size"))
+
+    def _first_of_twins(self, count: int) -> DataFrame:
+        """The least of the items that are in exactly the same large groups; they win all ties."""
+        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
+        items = self._large.groupBy("item").agg(F.array(*digests).alias("groups"))
+        return top_per_key(items, ["groups"], ["item"], count).select("item")
+
+    def _verified(self, proposals: DataFrame, needed: Column) -> DataFrame:
+        """The proposed pairs that reach the needed count once their large groups are added.
+
+        A pair's large groups are looked up from the item that is in fewer of them.
+        """
+        counts = _add_up(proposals.where(F.col("rarer.support") >= needed))
+        if self._has_large_groups:
+            ends = [F.struct(f"{end}.large_groups", f"{end}.item") for end in ("rarer", "commoner")]
+            fewer, more = F.least(*ends), F.greatest(*ends)
+            hopeful = materialize(counts.where(F.col("shared") + fewer["large_groups"] >= needed))
+            lookups = hopeful.where(fewer["large_groups"] > 0).withColumns(
+                {"start": fewer["item"], "item": more["item"]}
+            )
+            starts = self._large.selectExpr("item AS start", "group")
+            held = self._held_by_large_groups(salted_join(lookups, starts, ["start"]))
+            counts = _add_up(hopeful.union(held.select("rarer", "commoner", F.lit(1))))
+        return counts.where(F.col("shared") >= needed)
+
     def _grow(self, holders: DataFrame, pairs: DataFrame) -> DataFrame:
         """Extend each set held by a group with every later item that the group holds as well.
 
@@ -107,47 +154,12 @@ class Memberships:
         if self._has_large_groups:
             partners = pairs.selectExpr("item AS last", "other_item AS item")
             asked = holders.where("rest IS NULL").withColumn("last", F.element_at("items", -1))
-            proposed = salted_join(asked, partners, ["last"], fan_out=MAX_LISTED)
-            held = proposed.join(self._large, ["group", "item"], "left_semi")
-            grown = grown.unionByName(held.drop("last"))
+            proposed = salted_join(asked, partners, ["last"], fan_out=MAX_LISTED).drop("last")
+            grown = grown.unionByName(self._held_by_large_groups(proposed))
         return grown.select("group", F.array_append("items", F.col("item")).alias("items"), "rest")
 
-    def _large_group_proposals(self, required: Requirement, best_partners: int | None) -> DataFrame:
-        """The pairs that could meet the requirement through large groups alone.
-
-        This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with each item's groups in
-        order of size, two items that share n groups share one before the last n - 1 of either.
-        The largest groups therefore propose nothing.
-        """
-        support, large_groups = F.col("member.support"), F.col("member.large_groups")
-        as_rarer, as_commoner = required(support, support), required(F.lit(0), support)
-        rows = self._large.where(large_groups >= as_commoner).withColumn("one", F.lit(1))
-        band = F.col("large_size") * _BANDS_PER_SIZE + F.pmod(F.hash("group"), _BANDS_PER_SIZE)
-        ranked = materialize(
-            with_running(rows, ["item"], ["group"], band, left=Running(F.sum, "one", ahead=True))
-        )
-        probes = ranked.where(F.col("left") >= as_commoner).select("group", "member")
-        indexed = ranked.where(F.col("left") >= as_rarer)
-        if best_partners is not None:
-            indexed = indexed.join(_first_of_twins(rows, best_partners + 1), "item", "left_semi")
-        indexed = indexed.select("group", F.col("member").alias("partner"))
-        return (
-            salted_join(probes, indexed, ["group"], fan_out=MAX_LISTED)
-            .where("member.item <> partner.item")
-            .select(F.least("member", "partner"), F.greatest("member", "partner"), F.lit(0))
-        )
-
-    def _found_in_large_groups(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and large group that holds it, starting at the item that is in fewer."""
-        ends = [F.struct(f"{end}.large_groups", f"{end}.item") for end in ("rarer", "commoner")]
-        lookups = pairs.where(F.least(*ends)["large_groups"] > 0).withColumns(
-            {"start": F.least(*ends)["item"], "item": F.greatest(*ends)["item"]}
-        )
-        return (
-            salted_join(lookups, self._large.selectExpr("item AS start", "group"), ["start"])
-            .join(self._large, ["group", "item"], "left_semi")
-            .select("rarer", "commoner", F.lit(1))
-        )
+    def _held_by_large_groups(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._large, ["group", "item"], "left_semi")
 
 
 def _take_one(rows: DataFrame, name: str) -> DataFrame:
@@ -156,12 +168,30 @@ def _take_one(rows: DataFrame, name: str) -> DataFrame:
     return taken.withColumn("rest", F.expr("slice(rest, place + 2, size(rest))")).drop("place")
 
 
+def _meetings(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each row with each ``partner`` in its group, and the groups they can share ``at_most``."""
+    partners = partners.selectExpr("group", "member AS partner", "left AS partner_left")
+    met = salted_join(rows, partners, ["group"], fan_out=MAX_LISTED).where("item <> partner.item")
+    return met.withColumn("at_most", F.least("left", "partner_left"))
+
+
+def _proposed(meetings: DataFrame) -> DataFrame:
+    return meetings.selectExpr(
+        "least(member, partner) AS rarer", "greatest(member, partner) AS commoner", "0 AS shared"
+    )
+
+
 def _add_up(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("rarer", "commoner").agg(F.sum("shared").alias("shared"))
 
 
-def _first_of_twins(rows: DataFrame, count: int) -> DataFrame:
-    """The smallest items among those in exactly the same groups; the others lose every tie."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
-    items = rows.groupBy("item").agg(F.array(*digests).alias("groups"))
-    return top_per_key(items, ["groups"], ["item"], count).select("item")
+def _flat(pairs: DataFrame, one: str = "rarer", other: str = "commoner") -> DataFrame:
+    columns = [f"{end}.{name}" for end in (one, other) for name in ("item", "support")]
+    names = ["item", "support", "other_item", "other_support", "shared"]
+    return pairs.select(*columns, "shared").toDF(*names)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    both_ways = pairs.selectExpr("stack(2, rarer, commoner, commoner, rarer) AS (a, b)", "shared")
+    ranking = [F.desc("shared"), "other_item"]
+    return top_per_key(_flat(both_ways, "a", "b"), ["item"], ranking, count)

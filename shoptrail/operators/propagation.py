@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HOT_KEY_ROWS, salted_join
+from shoptrail.operators.skew import HOT_KEY_ROWS, fits_broadcast, salted_join
 from shoptrail.session import materialize, temporary_folder
 
-# The steps of a sweep form one plan, so they share one shuffle of the edges.
-STEPS_PER_SWEEP = 2
-SWEEPS_PER_CYCLE = 10
+STEPS_PER_CYCLE = 16
+# A cycle that starts within this factor of the tolerance takes half the steps.
+NEARLY_SETTLED = 100
 MAX_CYCLES = 500
 
 
@@ -40,33 +40,45 @@ def settle(
         "node", "coalesce(salts, 1) AS salts", "double(base) AS value"
     )
     with temporary_folder(nodes.sparkSession, "propagation") as folder:
-        values = bases = materialize(bases, folder)
+        bases = materialize(bases, folder)
         hubs = bases.where("salts > 1").selectExpr("node AS source", "salts")
         salted = salted_join(edges, hubs, ["source"], "left").selectExpr(
             "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
         )
         salted = materialize(salted, folder)
-        for _ in range(MAX_CYCLES):
-            estimates = [values.drop("error")]
-            for _ in range(SWEEPS_PER_CYCLE):
-                estimates.append(materialize(_sweep(estimates[-1], bases, salted), folder))
-            values = _extrapolate(materialize(_side_by_side(estimates), folder))
-            if values.where(F.col("error") / (1 + F.abs("value")) > tolerance).isEmpty():
-                return materialize(values.select("node", "value"))
+        if not fits_broadcast(bases):
+            # The edges then stay where they are, and each step shuffles only the values.
+            salted = salted.repartition("source", "salt").sortWithinPartitions("source", "salt")
+            salted.persist()
+        try:
+            return materialize(_iterate(bases, salted, tolerance, folder))
+        finally:
+            salted.unpersist()
+
+
+def _iterate(bases: DataFrame, edges: DataFrame, tolerance: float, folder: str) -> DataFrame:
+    values, steps = bases, STEPS_PER_CYCLE
+    for _ in range(MAX_CYCLES):
+        estimates = [values.drop("error")]
+        for _ in range(steps):
+            estimates.append(materialize(_step(estimates[-1], bases, edges), folder))
+        values = _extrapolate(materialize(_side_by_side(estimates), folder), steps)
+        (error,) = values.selectExpr("coalesce(max(error / (1 + abs(value))), 0)").first()
+        if error <= tolerance:
+            return values.select("node", "value")
+        steps = STEPS_PER_CYCLE // 2 if error < tolerance * NEARLY_SETTLED else STEPS_PER_CYCLE
     raise NotConverged(f"the values still move after {MAX_CYCLES} cycles")
 
 
-def _sweep(values: DataFrame, bases: DataFrame, edges: DataFrame) -> DataFrame:
-    for _ in range(STEPS_PER_SWEEP):
-        values = (
-            values.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "value")
-            .join(edges, ["source", "salt"])
-            .selectExpr("target AS node", "1L AS salts", "weight * value AS value")
-            .union(bases)
-            .groupBy("node")
-            .agg(F.max("salts").alias("salts"), F.sum("value").alias("value"))
-        )
-    return values
+def _step(values: DataFrame, bases: DataFrame, edges: DataFrame) -> DataFrame:
+    return (
+        values.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "value")
+        .join(edges, ["source", "salt"])
+        .selectExpr("target AS node", "1L AS salts", "weight * value AS value")
+        .union(bases)
+        .groupBy("node")
+        .agg(F.max("salts").alias("salts"), F.sum("value").alias("value"))
+    )
 
 
 def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
@@ -76,22 +88,22 @@ def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, named).groupBy("node", "salts").pivot("name", names).sum("value")
 
 
-def _extrapolate(estimates: DataFrame) -> DataFrame:
+def _extrapolate(estimates: DataFrame, steps: int) -> DataFrame:
     """The best mix of the estimates as ``value``, with an estimate of its ``error``.
 
     A long jump means that values creep, so a small change may still hide a large error.
     """
-    changes = [f"(x{sweep + 1} - x{sweep})" for sweep in range(SWEEPS_PER_CYCLE)]
+    changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
     upper = np.triu_indices(len(changes))
     sums = [f"coalesce(sum({changes[i]} * {changes[j]}), 0)" for i, j in zip(*upper)]
     products = np.zeros((len(changes), len(changes)))
     products[upper] = products.T[upper] = estimates.selectExpr(*sums).first()
     mix = _least_change_mix(products)
     weights = [f"{weight:.17e}D" for weight in mix]
-    value = " + ".join(f"{weight} * x{sweep + 1}" for sweep, weight in enumerate(weights))
+    value = " + ".join(f"{weight} * x{step + 1}" for step, weight in enumerate(weights))
     change = " + ".join(f"{weight} * {change}" for weight, change in zip(weights, changes))
-    sweeps_skipped = abs(mix @ np.arange(1 - len(mix), 1))
-    error = f"abs({change}) * {1 + sweeps_skipped:.17e}D"
+    steps_skipped = abs(mix @ np.arange(1 - len(mix), 1))
+    error = f"abs({change}) * {1 + steps_skipped:.17e}D"
     return estimates.selectExpr("node", "salts", f"{value} AS value", f"{error} AS error")
 
 

@@ -35,7 +35,7 @@ def for_hot_keys(value: Column, rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(F.expr(is_hot), value)
 
 
-def _is_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark knows the rows to be within the session's broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -62,7 +62,7 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of lookup rows")
     hot_rows = max(HOT_KEY_ROWS // fan_out, 1)
     counted = rows if count_in is None else count_in
-    hot = {} if _is_broadcast(lookup) else _hot_keys(counted, keys, hot_rows)
+    hot = {} if fits_broadcast(lookup) else _hot_keys(counted, keys, hot_rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
 

@@ -1,36 +1,58 @@
-"""Loads that mend whole days of a core table."""
+"""Loads that mend whole days, in a core table alone or throughout a warehouse."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shoptrail.datasets.extract import on_days, timed_rows
-from shoptrail.datasets.transforms import core_rows
+from shoptrail.datasets.transforms import FROM_EVENTS, core_rows
 from shoptrail.functions.faults import any_of
 from shoptrail.functions.times import days_between
 from shoptrail.schemas import EVENTS, conform
+from shoptrail.session import materialize, temporary_folder
+from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
 
 
+def _rows_on(source: DataFrame, days: list[date]) -> DataFrame:
+    return timed_rows(conform(source, EVENTS).where(any_of([on_days(day, day) for day in days])))
+
+
+def missed_days(source: DataFrame, core: Table) -> list[date]:
+    """The days that have events but not one row in the table. Incomplete days do not count."""
+    core.check()
+    offered = core.days_in(timed_rows(conform(source, EVENTS)))
+    return sorted(set(offered) - set(core.days_in(core.read(offered))))
+
+
 def load_missed_days(source: DataFrame, core: Table) -> list[date]:
-    """Load, and return, the days that have events but not one row in the table.
+    """Append the missed days to a core table and return them.
 
-    Each day is added as a whole folder, so a stop cannot leave it looking loaded. A day that the
-    table holds only in part is left alone; ``restate_days`` mends those.
+    Each day is added as a whole folder, so a stop cannot leave it looking loaded.
     """
-    core.check()
-    events = timed_rows(conform(source, EVENTS))
-    offered = core.days_in(events)
-    missed = sorted(set(offered) - set(core.days_in(core.read(offered))))
-    if missed:
-        on_missed_days = any_of([on_days(day, day) for day in missed])
-        core.replace_days(core_rows(events.where(on_missed_days)).distinct())
+    if missed := missed_days(source, core):
+        core.replace_days(core_rows(_rows_on(source, missed)).distinct())
     return missed
 
 
 def restate_days(source: DataFrame, core: Table, first: date, last: date) -> None:
-    """Make the days from ``first`` to ``last`` hold just what the source has for them now."""
-    if first > last:
-        raise ValueError(f"the range from {first} to {last} runs backwards")
-    events = timed_rows(conform(source, EVENTS).where(on_days(first, last)))
-    core.replace_days(core_rows(events).distinct(), days_between(first, last))
+    """Make a range of a core table's days hold just what the source has for them now."""
+    days = days_between(first, last)
+    core.replace_days(core_rows(_rows_on(source, days)).distinct(), days)
+
+
+def reload_days(source: DataFrame, warehouse: Warehouse, days: list[date]) -> None:
+    """Restate some days in every table of a warehouse, from one reading of the source.
+
+    Free products carry no time, so that table can only gain rows. The core table is the last of
+    the four, so that a missed day stays missed until the others have it.
+    """
+    with temporary_folder(warehouse.spark, "extract") as staged:
+        events = materialize(_rows_on(source, days), staged)
+        for name, derive in reversed(FROM_EVENTS.items()):
+            table = warehouse.tables[name]
+            if table.partition_by:
+                table.replace_days(derive(events).distinct(), days)
+            else:
+                table.merge(derive(events))
+    warehouse.refresh_ml_data()

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from shoptrail.files import Location
 
 REPLAY_BATCHES = 3
+_MIN_TASK_ROWS = 25_000
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -28,10 +29,11 @@ def watch_parquet(
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a stored table in a new folder and stream all of it, in about so many batches."""
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    spark, batch_rows = rows.sparkSession, math.ceil(rows.count() / batches)
+    per_task = max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), _MIN_TASK_ROWS)
+    rows.write.option("maxRecordsPerFile", min(batch_rows, per_task)).parquet(folder)
     files = len(Location(spark, folder).names())
-    return watch_parquet(spark, folder, rows.schema, max(files // batches, 1))
+    return watch_parquet(spark, folder, rows.schema, round(files / batches))
 
 
 class StreamJob(ABC):

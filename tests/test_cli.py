@@ -3,7 +3,7 @@
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.datasets.transforms import core_rows
+from shoptrail.datasets.transforms import core_rows, revenue_rows
 from shoptrail.schemas import CORE
 from shoptrail.sources.csv_dataset import read_csv
 from tests.support import assert_rows, data_dir, event, events
@@ -16,6 +16,7 @@ def test_commands_build_mend_and_export_a_warehouse(spark, warehouse, tmp_path):
             events(spark, *rows).write.parquet(str(tmp_path / "source"), "overwrite")
             arguments += ["--source", str(tmp_path / "source")]
         main(arguments)
+        assert_rows(warehouse.tables["revenue_data"].read(), revenue_rows(warehouse.core.read()))
         return sorted(row.event_time.day for row in warehouse.ml.read().collect())
 
     days = [event(f"2024-01-{day} 12:00") for day in (10, 15, 17)]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -154,17 +155,20 @@ def test_pairs_meet_a_requirement_that_depends_on_support(memberships):
     assert pair_counts(memberships.pairs(lambda a, b: F.ceil((a + b) / 5))) == expected
 
 
-def test_pruning_by_best_partners_changes_nobodys_best_partners(memberships):
-    def best_two(counts):
-        partners = defaultdict(list)
-        for (a, b), shared in counts.items():
+def best_two(groups):
+    partners = defaultdict(list)
+    for (a, b), shared in shared_groups(groups, 2).items():
+        if shared >= 2:
             partners[a].append((-shared, b))
             partners[b].append((-shared, a))
-        return {item: sorted(found)[:2] for item, found in partners.items()}
+    return [(a, b, -rank) for a, found in partners.items() for rank, b in sorted(found)[:2]]
 
-    expected = {pair: n for pair, n in shared_groups(random_groups(), 2).items() if n >= 2}
-    found = pair_counts(memberships.pairs(lambda *_: F.lit(2), best_partners=2))
-    assert best_two(found) == best_two(expected)
+
+@pytest.mark.parametrize("widespread", [1, 4, 32])
+def test_best_partners_equal_brute_force(memberships, widespread):
+    with patch("shoptrail.operators.cooccurrence.MAX_LISTED", widespread):
+        found = memberships.best_partners(count=2, min_shared=2)
+    assert_rows(found.select("item", "other_item", "shared"), best_two(random_groups()))
 
 
 def test_frequent_sets_equal_brute_force(memberships):
@@ -177,5 +181,5 @@ def test_frequent_sets_equal_brute_force(memberships):
 
 def test_two_giant_groups_are_not_expanded_into_all_pairs(spark):
     rows = spark.range(40_000).selectExpr("id % 2 AS group", "id div 2 AS item")
-    pairs = Memberships(rows, 2).pairs(lambda *_: F.lit(2), best_partners=2)
-    assert pairs.count() == 3 * 20_000 - 6
+    partners = Memberships(rows, 2).best_partners(count=2, min_shared=2)
+    assert_rows(partners.groupBy("other_item").count(), [(0, 19_999), (1, 19_999), (2, 2)])
