@@ -35,6 +35,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    usual = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's folder under the shared checkpoint folder, removed when it ends."""
     context = spark.sparkContext

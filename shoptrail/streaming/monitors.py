@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampNTZType
 
 from shoptrail.datasets.extract import timed_rows
@@ -13,10 +14,12 @@ from shoptrail.functions.prices import is_chargeable, unsigned_zero
 from shoptrail.functions.times import DAY
 from shoptrail.operators.ordered import with_next_match
 from shoptrail.schemas import EVENTS, conform, schema_of, subset
+from shoptrail.session import overriding
 from shoptrail.streaming.job import StreamJob
 from shoptrail.warehouse.table import Table
 
 MIN_ALERT_ROWS = 10
+STATE_STORES = 4
 
 # Recent price changes are folded into the price table once they are this large relative to it.
 COMPACTION_SHARE = 0.25
@@ -55,6 +58,11 @@ class ErrorRate(StreamJob):
         super().__init__(spark, path)
         self.windows = Table(spark, f"{self.path}/windows", _WINDOWS, partition_by="window_start")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream opens one state store per shuffle partition, as set at the moment it starts.
+        with overriding(self.spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)}):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows, errors = F.col("row_count"), F.col("error_count")
         return (

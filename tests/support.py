@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.rows import literal_rows
 from shoptrail.schemas import EVENTS
+from shoptrail.session import overriding
 
 TABLES = (
     "events_history",
@@ -129,24 +130,11 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    usual = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in usual.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Send small rows down the paths meant for large ones: no broadcasts, and many hot keys."""
     with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch("shoptrail.operators.skew.HOT_KEY_ROWS", 8),
         patch("shoptrail.warehouse.table.LARGE_TARGET_BYTES", 0),
     ):

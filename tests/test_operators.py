@@ -24,7 +24,8 @@ from shoptrail.operators.ordered import (
 from shoptrail.operators.propagation import settle
 from shoptrail.operators.rows import literal_rows
 from shoptrail.operators.skew import salted_join
-from tests.support import as_if_huge, assert_rows, settings
+from shoptrail.session import overriding
+from tests.support import as_if_huge, assert_rows
 
 
 @pytest.fixture
@@ -85,7 +86,7 @@ def test_salting_does_not_change_a_join(spark, table, skewed, how):
 
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = spark.range(3_000).selectExpr("id", "if(id < 2500, 0, id) AS key")
-    with as_if_huge(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with as_if_huge(spark), overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert max(row["count"] for row in tasks.collect()) < 750

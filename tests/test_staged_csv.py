@@ -9,11 +9,12 @@ import pytest
 from shoptrail.operators.rows import literal_rows
 from shoptrail.plans.csv_load import load_staged_csv
 from shoptrail.schemas import EVENTS, FILE_LINES
+from shoptrail.session import overriding
 from shoptrail.sources.csv_archive import restore_files
 from shoptrail.sources.csv_lines import rejected_lines
 from shoptrail.sources.staged_csv import StagedCsv
 from tests.awkward_data import CSV_FILES
-from tests.support import assert_rows, at, settings
+from tests.support import assert_rows, at
 
 HEADER = ",".join(EVENTS.names)
 LINE = "2024-01-15T10:11:12.000Z,view,1,2,a.b,acme,1.5,3,s1"
@@ -29,7 +30,7 @@ def lines(spark):
 
 @pytest.fixture
 def tiny_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         yield
 
 
