@@ -3,6 +3,7 @@
 import posixpath
 import random
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -36,13 +37,19 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def _visible_names(self) -> Iterator[str]:
+        system, path = self._hadoop()
+        entries = system.listStatus(path) if system.exists(path) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def names(self) -> list[str]:
         """The entries of a folder that Spark would read; none if the folder is missing."""
-        system, path = self._hadoop()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def any_entry(self) -> "Location | None":
+        """One entry that Spark would read, if the folder has any."""
+        return next((self / name for name in self._visible_names()), None)
 
     def depth(self) -> int:
         """The number of steps from the file system's root to this path."""

@@ -8,8 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
 
-from shoptrail.functions.text import blank_to_null
-
 # Possessive quantifiers keep matching linear, and off the call stack, for very long fields.
 _FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,"]*+'
 _WELL_QUOTED_LINE = rf"(?s)\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -22,24 +20,18 @@ _SPELLINGS = {
 }
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is open or out of place."""
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f"(?s),({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), by_pattern
-    )
-
-
-def field_text(raw: Column) -> Column:
-    """A field without its quotes and escapes; null if it is blank."""
-    inside = raw.substr(F.lit(2), F.length(raw) - 2)
+def _unquoted(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
     unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
-    return blank_to_null(F.when(raw.startswith('"'), unescaped).otherwise(raw))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
-def header_names(line: Column) -> Column:
-    """The column names that a header line lists."""
-    return F.transform(raw_fields(line), field_text)
+def split_fields(line: Column) -> Column:
+    """The fields of a line without quotes and escapes; null if a quote is open or out of place."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f"(?s),({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_WELL_QUOTED_LINE), F.transform(fields, _unquoted)
+    )
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:

@@ -39,13 +39,13 @@ def _towards_neighbours(vectors: DataFrame, members: DataFrame, placed: DataFram
     """One pass. ``placed`` has a row per member of a session, with that product's vector."""
     # Averages would double the aggregation's state and run several times slower.
     sessions = placed.groupBy("session").agg(
-        (OWN_PART_REMOVED / F.count("*")).alias("own_part"),
-        *_per_axis("sum({x}) / count(*) AS {x}"),
+        (1 / F.count("*")).alias("share"), *_per_axis("sum({x}) AS {x}")
     )
+    own_part = (F.sum("share") * OWN_PART_REMOVED).alias("own_part")
     pulls = (
         salted_join(members, sessions, ["session"])
         .groupBy("product_id")
-        .agg(F.sum("own_part").alias("own_part"), *_per_axis("sum({x}) AS pull_{x}"))
+        .agg(own_part, *_per_axis("sum({x} * share) AS pull_{x}"))
     )
     moved = _per_axis("pull_{x} - own_part * {x} AS {x}")
     return materialize(_unit_length(pulls.join(vectors, "product_id").select("product_id", *moved)))

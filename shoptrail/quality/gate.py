@@ -1,5 +1,7 @@
 """A gate that publishes a day's events only if the day as a whole looks sound."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
@@ -25,8 +27,8 @@ _VERDICTS = schema_of(
 )
 
 
-def day_verdicts(events: DataFrame) -> DataFrame:
-    """A verdict per day of distinct events.
+def day_verdicts(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A verdict per day of distinct events. ``earlier`` verdicts give the volume of other days.
 
     A day is ``invalid`` if over a tenth of its events lack a product, user, session or usable
     price, and ``low_volume`` if it has less than half the daily average of the week before.
@@ -35,6 +37,8 @@ def day_verdicts(events: DataFrame) -> DataFrame:
     days = events.groupBy(day_of().alias("day")).agg(
         F.count("*").alias("events"), F.count_if(~is_valid).alias("invalid")
     )
+    other_days = earlier.selectExpr("event_day AS day", "event_count AS events")
+    days = days.unionByName(other_days.join(days, "day", "left_anti"), allowMissingColumns=True)
     own_day, count = F.col("days_later") == 0, F.col("event_count")
     verdict = (
         F.when(F.col("invalid_count") * 100 > count * MAX_INVALID_PERCENT, "invalid")
@@ -49,13 +53,13 @@ def day_verdicts(events: DataFrame) -> DataFrame:
             F.max(F.when(own_day, F.col("invalid"))).alias("invalid_count"),
             F.sum(F.when(own_day, 0).otherwise(F.col("events"))).alias("prior_count"),
         )
-        .where(count.isNotNull())
+        .where(has("invalid_count"))
         .withColumn("verdict", verdict)
     )
 
 
 class QualityGate:
-    """Three tables: the published events, the events held back, and the last run's verdicts."""
+    """Three tables: the published events, the events held back, and each day's verdict."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,20 +69,25 @@ class QualityGate:
 
     def run(self, source: DataFrame) -> None:
         """Check every day of the source and store it whole in just one of the two event tables."""
+        self.verdicts.complete_revision()
         with temporary_folder(self.spark, "gate") as work_folder:
             distinct = distinct_events(conform(source, EVENTS))
             events = materialize(cluster_by_day(distinct), work_folder)
-            self.verdicts.replace(day_verdicts(events))
-            verdicts = dict(self.verdicts.read().select("event_day", "verdict").collect())
+            fresh = materialize(day_verdicts(events, self.verdicts.read()), work_folder)
+            verdicts = dict(fresh.select("event_day", "verdict").collect())
             failed = day_of().isin([day for day, verdict in verdicts.items() if verdict != "pass"])
 
             def store(table: Table, rows: DataFrame) -> None:
                 table.replace_days(rows, verdicts.keys(), clustered=True)
 
+            def upsert(stored: DataFrame) -> DataFrame:
+                return stored.join(fresh, "event_day", "left_anti").unionByName(fresh)
+
             concurrently(
                 self.spark,
                 [
                     lambda: store(self.published, events.where(~failed)),
                     lambda: store(self.held, events.where(failed)),
+                    lambda: self.verdicts.revise(uuid.uuid4().hex, upsert),
                 ],
             )

@@ -43,8 +43,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def append_csv(rows: DataFrame, path: str) -> None:
     """Add files to the dataset, in its column order. Rows with other columns are refused."""
     spark = rows.sparkSession
-    if files := Location(spark, path).names():
-        header = spark.read.options(**_FORMAT, multiLine=True).csv(f"{path}/{files[0]}").columns
+    if file := Location(spark, path).any_entry():
+        header = spark.read.options(**_FORMAT, multiLine=True).csv(file.path).columns
         if sorted(header) != sorted(rows.columns):
             raise SchemaMismatch(f"{path} has the columns {header}, not {rows.columns}")
         rows = rows.select(*map(quoted, header))

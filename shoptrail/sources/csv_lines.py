@@ -10,10 +10,11 @@ never spans lines. A line that cannot be read gets the first of these reasons th
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
-from shoptrail.functions.csv_fields import field_text, header_names, raw_fields, typed_value
+from shoptrail.functions.csv_fields import split_fields, typed_value
 from shoptrail.functions.faults import any_of
+from shoptrail.functions.text import blank_to_null
 from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS, FILE_LINES
 from shoptrail.session import materialize
@@ -26,7 +27,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     """Replace each file's ``header`` by its ``width`` and the ``places`` of the event columns."""
     places = [F.expr(f"int(array_position(names, '{name}')) - 1") for name in EVENTS.names]
     return (
-        files.withColumn("names", header_names(F.col("header")))
+        files.withColumn("names", split_fields(F.col("header")))
         .withColumns({"width": F.array_size("names"), "places": F.array(*places)})
         .drop("header", "names")
     )
@@ -40,9 +41,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     names = EVENTS.names
     kept = [name for name in lines.columns if name not in ("width", "places")]
     raws = {f"raw_{name}": F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)}
-    texts = {f"text_{name}": field_text(F.col(f"raw_{name}")) for name in names}
+    texts = {f"text_{name}": blank_to_null(F.col(f"raw_{name}")) for name in names}
     values = {f.name: typed_value(F.col(f"text_{f.name}"), f.dataType) for f in EVENTS}
-    misfits = [F.expr(f"text_{name} IS NOT NULL AND {name} IS NULL") for name in names]
+    typed = [field.name for field in EVENTS if field.dataType != StringType()]
+    misfits = [F.expr(f"text_{name} IS NOT NULL AND {name} IS NULL") for name in typed]
     reason = (
         F.when(F.col("width").isNull() | F.array_contains("places", -1), "header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "shape")
@@ -52,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # rewritten in terms of the raw line and split that line again for every column it names.
     verdict = F.inline(F.array(F.struct(*names, reason.alias("reason"))))
     return (
-        lines.withColumn("fields", raw_fields(F.col("line_text")))
+        lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(raws)
         .withColumns(texts)
         .withColumns(values)
@@ -82,7 +84,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Lines of the wrong shape are left out. A column without values is a ``string``.
     """
-    headers = _headers(lines).withColumn("names", header_names(F.col("header")))
+    headers = _headers(lines).withColumn("names", split_fields(F.col("header")))
     widths = headers.select("object_name", "header_no", F.array_size("names").alias("width"))
     well_shaped = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     fits = [
@@ -91,9 +93,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     ]
     counts = (
         _body_lines(lines, widths)
-        .withColumn("fields", raw_fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .select("object_name", F.posexplode(well_shaped).alias("place", "raw"))
-        .withColumn("text", field_text(F.col("raw")))
+        .withColumn("text", blank_to_null(F.col("raw")))
         .groupBy("object_name", "place")
         .agg(F.count("text").alias("value_count"), *fits)
     )

@@ -13,6 +13,7 @@ from shoptrail.warehouse.table import Table
 
 HISTORY_PREFIX = "h_"
 EXTRACT = "extracted_data"
+_COMPLETE = "_COMPLETE"
 _EXPIRED = "_EXPIRED"
 
 
@@ -46,13 +47,13 @@ class Batches:
         self._own: dict[date, OwnFolder] = {}
 
     def dates(self) -> list[date]:
-        """The dates of the batches that hold data and have not expired."""
+        """The dates of the batches that were written to the end and have not expired."""
         return [day for day in self._table.days() if self.holds(day)]
 
     def holds(self, batch_date: date) -> bool:
-        """Whether this date's batch holds data and has not expired."""
+        """Whether this date's batch was written to the end and has not expired."""
         folder = self._table.day_folder(batch_date)
-        return not (folder / _EXPIRED).exists() and bool(folder.names())
+        return (folder / _COMPLETE).exists() and not (folder / _EXPIRED).exists()
 
     def read(self, batch_date: date | None = None) -> DataFrame:
         """The rows of one batch, opening no other, or of all. An absent batch is empty."""
@@ -62,16 +63,21 @@ class Batches:
 
     def write(self, rows: DataFrame, batch_date: date) -> None:
         """Replace one batch and leave the others alone. Without rows, nothing is written."""
-        if rows.isEmpty():
-            return
-        folder = self._table.day_folder(batch_date)
-        if not folder.exists():
-            self._own[batch_date] = OwnFolder(folder.spark, folder.path)
-        self.write_dated(rows.withColumn("batch_date", F.lit(batch_date)), clustered=True)
-
-    def write_dated(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace, in one pass, every batch that the rows' ``batch_date`` column names."""
-        self._table.replace_days(rows, clustered=clustered)
+        if not rows.isEmpty():
+            self._replace(rows.withColumn("batch_date", F.lit(batch_date)), [batch_date])
+
+    def write_dated(self, rows: DataFrame) -> None:
+        """Replace every batch that the rows' ``batch_date`` column names."""
+        self._replace(rows, self._table.days_in(rows))
+
+    def _replace(self, rows: DataFrame, dates: list[date]) -> None:
+        folders = {day: self._table.day_folder(day) for day in dates}
+        for day, folder in folders.items():
+            if not folder.exists():
+                self._own[day] = OwnFolder(folder.spark, folder.path)
+        self._table.replace_days(rows, clustered=len(dates) == 1)
+        for folder in folders.values():
+            (folder / _COMPLETE).create()
 
     def expire(self, run_date: date, days_old: int) -> list[date]:
         """Expire the batches that are at least ``days_old`` days old, and return their dates.

@@ -122,15 +122,15 @@ class Table:
 
     def check(self) -> None:
         """Raise ``SchemaMismatch`` if the stored table has another layout or other columns."""
+        if self._checked:
+            return
         folder = self.folder
-        names = [] if self._checked else folder.names()
-        if names and self.partition_by:
-            if not all(name.startswith(f"{self.day_column}=") for name in names):
+        if self.partition_by and (partitions := folder.names()):
+            if not all(name.startswith(f"{self.day_column}=") for name in partitions):
                 raise SchemaMismatch(f"{self.path} is not partitioned by {self.day_column}")
-            folder /= names[-1]
-            names = folder.names()
-        if names:
-            stored = self.spark.read.option("basePath", self.path).parquet((folder / names[0]).path)
+            folder /= partitions[-1]
+        if file := folder.any_entry():
+            stored = self.spark.read.option("basePath", self.path).parquet(file.path)
             bookkeeping = {self.day_column, LOAD_COLUMN} - set(self.schema.names)
             conform(stored.drop(*bookkeeping), self.schema)
         self._checked = True
@@ -150,11 +150,11 @@ class Table:
         rows = conform(rows, self.schema)
         self.check()
         # A day that still has one of its old files after the write has received no rows.
-        old_files = [(day, name) for day in self._folders(days) for name in day.names()[:1]]
+        old_files = [(folder, folder.any_entry()) for folder in self._folders(days)]
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite")
         for folder, old_file in old_files:
-            if (folder / old_file).exists():
+            if old_file and old_file.exists():
                 nothing = literal_rows(self.spark, self.schema).drop(self.day_column)
                 nothing.write.parquet(folder.path, "overwrite")
 

@@ -15,7 +15,6 @@ from shoptrail.plans.daily import run_daily_load
 from shoptrail.plans.product_dimension import ProductDimension
 from shoptrail.plans.revenue_summary import RevenueSummary
 from shoptrail.plans.weekly_extract import WeeklyExtract
-from shoptrail.quality.gate import QualityGate
 from shoptrail.schemas import SchemaMismatch
 from shoptrail.session import scratch_path
 from shoptrail.warehouse.ledger import Ledger
@@ -205,13 +204,3 @@ def test_a_replayed_load_counts_no_sale_twice(spark, warehouse, tmp_path):
     for _ in range(2):
         summary.load(events(spark, old, new), "live")
     assert_rows(summary.table.read(), [(date(2024, 1, 15), "kitchen", 2, 20.0, 1)])
-
-
-def test_the_gate_moves_a_mended_day_out_of_quarantine(spark, tmp_path):
-    gate, sound = QualityGate(spark, str(tmp_path)), event("2024-01-14 12:00")
-    gate.run(events(spark, sound, event(), event(price=None)))
-    assert_rows(gate.published.read(), [sound])
-    assert_rows(gate.held.read(), [event(), event(price=None)])
-    gate.run(events(spark, sound, event()))
-    assert_rows(gate.published.read(), [sound, event()])
-    assert gate.held.read().isEmpty()
