@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
         },
     )

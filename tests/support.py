@@ -9,7 +9,6 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +64,11 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str):
     """A DuckDB connection with the folder's tables as views."""
+    # Stream callbacks keep this module alive until exit, which DuckDB would report as a leak.
+    import duckdb
+
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(folder) / f"{table}.parquet"
