@@ -31,6 +31,7 @@ _OPTIONS = {
     "--source-table": {"help": "the table to read, for a JDBC source"},
     "--jdbc-properties": {"type": Path, "help": "a JSON file with the user, password and the like"},
     "--chunk-rows": {"type": int, "default": CHUNK_ROWS, "help": "rows per JDBC task"},
+    "--max-connections": {"type": int, "help": "the most JDBC tasks that run at once"},
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
     "--staging": {"help": "the staging folder; by default inside the warehouse"},
     "--run-date": _DATE | {"help": "the day of the run, which loads the day before"},
@@ -46,7 +47,7 @@ _OPTIONS = {
     "--to": {"required": True, "help": "the folder to write"},
     "name": {"help": "a ready-made query, such as analytics.revenue_rollup"},
 }
-_SOURCE = ("--source", "--source-table", "--jdbc-properties", "--chunk-rows")
+_SOURCE = ("--source", "--source-table", "--jdbc-properties", "--chunk-rows", "--max-connections")
 
 
 def _source(spark: SparkSession, args: Namespace, *days: date) -> DataFrame:
@@ -56,7 +57,9 @@ def _source(spark: SparkSession, args: Namespace, *days: date) -> DataFrame:
     if not args.source_table:
         raise SystemExit("a JDBC source needs --source-table")
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    database = EventDatabase(spark, args.source, args.source_table, properties, args.chunk_rows)
+    database = EventDatabase(
+        spark, args.source, args.source_table, properties, args.chunk_rows, args.max_connections
+    )
     return database.read_days(*days) if days else database.read()
 
 

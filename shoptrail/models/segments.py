@@ -16,7 +16,7 @@ from shoptrail.session import materialize
 MEASURES = ("views", "carts", "purchases", "active_days")
 _CENTRES = schema_of(segment=IntegerType(), centre=ArrayType(DoubleType()))
 
-type Point = list[float]
+Point = list[float]
 
 
 def _point() -> Column:

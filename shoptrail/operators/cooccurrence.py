@@ -24,7 +24,7 @@ _BANDS_PER_SIZE = 64
 
 # The number of groups that two items must share, given the supports of the rarer and the commoner
 # one. It must not fall when either support grows.
-type Requirement = Callable[[Column, Column], Column]
+Requirement = Callable[[Column, Column], Column]
 
 
 class Memberships:

@@ -1,7 +1,6 @@
 """Extracts a long history in weekly chunks, so that a stop loses little work."""
 
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
@@ -57,8 +56,9 @@ class WeeklyExtract:
 
     def run(self, weeks_per_step: int = WEEKS_PER_STEP) -> None:
         """Finish all pending weeks. A step is one Spark job, and the most that a stop can undo."""
-        for weeks in batched(self.pending(), weeks_per_step):
-            self.finish(list(weeks))
+        weeks = self.pending()
+        for start in range(0, len(weeks), weeks_per_step):
+            self.finish(weeks[start : start + weeks_per_step])
 
     def report(self) -> DataFrame:
         """Per finished week, its rows in the source and in staging, and who finished it."""

@@ -21,7 +21,7 @@ from shoptrail.schemas import SchemaMismatch, conform, schema_of
 from shoptrail.warehouse.ledger import Ledger
 
 # None stands for the partition of rows without a time.
-type Day = date | None
+Day = date | None
 
 LOAD_COLUMN = "load_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -65,6 +65,12 @@ def test_chunks_cover_the_table_once_and_stay_near_their_size(spark, url, chunk_
     assert max(row["count"] for row in sizes.collect()) <= 2 * chunk_rows
 
 
+def test_few_connections_still_fetch_every_chunk(spark, url):
+    rows = EventDatabase(spark, url, "events", chunk_rows=5, max_connections=2).read()
+    assert_rows(rows, YESTERDAY + OTHERS)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 2
+
+
 def test_a_day_is_filtered_by_the_database_in_any_zone(spark, url, jvm_in_tokyo):
     database = EventDatabase(spark, url, "events", chunk_rows=20)
     assert_rows(database.read_day_before(date(2024, 1, 16)), YESTERDAY)
