@@ -47,9 +47,9 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 
 
 def time_slot(timestamp: Column, width: timedelta) -> Column:
-    """The number of the fixed-width slot of time, counted from 1970, that holds a timestamp."""
-    since_1970 = elapsed_seconds(midnight(date(1970, 1, 1)), timestamp)
-    return F.floor(F.floor(since_1970) / width.total_seconds())
+    """The number of the fixed-width slot of time, counted from year 1, that holds a timestamp."""
+    micros = (elapsed_seconds(midnight(date.min), timestamp) * 1_000_000).cast("bigint")
+    return F.call_function("div", micros, F.lit(width // timedelta(microseconds=1)))
 
 
 def first_run_date(arrival: Column, run_time: time = RUN_TIME) -> Column:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import PURCHASE, SESSION, has, is_type
+from shoptrail.functions.times import time_slot
 from shoptrail.operators.ordered import with_reach_bands
+from shoptrail.operators.skew import salted_join
+from shoptrail.session import materialize
 
 _ACTION = (*SESSION, "product_id", "event_type")
 
@@ -44,11 +47,22 @@ def _peaks(events: DataFrame, span: timedelta) -> DataFrame:
     )
 
 
+def _suspects(rows: DataFrame, span: timedelta, min_events: int) -> DataFrame:
+    """The users who could have such a burst, from just two columns and without deduplicating.
+
+    A span touches two fixed slots of its length at most, so one of them holds half its events.
+    """
+    slots = rows.groupBy("user_id", time_slot(F.col("event_time"), span)).count()
+    return materialize(slots.where(F.col("count") * 2 >= min_events).select("user_id").distinct())
+
+
 def fast_clickers(
     source: DataFrame, span: timedelta = timedelta(seconds=60), min_events: int = 20
 ) -> DataFrame:
     """The users with at least ``min_events`` in some span, with totals of all their activity."""
-    events = distinct_events(source.where(has("user_id")))
+    rows = source.where(has("event_time", "user_id"))
+    suspects = _suspects(rows, span, min_events)
+    events = salted_join(distinct_events(rows), suspects, ["user_id"], "left_semi", count_in=rows)
     totals = events.groupBy("user_id").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("product_id").alias("product_count"),
