@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import before_day
-from shoptrail.functions.actions import CART, JOURNEY, PURCHASE, has, in_session, is_type, time_of
+from shoptrail.functions.actions import (
+    CART,
+    JOURNEY,
+    PURCHASE,
+    SESSION,
+    has,
+    in_session,
+    is_type,
+    time_of,
+)
 from shoptrail.functions.prices import is_positive
 from shoptrail.functions.times import day_of, midnight
 from shoptrail.models.classifier import Classifier
@@ -19,6 +28,9 @@ FEATURES = ("log_price", "unpriced", "user_record", "product_record")
 USER_SMOOTHING = 5
 PRODUCT_SMOOTHING = 20
 
+# All carts of a session together weigh at most this much, so that no robot can train the model.
+MAX_SESSION_WEIGHT = 3
+
 
 def _cases(source: DataFrame, cutoff: date) -> DataFrame:
     """One row per session and carted product. ``label`` is its outcome as known at the cutoff."""
@@ -46,6 +58,19 @@ def _cases(source: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _weighted(cases: DataFrame) -> DataFrame:
+    """Add each case's ``weight`` in learning, which is 0 from the cutoff on."""
+    sessions = cases.where("is_training").groupBy(*SESSION).count()
+    busy = materialize(sessions.where(F.col("count") > MAX_SESSION_WEIGHT))
+    weight = F.coalesce(MAX_SESSION_WEIGHT / F.col("count"), F.lit(1.0))
+    return (
+        salted_join(cases, busy, SESSION, "left")
+        .withColumn("weight", F.when(F.col("is_training"), weight).otherwise(0.0))
+        .withColumn("bought", F.col("weight") * F.col("label").cast("int"))
+        .drop("count")
+    )
+
+
 def _records(cases: DataFrame, key: str, name: str, base_rate: float, smoothing: int) -> DataFrame:
     """Per key and day, how far its training carts of earlier days beat the base rate.
 
@@ -56,7 +81,7 @@ def _records(cases: DataFrame, key: str, name: str, base_rate: float, smoothing:
     record = F.coalesce((bought - carts * base_rate) / (carts + smoothing), F.lit(0.0))
     return (
         cases.groupBy(key, "day")
-        .agg(F.count_if("is_training").alias("carts"), F.count_if("label").alias("bought"))
+        .agg(F.sum("weight").alias("carts"), F.sum("bought").alias("bought"))
         .select(key, "day", record.alias(name))
     )
 
@@ -67,14 +92,14 @@ def predict_cart_purchases(source: DataFrame, cutoff: date, model_path: str) ->
     The model sees the price at the moment of carting and how readily the user, and buyers of the
     product, went on to pay before.
     """
-    cases = materialize(_cases(source, cutoff))
-    (base_rate,) = cases.where("is_training").selectExpr("coalesce(avg(int(label)), 0)").first()
+    cases = materialize(_weighted(materialize(_cases(source, cutoff))))
+    (base_rate,) = cases.selectExpr("coalesce(try_divide(sum(bought), sum(weight)), 0)").first()
     users = _records(cases, "user_id", "user_record", base_rate, USER_SMOOTHING)
     products = _records(cases, "product_id", "product_record", base_rate, PRODUCT_SMOOTHING)
     with_users = materialize(salted_join(cases, users, ["user_id", "day"]))
     examples = materialize(salted_join(with_users, products, ["product_id", "day"]))
 
     classifier = Classifier(model_path, FEATURES)
-    classifier.train(examples.where("is_training"), "label")
+    classifier.train(examples.where("is_training"), "label", "weight")
     scored = classifier.score(examples.where("NOT is_training"))
     return scored.select(*JOURNEY, "carted_at", "purchased", "probability")

@@ -24,9 +24,11 @@ class Classifier:
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("features", array_to_vector(F.array(*self.features)))
 
-    def train(self, examples: DataFrame, label: str) -> None:
+    def train(self, examples: DataFrame, label: str, weight: str = "1") -> None:
         """Fit to a boolean column and store the model in place of an earlier one."""
-        weighted = examples.selectExpr(*self.features, f"double({label}) AS label", "1D AS weight")
+        weighted = examples.selectExpr(
+            *self.features, f"double({label}) AS label", f"double({weight}) AS weight"
+        )
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
             *[F.lit(0.0) for _ in self.features], "id", F.lit(_PRIOR_WEIGHT)
         )
