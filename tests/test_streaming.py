@@ -1,5 +1,7 @@
 """Streams give the same result however their batches fall and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from shoptrail.definitions import sql_definitions
@@ -14,7 +16,16 @@ from shoptrail.streaming.summaries import FreeProductAlerts, HourlyRevenue, Visi
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
-from tests.support import Stopped, assert_matches_sql, assert_rows, at, event, events, stopping_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    event,
+    events,
+    stopping_at,
+)
 
 
 def stop_after_second_batch(job):
@@ -86,6 +97,22 @@ def test_a_stop_inside_a_batch_counts_no_event_twice(deliver, stop):
     assert_rows(deliver(HourlyRevenue, sale), [(at("2024-03-10 02:00"), "kitchen", 1, 1, 10.0)])
 
 
+def test_a_file_written_long_ago_is_still_taken_when_it_lands(spark, deliver, tmp_path):
+    deliver(Deduplication, event(user_id=1))
+    events(spark, event(user_id=2)).write.parquet(str(tmp_path / "delayed"))
+    for file in data_files(tmp_path / "delayed"):
+        os.utime(file, (at("2020-01-01").timestamp(),) * 2)
+        file.rename(tmp_path / "landing" / file.name)
+    assert_rows(deliver(Deduplication), [event(user_id=1), event(user_id=2)])
+
+
+def test_a_late_price_never_replaces_a_newer_one(deliver):
+    for time, price in [("2024-01-15", 5.0), ("2024-01-14", 9.0), ("2024-01-13", 1.0)]:
+        prices = deliver(CurrentPrices, event(time, price=price))
+        assert_rows(prices.select("price", "priced_at"), [(5.0, at("2024-01-15"))])
+    assert_rows(prices.select("lowest_price", "highest_price"), [(1.0, 9.0)])
+
+
 def test_a_late_event_joins_two_visits_across_midnight(deliver):
     first, last = "2024-01-15 23:20", "2024-01-16 00:20"
     assert deliver(Visits, event(first), event(last)).count() == 2
