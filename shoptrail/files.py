@@ -51,6 +51,11 @@ class Location:
         """One entry that Spark would read, if the folder has any."""
         return next((self / name for name in self._visible_names()), None)
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toUri().toString()
+
     def depth(self) -> int:
         """The number of steps from the file system's root to this path."""
         system, path = self._hadoop()
@@ -77,13 +82,13 @@ class Location:
         if not system.rename(path, destination):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Create a small file that appears either complete or not at all."""
         draft = Location(self.spark, posixpath.dirname(self.path)) / f"_{uuid.uuid4().hex}"
         system, path = draft._hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.rename(self)

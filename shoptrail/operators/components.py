@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import salted_join
-from shoptrail.session import materialize
+from shoptrail.session import Passes
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves and unlinked nodes get no row.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = materialize(links.select(*ends).where("high <> low").distinct())
+    passes = Passes(links.sparkSession)
+    edges = passes.advance(links.select(*ends).where("high <> low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = passes.advance(_small_star(passes.advance(_large_star(edges))))
     return edges.selectExpr("high AS node", "low AS root")

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,7 @@ DEFAULT_SETTINGS = {
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(
@@ -66,6 +69,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return _scratch_roots[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _scratch_root(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path on shared storage that lasts as long as the application."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -81,19 +88,51 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside a ``with`` block when it ends.
+
+    The block receives a function that materializes a result in the enclosing scope instead.
+    """
+    keep = partial(materialize, folder=_current_folder(spark))
+    with temporary_folder(spark, "scope") as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _scope_folder.reset(entered)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a table on shared storage, and return a scan of it.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the table
     can be read column by column and tells the optimizer its true size, so that it is broadcast
-    only when it really is small.
+    only when it really is small. Without a folder, it lasts as long as the current
+    ``scratch_scope``, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "rows")
+    path = f"{folder or _current_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """The tables of a loop in which each pass reads only the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Location(spark, _current_folder(spark))
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next pass and remove the previous one."""
+        previous, self._latest = self._latest, OwnFolder.inside(self._parent, "pass")
+        stored = materialize(rows, self._latest.path)
+        if previous:
+            previous.remove()
+        return stored
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a handful of independent Spark actions side by side and return their results in order.
 
@@ -101,5 +140,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]
