@@ -20,20 +20,19 @@ def fit_support_vectors(
 
     This is Newton's method on the rows inside the margin (Keerthi and DeCoste, 2005).
     """
-    rows = np.column_stack([features, np.ones(len(features))]) * np.where(positive, 1, -1)[:, None]
+    rows = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
+    rows[~positive] *= -1
     ridge = np.append(np.ones(features.shape[1]), 1e-6) / penalty
-
-    def cost(weights: np.ndarray) -> float:
-        return ridge @ weights**2 + np.square(np.maximum(1 - rows @ weights, 0)).sum()
-
-    weights = np.zeros(rows.shape[1])
+    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    strides = np.append(0, 0.5 ** np.arange(8))[:, None]
     for _ in range(NEWTON_STEPS):
-        support = rows[rows @ weights < 1]
+        support = rows[margins < 1]
         step = np.linalg.solve(support.T @ support + np.diag(ridge), support.sum(axis=0)) - weights
-        better = min((weights + step / 2**halvings for halvings in range(8)), key=cost)
-        if cost(better) > cost(weights) * (1 - 1e-6):
+        tried = weights + strides * step, margins + strides * (rows @ step.astype(rows.dtype))
+        costs = tried[0] ** 2 @ ridge + np.square(np.maximum(1 - tried[1], 0)).sum(axis=1)
+        weights, margins = (values[costs.argmin()] for values in tried)
+        if costs.min() > costs[0] * (1 - 1e-4):
             break
-        weights = better
     return weights[:-1], float(weights[-1])
 
 

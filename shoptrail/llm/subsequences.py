@@ -13,85 +13,102 @@ import pandas as pd
 
 from shoptrail.llm.batches import code_points, offsets_of, ranges, scramble
 
-LENGTH = 4
+LENGTH = 5
 MAX_GAPS = 2
 DECAY = 0.7
-POWER = 2
-CODE_BITS = 44
 BLOCK_CHARACTERS = 20_000
 
-# Where the letters of a subsequence can stand, counted from its first.
-_LAYOUTS = [(0, *rest) for rest in combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1)]
+_CODE_BITS = 44
 _GAP_BITS = MAX_GAPS.bit_length()
+_LEAST_EIGENVALUE = 1e-6
 
 
 class Subsequences(NamedTuple):
-    """Sparse unit vectors, one per word, whose dot products are the normalised kernel."""
+    """Sparse unit vectors for ``count`` words, whose dot products are the normalised kernel."""
 
+    count: int
     words: np.ndarray
     codes: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, words: Sequence[str]) -> "Subsequences":
+    def of(cls, words: Sequence[str], max_gaps: int = MAX_GAPS) -> "Subsequences":
         """The hashed subsequences of each word, in which its two ends count as letters."""
         letters = code_points("".join(f"<{word}>" for word in words)).astype(np.uint64)
         owners = np.repeat(np.arange(len(words), dtype=np.uint64), [len(w) + 2 for w in words])
-        placed = [scramble(letters * LENGTH + place) >> (64 - CODE_BITS) for place in range(LENGTH)]
+        placed = [scramble(letters * LENGTH + at) >> (64 - _CODE_BITS) for at in range(LENGTH)]
         found = []
-        for layout in _LAYOUTS:
-            reach = layout[-1]
-            starts = np.flatnonzero(owners[:-reach] == owners[reach:])
-            keys = owners[starts] << CODE_BITS
-            for hashes, offset in zip(placed, layout):
-                keys ^= hashes[offset:][starts]
-            found.append(keys << _GAP_BITS | (reach + 1 - LENGTH))
+        for later in combinations(range(1, LENGTH + max_gaps), LENGTH - 1):
+            reach = later[-1]
+            starts = max(len(letters) - reach, 0)
+            keys = owners[:starts] << _CODE_BITS
+            for hashes, offset in zip(placed, (0, *later)):
+                keys ^= hashes[offset : offset + starts]
+            inside = owners[:starts] == owners[reach:]
+            found.append(keys[inside] << _GAP_BITS | (reach + 1 - LENGTH))
 
         occurrences = np.sort(np.concatenate(found)).view(np.int64)
         keys, gaps = occurrences >> _GAP_BITS, occurrences & ((1 << _GAP_BITS) - 1)
         firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        weights = np.add.reduceat((DECAY ** np.arange(MAX_GAPS + 1))[gaps], firsts)
-        owners, codes = keys[firsts] >> CODE_BITS, keys[firsts] & ((1 << CODE_BITS) - 1)
-        return cls(owners, codes, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+        weights = np.add.reduceat((DECAY ** np.arange(max_gaps + 1))[gaps], firsts)
+        owners, codes = keys[firsts] >> _CODE_BITS, keys[firsts] & ((1 << _CODE_BITS) - 1)
+        lengths = np.sqrt(np.bincount(owners, weights**2))
+        return cls(len(words), owners, codes, weights / lengths[owners])
 
 
-def in_blocks(words: Sequence[str]) -> Iterator[tuple[slice, Subsequences]]:
+def in_blocks(
+    words: Sequence[str], max_gaps: int = MAX_GAPS
+) -> Iterator[tuple[slice, Subsequences]]:
     """The subsequences of many words, about ``BLOCK_CHARACTERS`` of them at a time."""
     blocks = offsets_of([len(word) + 2 for word in words])[:-1] // BLOCK_CHARACTERS
     cuts = [*np.flatnonzero(np.diff(blocks, prepend=-1)), len(words)]
     for block in map(slice, cuts, cuts[1:]):
-        yield block, Subsequences.of(words[block])
+        yield block, Subsequences.of(words[block], max_gaps)
+
+
+class Blend(NamedTuple):
+    """A weighted sum of words, as one weight per subsequence and a last 0 for all others."""
+
+    codes: pd.Index
+    weights: np.ndarray
+
+    def kernel(self, words: Sequence[str]) -> np.ndarray:
+        """The kernel of each word with the sum."""
+        sums = np.zeros(len(words))
+        for block, found in in_blocks(words):
+            products = found.weights * self.weights[self.codes.get_indexer(found.codes)]
+            sums[block] = np.bincount(found.words, products, found.count)
+        return sums
 
 
 class Landmarks:
     """A few words, indexed by subsequence so that others can be compared with all at once."""
 
     def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        own = Subsequences.of(self.words)
-        order = np.argsort(own.codes, kind="stable")
-        codes, self._sizes = np.unique(own.codes, return_counts=True)
+        self.count = len(words)
+        self._own = own = Subsequences.of(words)
+        codes, self._lists = np.unique(own.codes, return_inverse=True)
+        self._sizes = np.bincount(self._lists)
         self._codes, self._starts = pd.Index(codes), offsets_of(self._sizes)
-        self._holders, self._weights = own.words[order], own.weights[order]
+        self._entries = np.argsort(own.codes, kind="stable")
 
-    def kernel(self, others: Subsequences, count: int) -> np.ndarray:
-        """The kernel between ``count`` other words (rows) and the landmarks (columns)."""
-        lists = self._codes.get_indexer(others.codes)
+    def kernel(self, others: Subsequences) -> np.ndarray:
+        """The kernel between other words (rows) and the landmarks (columns)."""
+        own, lists = self._own, self._codes.get_indexer(others.codes)
         shared = np.flatnonzero(lists >= 0)
         sizes = self._sizes[lists[shared]]
-        entries = ranges(self._starts[lists[shared]], sizes)
-        cells = np.repeat(others.words[shared] * len(self.words), sizes) + self._holders[entries]
-        products = np.repeat(others.weights[shared], sizes) * self._weights[entries]
-        return np.bincount(cells, products, count * len(self.words)).reshape(count, len(self.words)) ** POWER
-
-    def project(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """Per word, the sum of its kernel with each landmark times the landmark's coefficient."""
-        sums = np.zeros(len(words))
-        for block, found in in_blocks(words):
-            sums[block] = self.kernel(found, len(sums[block])) @ coefficients
-        return sums
+        entries = self._entries[ranges(self._starts[lists[shared]], sizes)]
+        cells = np.repeat(others.words[shared] * own.count, sizes) + own.words[entries]
+        products = np.repeat(others.weights[shared], sizes) * own.weights[entries]
+        return np.bincount(cells, products, others.count * own.count).reshape(-1, own.count)
 
     def whitening(self) -> np.ndarray:
         """Turns kernels with the landmarks into features whose dot products mimic the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(Subsequences.of(self.words), len(self.words)))
-        return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+        values, vectors = np.linalg.eigh(self.kernel(self._own))
+        solid = values > _LEAST_EIGENVALUE
+        return vectors[:, solid] / np.sqrt(values[solid])
+
+    def blend(self, coefficients: np.ndarray) -> Blend:
+        """The sum of the landmarks, each times its coefficient."""
+        shares = self._own.weights * coefficients[self._own.words]
+        return Blend(self._codes, np.bincount(self._lists, shares, len(self._codes) + 1))

@@ -11,6 +11,7 @@ text, the sentence that the machine finds worst stands for it (Andrews et al., 2
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 from random import Random
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -24,25 +25,32 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Tokens, batch_udf
 from shoptrail.llm.groups import bounded_sample, lottery, named, whole_text
 from shoptrail.llm.solvers import fit_support_vectors, sigmoid
-from shoptrail.llm.subsequences import Landmarks, in_blocks
+from shoptrail.llm.subsequences import Blend, Landmarks, in_blocks
 
 THRESHOLD = 0.3
 SENTENCE_WORDS = 24
-WORD_LETTERS = 48
 REMEMBERED_WORDS = 500_000
-ROUNDS = 4
-DISGUISES = 1
+
+ROUNDS = 3
+# What one round adds to the training set at most, per class.
+SENTENCES_PER_ROUND = 2_000
+WORDS_PER_ROUND = 512
+# How often each insult is also taught with a random letter slipped in.
+DISGUISES = 4
+# A word is suspect if a run of its letters is this many times more common in toxic texts.
+SUSPECT_RATIO = 4
+
 # A sentence on the clean margin scores 0.05, and one on the toxic margin 0.95.
 _SLOPE = 3.0
-_EVIDENCE_SLOTS = 1 << 22
+_EVIDENCE_SLOTS = 1 << 21
 
 
 class Sentences(NamedTuple):
-    """Texts as sentences of lower-case words that consist of letters only."""
+    """Texts as sentences, each a set of lower-case words that consist of letters only."""
 
-    vocabulary: list[str]
+    vocabulary: np.ndarray
     words: np.ndarray
-    """Per word in reading order, its index in the vocabulary."""
+    """Per word, one sentence after another, its index in the vocabulary."""
     sentences: np.ndarray
     """Per word, the index of its sentence."""
     rows: np.ndarray
@@ -70,123 +78,151 @@ class Sentences(NamedTuple):
             vocabulary.append("".join(vocabulary[word] for word in words[first : last + 1]))
             words[first : last + 1] = len(vocabulary) - 1
 
-        # A word that is said several times in a row counts once.
-        fresh = (np.diff(words, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0)
-        words, spans, rows = words[fresh], spans[fresh], rows[fresh]
         opens = (np.arange(len(spans)) - np.searchsorted(spans, spans)) % SENTENCE_WORDS == 0
-        return cls(vocabulary, words, np.cumsum(opens) - 1, rows[opens])
+        uses = np.sort((np.cumsum(opens) - 1) << 32 | words)
+        uses = uses[np.diff(uses, prepend=-1) != 0]
+        return cls(np.array(vocabulary, object), uses & 0xFFFFFFFF, uses >> 32, rows[opens])
 
     def totals(self, word_values: np.ndarray) -> np.ndarray:
         """Per sentence, the sum of one value per vocabulary word."""
         return np.bincount(self.sentences, word_values[self.words], len(self.rows))
 
-    def spelled(self, chosen: np.ndarray) -> list[list[str]]:
+    def words_of(self, chosen: np.ndarray) -> list[np.ndarray]:
         """The words of some sentences."""
         spans = zip(*np.searchsorted(self.sentences, [chosen, chosen + 1]))
-        return [[self.vocabulary[word] for word in self.words[start:end]] for start, end in spans]
+        return [self.words[start:end] for start, end in spans]
 
-    def worst(self, values: np.ndarray) -> np.ndarray:
-        """The sentence with the highest value in each text that has any."""
-        order = np.lexsort((-values, self.rows))
+    def worst(self, word_values: np.ndarray) -> np.ndarray:
+        """The sentence with the highest total in each text that has any."""
+        order = np.lexsort((-self.totals(word_values), self.rows))
         return order[np.diff(self.rows, prepend=-1) != 0]
 
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is the bias plus its kernel with each landmark times a coefficient."""
+    """A sentence's margin is the bias plus its kernel with a weighted sum of the landmarks."""
 
-    landmarks: Landmarks
-    coefficients: np.ndarray
+    direction: Blend
     bias: float
     _remembered: dict[str, float] = field(default_factory=dict, repr=False)
 
-    def weigh(self, words: Sequence[str]) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        return self.landmarks.project(words, self.coefficients)
-
     def score_batch(self, texts: pa.Array) -> pa.Array:
         """The score of each text's worst sentence; 0 without any."""
         found = Sentences.of(texts)
         if len(self._remembered) > REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in found.vocabulary if word not in self._remembered]
-        self._remembered.update(zip(new, self.weigh(new).tolist()))
-        weights = np.fromiter(map(self._remembered.get, found.vocabulary), float)
+        weights = np.array(list(map(self._remembered.get, found.vocabulary)), float)
+        new = found.vocabulary[np.isnan(weights)]
+        weights[np.isnan(weights)] = computed = self.direction.kernel(new)
+        self._remembered.update(zip(new, computed.tolist()))
         scores = np.zeros(len(texts))
         np.maximum.at(scores, found.rows, sigmoid(_SLOPE * (found.totals(weights) + self.bias)))
         return pa.array(scores)
 
 
-def _suspicion(sample: Sentences, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Per word, how much more often its subsequences occur in toxic texts than in clean ones."""
-    toxic, clean = np.zeros((2, _EVIDENCE_SLOTS), np.float32)
-    for block, found in in_blocks(sample.vocabulary):
-        for evidence, texts in ((toxic, in_toxic), (clean, in_clean)):
-            mass = texts[block][found.words] * found.weights
-            np.add.at(evidence, found.codes % _EVIDENCE_SLOTS, mass.astype(np.float32))
-    odds = np.log1p(toxic) - np.log1p(clean)
-    suspicion = np.zeros(len(sample.vocabulary))
-    for block, found in in_blocks(sample.vocabulary):
-        shares = found.weights**2 * np.maximum(odds[found.codes % _EVIDENCE_SLOTS], 0)
-        suspicion[block] = np.bincount(found.words, shares, len(suspicion[block]))
-    return suspicion
-
-
-def _fit(texts: pa.Array, toxic: np.ndarray, landmark_count: int, penalty: float) -> ToxicityModel:
-    sample = Sentences.of(texts)
-    size = len(sample.vocabulary)
-    rows, words = np.divmod(np.unique(sample.rows[sample.sentences] * size + sample.words), size)
-    in_toxic, in_clean = (np.bincount(words, side[rows], size) for side in (toxic, ~toxic))
-    if not in_toxic.any() or not in_clean.any():
-        return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
-
-    # The landmarks are the likeliest insults, and the harmless words that look most like them.
-    suspicion = _suspicion(sample, in_toxic, in_clean)
-    harmless = in_clean >= in_toxic
-    ranked = np.argsort(-suspicion, kind="stable")
-    chosen = [ranked[harmless[ranked] == side][: landmark_count // 2] for side in (False, True)]
-    landmarks = Landmarks([sample.vocabulary[word] for word in np.concatenate(chosen)])
-    whitening = landmarks.whitening()
-
-    random = Random(0)
-    margins = sample.totals(suspicion**4)
-    hard_clean = np.zeros(0, int)
-    for _ in range(ROUNDS):
-        worst = sample.worst(margins)
-        insulting = toxic[sample.rows[worst]]
-        hard_clean = np.union1d(hard_clean, worst[~insulting])
-        insults = sample.spelled(worst[insulting])
-        insults += [_disguised(sentence, random) for sentence in insults for _ in range(DISGUISES)]
-        taught = insults + sample.spelled(hard_clean)
-        features = _kernel_rows(taught, landmarks) @ whitening
-        weights, bias = fit_support_vectors(features, np.arange(len(taught)) < len(insults), penalty)
-        model = ToxicityModel(landmarks, whitening @ weights, bias)
-        margins = sample.totals(model.weigh(sample.vocabulary))
-    return model
-
-
-def _disguised(sentence: list[str], random: Random) -> list[str]:
-    """The sentence with a letter slipped into every word."""
-    places = [random.randint(0, len(word)) for word in sentence]
-    return [w[:at] + random.choice(ascii_lowercase) + w[at:] for w, at in zip(sentence, places)]
+def _top(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
+    """The places of the highest eligible values."""
+    return np.flatnonzero(eligible)[np.argsort(-values[eligible], kind="stable")[:count]]
 
 
-def _kernel_rows(sentences: list[list[str]], landmarks: Landmarks) -> np.ndarray:
-    """The kernel between sentences and the landmarks."""
+def _kernel_rows(sentences: list[Sequence[str]], landmarks: Landmarks) -> np.ndarray:
+    """The kernel between sentences (rows) and the landmarks (columns)."""
     owners = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
-    kernel = np.zeros((len(sentences), len(landmarks.words)))
+    kernel = np.zeros((len(sentences), landmarks.count), np.float32)
     for block, found in in_blocks([word for sentence in sentences for word in sentence]):
         rows, firsts = np.unique(owners[block], return_index=True)
-        kernel[rows] += np.add.reduceat(landmarks.kernel(found, len(owners[block])), firsts)
+        kernel[rows] += np.add.reduceat(landmarks.kernel(found), firsts)
     return kernel
 
 
+class _Lessons:
+    """Picks the sentences to train on from a sample, given what each word currently weighs."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        self._sample = sample = Sentences.of(texts)
+        self._toxic = toxic[sample.rows]
+        self._random = Random(0)
+        self._hard_sentences = self._hard_words = np.zeros(0, int)
+        self.vocabulary, size = sample.vocabulary, len(sample.vocabulary)
+        uses = np.unique(sample.rows[sample.sentences] * size + sample.words)
+        rows, words = np.divmod(uses, size)
+        in_toxic, in_clean = (np.bincount(words, side[rows], size) for side in (toxic, ~toxic))
+        self.harmless = in_clean >= np.maximum(in_toxic, 1)
+        self.suspicion = self._run_odds(in_toxic, in_clean) * np.log1p(in_toxic) * ~self.harmless
+
+    def _run_odds(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+        """Per word, by how much its most toxic run of letters clears ``SUSPECT_RATIO``, or 0."""
+        toxic, clean = np.zeros((2, _EVIDENCE_SLOTS))
+        runs = []
+        for block, found in in_blocks(self.vocabulary, max_gaps=0):
+            owners, slots = block.start + found.words, found.codes % _EVIDENCE_SLOTS
+            np.add.at(toxic, slots, in_toxic[owners])
+            np.add.at(clean, slots, in_clean[owners])
+            runs.append((owners, slots))
+        odds = np.zeros(len(self.vocabulary))
+        for owners, slots in runs:
+            ratios = (toxic[slots] + 1) / (clean[slots] + 1)
+            np.maximum.at(odds, owners, np.log(ratios / SUSPECT_RATIO))
+        return odds
+
+    def toxic(self, weights: np.ndarray) -> list[Sequence[str]]:
+        """The worst sentence of each toxic text, and the insults alone, plain and in disguise.
+
+        A text whose worst word is not even suspect probably has a wrong label, and is left out.
+        """
+        worst = self._sample.worst(weights)
+        sentences = self._sample.words_of(worst[self._toxic[worst]][:SENTENCES_PER_ROUND])
+        gists = np.array([words[weights[words].argmax()] for words in sentences], int)
+        usual, suspect = np.median(weights[gists]), self.suspicion > 0
+        credible = suspect[gists]
+        strong = _top(weights, suspect & (weights >= usual / 2), WORDS_PER_ROUND)
+        insults = self.vocabulary[np.union1d(gists[credible], strong)]
+        disguised = [self._disguise(word) for word in insults for _ in range(DISGUISES)]
+        alone = [[word] for word in (*insults, *disguised)]
+        return [self.vocabulary[words] for words in compress(sentences, credible)] + alone
+
+    def clean(self, weights: np.ndarray) -> list[Sequence[str]]:
+        """The clean sentences and harmless words that have looked worst in any round so far."""
+        sample = self._sample
+        worst = sample.worst(weights)
+        trusted = ~self._toxic[worst] & (sample.totals(self.suspicion)[worst] == 0)
+        hardest = worst[_top(sample.totals(weights)[worst], trusted, SENTENCES_PER_ROUND)]
+        self._hard_sentences = np.union1d(self._hard_sentences, hardest)
+        look_alikes = _top(weights, self.harmless, WORDS_PER_ROUND)
+        self._hard_words = np.union1d(self._hard_words, look_alikes)
+        chosen = [*sample.words_of(self._hard_sentences), *self._hard_words[:, None]]
+        return [self.vocabulary[words] for words in chosen]
+
+    def _disguise(self, word: str) -> str:
+        place = self._random.randint(0, len(word))
+        return word[:place] + self._random.choice(ascii_lowercase) + word[place:]
+
+
+def _fit(lessons: _Lessons, landmark_count: int, penalty: float) -> ToxicityModel:
+    """Take the likeliest insults and the harmless words most like them as landmarks, and train."""
+    words, weights = lessons.vocabulary, lessons.suspicion
+    likeliest = _top(weights, weights > 0, landmark_count // 2)
+    if not len(likeliest) or not lessons.harmless.any():
+        return ToxicityModel(Landmarks([]).blend(np.zeros(0)), bias=-1.0)
+    likeness = Landmarks(words[likeliest]).blend(weights[likeliest]).kernel(words)
+    look_alikes = _top(likeness, lessons.harmless, landmark_count - len(likeliest))
+    landmarks = Landmarks(words[[*likeliest, *look_alikes]])
+    whitening = landmarks.whitening().astype(np.float32)
+    for _ in range(ROUNDS):
+        toxic, clean = lessons.toxic(weights), lessons.clean(likeness)
+        features = _kernel_rows(toxic + clean, landmarks) @ whitening
+        normal, bias = fit_support_vectors(features, np.arange(len(features)) < len(toxic), penalty)
+        model = ToxicityModel(landmarks.blend(whitening @ normal), bias)
+        weights = likeness = model.direction.kernel(words)
+    return model
+
+
 def learn_toxicity(
     labelled: DataFrame,
     text_column: str = "text",
     label_column: str = "toxic",
-    sample_bytes: int = 3_000_000,
-    landmarks: int = 512,
+    sample_bytes: int = 4_000_000,
+    landmarks: int = 1024,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from sentences or longer texts that are labelled 0 (clean) or 1 (toxic).
@@ -198,12 +234,12 @@ def learn_toxicity(
     texts = labelled.select(
         whole_text(text_column).alias("text"), named(label_column).cast("boolean").alias("toxic")
     )
-    texts = texts.where("toxic IS NOT NULL AND text <> ''")
+    texts = texts.where("toxic IS NOT NULL AND text <> ''").withColumn("ticket", lottery("text"))
     size = F.octet_length("text")
-    sample = bounded_sample(texts, lottery("text"), size, sample_bytes, per="toxic").toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
+    sample = bounded_sample(texts, F.col("ticket"), size, sample_bytes, per="toxic").toArrow()
+    sample = sample.sort_by([("ticket", "ascending"), ("toxic", "ascending")])
     toxic = sample["toxic"].to_numpy().astype(bool)
-    return _fit(sample["text"].combine_chunks(), toxic, landmarks, penalty)
+    return _fit(_Lessons(sample["text"].combine_chunks(), toxic), landmarks, penalty)
 
 
 def score_toxicity(
