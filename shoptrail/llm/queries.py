@@ -132,7 +132,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the longest site rule or else by its address."""
     rules = site_rules(SITES) + [Rule(glob, "block") for glob in NO_PROSE]
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
