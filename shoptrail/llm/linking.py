@@ -41,6 +41,21 @@ def fold_copies(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _sized(members: DataFrame, key: str, **totals) -> DataFrame:
+    sized = with_group_totals(members, [key], "node", blocks=(F.sum, "load"), **totals)
+    return materialize(sized.where("group_size > 1"))
+
+
+def _merged(large: DataFrame) -> DataFrame:
+    """Unite the large buckets that have one ``anchor``, which loses no pair.
+
+    No split parts a crowd of near copies, so it fills a large bucket at the end of every path.
+    Buckets have the same least member about as often as they overlap.
+    """
+    members = large.select("node", "load", F.col("anchor").alias("bucket")).distinct()
+    return _sized(members, "bucket")
+
+
 def split_buckets(
     nodes: DataFrame,
     roots: Column,
@@ -54,19 +69,23 @@ def split_buckets(
     of longer ones, and is applied again wherever more than ``bucket_rows`` nodes have one path.
     A node's ``load`` is the part of a block that it fills.
     """
-    frontier, leaves = nodes.withColumn("path", F.explode(roots)), []
+    frontier, leaves = nodes.withColumn("paths", roots), []
     for depth in range(1, max_depth + 1):
-        members = frontier.select("node", "load", F.explode(children(depth)).alias("path"))
-        sized = with_group_totals(members, ["path"], "node", blocks=(F.sum, "load"))
-        shared = materialize(sized.where("group_size > 1"))
-        final = (F.col("group_size") <= bucket_rows) | (depth == max_depth)
-        leaves.append(shared.where(final))
-        if shared.where(~final).isEmpty():
+        ticket = F.xxhash64("digest") if depth == max_depth else F.lit(0)
+        members = frontier.withColumn("path", F.explode("paths")).select(
+            "node", "load", ticket.alias("ticket"), F.explode(children(depth)).alias("path")
+        )
+        shared = _sized(members, "path", anchor=(F.min, "ticket"))
+        large = shared.where(F.col("group_size") > bucket_rows)
+        small = shared.where(F.col("group_size") <= bucket_rows)
+        leaves.append(small.withColumn("bucket", F.xxhash64("path")))
+        if large.isEmpty():
             break
-        frontier = shared.where(~final).select("node", "path").join(nodes, "node")
-    return reduce(DataFrame.union, leaves).select(
-        "node", F.xxhash64("path").alias("bucket"), F.ceil("blocks").alias("blocks")
-    )
+        frontier = large.groupBy("node").agg(F.collect_set("path").alias("paths")).join(nodes, "node")
+    else:
+        leaves.append(_merged(large))
+    columns = "node", "bucket", F.ceil("blocks").alias("blocks")
+    return reduce(DataFrame.union, [rows.select(*columns) for rows in leaves])
 
 
 def deal_tiles(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
