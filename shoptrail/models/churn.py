@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.datasets.extract import on_days
+from shoptrail.datasets.extract import before_day
 from shoptrail.functions.actions import has
 from shoptrail.functions.times import DAY, day_of
 from shoptrail.models.classifier import Classifier
@@ -13,23 +13,33 @@ from shoptrail.session import materialize
 
 ACTIVE_DAYS = 28
 AWAY_DAYS = 14
-TRAINING_SNAPSHOTS = 2
 
 FEATURES = ("log_active_days", "log_days_absent", "log_earlier_days")
 
 
-def _snapshots(source: DataFrame, cutoff: date) -> DataFrame:
-    """The active users as of the cutoff, and as of earlier days whose outcome is known by then."""
-    as_of_days = [cutoff - step * AWAY_DAYS * DAY for step in range(TRAINING_SNAPSHOTS + 1)]
-    needed = on_days(min(as_of_days) - 2 * ACTIVE_DAYS * DAY, cutoff + (AWAY_DAYS - 1) * DAY)
+def _snapshots(source: DataFrame, cutoff: date, earlier: int | None) -> DataFrame:
+    """The active users as of the cutoff, and of every ``AWAY_DAYS`` back from there.
+
+    A day of activity is copied only to the few snapshots that can see it.
+    """
+    needed = before_day(cutoff + AWAY_DAYS * DAY) & has("user_id")
+    wanted = F.col("as_of") <= cutoff
+    if earlier is not None:
+        oldest = cutoff - earlier * AWAY_DAYS * DAY
+        needed &= ~before_day(oldest - 2 * ACTIVE_DAYS * DAY)
+        wanted &= F.col("as_of") >= oldest
+    latest_before = F.date_sub("day", F.pmod(F.datediff("day", F.lit(cutoff)), AWAY_DAYS))
+    last_to_see = F.date_add("day", 2 * ACTIVE_DAYS)
+    as_of_days = F.sequence(latest_before, last_to_see, F.expr(f"INTERVAL {AWAY_DAYS} DAYS"))
     age = F.datediff("as_of", "day")
     is_recent = age.between(1, ACTIVE_DAYS)
     is_earlier = age.between(ACTIVE_DAYS + 1, 2 * ACTIVE_DAYS)
     return (
-        source.where(needed & has("user_id"))
+        source.where(needed)
         .select("user_id", day_of().alias("day"))
         .distinct()
-        .withColumn("as_of", F.explode(F.lit(as_of_days)))
+        .withColumn("as_of", F.explode(as_of_days))
+        .where(wanted)
         .groupBy("user_id", "as_of")
         .agg(
             F.count_if(is_recent).alias("active_days"),
@@ -42,13 +52,16 @@ def _snapshots(source: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def predict_churn(source: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_churn(
+    source: DataFrame, cutoff: date, model_path: str, training_snapshots: int | None = None
+) -> DataFrame:
     """For each user of the four weeks before the cutoff, the chance of two weeks without them.
 
-    The model is trained on the same question asked two and four weeks earlier, and stored. Later
-    events only fill ``churned``, against which the prediction can be checked.
+    The model is trained on the same question asked every two weeks back through the whole history,
+    or only the latest ``training_snapshots`` times, and stored. Events from the cutoff on only fill
+    ``churned``, against which the prediction can be checked.
     """
-    snapshots = materialize(_snapshots(source, cutoff))
+    snapshots = materialize(_snapshots(source, cutoff, training_snapshots))
     classifier = Classifier(model_path, FEATURES)
     classifier.train(snapshots.where(F.col("as_of") < cutoff), "churned")
     scored = classifier.score(snapshots.where(F.col("as_of") == cutoff))

@@ -10,15 +10,14 @@ from shoptrail.datasets.extract import before_day
 from shoptrail.functions.times import DAY
 from shoptrail.session import materialize
 
-HISTORY_DAYS = 56
-
 
 def forecast_revenue(source: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
     """For each category that has sold, the forecast and actual revenue of the days from the cutoff.
 
     The weekday factors come from the number of sales in the whole shop, which is far steadier than
     one category's revenue. Both they and the levels are medians, so that a sale day, an outage or
-    a mistyped price does not move the forecast.
+    a mistyped price does not move the forecast. Every day before the cutoff counts; in a level, the
+    second day counts twice, the third three times, and so on.
     """
     day, is_past = F.col("event_day"), F.col("event_day") < cutoff
     sold = materialize(
@@ -26,13 +25,13 @@ def forecast_revenue(source: DataFrame, cutoff: date, horizon: int = 14) -> Data
         .groupBy("main_category", "event_day")
         .agg(F.count("*").alias("sales"), F.sum("price").alias("revenue"))
     )
-    first_day = sold.select(F.greatest(F.min(day), F.lit(cutoff - HISTORY_DAYS * DAY))).scalar()
+    first_day = sold.select(F.min(day)).scalar()
     series = materialize(
         sold.where(is_past)
         .select("main_category")
         .distinct()
         .withColumn("days", F.sequence(first_day, F.lit(cutoff + (horizon - 1) * DAY)))
-        .select("main_category", F.explode("days").alias("event_day"))
+        .select("main_category", F.posexplode("days").alias("earlier_days", "event_day"))
         .join(sold, ["main_category", "event_day"], "left")
         .fillna(0)
         .withColumn("weekday", F.weekday(day))
@@ -45,10 +44,11 @@ def forecast_revenue(source: DataFrame, cutoff: date, horizon: int = 14) -> Data
         .agg(F.median("sales").alias("factor"))
     )
     seasonal = series.join(factors, "weekday", "left")
+    level = F.percentile(F.try_divide("revenue", "factor"), 0.5, F.col("earlier_days") + 1)
     levels = (
         seasonal.where(is_past)
         .groupBy("main_category")
-        .agg(F.median(F.try_divide("revenue", "factor")).alias("level"))
+        .agg(level.alias("level"))
     )
     return (
         seasonal.where(~is_past)

@@ -208,6 +208,27 @@ def test_the_forecast_follows_weekdays_and_ignores_a_mistyped_price(spark):
     assert [row.forecast_revenue for row in forecast] == ([10.0] * 5 + [20.0] * 2) * 2
 
 
+def test_the_forecast_learns_from_days_long_before_the_cutoff(spark):
+    days = [at("2023-12-31") - timedelta(days=age) for age in range(400)]
+    prices = [5.0] * 60 + [10.0] * 340
+    rows = [event(day, event_type="purchase", price=price) for day, price in zip(days, prices)]
+    forecast = forecast_revenue(events(spark, *rows), TRAINING_CUTOFF).collect()
+    assert {row.forecast_revenue for row in forecast} == {10.0}
+
+
+def test_churn_is_learned_from_the_whole_history_unless_told_otherwise(spark, tmp_path):
+    left_long_ago = [event("2023-03-06", user_id=user) for user in range(100, 200)]
+    weeks = [at("2023-12-25") - timedelta(weeks=age) for age in range(0, 8, 2)]
+    history = events(spark, *left_long_ago, *[event(day, user_id=n) for day in weeks for n in (1, 2)])
+    history = history.union(events(spark, event("2023-12-18", user_id=3)))
+
+    def newcomer(**options):
+        scored = predict_churn(history, TRAINING_CUTOFF, str(tmp_path / "model"), **options)
+        return scored.where("user_id = 3").first().probability
+
+    assert newcomer(training_snapshots=2) < 0.5 < newcomer()
+
+
 def test_frequent_products_get_unit_vectors(spark, folder):
     products = queries.product_embeddings(spark, folder).collect()
     frequent = """
