@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import Running, top_per_key, with_running
 from shoptrail.operators.skew import salted_join
-from shoptrail.session import materialize
+from shoptrail.session import Passes, materialize
 
 MAX_LISTED = 32
 
@@ -67,7 +67,10 @@ class Memberships:
             support = F.col("member.support")
             prefixes = self._large_prefixes(required(F.lit(0), support))
             of_rarer = prefixes.where(F.col("left") >= required(support, support))
-            proposals = proposals.union(_proposed(_meetings(prefixes, of_rarer)))
+            # These become conditions of the join, so hopeless pairs never leave it.
+            enough = F.col("at_most") >= required(F.col("partner.support"), support)
+            hopeful = _meetings(prefixes, of_rarer).where("partner < member").where(enough)
+            proposals = proposals.union(_proposed(hopeful))
         return _flat(self._verified(proposals, needed))
 
     def best_partners(self, count: int, min_shared: int) -> DataFrame:
@@ -102,9 +105,10 @@ class Memberships:
         listed = _take_one(self._lists.withColumn("rest", F.col("rest.item")), "item")
         singles = listed.unionByName(self._large.select("group", "item"), allowMissingColumns=True)
         holders = self._grow(singles.select("group", F.array("item").alias("items"), "rest"), pairs)
+        passes = Passes(pairs.sparkSession)
         while not found[-1].isEmpty():
             of_frequent_sets = salted_join(holders, found[-1], ["items"], "left_semi")
-            holders = materialize(self._grow(of_frequent_sets, pairs))
+            holders = passes.advance(self._grow(of_frequent_sets, pairs))
             counts = holders.groupBy("items").agg(F.count("*").alias("shared"))
             found.append(materialize(counts.where(F.col("shared") >= min_groups)))
         return reduce(DataFrame.union, found)

@@ -183,14 +183,15 @@ def top_per_key(
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, **percents: int
+    rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None, **percents: int
 ) -> DataFrame:
     """Per key, the smallest finite values that given percentages of its rows do not exceed.
 
-    Rows are reduced to a count per value first. They are read once more to find the hot keys.
+    A row counts once, or as often as its ``weight`` column says. Rows are reduced to a count per
+    value first. They are read once more to find the hot keys.
     """
     ranked = with_running(
-        rows.groupBy(*keys, column).count(),
+        rows.groupBy(*keys, column).agg(F.sum(weight or F.lit(1)).alias("count")),
         keys,
         [column],
         for_hot_keys(value_band(column), rows, keys),

@@ -6,16 +6,16 @@ successive estimates and jumps to the mix of them that would change least, which
 extrapolation (Sidi, 1991). Only a small matrix of inner products leaves the executors.
 """
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HOT_KEY_ROWS, fits_broadcast, salted_join
-from shoptrail.session import materialize, temporary_folder
+from shoptrail.session import Passes, materialize, scratch_scope
 
 STEPS_PER_CYCLE = 16
+# So many steps run as one query before their result is stored.
+STEPS_PER_PASS = 4
 # A cycle that starts within this factor of the tolerance takes half the steps.
 NEARLY_SETTLED = 100
 MAX_CYCLES = 500
@@ -39,30 +39,35 @@ def settle(
     bases = nodes.join(degrees, "node", "left").selectExpr(
         "node", "coalesce(salts, 1) AS salts", "double(base) AS value"
     )
-    with temporary_folder(nodes.sparkSession, "propagation") as folder:
-        bases = materialize(bases, folder)
+    with scratch_scope(nodes.sparkSession) as keep:
+        bases = materialize(bases)
         hubs = bases.where("salts > 1").selectExpr("node AS source", "salts")
         salted = salted_join(edges, hubs, ["source"], "left").selectExpr(
             "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
         )
-        salted = materialize(salted, folder)
-        if not fits_broadcast(bases):
+        # A loop brings each node its base and its earlier estimates, so a step reads them once.
+        loops = bases.selectExpr("node AS source", "0 AS salt", "node AS target", "value AS base")
+        routes = materialize(salted.unionByName(loops, allowMissingColumns=True))
+        if not fits_broadcast(routes):
             # The edges then stay where they are, and each step shuffles only the values.
-            salted = salted.repartition("source", "salt").sortWithinPartitions("source", "salt")
-            salted.persist()
+            routes = routes.repartition("source", "salt").sortWithinPartitions("source", "salt")
+            routes.persist()
         try:
-            return materialize(_iterate(bases, salted, tolerance, folder))
+            return keep(_iterate(bases, routes, tolerance))
         finally:
-            salted.unpersist()
+            routes.unpersist()
 
 
-def _iterate(bases: DataFrame, edges: DataFrame, tolerance: float, folder: str) -> DataFrame:
-    values, steps = bases, STEPS_PER_CYCLE
+def _iterate(bases: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
+    values, steps, passes = bases, STEPS_PER_CYCLE, Passes(bases.sparkSession)
+    routes = F.broadcast(routes) if fits_broadcast(routes) else routes
     for _ in range(MAX_CYCLES):
-        estimates = [values.drop("error")]
-        for _ in range(steps):
-            estimates.append(materialize(_step(estimates[-1], bases, edges), folder))
-        values = _extrapolate(materialize(_side_by_side(estimates), folder), steps)
+        estimates = values.selectExpr("node", "salts", "value AS x0")
+        for step in range(steps):
+            estimates = _step(estimates, routes, step)
+            if (steps - step - 1) % STEPS_PER_PASS == 0:
+                estimates = passes.advance(estimates)
+        values = _extrapolate(estimates, steps)
         (error,) = values.selectExpr("coalesce(max(error / (1 + abs(value))), 0)").first()
         if error <= tolerance:
             return values.select("node", "value")
@@ -70,24 +75,18 @@ def _iterate(bases: DataFrame, edges: DataFrame, tolerance: float, folder: str)
     raise NotConverged(f"the values still move after {MAX_CYCLES} cycles")
 
 
-def _step(values: DataFrame, bases: DataFrame, edges: DataFrame) -> DataFrame:
+def _step(estimates: DataFrame, routes: DataFrame, latest: int) -> DataFrame:
+    """Add the next to each node's successive estimates ``x0``, ``x1`` and so on."""
+    carried = [f"max(if(base IS NULL, NULL, {name})) AS {name}" for name in estimates.columns[1:]]
+    following = f"sum(coalesce(base, weight * x{latest})) AS x{latest + 1}"
     return (
-        values.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "value")
-        .join(edges, ["source", "salt"])
-        .selectExpr("target AS node", "1L AS salts", "weight * value AS value")
-        .union(bases)
-        .groupBy("node")
-        .agg(F.max("salts").alias("salts"), F.sum("value").alias("value"))
+        estimates.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "*")
+        .join(routes, ["source", "salt"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(*map(F.expr, [*carried, following]))
     )
 
 
-def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
-    """One row per node with its successive estimates as ``x0``, ``x1`` and so on."""
-    names = [f"x{number}" for number in range(len(estimates))]
-    named = [rows.withColumn("name", F.lit(name)) for name, rows in zip(names, estimates)]
-    return reduce(DataFrame.union, named).groupBy("node", "salts").pivot("name", names).sum("value")
-
-
 def _extrapolate(estimates: DataFrame, steps: int) -> DataFrame:
     """The best mix of the estimates as ``value``, with an estimate of its ``error``.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.prices import usual_prices
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import has
-from shoptrail.functions.prices import is_finite, is_free
+from shoptrail.functions.prices import is_finite, is_free, is_positive
+from shoptrail.operators.ordered import exact_quantiles
 from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS
 from shoptrail.session import materialize
@@ -33,17 +33,22 @@ def conflicting_attributes(source: DataFrame) -> DataFrame:
 
 
 def mispriced_events(source: DataFrame, factor: float = 10) -> DataFrame:
-    """The events priced below zero, or over ``factor`` times off their product's usual price."""
+    """The events priced below zero, or over ``factor`` times off their product's usual price.
+
+    Prices are judged on a table of counts per product and price; only the events at odd prices are
+    then fetched.
+    """
     priced = source.where(has("product_id") & is_finite() & ~is_free())
-    events = materialize(distinct_events(priced))
+    prices = materialize(distinct_events(priced).groupBy("product_id", "price").count())
+    positive = prices.where(is_positive())
+    medians = exact_quantiles(positive, ["product_id"], "price", "count", usual_price=50)
     price, usual = F.col("price"), F.col("usual_price")
     reason = (
         F.when(price < 0, "negative")
         .when(price > usual * factor, "high")
         .when(price * factor < usual, "low")
     )
-    return (
-        salted_join(events, materialize(usual_prices(events)), ["product_id"])
-        .select(*EVENTS.names, "usual_price", reason.alias("reason"))
-        .where(has("reason"))
-    )
+    judged = salted_join(prices, materialize(medians), ["product_id"]).withColumn("reason", reason)
+    odd = materialize(judged.where(has("reason")).drop("count"))
+    found = distinct_events(salted_join(priced, odd, ["product_id", "price"]))
+    return found.select(*EVENTS.names, "usual_price", "reason")

@@ -10,6 +10,7 @@ from shoptrail.functions.prices import unsigned_zero
 from shoptrail.operators.ordered import Running, time_band, with_running
 from shoptrail.operators.skew import for_hot_keys, salted_join
 from shoptrail.schemas import EVENTS, subset
+from shoptrail.session import materialize
 
 FILLED = ("category_code", "brand", "price")
 _MOMENT = ["product_id", "event_time"]
@@ -17,14 +18,13 @@ _MOMENT = ["product_id", "event_time"]
 
 def _known_values(rows: DataFrame) -> DataFrame:
     """For each product and time with a gap, the latest value of each attribute up to then."""
-    sightings = (
+    sightings = materialize(
         rows.where(has("product_id"))
         .groupBy(*_MOMENT)
         .agg(F.bool_or(~has(*FILLED)).alias("has_gap"), *[F.max(n).alias(n) for n in FILLED])
-        .withColumns({name: F.when(has(name), F.struct("event_time", name)) for name in FILLED})
-    )
+    ).withColumns({name: F.when(has(name), F.struct("event_time", name)) for name in FILLED})
     latest = {name: Running(F.max, name) for name in FILLED}
-    band = for_hot_keys(time_band(), rows.where(has("product_id")), ["product_id"])
+    band = for_hot_keys(time_band(), sightings, ["product_id"])
     return (
         with_running(sightings, ["product_id"], ["event_time"], band, **latest)
         .where("has_gap")
@@ -40,11 +40,11 @@ def fill_gaps(source: DataFrame) -> DataFrame:
     """
     rows = timed_rows(source)
     price = F.when(~F.isnan("price"), unsigned_zero())
-    with_gaps = rows.where(has_missing_value(subset(EVENTS, *FILLED)))
+    with_gaps = materialize(rows.where(has_missing_value(subset(EVENTS, *FILLED))).distinct())
     known = _known_values(rows.withColumn("price", price))
     filled = [F.expr(f"int({name} IS NULL AND known_{name} IS NOT NULL)") for name in FILLED]
     return (
-        salted_join(with_gaps.distinct(), known, _MOMENT, "left", count_in=with_gaps)
+        salted_join(with_gaps, known, _MOMENT, "left")
         .withColumn("price", price)
         .withColumn("filled_count", sum(filled))
         .withColumns({name: F.coalesce(name, f"known_{name}") for name in FILLED})

@@ -62,7 +62,7 @@ def fast_clickers(
     """The users with at least ``min_events`` in some span, with totals of all their activity."""
     rows = source.where(has("event_time", "user_id"))
     suspects = _suspects(rows, span, min_events)
-    events = salted_join(distinct_events(rows), suspects, ["user_id"], "left_semi", count_in=rows)
+    events = materialize(distinct_events(salted_join(rows, suspects, ["user_id"], "left_semi")))
     totals = events.groupBy("user_id").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("product_id").alias("product_count"),

@@ -1,5 +1,6 @@
 """The skew-safe operators agree with plain windows, plain joins and brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -156,6 +157,15 @@ def test_pairs_meet_a_requirement_that_depends_on_support(memberships):
     assert pair_counts(memberships.pairs(lambda a, b: F.ceil((a + b) / 5))) == expected
 
 
+def test_crawler_sessions_propose_few_pairs(spark, table):
+    chance = random.Random(5)
+    rows = [(group, item) for group in range(40) for item in chance.sample(range(3_000), 500)]
+    crawled = Memberships(table("group long, item long", rows), 5)
+    with patch.object(Memberships, "_verified", lambda _, proposals, needed: proposals):
+        proposals = crawled.pairs(lambda a, b: F.ceil((a + b) / 3)).count()
+    assert proposals < 40 * math.comb(500, 2) / 4
+
+
 def best_two(groups):
     partners = defaultdict(list)
     for (a, b), shared in shared_groups(groups, 2).items():

@@ -1,21 +1,25 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.conf import RuntimeConfig
 
 from shoptrail.analytics.revenue import sales, top_brands
 from shoptrail.datasets.extract import extract_day
 from shoptrail.datasets.transforms import revenue_rows
 from shoptrail.dates import RUN_DATE
+from shoptrail.operators.components import component_roots
 from shoptrail.operators.rows import unseen_rows
-from shoptrail.session import scratch_path
+from shoptrail.quality import queries as quality
+from shoptrail.session import materialize, scratch_path, scratch_scope
 from shoptrail.sources.parquet import read_core, read_history, read_live
 from shoptrail.sources.queries import csv_scan
-from tests.support import data_dir
+from tests.support import as_if_huge, data_dir, data_files
 
 
 @pytest.fixture
@@ -76,3 +80,54 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark):
         pytest.raises(RuntimeError, match="spark.checkpoint.dir"),
     ):
         scratch_path(spark, "rows")
+
+
+@pytest.fixture
+def all_plans(spark, sample, plan_of):
+    """The plans of a query's scratch tables and of its result, as they would be for huge input."""
+
+    def explain(query) -> list[str]:
+        write, plans = DataFrameWriter.parquet, []
+
+        def watched(writer, path):
+            plans.append(plan_of(writer._df))
+            write(writer, path)
+
+        with as_if_huge(spark), patch.object(DataFrameWriter, "parquet", watched):
+            result = plan_of(query(spark, sample))
+        return [*plans, result]
+
+    return explain
+
+
+def history_scans(plans: list[str]) -> int:
+    return sum(plan.count("events_history.parquet") for plan in plans)
+
+
+def test_only_the_rows_of_suspected_bots_are_deduplicated(all_plans):
+    plans = all_plans(quality.bot_users)
+    assert history_scans(plans) == 2 and history_scans(plans[-1:]) == 0
+    assert re.search(r"(?s)\A[^\n]*\n[^\n]*\n\+- HashAggregate.*Join LeftSemi", plans[1])
+
+
+def test_gaps_are_filled_from_two_scans(all_plans):
+    assert history_scans(all_plans(quality.error_repair)) == 2
+
+
+def test_prices_are_judged_without_a_copy_of_the_events(all_plans):
+    *tables, _ = all_plans(quality.price_outliers)
+    assert all("user_session" not in plan.rpartition("Output")[2] for plan in tables)
+
+
+def test_loops_and_scopes_remove_their_finished_tables(spark):
+    root = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+
+    def tables():
+        return {file.parent for file in data_files(root)}
+
+    before = tables()
+    with scratch_scope(spark) as keep:
+        roots = component_roots(spark.range(40).selectExpr("id", "id + 1 AS next"))
+        assert len(tables() - before) == 1
+        kept = keep(materialize(roots))
+    assert len(tables() - before) == 1 and kept.where("root = 0").count() == 40
