@@ -8,24 +8,28 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shoptrail.functions.times import DAY, days_between
-from shoptrail.plans.backfill import run_backfill
+from shoptrail.functions.times import days_between
+from shoptrail.plans.backfill import run_backfill, run_staged_backfill
 from shoptrail.plans.corrections import missed_days, reload_days
-from shoptrail.plans.csv_load import load_staged_csv
+from shoptrail.plans.csv_load import import_csv_warehouse, load_staged_csv
 from shoptrail.plans.daily import run_daily_load
-from shoptrail.schemas import EVENTS, OBJECT_LISTING
-from shoptrail.session import build_session
+from shoptrail.schemas import OBJECT_LISTING
+from shoptrail.session import build_session, scratch_scope
 from shoptrail.sources.csv_dataset import read_csv, write_csv
+from shoptrail.sources.events import Source
 from shoptrail.sources.jdbc import CHUNK_ROWS, EventDatabase
 from shoptrail.sources.parquet import read_parquet
 from shoptrail.sources.staged_csv import StagedCsv
+from shoptrail.warehouse.compaction import ROWS_PER_FILE, compact_closed_days
+from shoptrail.warehouse.erasure import erase_users
 from shoptrail.warehouse.repair import remove_repeats
 from shoptrail.warehouse.retention import sweep
 from shoptrail.warehouse.store import SCHEMAS, Warehouse
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": True}
+_SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "--source": {"required": True, "help": "a Parquet path, or a JDBC URL"},
     "--source-table": {"help": "the table to read, for a JDBC source"},
@@ -38,8 +42,13 @@ _OPTIONS = {
     "--first": _DATE | {"help": "the first day to restate"},
     "--last": _DATE | {"help": "the last day to restate"},
     "--retention-days": {"type": int, "default": 0, "help": "the age at which a batch expires"},
+    "--extra-columns": _SWITCH | {"help": "carry further Parquet columns into error_values"},
+    "--changed-days-only": _SWITCH | {"help": "refresh ml_data instead of rebuilding it"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size to compact to"},
+    "--users": {"required": True, "help": "a Parquet path with a user_id column"},
+    "--crlf": _SWITCH | {"help": "lines end with a carriage return and a line feed"},
     "--table": {"required": True, "choices": list(SCHEMAS)},
-    "--files": {"required": True, "help": "a folder whose subfolders hold CSV extracts"},
+    "--files": {"required": True, "help": "a folder whose subfolders hold CSV files"},
     "--csv": {"required": True, "help": "a folder of CSV files in the table's column order"},
     "--escape": {"default": '"', "help": "the character that escapes a quote inside a field"},
     "--listing": {"required": True, "help": "the store's inventory, as Parquet"},
@@ -48,31 +57,36 @@ _OPTIONS = {
     "name": {"help": "a ready-made query, such as analytics.revenue_rollup"},
 }
 _SOURCE = ("--source", "--source-table", "--jdbc-properties", "--chunk-rows", "--max-connections")
+_LOAD = (*_SOURCE, "--warehouse", "--run-date", "--staging", "--extra-columns")
 
 
-def _source(spark: SparkSession, args: Namespace, *days: date) -> DataFrame:
-    """The source's rows. A database is asked only for the given first to last day, if any."""
+def _source(spark: SparkSession, args: Namespace) -> Source:
+    """The source, of which nothing is fetched until a job asks for some days."""
     if not args.source.startswith("jdbc:"):
-        return read_parquet(spark, args.source, EVENTS)
-    if not args.source_table:
-        raise SystemExit("a JDBC source needs --source-table")
+        return read_parquet(spark, args.source)
+    if not args.source_table or vars(args).get("extra_columns"):
+        raise SystemExit("a JDBC source needs --source-table, and cannot have extra columns")
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    database = EventDatabase(
+    return EventDatabase(
         spark, args.source, args.source_table, properties, args.chunk_rows, args.max_connections
     )
-    return database.read_days(*days) if days else database.read()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild all five tables from the event history."""
-    run_backfill(_source(spark, args), Warehouse(spark, args.warehouse), args.run_date)
+    """Rebuild all five tables from the history. Without extra columns, a stopped run resumes."""
+    source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse, args.staging)
+    if args.extra_columns:
+        run_backfill(source, warehouse, args.run_date, extra_columns=True)
+    else:
+        run_staged_backfill(source, warehouse.staging, warehouse, args.run_date)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Add the events of the day before the run date."""
-    yesterday, warehouse = args.run_date - DAY, Warehouse(spark, args.warehouse, args.staging)
-    source = _source(spark, args, yesterday, yesterday)
-    run_daily_load(source, warehouse, args.run_date, args.retention_days)
+    source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse, args.staging)
+    rows = source.read_day_before(args.run_date) if isinstance(source, EventDatabase) else source
+    options = args.retention_days, args.extra_columns, args.changed_days_only
+    run_daily_load(rows, warehouse, args.run_date, *options)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -83,15 +97,37 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days by what the source holds now."""
-    source = _source(spark, args, args.first, args.last)
-    reload_days(source, Warehouse(spark, args.warehouse), days_between(args.first, args.last))
+    days = days_between(args.first, args.last)
+    reload_days(_source(spark, args), Warehouse(spark, args.warehouse), days)
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load staged CSV extracts and quarantine their damaged lines."""
     warehouse = Warehouse(spark, args.warehouse)
-    load_staged_csv(StagedCsv(spark, args.files), warehouse)
-    warehouse.refresh_ml_data()
+    load_staged_csv(StagedCsv(spark, args.files, crlf=args.crlf), warehouse)
+    warehouse.rebuild_ml_data()
+
+
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Import a warehouse that is kept as one folder of CSV files per table."""
+    import_csv_warehouse(args.files, Warehouse(spark, args.warehouse), args.crlf)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the days before the run date in few files, in every dated table."""
+    for table in Warehouse(spark, args.warehouse).tables.values():
+        if table.partition_by:
+            compact_closed_days(table, args.run_date, args.rows_per_file)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove some users' rows, and keep later loads from bringing them back."""
+    erase_users(Warehouse(spark, args.warehouse), read_parquet(spark, args.users))
+
+
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the retired tables and expired staged data, which their owner can remove."""
+    print(*Warehouse(spark, args.warehouse, args.staging).leftovers(), sep="\n")
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -106,8 +142,9 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Add to a table the rows that it lacks from a folder of CSV files with headers."""
-    table = Warehouse(spark, args.warehouse).tables[args.table]
-    table.merge(read_csv(spark, args.csv, table.schema, args.escape))
+    warehouse = Warehouse(spark, args.warehouse)
+    schema = warehouse.tables[args.table].schema
+    warehouse.merge_batch(args.table, read_csv(spark, args.csv, schema, args.escape))
 
 
 def _sweep(spark: SparkSession, args: Namespace) -> None:
@@ -127,11 +164,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "backfill": (_backfill, [*_SOURCE, "--warehouse", "--run-date"]),
-    "daily": (_daily, [*_SOURCE, "--warehouse", "--run-date", "--staging", "--retention-days"]),
+    "backfill": (_backfill, _LOAD),
+    "daily": (_daily, [*_LOAD, "--retention-days", "--changed-days-only"]),
     "catch-up": (_catch_up, [*_SOURCE, "--warehouse"]),
     "restate": (_restate, [*_SOURCE, "--warehouse", "--first", "--last"]),
-    "load-csv": (_load_csv, ["--files", "--warehouse"]),
+    "load-csv": (_load_csv, ["--files", "--warehouse", "--crlf"]),
+    "take-over": (_take_over, ["--files", "--warehouse", "--crlf"]),
+    "compact": (_compact, ["--warehouse", "--run-date", "--rows-per-file"]),
+    "erase": (_erase, ["--warehouse", "--users"]),
+    "leftovers": (_leftovers, ["--warehouse", "--staging"]),
     "repair": (_repair, ["--warehouse", "--table"]),
     "export": (_export, ["--warehouse", "--table", "--to"]),
     "import": (_import, ["--warehouse", "--table", "--csv", "--escape"]),
@@ -156,4 +197,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    args.run(build_session(f"shoptrail {args.command}"), args)
+    spark = build_session(f"shoptrail {args.command}")
+    with scratch_scope(spark):
+        args.run(spark, args)

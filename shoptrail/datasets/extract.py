@@ -1,12 +1,14 @@
 """Selects and deduplicates source rows. The run date is always an argument, never the clock.
 
-Filters compare bare source columns with literals, so they reach the Parquet scan or the database.
+Filters compare bare source columns with literals, so they reach a Parquet scan. A database is asked
+for its time range when it is read; see ``sources.jdbc``.
 """
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import DAY, midnight
 from shoptrail.operators.rows import blanks_to_null
@@ -43,11 +45,11 @@ def distinct_events(source: DataFrame) -> DataFrame:
     return timed_rows(source).distinct()
 
 
-def extract_history(source: DataFrame, run_date: date) -> DataFrame:
+def extract_history(source: DataFrame, run_date: date, schema: StructType = EVENTS) -> DataFrame:
     """The distinct events of a backfill, from a source with the declared event columns."""
-    return distinct_events(up_to_cutoff(conform(source, EVENTS), run_date))
+    return distinct_events(up_to_cutoff(conform(source, schema), run_date))
 
 
-def extract_day(source: DataFrame, run_date: date) -> DataFrame:
+def extract_day(source: DataFrame, run_date: date, schema: StructType = EVENTS) -> DataFrame:
     """The distinct events of a daily load, from a source with the declared event columns."""
-    return distinct_events(of_yesterday(conform(source, EVENTS), run_date))
+    return distinct_events(of_yesterday(conform(source, schema), run_date))

@@ -11,8 +11,13 @@ _VIEWS = ("datasets/sql/event_views.sql", "sources/sql/line_views.sql")
 
 
 def with_shared_views(statement: str) -> str:
-    """A self-contained form of a statement that uses the shared views of events and CSV lines."""
+    """A self-contained form of a statement that uses the shared views of events and CSV lines.
+
+    The lines are those of the staged files, unless the statement names ``warehouse_lines``.
+    """
     views = ",\n".join((_PACKAGE / name).read_text().strip() for name in _VIEWS)
+    if "warehouse_lines" in statement:
+        views = views.replace("FROM staged_lines", "FROM warehouse_lines")
     return f"WITH\n{views}\nSELECT * FROM (\n{statement.strip()}\n)"
 
 

@@ -1,5 +1,6 @@
 """Expressions on zone-less timestamps. None of them depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -16,6 +17,13 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
+def day_ranges(days: Collection[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run among some days."""
+    days = set(days)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-DAY, DAY))
+    return list(zip(firsts, lasts))
+
+
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

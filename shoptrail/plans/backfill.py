@@ -1,4 +1,8 @@
-"""The full refresh: rebuilds every warehouse table from the event history."""
+"""The full refresh: rebuilds every warehouse table from the event history.
+
+Both forms replace all five tables by the events up to the midnight that starts yesterday. Rows that
+only daily loads had brought in are discarded; ``audits.rows_lost_by_backfill`` lists them.
+"""
 
 from datetime import date
 from functools import partial
@@ -7,25 +11,56 @@ from pyspark.sql import DataFrame
 
 from shoptrail.datasets.extract import extract_history
 from shoptrail.datasets.transforms import FROM_EVENTS
+from shoptrail.plans.weekly_extract import WEEKS_PER_STEP, WeeklyExtract
+from shoptrail.schemas import event_schema
 from shoptrail.session import concurrently, materialize, temporary_folder
-from shoptrail.warehouse.store import Warehouse
+from shoptrail.sources.events import Source
+from shoptrail.warehouse.staging import EXTRACT, HISTORY_PREFIX, Staging
+from shoptrail.warehouse.store import Progress, Warehouse, log_step
 from shoptrail.warehouse.table import cluster_by_day
 
 
-def run_backfill(source: DataFrame, warehouse: Warehouse, run_date: date) -> None:
-    """Replace all five tables by the events up to the midnight that starts yesterday.
+def run_backfill(
+    source: DataFrame, warehouse: Warehouse, run_date: date, extra_columns: bool = False
+) -> None:
+    """Backfill in one pass, which is the fastest way but starts from zero after a stop.
 
     The source is read once, and to its end, before any table is touched. The extract is staged
-    clustered by day, so the tables are written from it without another shuffle. Rows that only
-    daily loads had brought in are discarded; ``audits.rows_lost_by_backfill`` lists them.
+    clustered by day, so the tables are written from it without another shuffle. Further source
+    columns are refused unless ``extra_columns`` lets them through to the error table.
     """
+    schema = event_schema(source, extra_columns)
+    extract = cluster_by_day(extract_history(source, run_date, schema))
+    warehouse.widen(schema)
     with temporary_folder(warehouse.spark, "extract") as staged:
-        events = materialize(cluster_by_day(extract_history(source, run_date)), staged)
+        events = materialize(extract, staged)
+        contents = {name: derive(events) for name, derive in FROM_EVENTS.items()}
+        warehouse.replace_tables(contents, clustered=True)
+    warehouse.rebuild_ml_data()
+
 
-        def publish(name: str) -> None:
-            table = warehouse.tables[name]
-            table.replace(FROM_EVENTS[name](events), clustered=True)
-            if table is warehouse.core:
-                warehouse.rebuild_ml_data()
+def run_staged_backfill(
+    source: Source,
+    staging: Staging,
+    warehouse: Warehouse,
+    run_date: date,
+    weeks_per_step: int = WEEKS_PER_STEP,
+    progress: Progress = log_step,
+) -> None:
+    """Backfill through staging, so that a run with the same date takes up a stopped one's work.
+
+    The history is extracted some weeks at a time. The four derived datasets are staged, and then
+    published together. Staging is cleared only when the ML table has been rebuilt as well.
+    """
+    area = staging.workspace(f"backfill-{run_date}")
+    extract = WeeklyExtract(source, (area.root / (HISTORY_PREFIX + EXTRACT)).path, run_date)
+    extract.run(weeks_per_step, progress)
+    progress("staged the extract")
 
-        concurrently(warehouse.spark, [partial(publish, name) for name in FROM_EVENTS])
+    events = extract.staged.read().drop("week_start")
+    datasets = {HISTORY_PREFIX + name: derive(events) for name, derive in FROM_EVENTS.items()}
+    unstaged = [(name, rows) for name, rows in datasets.items() if not area.holds(name)]
+    concurrently(warehouse.spark, [partial(area.replace, *dataset) for dataset in unstaged])
+    warehouse.publish_staged_history(area, progress)
+    warehouse.rebuild_ml_data()
+    area.clear()

@@ -4,28 +4,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shoptrail.datasets.extract import on_days, timed_rows
+from shoptrail.datasets.extract import timed_rows
 from shoptrail.datasets.transforms import FROM_EVENTS, core_rows
-from shoptrail.functions.faults import any_of
 from shoptrail.functions.times import days_between
-from shoptrail.schemas import EVENTS, conform
 from shoptrail.session import materialize, temporary_folder
+from shoptrail.sources.events import Source, by_day
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
 
 
-def _rows_on(source: DataFrame, days: list[date]) -> DataFrame:
-    return timed_rows(conform(source, EVENTS).where(any_of([on_days(day, day) for day in days])))
+def _rows_on(source: Source, days: list[date]) -> DataFrame:
+    return timed_rows(by_day(source).read_on(days))
 
 
-def missed_days(source: DataFrame, core: Table) -> list[date]:
+def missed_days(source: Source, core: Table) -> list[date]:
     """The days that have events but not one row in the table. Incomplete days do not count."""
-    core.check()
-    offered = core.days_in(timed_rows(conform(source, EVENTS)))
-    return sorted(set(offered) - set(core.days_in(core.read(offered))))
+    offered = by_day(source).day_counts()
+    core.check(offered)
+    return sorted(set(offered) - set(core.day_files(offered)))
 
 
-def load_missed_days(source: DataFrame, core: Table) -> list[date]:
+def load_missed_days(source: Source, core: Table) -> list[date]:
     """Append the missed days to a core table and return them.
 
     Each day is added as a whole folder, so a stop cannot leave it looking loaded.
@@ -35,24 +34,26 @@ def load_missed_days(source: DataFrame, core: Table) -> list[date]:
     return missed
 
 
-def restate_days(source: DataFrame, core: Table, first: date, last: date) -> None:
+def restate_days(source: Source, core: Table, first: date, last: date) -> None:
     """Make a range of a core table's days hold just what the source has for them now."""
     days = days_between(first, last)
     core.replace_days(core_rows(_rows_on(source, days)).distinct(), days)
 
 
-def reload_days(source: DataFrame, warehouse: Warehouse, days: list[date]) -> None:
+def reload_days(source: Source, warehouse: Warehouse, days: list[date]) -> None:
     """Restate some days in every table of a warehouse, from one reading of the source.
 
-    Free products carry no time, so that table can only gain rows. The core table is the last of
-    the four, so that a missed day stays missed until the others have it.
+    As in a backfill, the dated tables get one row per event. Free products carry no time, so that
+    table can only gain rows. The core table is the last of the four, so that a missed day stays
+    missed until the others have it.
     """
     with temporary_folder(warehouse.spark, "extract") as staged:
-        events = materialize(_rows_on(source, days), staged)
+        events = materialize(_rows_on(source, days).distinct(), staged)
         for name, derive in reversed(FROM_EVENTS.items()):
-            table = warehouse.tables[name]
+            table, rows = warehouse.tables[name], warehouse.admitted(derive(events))
+            table.complete_revision()
             if table.partition_by:
-                table.replace_days(derive(events).distinct(), days)
+                table.replace_days(rows, days)
             else:
-                table.merge(derive(events))
+                table.merge(rows)
     warehouse.refresh_ml_data()

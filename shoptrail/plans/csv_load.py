@@ -1,14 +1,20 @@
-"""Loads staged CSV extracts into the warehouse."""
+"""Loads CSV files into the warehouse: staged extracts, or the tables of an older warehouse."""
 
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+
+from shoptrail.datasets.transforms import FROM_EVENTS
+from shoptrail.operators.rows import literal_rows
 from shoptrail.session import concurrently, temporary_folder
 from shoptrail.sources.staged_csv import StagedCsv
-from shoptrail.warehouse.store import Warehouse
+from shoptrail.warehouse.store import SCHEMAS, Warehouse
 
 
 def load_staged_csv(files: StagedCsv, warehouse: Warehouse) -> None:
     """Merge the events of all files into the four event tables and quarantine the other lines.
 
-    Loading the same files again adds nothing. Follow with ``Warehouse.refresh_ml_data`` where the
+    Loading the same files again adds nothing. Follow with ``Warehouse.rebuild_ml_data`` where the
     ML table is in use.
     """
     with temporary_folder(warehouse.spark, "parsed") as work_folder:
@@ -21,3 +27,31 @@ def load_staged_csv(files: StagedCsv, warehouse: Warehouse) -> None:
                 lambda: warehouse.quarantine.add(rejected),
             ],
         )
+
+
+def import_csv_warehouse(
+    root: str, warehouse: Warehouse, crlf: bool = False
+) -> dict[str, DataFrame]:
+    """Take over the tables kept as ``TABLE.csv/part-*`` under a root, which is only read.
+
+    Each file's columns are matched by name. Every table receives the distinct rows that it lacks,
+    so importing again adds nothing. Other lines are quarantined, and the ML table is rebuilt.
+    Returns the good lines of each table, repeats included.
+    """
+    spark, rejects = warehouse.spark, []
+
+    def take_over(name: str) -> DataFrame:
+        files = StagedCsv(spark, root, SCHEMAS[name], crlf)
+        if not (folders := files.folders(f"{name}.csv")):
+            return literal_rows(spark, SCHEMAS[name])
+        parts = files.text(folders).where(files.object_name().startswith(f"{name}.csv/part-"))
+        good, rejected = files.triage(parts, None)
+        rejects.append(rejected)
+        warehouse.merge_batch(name, good.drop("object_name"))
+        return good.drop("object_name")
+
+    good_lines = concurrently(spark, [partial(take_over, name) for name in FROM_EVENTS])
+    if rejects:
+        warehouse.quarantine.add(reduce(DataFrame.union, rejects))
+    warehouse.rebuild_ml_data()
+    return dict(zip(FROM_EVENTS, good_lines))

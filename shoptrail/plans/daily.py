@@ -1,16 +1,17 @@
 """The daily load: adds yesterday's events to the warehouse."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shoptrail.datasets.extract import extract_day
+from shoptrail.datasets.extract import extract_day, timed_rows
 from shoptrail.datasets.transforms import FROM_EVENTS
 from shoptrail.functions.times import DAY
+from shoptrail.schemas import conform, event_schema
 from shoptrail.session import concurrently
-from shoptrail.warehouse.store import Warehouse
+from shoptrail.warehouse.store import Progress, Warehouse, log_step
 
 log = logging.getLogger(__name__)
 
@@ -20,31 +21,44 @@ def run_daily_load(
     warehouse: Warehouse,
     run_date: date,
     retention_days: int = 0,
-    on_core_published: Callable[[], None] | None = None,
+    extra_columns: bool = False,
+    changed_days_only: bool = False,
+    progress: Progress = log_step,
 ) -> None:
-    """Stage the day before ``run_date``, merge it into the tables and update the ML table.
+    """Stage the day before ``run_date``, merge it into the tables and rebuild the ML table.
 
-    The staged batch expires only after every table is published. A run that finds it still there
-    takes up the work of a stopped one, so all tables receive the same snapshot of the source.
-    ``on_core_published`` lets consumers of the core table start before the rest is done.
+    A run that finds its batch staged but not published takes up the work of a stopped one, so all
+    tables receive the same snapshot of the source. Any other run reads the source again.
+
+    Further source columns are refused unless ``extra_columns`` lets them through to the error
+    table. With ``changed_days_only``, the ML table is refreshed instead of rebuilt.
     """
-    extract = extract_day(source, run_date)
-    for table in warehouse.tables.values():
-        table.check()
-    batches = warehouse.staging.batches()
-    if not batches.holds(run_date):
+    schema, days = event_schema(source, extra_columns), [run_date - DAY]
+    extract = extract_day(source, run_date, schema)
+    warehouse.core.check(days if changed_days_only else None)
+    warehouse.prepare_for(schema, days)
+    batches = warehouse.staging.batches(schema=schema)
+    if not batches.awaits_publication(run_date):
         batches.write(extract, run_date)
 
-    if batches.holds(run_date):
-        events, days = batches.read(run_date).drop("batch_date"), [run_date - DAY]
-        core, *others = FROM_EVENTS
+    if batches.awaits_publication(run_date):
+        events, (core, *others) = batches.read(run_date).drop("batch_date"), FROM_EVENTS
         warehouse.merge_events(events, days, [core])
-        if on_core_published:
-            on_core_published()
-        concurrently(
-            warehouse.spark,
-            [lambda: warehouse.merge_events(events, days, others), warehouse.refresh_ml_data],
-        )
+        progress(f"published {core}")
+        build_ml = warehouse.refresh_ml_data if changed_days_only else warehouse.rebuild_ml_data
+        merge_others = partial(warehouse.merge_events, events, days, others)
+        concurrently(warehouse.spark, [merge_others, build_ml])
+        batches.mark_published(run_date)
     else:
         log.info("there are no events on %s", run_date - DAY)
     batches.expire(run_date, retention_days)
+
+
+def load_events(source: DataFrame, warehouse: Warehouse, extra_columns: bool = False) -> None:
+    """Merge all of a source's events as a daily load would, whatever their days."""
+    schema = event_schema(source, extra_columns)
+    events = timed_rows(conform(source, schema))
+    days = warehouse.core.days_in(events)
+    warehouse.prepare_for(schema, days)
+    warehouse.merge_events(events, days)
+    warehouse.rebuild_ml_data()

@@ -1,41 +1,35 @@
 """Whole loads and recovery drills, run from a data folder into a warehouse in scratch space."""
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from shoptrail.datasets.transforms import FROM_EVENTS
 from shoptrail.dates import RUN_DATE
 from shoptrail.functions.times import DAY, day_of
-from shoptrail.operators.rows import literal_rows
+from shoptrail.operators.rows import literal_rows, tally
 from shoptrail.plans.arrivals import ArrivalLoad
-from shoptrail.plans.backfill import run_backfill
+from shoptrail.plans.backfill import run_backfill, run_staged_backfill
 from shoptrail.plans.corrections import load_missed_days, restate_days
-from shoptrail.plans.csv_load import load_staged_csv
-from shoptrail.plans.daily import run_daily_load
+from shoptrail.plans.csv_load import import_csv_warehouse, load_staged_csv
+from shoptrail.plans.daily import load_events, run_daily_load
 from shoptrail.plans.product_dimension import ProductDimension
 from shoptrail.plans.revenue_summary import RevenueSummary
 from shoptrail.plans.weekly_extract import WeeklyExtract
-from shoptrail.sandbox import empty_warehouse, existing_warehouse, restored_csv
+from shoptrail.sandbox import empty_warehouse, existing_warehouse, restored_csv, stop_after
 from shoptrail.schemas import schema_of
-from shoptrail.session import scratch_path
-from shoptrail.sources.parquet import read_feed, read_history, read_live
+from shoptrail.session import materialize, scratch_path
+from shoptrail.sources.csv_archive import restore_files
+from shoptrail.sources.parquet import read_feed, read_history, read_live, read_warehouse_lines
+from shoptrail.warehouse.store import Warehouse, stacked
 
 _RESTART_REPORT = schema_of(
     dataset=StringType(), rows_before=LongType(), rows_at_stop=LongType(), rows_after=LongType()
 )
 
 
-class DrillStop(Exception):
-    """Ends a run on purpose, to rehearse its recovery."""
-
-
-def _stop() -> None:
-    raise DrillStop
-
-
 def backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build a warehouse from the history and return every row of its five tables."""
     warehouse = empty_warehouse(spark)
@@ -63,8 +57,8 @@ def daily_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     """Stop a daily load after the core table, restart it, and count each table at each point."""
     warehouse, live = existing_warehouse(spark, data_dir), read_live(spark, data_dir)
     before = warehouse.row_counts()
-    with suppress(DrillStop):
-        run_daily_load(live, warehouse, run_date, on_core_published=_stop)
+    with stop_after("published core_data") as stop:
+        run_daily_load(live, warehouse, run_date, progress=stop)
     at_stop = warehouse.row_counts()
     run_daily_load(live, warehouse, run_date)
     after = warehouse.row_counts()
@@ -86,6 +80,48 @@ def backfill_resume(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return resumed.report()
 
 
+def staged_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Backfill over the existing warehouse, with one stop in the extract and one in the publish.
+
+    Returns the rows per table and day after the failed publish, and after the third attempt.
+    """
+    root, history = existing_warehouse(spark, data_dir).root, read_history(spark, data_dir)
+
+    def attempt(**options) -> None:
+        warehouse = Warehouse(spark, root)
+        run_staged_backfill(history, warehouse.staging, warehouse, run_date, **options)
+
+    def counts(name: str) -> DataFrame:
+        return Warehouse(spark, root).daily_counts().withColumnRenamed("row_count", name)
+
+    for step in ("staged", "built core_data"):
+        with stop_after(step) as stop:
+            attempt(progress=stop)
+    at_failure = materialize(counts("rows_at_failure"))
+    attempt()
+    both = at_failure.unionByName(counts("rows_after"), allowMissingColumns=True).fillna(0)
+    totals = [F.sum(name).alias(name) for name in ("rows_at_failure", "rows_after")]
+    return both.groupBy("dataset", "event_day").agg(*totals)
+
+
+def extra_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the live events, then the feed with its further columns, and return four tables."""
+    warehouse = empty_warehouse(spark)
+    load_events(read_live(spark, data_dir), warehouse)
+    load_events(read_feed(spark, data_dir), warehouse, extra_columns=True)
+    return warehouse.read_all(FROM_EVENTS)
+
+
+def warehouse_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the CSV warehouse, and return each stored row with the lines that held it."""
+    root, warehouse = scratch_path(spark, "csv-warehouse"), empty_warehouse(spark)
+    restore_files(read_warehouse_lines(spark, data_dir), root)
+    good_lines = stacked(import_csv_warehouse(root, warehouse))
+    counted = tally(stored=warehouse.read_all(FROM_EVENTS), copies=good_lines)
+    as_stored = F.explode(F.array_repeat("stored", F.col("stored").cast("int")))
+    return counted.withColumn("stored", as_stored).drop("stored")
+
+
 def missed_run_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the live days that the core table lacks; return their rows and the runs they missed."""
     core = existing_warehouse(spark, data_dir).core

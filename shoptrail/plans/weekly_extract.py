@@ -1,16 +1,18 @@
 """Extracts a long history in weekly chunks, so that a stop loses little work."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
-from shoptrail.datasets.extract import distinct_events, on_days, up_to_cutoff
+from shoptrail.datasets.extract import distinct_events
 from shoptrail.files import Location
-from shoptrail.functions.faults import any_of
-from shoptrail.functions.times import DAY, week_of
-from shoptrail.schemas import EVENTS, conform, schema_of
+from shoptrail.functions.times import DAY, days_between, week_of
+from shoptrail.schemas import EVENTS, schema_of
+from shoptrail.sources.events import Source, by_day
 from shoptrail.warehouse.ledger import Ledger
+from shoptrail.warehouse.store import Progress, log_step
 from shoptrail.warehouse.table import Table
 
 WEEKS_PER_STEP = 8
@@ -22,9 +24,10 @@ _RECORD = schema_of(week_start=DateType(), source_rows=LongType(), attempt=Integ
 class WeeklyExtract:
     """One attempt at staging the history. It knows of earlier ones only what they stored."""
 
-    def __init__(self, source: DataFrame, path: str, run_date: date):
-        spark = source.sparkSession
-        self._source = up_to_cutoff(conform(source, EVENTS), run_date)
+    def __init__(self, source: Source, path: str, run_date: date):
+        self._source = by_day(source).up_to(datetime.combine(run_date - DAY, time.min))
+        spark = self._source.spark
+        self._plan = Ledger(Location(spark, path) / "plan")
         self.staged = Table(spark, f"{path}/events", _STAGED, partition_by="week_start")
         self._finished = Ledger(Location(spark, path) / "finished_weeks")
         attempts = Ledger(Location(spark, path) / "attempts")
@@ -35,15 +38,22 @@ class WeeklyExtract:
         attempts.record(f"{self.attempt:04d}", run_date=run_date)
 
     def pending(self) -> list[tuple[date, int]]:
-        """The Monday and the number of source rows of each unfinished week, earliest first."""
-        finished = [date.fromisoformat(step) for step in self._finished.steps()]
-        weeks = self._source.groupBy(week_of().alias("week_start")).count().collect()
-        return sorted((monday, rows) for monday, rows in weeks if monday not in finished)
+        """The Monday and the number of source rows of each unfinished week, earliest first.
+
+        Only the first attempt counts the source, so later ones read nothing of a finished week.
+        """
+        if "weeks" not in self._plan:
+            weeks = Counter()
+            for day, rows in self._source.day_counts().items():
+                weeks[str(day - day.weekday() * DAY)] += rows
+            self._plan.record("weeks", **weeks)
+        weeks, finished = self._plan.facts("weeks").items(), set(self._finished.steps())
+        return sorted((date.fromisoformat(week), n) for week, n in weeks if week not in finished)
 
     def write(self, weeks: list[tuple[date, int]]) -> None:
         """Stage the distinct events of some weeks, in place of anything left in their folders."""
-        wanted = any_of([on_days(monday, monday + 6 * DAY) for monday, _ in weeks])
-        events = distinct_events(self._source.where(wanted))
+        days = [day for monday, _ in weeks for day in days_between(monday, monday + 6 * DAY)]
+        events = distinct_events(self._source.read_on(days))
         self.staged.replace_days(events.withColumn("week_start", week_of()))
 
     def finish(self, weeks: list[tuple[date, int]]) -> None:
@@ -54,11 +64,12 @@ class WeeklyExtract:
                 monday.isoformat(), week_start=monday, source_rows=rows, attempt=self.attempt
             )
 
-    def run(self, weeks_per_step: int = WEEKS_PER_STEP) -> None:
+    def run(self, weeks_per_step: int = WEEKS_PER_STEP, progress: Progress = log_step) -> None:
         """Finish all pending weeks. A step is one Spark job, and the most that a stop can undo."""
         weeks = self.pending()
         for start in range(0, len(weeks), weeks_per_step):
             self.finish(weeks[start : start + weeks_per_step])
+            progress("staged weeks")
 
     def report(self) -> DataFrame:
         """Per finished week, its rows in the source and in staging, and who finished it."""

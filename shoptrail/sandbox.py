@@ -1,12 +1,35 @@
 """Working copies in scratch space, so that ready-made queries never write to a data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions.times import start_of_hour
+from shoptrail.schemas import EVENTS
 from shoptrail.session import scratch_path
 from shoptrail.sources.csv_archive import restore_files
-from shoptrail.sources.parquet import read_core, read_file_lines
+from shoptrail.sources.parquet import read_core, read_feed, read_file_lines
 from shoptrail.sources.staged_csv import StagedCsv
-from shoptrail.warehouse.store import Warehouse
+from shoptrail.warehouse.store import Progress, Warehouse
+from shoptrail.warehouse.table import Table
+
+
+class DrillStop(Exception):
+    """Ends a run on purpose, to rehearse its recovery."""
+
+
+@contextmanager
+def stop_after(step: str) -> Iterator[Progress]:
+    """Gives a job's ``progress`` argument that ends the block at the first step named like this."""
+
+    def progress(finished: str) -> None:
+        if finished.startswith(step):
+            raise DrillStop(finished)
+
+    with suppress(DrillStop):
+        yield progress
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -21,6 +44,18 @@ def existing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def streamed_table(spark: SparkSession, data_dir: str) -> Table:
+    """A copy of the feed's events as an hourly stream stores them: a file per day and hour."""
+    table = Table(spark, scratch_path(spark, "streamed"), EVENTS, partition_by="event_time")
+    feed = read_feed(spark, data_dir)
+    hour = start_of_hour("received_at").cast("string")
+    hours = [text for (text,) in feed.select(hour).distinct().collect()]
+    task = (F.array_position(F.lit(hours).cast("array<string>"), hour) - 1).cast("int")
+    hourly = feed.repartitionById(max(len(hours), 1), task)
+    table.replace(hourly.select(*EVENTS.names), clustered=True)
+    return table
+
+
 def restored_csv(spark: SparkSession, data_dir: str) -> StagedCsv:
     """The data folder's archived lines, laid out again as folders of CSV files."""
     root = scratch_path(spark, "csv")

@@ -106,6 +106,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise SchemaMismatch(f"missing columns: {missing}")
 
 
+def event_schema(source: DataFrame, extra_columns: bool = False) -> StructType:
+    """The event columns and, on request, whatever other columns a source has."""
+    extras = {f.name: f.dataType for f in source.schema if f.name not in EVENTS.names}
+    return StructType([*EVENTS, *schema_of(**extras)]) if extra_columns else EVENTS
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Bring rows into the schema's column order and types, matching columns by name.
 

@@ -44,14 +44,17 @@ def build_session(
 @contextmanager
 def overriding(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
-    usual = {key: spark.conf.get(key) for key in values}
+    usual = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in usual.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -1,16 +1,37 @@
-"""Turns an archive of CSV lines back into the files that they came from."""
+"""Turns an archive of CSV lines back into files.
 
-from urllib.parse import unquote
+The object ``FOLDER/FILE`` is stored in ``folder=FOLDER/file=%2FFILE``. That is where Spark's writer
+puts it, so nothing has to be renamed, and no name can look like that of a hidden file.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.files import Location, OwnFolder
+from shoptrail.files import appending
 
 # One task writes one file, so a longer file is restored in parts that each repeat the header.
 LINES_PER_PART = 1_000_000
 _PART_SUFFIX = ".from-line-"
 _PART_PATTERN = r"\.from-line-(\d+)\z"
+_STORED_PATH = r"(?s)\Afolder=([^/]*)/file=([^/]*)/[^/]*\z"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def restored_folder(name: str) -> str:
+    """The name under which a folder with a plain name is restored."""
+    return f"folder={name}"
+
+
+def unescaped(path: Column) -> Column:
+    """A path without its percent escapes. In a path, a plus sign is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def archived_name(path: Column) -> Column:
+    """The name that a restored file had, from its path below the root; any other path as it is."""
+    name = F.replace(F.regexp_replace(path, _STORED_PATH, "$1$2"), F.lit(_NO_VALUE))
+    return F.when(path.rlike(_STORED_PATH), unescaped(name)).otherwise(path)
 
 
 def whole_name(file_name: Column) -> Column:
@@ -24,7 +45,7 @@ def first_body_line(file_name: Column) -> Column:
 
 
 def _lines_by_file(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """The ``line_text`` of every ``file`` to be written, grouped and in order."""
+    """The ``line_text`` of every ``folder`` and ``file`` to be written, grouped and in order."""
     start = F.col("start")
     parted = lines.withColumn("start", F.expr(f"line_no - pmod(line_no - 1, {lines_per_part})"))
     later_starts = F.array_remove(F.collect_set(start), F.min(start))
@@ -33,36 +54,25 @@ def _lines_by_file(lines: DataFrame, lines_per_part: int) -> DataFrame:
         .agg(F.min_by("line_text", "line_no").alias("line_text"), later_starts.alias("starts"))
         .select("object_name", "line_text", F.explode("starts").alias("start"))
     )
+    name = F.concat_ws(_PART_SUFFIX, "object_name", F.when(start != 1, start))
+    folder, file = (F.regexp_extract(name, "(?s)([^/]*)(.*)", group) for group in (1, 2))
+    # Readers drop one mark from the start of a file, so a header that begins with one needs two.
+    text, mark = F.col("line_text"), F.lit(_BYTE_ORDER_MARK)
+    is_marked = (F.coalesce("line_no", F.lit(1)) == 1) & text.startswith(mark)
     return (
         parted.unionByName(repeated_headers, allowMissingColumns=True)
-        .withColumn("file", F.concat_ws(_PART_SUFFIX, "object_name", F.when(start != 1, start)))
-        .repartition("file")
-        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-        .select("file", "line_text")
+        .withColumns({"folder": folder, "file": file})
+        .withColumn("line_text", F.when(is_marked, F.concat(mark, text)).otherwise(text))
+        .repartition("folder", "file")
+        .sortWithinPartitions("folder", "file", F.asc_nulls_first("line_no"))
+        .select("folder", "file", "line_text")
     )
 
 
 def restore_files(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write each object of a line table to ``root/object_name``.
-
-    The executors write the files out of sight. Each is then renamed into place, so that a reader
-    who watches the folder never sees half a file.
-    """
-    target = Location(lines.sparkSession, root)
-    drafts = OwnFolder.inside(target, "_restoring")
-    try:
-        writer = _lines_by_file(lines, lines_per_part).write.partitionBy("file")
-        writer.option("maxRecordsPerFile", 0).mode("append").text(drafts.path)
-        for partition in drafts.names():
-            (written,) = (drafts / partition).names()
-            name = _checked(unquote(partition.removeprefix("file=")))
-            (drafts / partition / written).rename(target / name)
-    finally:
-        drafts.remove()
-
-
-def _checked(name: str) -> str:
-    """Refuse a name that would leave the root or be skipped by readers as a hidden file."""
-    if any(not step or step.startswith((".", "_")) for step in name.split("/")):
-        raise ValueError(f"cannot restore a file named {name!r}")
-    return name
+    """Write each object of a line table as a file under a root, for ``StagedCsv`` to read."""
+    names = lines.select("object_name")
+    if escaping := names.where(F.array_contains(F.split("object_name", "/"), "..")).first():
+        raise ValueError(f"cannot restore a file named {escaping.object_name!r}")
+    writer = _lines_by_file(lines, lines_per_part).write.partitionBy("folder", "file")
+    appending(writer).option("maxRecordsPerFile", 0).text(root)

@@ -1,16 +1,16 @@
 """Validation and type inference for CSV lines, given as rows.
 
-Every file starts with a header that may order the event columns freely and add others. A record
+Every file starts with a header that may order the wanted columns freely and add others. A record
 never spans lines. A line that cannot be read gets the first of these reasons that applies:
 
-``header``  its file lacks an event column
+``header``  its file lacks a wanted column
 ``shape``   a quote is open, or it has more or fewer fields than the header
 ``value``   a field does not fit its column's type
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from shoptrail.functions.csv_fields import split_fields, typed_value
 from shoptrail.functions.faults import any_of
@@ -23,9 +23,9 @@ from shoptrail.session import materialize
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType()}
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Replace each file's ``header`` by its ``width`` and the ``places`` of the event columns."""
-    places = [F.expr(f"int(array_position(names, '{name}')) - 1") for name in EVENTS.names]
+def with_layout(files: DataFrame, schema: StructType = EVENTS) -> DataFrame:
+    """Replace each file's ``header`` by its ``width`` and the ``places`` of the wanted columns."""
+    places = [F.expr(f"int(array_position(names, '{name}')) - 1") for name in schema.names]
     return (
         files.withColumn("names", split_fields(F.col("header")))
         .withColumns({"width": F.array_size("names"), "places": F.array(*places)})
@@ -33,17 +33,17 @@ def with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed event columns and ``reason``, which is null for a good line.
+def parse_lines(lines: DataFrame, schema: StructType = EVENTS) -> DataFrame:
+    """Add the schema's typed columns and ``reason``, which is null for a good line.
 
     The rows carry ``line_text`` and the layout of their file.
     """
-    names = EVENTS.names
+    names = schema.names
     kept = [name for name in lines.columns if name not in ("width", "places")]
     raws = {f"raw_{name}": F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)}
     texts = {f"text_{name}": blank_to_null(F.col(f"raw_{name}")) for name in names}
-    values = {f.name: typed_value(F.col(f"text_{f.name}"), f.dataType) for f in EVENTS}
-    typed = [field.name for field in EVENTS if field.dataType != StringType()]
+    values = {f.name: typed_value(F.col(f"text_{f.name}"), f.dataType) for f in schema}
+    typed = [field.name for field in schema if field.dataType != StringType()]
     misfits = [F.expr(f"text_{name} IS NOT NULL AND {name} IS NULL") for name in typed]
     reason = (
         F.when(F.col("width").isNull() | F.array_contains("places", -1), "header")

@@ -6,12 +6,29 @@ The ready-made queries take a *data folder* that holds these tables as ``NAME.pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import CORE, EVENTS, FEED, FILE_LINES, OBJECT_LISTING, conform
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder. Columns that do not fit the schema fail the read."""
-    return conform(spark.read.parquet(path), schema)
+from shoptrail.schemas import (
+    CORE,
+    EVENTS,
+    FEED,
+    FILE_LINES,
+    OBJECT_LISTING,
+    SchemaMismatch,
+    conform,
+)
+from shoptrail.sources.footers import file_variants
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet file or folder. Any file that does not fit the schema fails the read at once.
+
+    Without a schema, the files only have to agree with each other.
+    """
+    rows = spark.read.parquet(path)
+    if len(rows._jdf.inputFiles()) > 1:
+        for variant in file_variants(spark, [path]):
+            if sorted(variant.dtypes) != sorted(rows.dtypes):
+                raise SchemaMismatch(f"{path} has files with {variant.dtypes} and {rows.dtypes}")
+    return conform(rows, schema or rows.schema)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -50,6 +67,11 @@ def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/staged_lines.parquet", FILE_LINES)
 
 
+def read_warehouse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive of a warehouse that was kept as CSV files, one row per line."""
+    return read_parquet(spark, f"{data_dir}/warehouse_lines.parquet", FILE_LINES)
+
+
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of the object store that holds staged files."""
     return read_parquet(spark, f"{data_dir}/cache_objects.parquet", OBJECT_LISTING)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from shoptrail.files import Location
 from shoptrail.functions.times import date_in_name
@@ -17,18 +17,41 @@ from shoptrail.operators.rows import literal_rows
 from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENTS, schema_of
 from shoptrail.session import materialize
-from shoptrail.sources.csv_archive import first_body_line, whole_name
+from shoptrail.sources.csv_archive import (
+    archived_name,
+    first_body_line,
+    restored_folder,
+    unescaped,
+    whole_name,
+)
 from shoptrail.sources.csv_lines import parse_lines, with_layout
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "ignoreCorruptFiles": False}
 
 
 class StagedCsv:
-    """A folder whose subfolders hold CSV extracts, daily ones as ``extracted_data_DATE.csv``."""
+    """A folder whose subfolders hold CSV extracts, daily ones as ``extracted_data_DATE.csv``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Lines end at line feeds, and nothing is trimmed. Set ``crlf`` for files from Windows, to drop a
+    carriage return at the end of a line.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType = EVENTS, crlf: bool = False
+    ):
         self.spark = spark
         self.root = Location(spark, root)
+        self.schema = schema
+        self.crlf = crlf
+
+    def folders(self, *names: str) -> list[Location]:
+        """The subfolders with these names that exist."""
+        folders = [self.root / stored for name in names for stored in (name, restored_folder(name))]
+        return [folder for folder in folders if folder.exists()]
+
+    def object_name(self) -> Column:
+        """For a text scan, the name of each line's file below the root."""
+        return whole_name(self._relative_name(F.col("_metadata.file_path")))
 
     def text(self, folders: Sequence[Location] = ()) -> DataFrame:
         """The raw lines of the given subfolders, or of all."""
@@ -37,20 +60,19 @@ class StagedCsv:
 
     def read(self) -> DataFrame:
         """The good lines of all files as events, each with its file's ``object_name``."""
-        return _events(self._parse(self.text()))
+        return self._good_rows(self._parse(self.text()))
 
     def read_batch(self, batch_date: date) -> DataFrame | None:
         """The events of one run date, or None if its folder is missing. Opens no other file."""
-        folder = self._batch_folder(batch_date)
-        if not folder.exists():
+        if not (folders := self.folders(_batch_name(batch_date))):
             return None
-        events = _events(self._parse(self.text([folder])))
-        return events.select(*EVENTS.names, F.lit(batch_date).alias("batch_date"))
+        events = self._good_rows(self._parse(self.text(folders)))
+        return events.select(*self.schema.names, F.lit(batch_date).alias("batch_date"))
 
     def inventory(self, batch_dates: Sequence[date]) -> DataFrame:
         """For each run date, whether its batch is present and how many files and events it has."""
         dates = literal_rows(self.spark, schema_of(batch_date=DateType()), list(zip(batch_dates)))
-        folders = [folder for folder in map(self._batch_folder, batch_dates) if folder.exists()]
+        folders = self.folders(*map(_batch_name, batch_dates))
         none = F.lit(0).cast("bigint")
         counts = dates.select("batch_date", none.alias("files"), none.alias("events"))
         if folders:
@@ -66,35 +88,34 @@ class StagedCsv:
             F.sum("events").alias("row_count"),
         )
 
-    def triage(self, text: DataFrame, work_folder: str) -> tuple[DataFrame, DataFrame]:
+    def triage(self, text: DataFrame, work_folder: str | None) -> tuple[DataFrame, DataFrame]:
         """Parse whole files once, into their events and their rejected lines with line numbers.
 
         ``text`` is a text scan of files under the root. Both results are read from
-        ``work_folder``.
+        ``work_folder``, or else from scratch space.
         """
         rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
         verdicts = self._parse(text, work_folder).withColumn("line_text", rejected_text)
         parsed = materialize(verdicts, work_folder)
-        return _events(parsed), _rejects(parsed)
+        return self._good_rows(parsed), _rejects(parsed)
 
-    def _batch_folder(self, batch_date: date) -> Location:
-        return self.root / f"extracted_data_{batch_date.isoformat()}.csv"
+    def _good_rows(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where("reason IS NULL").select("object_name", *self.schema.names)
 
     def _relative_name(self, uri: Column) -> Column:
-        """A file's path below the root, from its URI. In a path, a plus sign is no space."""
+        """A file's name below the root, from its URI."""
         scheme_host_and_root = rf"\A[^/]*(//[^/]*)?/([^/]+/){{{self.root.depth()}}}"
-        below_root = F.regexp_replace(uri, scheme_host_and_root, "")
-        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        return archived_name(unescaped(F.regexp_replace(uri, scheme_host_and_root, "")))
 
     def _parse(self, text: DataFrame, work_folder: str | None = None) -> DataFrame:
         """Every line with its verdict. A header is never good: its own names fit no type."""
         value = F.col("value")
-        without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
+        line_text = F.regexp_replace(value, r"\r\z", "") if self.crlf else value
         lines = text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
-            F.coalesce(without_return, value).alias("line_text"),
+            line_text.alias("line_text"),
         )
         name = self._relative_name(F.col("file"))
         headers = (
@@ -103,12 +124,12 @@ class StagedCsv:
             .agg(F.min_by("line_text", "row").alias("header"))
             .withColumns({"object_name": whole_name(name), "body_start": first_body_line(name)})
         )
-        layouts = materialize(with_layout(headers), work_folder)
-        return parse_lines(salted_join(lines, layouts, ["file"]))
+        layouts = materialize(with_layout(headers, self.schema), work_folder)
+        return parse_lines(salted_join(lines, layouts, ["file"]), self.schema)
 
 
-def _events(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").select("object_name", *EVENTS.names)
+def _batch_name(batch_date: date) -> str:
+    return f"extracted_data_{batch_date.isoformat()}.csv"
 
 
 def _rejects(parsed: DataFrame) -> DataFrame:

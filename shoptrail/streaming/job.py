@@ -1,18 +1,44 @@
 """What all streaming jobs share: file sources, checkpoints, and ids for replayed batches."""
 
 import math
+import threading
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.files import Location
+from shoptrail.functions.faults import any_of
+from shoptrail.functions.text import quoted
+from shoptrail.session import overriding, scratch_scope
+from shoptrail.warehouse.table import LOAD_COLUMN
 
 REPLAY_BATCHES = 3
 _MIN_TASK_ROWS = 25_000
 
+# Keeps keyed state on disk, and stores only its changes at each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Per type, a value that no source holds. It is read in place of a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854770001L",
+    "double": "-1.2345678901234567E-300D",
+    "float": "-1.2345678E-37F",
+    "string": "'absent 7c1d1f0e5b7a4c8f'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 12:34:56.789012'",
+}
+
+_starting = threading.Lock()
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark skips those over a week old."""
@@ -23,8 +49,41 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, read with their declared schema."""
-    return file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """A stream of the Parquet files that land in a folder, read with their declared schema.
+
+    A file in which a column is missing, renamed or of another kind stops the stream.
+    """
+    fields, absences = [], []
+    for field in schema:
+        absent = _ABSENT.get(field.dataType.simpleString())
+        default = {"EXISTS_DEFAULT": absent} if absent else {}
+        fields.append(StructField(field.name, field.dataType, metadata=default))
+        absences += [F.expr(f"{quoted(field.name)} <=> {absent}")] if absent else []
+    refusal = F.raise_error(F.concat(F.lit("a column is missing in "), "_metadata.file_path"))
+    stream = file_reader(spark, files_per_batch).schema(StructType(fields)).parquet(folder)
+    complete = stream.where(F.when(any_of(absences), refusal).otherwise(True))
+    return complete.select(*[F.col(quoted(name)).alias(name, metadata={}) for name in schema.names])
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    The state holds a 128-bit hash per row, so a batch costs lookups and no scan of earlier ones.
+    """
+    values = [F.col(quoted(name)) for name in stream.columns]
+    identity = *values, *[value.isNull() for value in values]
+    halves = {f"_hash{half}": F.xxhash64(F.lit(half), *identity) for half in range(2)}
+    return stream.withColumns(halves).dropDuplicates(list(halves)).drop(*halves)
+
+
+def unknown_to_state(load_id: str) -> Column:
+    """True for all stored rows but those of this stream's earlier batches, which the state knows.
+
+    What remains came from other loads, or from a first try of this batch. The files of the earlier
+    batches are skipped by their footers.
+    """
+    stream, stored_by = load_id.rpartition("-")[0], F.col(LOAD_COLUMN)
+    return stored_by.isNull() | (stored_by < stream) | (stored_by >= load_id)
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -32,7 +91,7 @@ def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataF
     spark, batch_rows = rows.sparkSession, math.ceil(rows.count() / batches)
     per_task = max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), _MIN_TASK_ROWS)
     rows.write.option("maxRecordsPerFile", min(batch_rows, per_task)).parquet(folder)
-    files = len(Location(spark, folder).names())
+    files = len(spark.read.schema(rows.schema).parquet(folder)._jdf.inputFiles())
     return watch_parquet(spark, folder, rows.schema, round(files / batches))
 
 
@@ -44,6 +103,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Session settings that a stateful stream takes on at the moment it starts.
+    state_settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -71,17 +132,25 @@ class StreamJob(ABC):
         prefix = identity.read_text()
 
         def load_batch(batch: DataFrame, number: int) -> None:
-            self.load(batch, f"{prefix}-{number:010d}")
+            # Without the cache, each use of the batch would open the state stores again.
+            if self.state_settings:
+                batch.persist()
+            try:
+                with scratch_scope(self.spark):
+                    self.load(batch, f"{prefix}-{number:010d}")
+            finally:
+                batch.unpersist()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .foreachBatch(load_batch)
-            .start()
         )
+        with _starting, overriding(self.spark, self.state_settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Load everything that has arrived since the last run, stop, and return the result."""

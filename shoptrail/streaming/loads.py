@@ -1,5 +1,7 @@
 """Streams that store the events themselves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +13,15 @@ from shoptrail.operators.rows import literal_rows
 from shoptrail.schemas import EVENTS, FILE_LINES, conform
 from shoptrail.session import concurrently, temporary_folder
 from shoptrail.sources.staged_csv import TEXT_OPTIONS, StagedCsv
-from shoptrail.streaming.job import StreamJob, file_reader
+from shoptrail.streaming.job import (
+    STATE_ON_DISK,
+    StreamJob,
+    file_reader,
+    first_deliveries,
+    unknown_to_state,
+)
 from shoptrail.warehouse.quarantine import Quarantine
-from shoptrail.warehouse.store import Warehouse
+from shoptrail.warehouse.store import SCHEMAS, Warehouse, stacked
 from shoptrail.warehouse.table import Table
 
 _FILE_EVENTS = StructType([FILE_LINES["object_name"], *EVENTS])
@@ -22,16 +30,24 @@ _FILE_EVENTS = StructType([FILE_LINES["object_name"], *EVENTS])
 class WarehouseLoad(StreamJob):
     """Routes arriving events into the warehouse's four event tables, each row once."""
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, warehouse: Warehouse, path: str):
         super().__init__(warehouse.spark, path)
         self.warehouse = warehouse
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_rows(conform(stream, EVENTS))
+        events = timed_rows(conform(stream, EVENTS))
+        return first_deliveries(stacked({name: rows(events) for name, rows in FROM_EVENTS.items()}))
 
     def load(self, batch: DataFrame, load_id: str) -> None:
+        def merge(name: str) -> None:
+            rows = batch.where(F.col("dataset") == name).select(*SCHEMAS[name].names)
+            table = self.warehouse.tables[name]
+            table.merge(self.warehouse.admitted(rows), days, load_id, unknown_to_state(load_id))
+
         if days := self.warehouse.core.days_in(batch):
-            self.warehouse.merge_events(batch, days)
+            concurrently(self.spark, [partial(merge, name) for name in FROM_EVENTS])
 
     def read(self) -> DataFrame:
         return self.warehouse.read_all(FROM_EVENTS)
@@ -43,15 +59,17 @@ class Deduplication(StreamJob):
     Columns beyond the event's own, such as the time of delivery, are no part of its identity.
     """
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.events = Table(spark, f"{self.path}/events", EVENTS, partition_by="event_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_rows(stream.select(*EVENTS.names))
+        return first_deliveries(timed_rows(stream.select(*EVENTS.names)))
 
     def load(self, batch: DataFrame, load_id: str) -> None:
-        self.events.merge(batch)
+        self.events.merge(batch, load_id=load_id, against=unknown_to_state(load_id))
 
     def read(self) -> DataFrame:
         return self.events.read()

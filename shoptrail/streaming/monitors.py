@@ -4,18 +4,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampNTZType
 
 from shoptrail.datasets.extract import timed_rows
 from shoptrail.functions.actions import CART, INTEREST, PURCHASE, has, is_type
 from shoptrail.functions.faults import has_missing_value
 from shoptrail.functions.prices import is_chargeable, unsigned_zero
-from shoptrail.functions.times import DAY
+from shoptrail.functions.times import DAY, day_of
 from shoptrail.operators.ordered import with_next_match
 from shoptrail.schemas import EVENTS, conform, schema_of, subset
-from shoptrail.session import overriding
-from shoptrail.streaming.job import StreamJob
+from shoptrail.session import materialize
+from shoptrail.streaming.job import (
+    STATE_ON_DISK,
+    StreamJob,
+    first_deliveries,
+    unknown_to_state,
+)
 from shoptrail.warehouse.table import Table
 
 MIN_ALERT_ROWS = 10
@@ -53,16 +57,13 @@ class ErrorRate(StreamJob):
     """
 
     output_mode = "update"
+    # A stream opens one state store per shuffle partition.
+    state_settings = {"spark.sql.shuffle.partitions": str(STATE_STORES)}
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.windows = Table(spark, f"{self.path}/windows", _WINDOWS, partition_by="window_start")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream opens one state store per shuffle partition, as set at the moment it starts.
-        with overriding(self.spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)}):
-            return super().start(stream, every)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows, errors = F.col("row_count"), F.col("error_count")
         return (
@@ -77,11 +78,7 @@ class ErrorRate(StreamJob):
         def upsert(stored: DataFrame) -> DataFrame:
             return stored.join(batch, "window_start", "left_anti").unionByName(batch)
 
-        batch.persist()
-        try:
-            self.windows.revise(load_id, upsert, self.windows.days_in(batch))
-        finally:
-            batch.unpersist()
+        self.windows.revise(load_id, upsert, self.windows.days_in(batch))
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -90,10 +87,12 @@ class ErrorRate(StreamJob):
 class CartPurchases(StreamJob):
     """Each cart event with the user's first purchase of the product ``within`` a time after it.
 
-    Carts and purchases are stored as they come, in either order, and the days around them are
-    matched anew.
+    Carts and purchases are stored as they come, in either order. Only the users and products of a
+    batch are matched anew; the other matches of those days are carried over without a shuffle.
     """
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=1)):
         if within > DAY:
             raise ValueError("a purchase is looked for a day ahead at most")
@@ -104,26 +103,33 @@ class CartPurchases(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = is_type(CART, PURCHASE) & has("event_time", *INTEREST)
-        return stream.where(wanted).select(*_ACTIONS.names)
+        return first_deliveries(stream.where(wanted).select(*_ACTIONS.names))
 
     def load(self, batch: DataFrame, load_id: str) -> None:
         days = self.actions.days_in(batch)
         if not days:
             return
-        self.actions.merge(batch, days)
-        cart_days = {*days, *(day - DAY for day in days)}
-        purchase_days = {*cart_days, *(day + DAY for day in days)}
-        carts = self.actions.read(cart_days).where(is_type(CART))
-        purchases = self.actions.read(purchase_days).where(is_type(PURCHASE))
-        matches = with_next_match(
-            carts.select(*INTEREST, F.col("event_time").alias("carted_at")),
-            purchases.withColumnRenamed("event_time", "purchased_at"),
-            INTEREST,
-            "carted_at",
-            "purchased_at",
-            self.within,
-        )
-        self.matches.replace_days(matches)
+        self.actions.merge(batch, days, load_id, unknown_to_state(load_id))
+        reach = batch.withColumn("event_time", F.col("event_time") - F.lit(self.within))
+        cart_days = {*days, *self.actions.days_in(reach.where(is_type(PURCHASE)))}
+        keys = list(INTEREST)
+        changed = materialize(batch.select(*keys).distinct())
+
+        def rematched(stored: DataFrame) -> DataFrame:
+            around = self.actions.read({*cart_days, *(day + DAY for day in cart_days)})
+            actions = materialize(around.join(changed, keys, "left_semi"))
+            carts = actions.where(is_type(CART) & day_of().isin(*cart_days))
+            matches = with_next_match(
+                carts.select(*keys, F.col("event_time").alias("carted_at")),
+                actions.where(is_type(PURCHASE)).withColumnRenamed("event_time", "purchased_at"),
+                keys,
+                "carted_at",
+                "purchased_at",
+                self.within,
+            )
+            return stored.join(changed, keys, "left_anti").unionByName(matches)
+
+        self.matches.revise(load_id, rematched, cart_days, clustered=True)
 
     def read(self) -> DataFrame:
         return self.matches.read()

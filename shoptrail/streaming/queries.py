@@ -26,7 +26,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the staged CSV files as a stream and return what each one brought."""
     files = restored_csv(spark, data_dir)
-    files_per_batch = math.ceil(len(files.text().inputFiles()) / REPLAY_BATCHES)
+    files_per_batch = math.ceil(len(files.text()._jdf.inputFiles()) / REPLAY_BATCHES)
     job = CsvIngest(files, scratch_path(spark, "csv-ingest"))
     return job.catch_up(job.watch(files_per_batch))
 

@@ -1,7 +1,7 @@
 """Streams that fold each distinct event into a stored summary, once."""
 
 from abc import abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,46 +17,40 @@ from pyspark.sql.types import (
 from shoptrail.datasets.extract import timed_rows
 from shoptrail.functions.actions import PURCHASE, has, is_sale, is_type
 from shoptrail.functions.categories import main_category
+from shoptrail.functions.faults import any_of
 from shoptrail.functions.prices import is_free, is_positive
-from shoptrail.functions.times import DAY, day_of, start_of_hour, time_slot
+from shoptrail.functions.times import DAY, day_of, moment, start_of_hour, time_slot
 from shoptrail.schemas import EVENTS, conform, schema_of
 from shoptrail.session import materialize
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import STATE_ON_DISK, StreamJob, first_deliveries
 from shoptrail.warehouse.table import Table
 
 
 class EventSummary(StreamJob):
-    """Records the events it has seen, and passes only a batch's unseen ones to ``fold``.
-
-    Unseen events are stored with the batch's load id, so a replay finds the same ones again.
-    """
+    """Passes each batch's unseen events to ``fold``, for the days on which they lie."""
 
+    state_settings = STATE_ON_DISK
     schema: StructType
     partition_by: str
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.seen = Table(spark, f"{self.path}/seen", EVENTS, partition_by="event_time")
         self.summary = Table(spark, f"{self.path}/summary", self.schema, self.partition_by)
 
     @abstractmethod
     def fold(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        """The summary rows of the affected days once the new events are taken in."""
+        """Some rows of the summary once the new events are taken in."""
 
-    def affected_days(self, event_days: list[date]) -> list[date]:
-        """The days of the summary that events of the given days can change."""
-        return event_days
+    def watched(self, events: DataFrame) -> DataFrame:
+        """The events that matter to the summary. Only these are remembered."""
+        return events
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_rows(conform(stream, EVENTS))
+        return first_deliveries(self.watched(timed_rows(conform(stream, EVENTS))))
 
     def load(self, batch: DataFrame, load_id: str) -> None:
-        if days := self.seen.days_in(batch):
-            self.seen.merge(batch, days, load_id)
-            events = self.seen.added_by(load_id, days)
-            self.summary.revise(
-                load_id, lambda stored: self.fold(stored, events), self.affected_days(days)
-            )
+        if days := [day for (day,) in batch.select(day_of()).distinct().collect()]:
+            self.summary.revise(load_id, lambda stored: self.fold(stored, batch), days)
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -110,8 +104,8 @@ class FreeProductAlerts(EventSummary):
         super().__init__(history.sparkSession, path)
         self._list_prices = materialize(list_prices(history))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).where(is_free() & has("product_id"))
+    def watched(self, events: DataFrame) -> DataFrame:
+        return events.where(is_free() & has("product_id"))
 
     def fold(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         added = events.groupBy("product_id", day_of().alias("event_day")).agg(
@@ -156,13 +150,34 @@ class Visits(EventSummary):
         super().__init__(spark, path)
         self.max_pause = max_pause
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).where(has("user_id"))
+    def watched(self, events: DataFrame) -> DataFrame:
+        return events.where(has("user_id"))
 
-    def affected_days(self, event_days: list[date]) -> list[date]:
-        """A visit that an event touches ends shortly before it at the earliest."""
-        earliest = min(event_days) - DAY
-        return sorted({*event_days, *(day for day in self.summary.days() if day >= earliest)})
+    def load(self, batch: DataFrame, load_id: str) -> None:
+        """Fold the visits of the batch's users, and rewrite only the days on which these end.
+
+        The other visits of those days are carried over without a shuffle.
+        """
+        times = F.min("event_time"), F.max("event_time")
+        spans = batch.groupBy(day_of()).agg(*times).collect()
+        if not spans:
+            return
+        users, pause = materialize(batch.select("user_id").distinct()), self.max_pause
+        start, end = F.col("started_at"), F.col("ended_at")
+        within_reach = [
+            (end >= moment(first - pause)) & (start <= moment(last + pause))
+            for _, first, last in spans
+        ]
+        event_days = [day for day, *_ in spans]
+        later = self.summary.read([d for d in self.summary.days() if d >= min(event_days) - DAY])
+        touched = later.where(any_of(within_reach)).join(users, "user_id", "left_semi")
+
+        def revision(stored: DataFrame) -> DataFrame:
+            theirs, others = (stored.join(users, "user_id", how) for how in ("semi", "anti"))
+            return others.unionByName(self.fold(theirs, batch))
+
+        days = {*event_days, *self.summary.days_in(touched)}
+        self.summary.revise(load_id, revision, days, clustered=True)
 
     def fold(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         slots = (

@@ -5,15 +5,20 @@ The data folder is never written to. Queries that change a table work on a copy
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.datasets.extract import timed_rows
 from shoptrail.datasets.transforms import core_rows
 from shoptrail.dates import RUN_DATE
-from shoptrail.sandbox import existing_warehouse
+from shoptrail.functions.times import DAY, day_of
+from shoptrail.plans.backfill import run_backfill
+from shoptrail.sandbox import empty_warehouse, existing_warehouse, stop_after, streamed_table
 from shoptrail.session import scratch_path
 from shoptrail.sources.parquet import read_core, read_history, read_listing, read_live
 from shoptrail.warehouse.audits import reconcile, rows_lost_by_backfill, sales_lost_by_merge
+from shoptrail.warehouse.compaction import compact_closed_days
+from shoptrail.warehouse.erasure import TABLES_WITH_USERS, dormant_users, erase_users
 from shoptrail.warehouse.repair import remove_repeats
 from shoptrail.warehouse.retention import is_expired, is_staged_history, sweep, usage_by_fate
 
@@ -32,6 +37,34 @@ def warehouse_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(existing_warehouse(spark, data_dir).core)
 
 
+def day_compaction(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Compact the feed's hourly files, with one stop, and return each row with its day's files."""
+    table = streamed_table(spark, data_dir)
+
+    def file_counts() -> Column:
+        pairs = [(str(day), found.files) for day, found in table.day_files().items()]
+        counts = F.create_map(*[F.lit(value) for pair in pairs for value in pair])
+        day = F.coalesce(day_of().cast("string"), F.lit(str(None)))
+        return counts.cast("map<string, bigint>")[day]
+
+    before = file_counts()
+    with stop_after("wrote") as stop:
+        compact_closed_days(table, run_date, rows_per_file=100_000, progress=stop)
+    compact_closed_days(table, run_date, rows_per_file=100_000)
+    closed = F.coalesce(day_of() < run_date, F.lit(False))
+    return table.read().withColumns(
+        {"closed": closed, "files_before": before, "files_after": file_counts()}
+    )
+
+
+def user_erasure(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Build a warehouse, erase the users who have been away for 60 days, and return what stays."""
+    warehouse, history = empty_warehouse(spark), read_history(spark, data_dir)
+    run_backfill(history, warehouse, date.max)
+    erase_users(warehouse, dormant_users(history, since=run_date - 60 * DAY))
+    return warehouse.read_all(TABLES_WITH_USERS)
+
+
 def batch_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Sweep the staging inventory with no days of retention, next to what 30 days would expire."""
     swept = sweep(read_listing(spark, data_dir), run_date, 0, scratch_path(spark, "retention"))

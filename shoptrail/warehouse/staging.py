@@ -1,6 +1,8 @@
 """The staging area, where data waits between extraction and publication."""
 
+from collections.abc import Collection
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +10,25 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shoptrail.files import Location, OwnFolder
 from shoptrail.schemas import EVENTS
-from shoptrail.sources.parquet import write_parquet
-from shoptrail.warehouse.table import Table
+from shoptrail.sources.parquet import read_parquet, write_parquet
+from shoptrail.warehouse.table import Day, Table
 
 HISTORY_PREFIX = "h_"
 EXTRACT = "extracted_data"
 _COMPLETE = "_COMPLETE"
+_PUBLISHED = "_PUBLISHED"
 _EXPIRED = "_EXPIRED"
 
 
+class IncompleteDataset(RuntimeError):
+    """A staged dataset was begun but not written to the end."""
+
+
+def _mark(folder: Location, marker: str) -> None:
+    if not (folder / marker).exists():
+        (folder / marker).create()
+
+
 class Staging:
     """A folder of staged Parquet datasets: whole ones, and ones that are kept per run date."""
 
@@ -26,24 +38,66 @@ class Staging:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset and return its stored content."""
-        return write_parquet(rows, (self.root / name).path)
+        stored = write_parquet(rows, (self.root / name).path)
+        _mark(self.root / name, _COMPLETE)
+        return stored
+
+    def holds(self, name: str) -> bool:
+        """Whether a dataset was written to the end."""
+        return (self.root / name / _COMPLETE).exists()
 
     def read(self, name: str) -> DataFrame | None:
-        """A dataset, or None if its folder is missing. Any other trouble raises."""
+        """A dataset, or None if its folder is missing. A half-written or unreadable one raises."""
         folder = self.root / name
-        return self.spark.read.parquet(folder.path) if folder.exists() else None
+        if not folder.exists():
+            return None
+        if not self.holds(name):
+            raise IncompleteDataset(folder.path)
+        return read_parquet(self.spark, folder.path)
+
+    def workspace(self, name: str) -> "Staging":
+        """A staging area of its own for a job: the one that a stopped run left, or a new one."""
+        folders = (self.root / f"{name}-{number}" for number in count(1))
+        folder = next(folder for folder in folders if not (folder / _EXPIRED).exists())
+        area = Staging(self.spark, folder.path)
+        if not folder.exists():
+            area.root = OwnFolder(self.spark, folder.path)
+        return area
+
+    def clear(self) -> None:
+        """Remove a workspace that this run created, or mark one of an earlier run as expired."""
+        if isinstance(self.root, OwnFolder):
+            self.root.remove()
+        else:
+            _mark(self.root, _EXPIRED)
+
+    def expired_folders(self) -> list[str]:
+        """The workspaces and batches that nothing reads any more."""
+        datasets = [self.root / name for name in self.root.names()]
+        batches = [
+            dataset / name
+            for dataset in datasets
+            for name in dataset.names()
+            if name.startswith("batch_date=")
+        ]
+        return [folder.path for folder in datasets + batches if (folder / _EXPIRED).exists()]
 
     def batches(self, name: str = EXTRACT, schema: StructType = EVENTS) -> "Batches":
         """The dataset of this name that is kept per run date."""
         return Batches(self.spark, (self.root / name).path, schema)
 
 
+class _BatchTable(Table):
+    def check(self, days: Collection[Day] | None = None) -> None:
+        """Batches are never merged, so each may have the columns that its source had that day."""
+
+
 class Batches:
     """A staged dataset with one folder per ``batch_date``, the date of the run that staged it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         dated = StructType([*schema, StructField("batch_date", DateType())])
-        self._table = Table(spark, path, dated, partition_by="batch_date")
+        self._table = _BatchTable(spark, path, dated, partition_by="batch_date")
         self._own: dict[date, OwnFolder] = {}
 
     def dates(self) -> list[date]:
@@ -55,6 +109,15 @@ class Batches:
         folder = self._table.day_folder(batch_date)
         return (folder / _COMPLETE).exists() and not (folder / _EXPIRED).exists()
 
+    def awaits_publication(self, batch_date: date) -> bool:
+        """Whether this date's batch was staged by a run that has not finished with it."""
+        published = self._table.day_folder(batch_date) / _PUBLISHED
+        return self.holds(batch_date) and not published.exists()
+
+    def mark_published(self, batch_date: date) -> None:
+        """Note that every table has this batch, so that a later run reads the source again."""
+        _mark(self._table.day_folder(batch_date), _PUBLISHED)
+
     def read(self, batch_date: date | None = None) -> DataFrame:
         """The rows of one batch, opening no other, or of all. An absent batch is empty."""
         if batch_date is None:
@@ -83,9 +146,11 @@ class Batches:
         """Expire the batches that are at least ``days_old`` days old, and return their dates.
 
         A batch whose folder this object created is removed. One that an earlier run left is marked
-        as expired, which hides it from readers; removing it is left to the store's owner.
+        as expired, complete or not, which hides it from readers. Removing it is left to the store's
+        owner; ``Staging.expired_folders`` lists it.
         """
-        due = [day for day in self.dates() if day and (run_date - day).days >= days_old]
+        old = [day for day in self._table.days() if day and (run_date - day).days >= days_old]
+        due = [day for day in old if not (self._table.day_folder(day) / _EXPIRED).exists()]
         for day in due:
             if day in self._own:
                 self._own.pop(day).remove()

@@ -6,14 +6,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.datasets.transforms import FROM_EVENTS, ml_rows
-from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, conform
+from shoptrail.files import Location
+from shoptrail.functions.text import quoted
+from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, SchemaMismatch, subset
 from shoptrail.session import concurrently
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.staging import HISTORY_PREFIX, Staging
-from shoptrail.warehouse.table import Day, Table, day_versions
+from shoptrail.warehouse.table import LOAD_COLUMN, RETIRED, Day, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,15 @@ SCHEMAS = {
 }
 # Every column of any table, with the category path just before its levels.
 _ALL_COLUMNS = [*CORE.names[:4], "category_code", *CORE.names[4:]]
+_RESERVED = {*_ALL_COLUMNS, LOAD_COLUMN, "event_day", "batch_date", "dataset"}
+
+# Is told the name of each step that a load has finished. Raising there stops the load.
+Progress = Callable[[str], None]
+
+
+def log_step(step: str) -> None:
+    """The usual way to follow a load."""
+    log.info("finished: %s", step)
 
 
 class Warehouse:
@@ -34,34 +46,73 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, staging_root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.tables = {
-            name: Table(
-                spark,
-                f"{self.root}/{name}",
-                schema,
-                partition_by="event_time" if "event_time" in schema.names else None,
-            )
-            for name, schema in SCHEMAS.items()
-        }
+        self._added_columns = Ledger(Location(spark, self.root) / "error_values.columns")
+        self.tables = {name: self._open(name) for name in SCHEMAS}
         self.core = self.tables["core_data"]
         self.ml = self.tables["ml_data"]
+        self.erased_users = Table(spark, f"{self.root}/erased_users", subset(EVENTS, "user_id"))
         self.staging = Staging(spark, staging_root or f"{self.root}/staging")
         self.quarantine = Quarantine(spark, f"{self.root}/rejected_lines")
 
-    def publish_staged_history(self) -> list[str]:
+    def prepare_for(self, source: StructType, days: Collection[Day] | None) -> None:
+        """Check all tables for a merge into some days, and then ``widen`` for the source."""
+        concurrently(self.spark, [partial(table.check, days) for table in self.tables.values()])
+        self.widen(source)
+
+    def widen(self, source: StructType) -> None:
+        """Give the error table those of a source's columns that it lacks. No file is rewritten.
+
+        Earlier rows are null in the new columns. A column cannot come back with another type.
+        """
+        known = {field.name: field.dataType for field in self.tables["error_values"].schema}
+        new = [field for field in source if known.get(field.name) != field.dataType]
+        taken = _RESERVED | set(map(str.lower, known))
+        if clashes := [field.name for field in new if field.name.lower() in taken]:
+            raise SchemaMismatch(f"the warehouse has other columns named {clashes}")
+        if new:
+            step = f"{len(self._added_columns.steps()):08d}"
+            self._added_columns.record(step, fields=[field.jsonValue() for field in new])
+            self.tables["error_values"] = self._open("error_values")
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """A table's rows without those that name an erased user. Every load passes through here."""
+        if "user_id" not in rows.columns or not self.erased_users.exists():
+            return rows
+        return rows.join(self.erased_users.read(), "user_id", "left_anti")
+
+    def replace_tables(
+        self, contents: dict[str, DataFrame], clustered: bool = False, progress: Progress = log_step
+    ) -> None:
+        """Build new versions of some tables beside them, and switch over once all are written.
+
+        Wherever this fails, each table is complete, old or new. The old ones are kept as retired.
+        """
+
+        def build(name: str, rows: DataFrame) -> None:
+            self.tables[name].complete_revision()
+            self.tables[name].successor().replace(self.admitted(rows), clustered)
+            progress(f"built {name}")
+
+        fitted = {name: self.tables[name].fitted(rows) for name, rows in contents.items()}
+        concurrently(self.spark, [partial(build, *table) for table in fitted.items()])
+        for name in contents:
+            self.tables[name].switch_to_successor()
+
+    def publish_staged_history(
+        self, staging: Staging | None = None, progress: Progress = log_step
+    ) -> list[str]:
         """Replace each table by its staged ``h_`` version; return the names of those without one.
 
-        Tables without a staged version stay as they are, and so does the staged data.
+        Tables without a staged version stay as they are, and so does the staged data. A version
+        that is only half staged fails the call before any table changes.
         """
-        writes, skipped = [], []
-        for name in FROM_EVENTS:
-            staged, table = self.staging.read(HISTORY_PREFIX + name), self.tables[name]
-            if staged is None:
-                log.warning("%s is not staged; the published table stays", HISTORY_PREFIX + name)
-                skipped.append(name)
-            else:
-                writes.append(partial(table.replace, conform(staged, table.schema)))
-        concurrently(self.spark, writes)
+        staging = staging or self.staging
+        staged = {name: staging.read(HISTORY_PREFIX + name) for name in FROM_EVENTS}
+        skipped = [name for name, rows in staged.items() if rows is None]
+        for name in skipped:
+            log.warning("%s is not staged; the published table stays", HISTORY_PREFIX + name)
+            del staged[name]
+        self.replace_tables(staged, progress=progress)
         return skipped
 
     def merge_batch(self, name: str, batch: DataFrame | None) -> None:
@@ -69,7 +120,7 @@ class Warehouse:
         if batch is None:
             log.warning("no batch for %s; the published table stays", name)
         else:
-            self.tables[name].merge(batch)
+            self.tables[name].merge(self.admitted(batch))
 
     def merge_events(
         self, events: DataFrame, days: Collection[Day], names: Iterable[str] = tuple(FROM_EVENTS)
@@ -77,36 +128,50 @@ class Warehouse:
         """Derive the named tables' rows from events on ``days`` and add those that they lack."""
 
         def merge(name: str) -> None:
-            self.tables[name].merge(FROM_EVENTS[name](events), days)
+            self.tables[name].merge(self.admitted(FROM_EVENTS[name](events)), days)
 
         concurrently(self.spark, [partial(merge, name) for name in names])
 
     def rebuild_ml_data(self) -> None:
-        """Replace the ML table by what all of the published core table gives."""
-        core = self.core.read()
-        self.ml.replace(ml_rows(core))
-        self._note_ml_build(day_versions(core))
+        """Replace the ML table by what all of the published core table gives.
+
+        The old table stays readable until the new one is completely written.
+        """
+        self.core.check()
+        self.ml.complete_revision()
+        self.ml.replace_days(ml_rows(self.core.read()), self.ml.days())
 
     def refresh_ml_data(self) -> None:
-        """Leave the ML table exactly as ``rebuild_ml_data`` would, at the cost of what changed.
+        """Do what ``rebuild_ml_data`` does, but only for days that are not known to be right.
 
-        Every day of the core table is considered. Rows of different days are never equal, so a
-        day whose core files are those of the last build is already right and is not computed again.
+        Rows of different days are never equal. So a day is right if its files in both tables have
+        the names and sizes that they had when the last refresh ended.
         """
-        builds = self._ml_builds()
-        steps = builds.steps()
-        if not steps:
-            self.rebuild_ml_data()
-            return
-        built, versions = builds.facts(steps[-1]), day_versions(self.core.read())
-        days = {*versions, *self.ml.days()}
-        if stale := [day for day in days if built.get(str(day)) != versions.get(day)]:
+
+        def versions() -> dict[Day, list[int | None]]:
+            tables = concurrently(self.spark, [self.core.day_files, self.ml.day_files])
+            days = {day for files in tables for day in files}
+            return {d: [files[d].version if d in files else None for files in tables] for d in days}
+
+        self.ml.complete_revision()
+        refreshes = Ledger(Location(self.spark, self.root) / "ml_data.refreshes")
+        steps = refreshes.steps()
+        known = refreshes.facts(steps[-1]) if steps else {}
+        if stale := [day for day, found in versions().items() if known.get(str(day)) != found]:
+            self.core.check(stale)
             self.ml.replace_days(ml_rows(self.core.read(stale)), stale)
-            self._note_ml_build(versions)
+            refreshes.record(f"{len(steps):08d}", **{str(d): v for d, v in versions().items()})
+
+    def leftovers(self) -> list[str]:
+        """The folders that their owner can remove: retired tables and expired staged data."""
+        names = Location(self.spark, self.root).names()
+        retired = [f"{self.root}/{name}" for name in names if f".{RETIRED}" in name]
+        return retired + self.staging.expired_folders()
 
     def read_all(self, names: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
         """The rows of the named tables, told apart by ``dataset``; absent columns are null."""
-        return self._stacked(Table.read, names).select("dataset", *_ALL_COLUMNS)
+        rows, usual = self._stacked(Table.read, names), ["dataset", *_ALL_COLUMNS]
+        return rows.select(*usual, *[quoted(name) for name in rows.columns if name not in usual])
 
     def daily_counts(self) -> DataFrame:
         """Rows per table and event day."""
@@ -118,15 +183,19 @@ class Warehouse:
         return {name: totals.get(name, 0) for name in self.tables}
 
     def _stacked(self, view: Callable[[Table], DataFrame], names: Iterable[str]) -> DataFrame:
-        def labelled(name: str) -> DataFrame:
-            return view(self.tables[name]).select(F.lit(name).alias("dataset"), "*")
-
-        parts = concurrently(self.spark, [partial(labelled, name) for name in names])
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-    def _ml_builds(self) -> Ledger:
-        return Ledger(self.ml.folder / "_built_from")
-
-    def _note_ml_build(self, versions: dict[Day, str]) -> None:
-        builds = self._ml_builds()
-        builds.record(f"{len(builds.steps()):08d}", **{str(day): v for day, v in versions.items()})
+        views = {name: partial(view, self.tables[name]) for name in names}
+        return stacked(dict(zip(views, concurrently(self.spark, views.values()))))
+
+    def _open(self, name: str) -> Table:
+        steps = self._added_columns.steps() if name == "error_values" else []
+        noted = [field for step in steps for field in self._added_columns.facts(step)["fields"]]
+        added = StructType([StructField.fromJson(field) for field in noted])
+        schema = StructType([*SCHEMAS[name], *added])
+        partition_by = "event_time" if "event_time" in schema.names else None
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, added.names)
+
+
+def stacked(datasets: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables, told apart by ``dataset``; absent columns are null."""
+    parts = [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -3,27 +3,29 @@
 The table is a plain folder that any Spark job can read. It expects one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from shoptrail.files import Location, appending
+from shoptrail.functions.text import quoted
 from shoptrail.functions.times import day_of
 from shoptrail.operators.rows import literal_rows, unseen_rows
 from shoptrail.schemas import SchemaMismatch, conform, schema_of
+from shoptrail.sources.footers import file_variants
 from shoptrail.warehouse.ledger import Ledger
 
 # None stands for the partition of rows without a time.
 Day = date | None
 
 LOAD_COLUMN = "load_id"
+RETIRED = "retired-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPROVED = "_APPROVED"
 _DRAFT_NOTE = "_DRAFTED"
@@ -44,13 +46,12 @@ def cluster_by_day(events: DataFrame) -> DataFrame:
     return rebalanced.sortWithinPartitions("event_time").drop("_day")
 
 
-def day_versions(scan: DataFrame) -> dict[Day, str]:
-    """Per day, a digest of the file names that a table scan reads. Any write changes it."""
-    digests = defaultdict(hashlib.sha256)
-    for file in sorted(scan.inputFiles()):
-        partition, name = file.split("/")[-2:]
-        digests[_parse_day(partition)].update(name.encode())
-    return {day: digest.hexdigest() for day, digest in digests.items()}
+class DayFiles(NamedTuple):
+    """The files that hold a day's rows. Any write to the day changes the ``version``."""
+
+    files: int
+    rows: int
+    version: int
 
 
 class Table:
@@ -58,29 +59,35 @@ class Table:
 
     ``partition_by`` names a date column, which becomes the partition column, or a timestamp
     column, whose day is kept in the folder names as ``event_day``. Equal rows share their day, so
-    a write only has to look at the days that it touches.
+    a write only has to look at the days that it touches. Rows and files may lack the columns that
+    are ``optional``, which are then null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        optional: Collection[str] = (),
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.optional = optional
         by_date = partition_by and schema[partition_by].dataType == DateType()
         self.day_column = partition_by if by_date else "event_day"
-        self._checked = False
+        self._columns = [quoted(name) for name in schema.names]
+        self._checked: set[str] = set()
 
     # Reading
 
     @property
     def folder(self) -> Location:
-        """The table's folder. Completes a ``switch_to_successor`` that stopped halfway."""
-        folder, successor = Location(self.spark, self.path), self._beside("next")
-        if not folder.exists() and (successor / _APPROVED).exists():
-            successor.rename(folder)
-        return folder
+        """The table's folder. Completes any switch, of the table or its days, that was begun."""
+        self._complete_switch()
+        return Location(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -104,11 +111,11 @@ class Table:
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the others. A missing table is empty."""
-        return self._scan(self._folders(days)).select(*self.schema.names)
+        return self._scan(self._folders(days)).select(*self._columns)
 
     def read_with_load(self, days: Collection[Day] | None = None) -> DataFrame:
         """Like ``read``, with the ``load_id`` of the merge that added each row, if it gave one."""
-        return self._scan(self._folders(days)).select(*self.schema.names, LOAD_COLUMN)
+        return self._scan(self._folders(days)).select(*self._columns, LOAD_COLUMN)
 
     def added_by(self, load_id: str, days: Collection[Day] | None = None) -> DataFrame:
         """The rows that merges with this id have added, however often they were repeated."""
@@ -120,35 +127,54 @@ class Table:
         days = self._scan(self._folders(None)).select(day.alias(self.day_column))
         return days.groupBy(self.day_column).agg(F.count("*").alias("row_count"))
 
-    def check(self) -> None:
-        """Raise ``SchemaMismatch`` if the stored table has another layout or other columns."""
-        if self._checked:
+    def day_files(self, days: Collection[Day] | None = None) -> dict[Day, DayFiles]:
+        """How each day with rows is stored. The executors sum this up from the files' footers."""
+        if not (folders := self._folders(days)):
+            return {}
+        file = F.xxhash64("_metadata.file_name", "_metadata.file_size").alias("file")
+        files = self._scan(folders).groupBy(self.day_column, file).count()
+        sums = files.groupBy(self.day_column).agg(F.count("*"), F.sum("count"), F.bit_xor("file"))
+        return {day: DayFiles(*figures) for day, *figures in sums.collect()}
+
+    def check(self, days: Collection[Day] | None = None) -> None:
+        """Raise ``SchemaMismatch`` if the table has another layout, or a file has other columns.
+
+        Every file of the given days, or of all, is checked, and always those of the latest day.
+        """
+        if self.path in self._checked:
             return
-        folder = self.folder
-        if self.partition_by and (partitions := folder.names()):
+        folders = self._folders(days)
+        if self.partition_by and (partitions := self.folder.names()):
             if not all(name.startswith(f"{self.day_column}=") for name in partitions):
                 raise SchemaMismatch(f"{self.path} is not partitioned by {self.day_column}")
-            folder /= partitions[-1]
-        if file := folder.any_entry():
-            stored = self.spark.read.option("basePath", self.path).parquet(file.path)
-            bookkeeping = {self.day_column, LOAD_COLUMN} - set(self.schema.names)
-            conform(stored.drop(*bookkeeping), self.schema)
-        self._checked = True
+            folders += [] if days is None else [self.folder / partitions[-1]]
+        if paths := {folder.path for folder in folders} - self._checked:
+            in_path = self.partition_by and self.day_column
+            stored = StructType([field for field in self.schema if field.name != in_path])
+            for variant in file_variants(self.spark, sorted(paths)):
+                conform(self._padded(variant.drop(LOAD_COLUMN)), stored)
+            self._checked |= paths
 
     # Writing
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace all content. Rows that are already ``clustered`` by day are not shuffled."""
-        writer = self._writer(conform(rows, self.schema), clustered)
+        """Replace all content in place. Rows that are ``clustered`` by day are not shuffled.
+
+        A failure leaves the table empty. One that has readers gets a ``successor`` instead.
+        """
+        writer = self._writer(self.fitted(rows), clustered)
         writer.option("partitionOverwriteMode", "static").parquet(self.folder.path, "overwrite")
-        self._checked = True
+        self._checked.add(self.path)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[Day] = (), clustered: bool = False
     ) -> None:
-        """Replace the days that the rows lie on, and leave those of ``days`` without rows empty."""
-        rows = conform(rows, self.schema)
-        self.check()
+        """Replace the days that the rows lie on, and leave those of ``days`` without rows empty.
+
+        The old files stay until all new ones are written.
+        """
+        rows = self.fitted(rows)
+        self.check(())
         # A day that still has one of its old files after the write has received no rows.
         old_files = [(folder, folder.any_entry()) for folder in self._folders(days)]
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
@@ -160,22 +186,30 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Repeat this only where readers do not mind repeats."""
-        appending(self._writer(conform(rows, self.schema))).parquet(self.folder.path)
+        appending(self._writer(self.fitted(rows))).parquet(self.folder.path)
 
     def merge(
-        self, rows: DataFrame, days: Collection[Day] | None = None, load_id: str | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[Day] | None = None,
+        load_id: str | None = None,
+        against: Column | None = None,
     ) -> None:
         """Append, once, each row that the table lacks. What it holds stays, repeats included.
 
         ``days`` saves a pass over the rows and must cover all of them. A ``load_id`` is stored
-        beside the added rows and is no part of their identity.
+        beside the added rows and is no part of their identity. A caller who knows which stored
+        rows could equal its own names them as ``against``, and the others are not read.
         """
-        rows = conform(rows, self.schema)
-        self.check()
+        rows = self.fitted(rows)
         if days is None and self.partition_by and self.exists():
             days = self.days_in(rows)
+        self.check(days)
+        self.complete_revision()
         folders = self._folders(days)
-        unseen = unseen_rows(rows, self._rivals(rows, folders)) if folders else rows.distinct()
+        unseen = rows.distinct()
+        if folders:
+            unseen = unseen_rows(rows, self._rivals(rows, folders, against))
         if load_id is not None:
             unseen = unseen.withColumn(LOAD_COLUMN, F.lit(load_id))
         appending(self._writer(unseen)).parquet(self.path)
@@ -185,6 +219,7 @@ class Table:
         load_id: str,
         revision: Callable[[DataFrame], DataFrame],
         days: Collection[Day] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Replace the rows of ``days``, or all, by a function of them, exactly once per load id.
 
@@ -195,16 +230,16 @@ class Table:
         self.complete_revision()
         if load_id in self._applied_loads():
             return
-        self.check()
-        draft = self._sibling("draft")
-        draft.replace(revision(self.read(days)))
+        self.check(days)
+        draft = self.sibling("draft")
+        draft.replace(revision(self.read(days)), clustered)
         partitions = None if days is None else [self._partition(day) for day in days]
         (draft.folder / _DRAFT_NOTE).create(json.dumps([load_id, partitions]))
         self.complete_revision()
 
     def complete_revision(self) -> None:
         """Copy in the draft of a revision that is not yet recorded as applied, if there is one."""
-        draft, applied = self._sibling("draft"), self._applied_loads()
+        draft, applied = self.sibling("draft"), self._applied_loads()
         note = draft.folder / _DRAFT_NOTE
         if not note.exists():
             return
@@ -219,24 +254,55 @@ class Table:
 
     def successor(self) -> "Table":
         """A table beside this one, in which a replacement can be built and checked."""
-        return self._sibling("next")
+        self._complete_switch()
+        return self.sibling("next")
 
     def switch_to_successor(self) -> "Table":
-        """Put the successor in this table's place. The old table is kept and returned."""
-        successor, retired = self._beside("next"), self._sibling(f"retired-{uuid.uuid4().hex}")
-        (successor / _APPROVED).create()
-        self.folder.rename(retired.folder)
-        successor.rename(Location(self.spark, self.path))
+        """Put the successor in this table's place. The old table, if any, is kept and returned."""
+        folder, successor = self.folder, self._beside("next")
+        retired = self.sibling(RETIRED + uuid.uuid4().hex)
+        if folder.exists():
+            (successor / _APPROVED).create()
+            folder.rename(retired.folder)
+        successor.rename(folder)
+        self._checked.add(self.path)
         return retired
 
+    def switch_days_to(self, other: "Table", days: Collection[Day]) -> None:
+        """Move another table's days in place of these. The old ones are kept as retired."""
+        for day in days:
+            other.day_folder(day).rename(self._beside("incoming") / self._partition(day))
+        self._complete_switch()
+
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows with this table's columns. Raises ``SchemaMismatch`` if they do not fit."""
+        return conform(self._padded(rows), self.schema)
+
+    def sibling(self, suffix: str) -> "Table":
+        """A table like this one, in a folder beside it."""
+        path = self._beside(suffix).path
+        return Table(self.spark, path, self.schema, self.partition_by, self.optional)
+
     # Helpers
 
+    def _complete_switch(self) -> None:
+        folder, successor = Location(self.spark, self.path), self._beside("next")
+        if not folder.exists() and (successor / _APPROVED).exists():
+            successor.rename(folder)
+        incoming, retired = self._beside("incoming"), self._beside(RETIRED + uuid.uuid4().hex)
+        for partition in incoming.names():
+            if (folder / partition).exists():
+                (folder / partition).rename(retired / partition)
+            (incoming / partition).rename(folder / partition)
+
+    def _padded(self, rows: DataFrame) -> DataFrame:
+        absent = [self.schema[name] for name in self.optional if name not in rows.columns]
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in absent]
+        return rows.select("*", *nulls) if nulls else rows
+
     def _beside(self, suffix: str) -> Location:
         return Location(self.spark, f"{self.path}.{suffix}")
 
-    def _sibling(self, suffix: str) -> "Table":
-        return Table(self.spark, self._beside(suffix).path, self.schema, self.partition_by)
-
     def _applied_loads(self) -> Ledger:
         return Ledger(self._beside("loads"))
 
@@ -257,14 +323,17 @@ class Table:
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*[folder.path for folder in folders])
 
-    def _rivals(self, rows: DataFrame, folders: list[Location]) -> DataFrame:
+    def _rivals(
+        self, rows: DataFrame, folders: list[Location], against: Column | None
+    ) -> DataFrame:
         """The stored rows that could equal an incoming one; only these have to be shuffled."""
-        stored = self._scan(folders).select(*self.schema.names)
+        stored = self._scan(folders).where("true" if against is None else against)
+        stored = stored.select(*self._columns)
         if sum(folder.size() for folder in folders) < LARGE_TARGET_BYTES:
             return stored
         if rows.count() > SMALL_BATCH_ROWS:
             return stored
-        digest = F.xxhash64(*self.schema.names)
+        digest = F.xxhash64(*self._columns)
         incoming = F.broadcast(rows.select(digest.alias("_digest")))
         return stored.join(incoming, digest == F.col("_digest"), "left_semi")
 

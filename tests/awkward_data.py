@@ -20,6 +20,7 @@ SCHEMAS = {
     "events_feed": FEED,
     "warehouse_core": CORE,
     "staged_lines": FILE_LINES,
+    "warehouse_lines": FILE_LINES,
     "cache_objects": OBJECT_LISTING,
 }
 
@@ -71,6 +72,15 @@ CSV_FILES = {
     "extracted_data_2024-01-13.csv/header-only.csv": [_HEADER],
     "h_extracted_data.csv/part-0.csv": [_HEADER, _LINE.format("007", "1.5")],
 }
+_CORE_LINE = '2024-01-15T10:11:12.000Z,view,1,2,{},"",c,acme,1.5,3,s1'
+WAREHOUSE_FILES = {
+    "core_data.csv/part-0": [",".join(CORE.names), *map(_CORE_LINE.format, ["a", "a", "nan", ","])],
+    "core_data.csv/_temporary/0/part-1": [",".join(CORE.names), _CORE_LINE.format("unfinished")],
+    "free_product_data.csv/part-0": ["price,x,brand,product_id", "0,,a,1", "-0.0,x,a,1", "0,,,1.5"],
+    "free_product_data.csv/part-1": ["product_id,price", "2,0"],
+    "error_values.csv/part-0": [_HEADER, ",,,,,,,,", _HEADER],
+    "ml_data.csv/part-0": [",".join(CORE.names), _CORE_LINE.format("stale")],
+}
 _OBJECT_NAMES = [
     "core_data_2024-01-16.csv/a",
     "core_data_2023-12-17.csv/a",
@@ -97,6 +107,14 @@ def _core_row(row: dict) -> dict:
     return row | dict(zip(["main_category", "sub_category", "subsub_category"], levels))
 
 
+def _archived(files: dict[str, list[str]]) -> list[dict]:
+    return [
+        {"object_name": name, "line_no": number, "line_text": line}
+        for name, lines in files.items()
+        for number, line in reversed(list(enumerate(lines, 1)))
+    ]
+
+
 def write_folder(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -128,11 +146,8 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         events_live=live,
         events_feed=feed,
         warehouse_core=[_core_row(row) for row in stored * 2],
-        staged_lines=[
-            {"object_name": name, "line_no": number, "line_text": line}
-            for name, lines in CSV_FILES.items()
-            for number, line in reversed(list(enumerate(lines, 1)))
-        ],
+        staged_lines=_archived(CSV_FILES),
+        warehouse_lines=_archived(WAREHOUSE_FILES),
         cache_objects=[
             {"object_name": name, "size_bytes": 1, "last_modified": datetime(2024, 1, 1)}
             for name in _OBJECT_NAMES

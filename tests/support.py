@@ -22,6 +22,7 @@ TABLES = (
     "events_feed",
     "warehouse_core",
     "staged_lines",
+    "warehouse_lines",
     "cache_objects",
 )
 
@@ -39,6 +40,8 @@ _COMPLETE_EVENT = {
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -64,6 +67,12 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def rows_shuffled(spark: SparkSession) -> int:
+    """How many rows the tasks of a local session have written to shuffles so far."""
+    metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return metrics.metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
 def duck(folder: str):
     """A DuckDB connection with the folder's tables as views."""
     # Stream callbacks keep this module alive until exit, which DuckDB would report as a leak.
@@ -99,12 +108,18 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
+def _kinds(table) -> dict[str, str]:
+    """Column types by name. DuckDB chooses the widths of whole numbers in its own way."""
+    types = map(str, table.types)
+    return {name: "INT" if "INT" in kind else kind for name, kind in zip(table.columns, types)}
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
-    """Assert that rows are those of a DuckDB statement, with columns matched by name."""
+    """Assert that rows are those of a DuckDB statement, with the same column names and kinds."""
     connection = duck(folder)
     connection.register("actual", actual.toArrow())
     connection.execute(f"CREATE TABLE expected AS {statement}")
-    assert sorted(actual.columns) == sorted(connection.table("expected").columns)
+    assert _kinds(connection.table("actual")) == _kinds(connection.table("expected"))
     columns = ", ".join(f'"{name}"' for name in actual.columns)
 
     def only_in(one: str, other: str) -> list[tuple]:

@@ -2,11 +2,14 @@
 
 import uuid
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.cli import main
+from shoptrail.plans.backfill import run_staged_backfill
+from shoptrail.sandbox import stop_after
 from shoptrail.schemas import SchemaMismatch
 from shoptrail.sources.jdbc import EventDatabase
 from tests.support import assert_rows, event
@@ -88,3 +91,36 @@ def test_the_daily_command_loads_from_a_database(url, warehouse):
     source = ["--source", url, "--source-table", "events"]
     main(["daily", *source, "--warehouse", warehouse.root, "--run-date", "2024-01-16"])
     assert warehouse.core.read().count() == len(set(YESTERDAY))
+
+
+@pytest.fixture
+def fetched():
+    """The rows that each read asks the database for, before Spark filters them any further."""
+    read, batches = EventDatabase._read, []
+
+    def watched(database, condition):
+        rows = read(database, condition)
+        batches.append(rows.collect())
+        return rows
+
+    with patch.object(EventDatabase, "_read", watched):
+        yield batches
+
+
+def test_backfill_and_catch_up_fetch_each_of_their_rows_once(spark, url, warehouse, fetched):
+    database = EventDatabase(spark, url, "events")
+    with stop_after("staged weeks") as stop:
+        run_staged_backfill(database, warehouse.staging, warehouse, date(2024, 1, 16), 1, stop)
+    options = ["--source", url, "--source-table", "events", "--warehouse", warehouse.root]
+    main(["backfill", *options, "--run-date", "2024-01-16"])
+    main(["catch-up", *options])
+    for rows, expected in zip(fetched, [OTHERS[:1], YESTERDAY[:2], OTHERS[1:3]], strict=True):
+        assert_rows(rows, expected)
+    assert warehouse.core.read().count() == 4
+
+
+def test_the_number_of_chunks_is_bounded(spark, url):
+    with patch("shoptrail.sources.jdbc.MAX_CHUNKS", 4):
+        rows = EventDatabase(spark, url, "events", chunk_rows=1).read()
+    assert_rows(rows, YESTERDAY + OTHERS)
+    assert rows.rdd.getNumPartitions() <= 3 * 4

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail.datasets.transforms import core_rows, ml_rows
 from shoptrail.functions.times import moment
 from shoptrail.plans.arrivals import ArrivalLoad
-from shoptrail.plans.backfill import run_backfill
-from shoptrail.plans.corrections import load_missed_days, restate_days
+from shoptrail.plans.backfill import run_backfill, run_staged_backfill
+from shoptrail.plans.corrections import load_missed_days, reload_days, restate_days
 from shoptrail.plans.daily import run_daily_load
 from shoptrail.plans.product_dimension import ProductDimension
 from shoptrail.plans.revenue_summary import RevenueSummary
@@ -18,6 +18,7 @@ from shoptrail.plans.weekly_extract import WeeklyExtract
 from shoptrail.schemas import SchemaMismatch
 from shoptrail.session import scratch_path
 from shoptrail.warehouse.ledger import Ledger
+from shoptrail.warehouse.staging import IncompleteDataset
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
 from tests.support import assert_rows, at, data_files, event, events, stopping_at
@@ -138,7 +139,7 @@ def test_expiry_hides_but_does_not_delete_the_batches_of_earlier_runs(spark, war
 def test_a_weekly_extract_resumes_without_redoing_finished_weeks(spark, tmp_path):
     rows = [event(time) for time in ("2023-12-31 23:59", "2024-01-01", "2024-01-15")]
     source = events(spark, *rows, rows[1])
-    with stopping_at(Ledger, "record", call=3):
+    with stopping_at(Ledger, "record", call=4):
         WeeklyExtract(source, str(tmp_path), RUN_DATE).run(weeks_per_step=1)
     finished = data_files(tmp_path / "events" / "week_start=2023-12-25")
 
@@ -204,3 +205,66 @@ def test_a_replayed_load_counts_no_sale_twice(spark, warehouse, tmp_path):
     for _ in range(2):
         summary.load(events(spark, old, new), "live")
     assert_rows(summary.table.read(), [(date(2024, 1, 15), "kitchen", 2, 20.0, 1)])
+
+
+@pytest.mark.parametrize("changed_days_only", [False, True], ids=["rebuilt", "refreshed"])
+def test_a_daily_load_restores_an_emptied_ml_day(spark, warehouse, changed_days_only):
+    run_backfill(events(spark, *EARLIER), warehouse, RUN_DATE)
+    source = events(spark, *YESTERDAY)
+    run_daily_load(source, warehouse, RUN_DATE, changed_days_only=changed_days_only)
+    warehouse.ml.replace_days(core_rows(events(spark)), [date(2024, 1, 10)])
+    run_daily_load(source, warehouse, RUN_DATE, changed_days_only=changed_days_only)
+    assert_rows(warehouse.ml.read(), warehouse.core.read())
+
+
+def test_a_rerun_takes_late_rows_although_its_batch_is_kept(spark, warehouse):
+    for rows in (YESTERDAY[:1], YESTERDAY):
+        run_daily_load(events(spark, *rows), warehouse, RUN_DATE, retention_days=30)
+    assert warehouse.core.read().count() == 2
+
+
+def test_a_half_written_batch_expires_and_is_listed(spark, warehouse):
+    folder = warehouse.staging.root / "extracted_data/batch_date=2024-01-10"
+    events(spark, event()).write.parquet(folder.path)
+    assert warehouse.staging.batches().expire(RUN_DATE, days_old=0) == [date(2024, 1, 10)]
+    assert warehouse.leftovers() == [folder.path]
+
+
+def test_restating_an_unchanged_day_changes_no_count(spark, warehouse):
+    run_backfill(events(spark, *EARLIER), warehouse, RUN_DATE)
+    reload_days(events(spark, *EARLIER * 2), warehouse, [date(2024, 1, 10)])
+    assert counts(warehouse) == [3, 3, 2, 1, 3]
+
+
+def test_a_damaged_or_half_staged_dataset_leaves_every_table_as_it_was(spark, warehouse):
+    run_backfill(events(spark, *EARLIER), warehouse, RUN_DATE)
+    warehouse.staging.replace("h_core_data", core_rows(events(spark, event())))
+    warehouse.staging.replace("h_error_values", events(spark, *EARLIER))
+    staged = Path(warehouse.staging.root.path) / "h_error_values"
+    for file in data_files(staged):
+        # Made-up damage to the rows, which leaves the footer readable.
+        file.write_bytes(b"PAR1" + bytes(40) + file.read_bytes()[44:])
+        (file.parent / f".{file.name}.crc").write_bytes(b"")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.publish_staged_history()
+    events(spark, event()).write.parquet(str(staged), "overwrite")
+    with pytest.raises(IncompleteDataset):
+        warehouse.publish_staged_history()
+    assert counts(warehouse) == [3, 3, 2, 1, 3]
+
+
+def test_a_staged_backfill_resumes_without_the_source_and_then_starts_afresh(spark, warehouse):
+    def backfill(source):
+        run_staged_backfill(source, warehouse.staging, Warehouse(spark, warehouse.root), RUN_DATE)
+
+    with stopping_at(Warehouse, "rebuild_ml_data"):
+        backfill(events(spark, *EARLIER))
+    lost = F.raise_error("connection lost").cast("timestamp_ntz")
+    backfill(events(spark, event()).withColumn("event_time", lost))
+    assert counts(warehouse) == [3, 3, 2, 1, 3]
+    left_by_the_stop = warehouse.staging.root.names()
+
+    backfill(events(spark, EARLIER[0]))
+    assert counts(warehouse) == [1, 1, 1, 0, 1]
+    assert warehouse.staging.root.names() == left_by_the_stop
+    assert len(warehouse.staging.expired_folders()) == len(left_by_the_stop) == 1

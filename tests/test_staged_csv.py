@@ -2,7 +2,9 @@
 
 import gzip
 import math
+import re
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 
@@ -14,7 +16,7 @@ from shoptrail.sources.csv_archive import restore_files
 from shoptrail.sources.csv_lines import rejected_lines
 from shoptrail.sources.staged_csv import StagedCsv
 from tests.awkward_data import CSV_FILES
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, data_files
 
 HEADER = ",".join(EVENTS.names)
 LINE = "2024-01-15T10:11:12.000Z,view,1,2,a.b,acme,1.5,3,s1"
@@ -36,9 +38,14 @@ def tiny_splits(spark):
 
 def test_files_are_restored_byte_for_byte(lines, tmp_path):
     restore_files(lines, str(tmp_path))
+    restored = {
+        unquote(re.sub("folder=|/file=", "", str(file.parent.relative_to(tmp_path)))): file
+        for file in data_files(tmp_path)
+    }
+    assert restored.keys() == CSV_FILES.keys()
     for name, texts in CSV_FILES.items():
-        assert (tmp_path / name).read_bytes().decode() == "\n".join(texts) + "\n"
-    assert not list(tmp_path.glob("_*"))
+        assert restored[name].read_bytes().decode() == "\n".join(texts) + "\n"
+    assert not list(tmp_path.glob("_*/"))
 
 
 def test_a_name_cannot_lead_out_of_the_root(spark, tmp_path):
@@ -83,7 +90,7 @@ def test_a_batch_is_read_without_opening_others(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    files = StagedCsv(spark, str(tmp_path))
+    files = StagedCsv(spark, str(tmp_path), crlf=True)
     assert_rows(files.read_batch(RUN_DATE), [(*EVENT, RUN_DATE)] * 2)
     assert files.read_batch(date(2024, 1, 14)) is None
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -96,3 +103,22 @@ def test_loading_the_same_files_again_adds_nothing(spark, lines, warehouse, tmp_
         load_staged_csv(StagedCsv(spark, str(tmp_path / "files")), warehouse)
     assert list(warehouse.row_counts().values()) == [7, 7, 1, 2, 0]
     assert_rows(warehouse.quarantine.read(), rejected_lines(lines))
+
+
+def test_files_and_line_tables_agree_on_returns_marks_and_odd_names(spark, tmp_path):
+    user_last = HEADER.replace("user_id,user_session", "user_session,user_id")
+    contents = {
+        "a/return": [HEADER, f"{LINE}\r"],
+        "a/id": [user_last, LINE.replace("3,s1", "s1,3\r")],
+        "a/marked": [f"\ufeff{HEADER}", LINE],
+        **{name: [HEADER, LINE] for name in ("a/_late", "_a/.b//c", "bare", "/rooted", "a=1/%41")},
+    }
+    rows = [(name, *line) for name, texts in contents.items() for line in enumerate(texts, 1)]
+    archive = literal_rows(spark, FILE_LINES, rows)
+    restore_files(archive, str(tmp_path))
+    files = StagedCsv(spark, str(tmp_path))
+    good, rejected = files.triage(files.text(), None)
+    expected = [("a/return", "s1\r")] + [(name, "s1") for name in list(contents)[3:]]
+    assert_rows(good.select("object_name", "user_session"), expected)
+    assert_rows(rejected["object_name", "reason"], [("a/id", "value"), ("a/marked", "header")])
+    assert_rows(rejected, rejected_lines(archive))

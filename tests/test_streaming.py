@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.definitions import sql_definitions
 from shoptrail.sandbox import restored_csv
@@ -24,6 +25,7 @@ from tests.support import (
     data_files,
     event,
     events,
+    rows_shuffled,
     stopping_at,
 )
 
@@ -125,3 +127,29 @@ def test_a_cart_meets_its_purchase_across_midnight_in_either_order(deliver, orde
     for row in [event(carted, event_type="cart"), event(bought, event_type="purchase")][::order]:
         matches = deliver(CartPurchases, row)
     assert_rows(matches, [(1, 1, at(carted), at(bought))])
+
+
+@pytest.mark.parametrize("job_type", [Visits, CartPurchases, HourlyRevenue])
+def test_a_late_event_leaves_the_files_of_other_days_alone(deliver, tmp_path, job_type):
+    def stored():
+        files = data_files(tmp_path / "job")
+        return {file for file in files if ".draft" not in str(file) and "01-03" not in str(file)}
+
+    deliver(job_type, *[event(f"2024-01-0{day} 12:00", event_type="cart") for day in range(1, 8)])
+    before = stored()
+    deliver(job_type, event("2024-01-03 12:10", event_type="purchase"))
+    assert len(before) >= 6 and stored() == before
+
+
+@pytest.mark.parametrize("name", ["warehouse_load", "dedup", "sessions", "cart_purchases"])
+def test_a_small_batch_does_not_shuffle_the_stored_day(spark, tmp_path, name):
+    def deliver_rows(rows):
+        rows.write.parquet(str(tmp_path / "landing"), "append")
+        job = JOBS[f"stream_{name}"](spark, str(tmp_path / "job"), None)
+        job.catch_up(watch_parquet(spark, str(tmp_path / "landing"), EVENTS))
+
+    users = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(5_000)))
+    deliver_rows(events(spark, event(event_type="cart")).withColumn("user_id", users))
+    before = rows_shuffled(spark)
+    deliver_rows(events(spark, event("2024-01-15 12:10", event_type="purchase")))
+    assert 0 < rows_shuffled(spark) - before < 500
