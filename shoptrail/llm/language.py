@@ -163,7 +163,8 @@ def learn_languages(
         .distinct()
     )
     chosen = top_per_key(offered, ["language"], [lottery("passage"), "passage"], passages)
-    joined = chosen.groupBy("language").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
+    known_text = F.array_join(F.sort_array(F.collect_list("passage")), " ")
+    joined = chosen.groupBy("language").agg(known_text)
     return LanguageModel({language: normalise(text) for language, text in sorted(joined.collect())})
 
 

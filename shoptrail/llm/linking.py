@@ -81,7 +81,8 @@ def split_buckets(
         leaves.append(small.withColumn("bucket", F.xxhash64("path")))
         if large.isEmpty():
             break
-        frontier = large.groupBy("node").agg(F.collect_set("path").alias("paths")).join(nodes, "node")
+        unfinished = large.groupBy("node").agg(F.collect_set("path").alias("paths"))
+        frontier = unfinished.join(nodes, "node")
     else:
         leaves.append(_merged(large))
     columns = "node", "bucket", F.ceil("blocks").alias("blocks")

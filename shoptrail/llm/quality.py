@@ -28,8 +28,18 @@ MAX_LABELLERS = 12
 EM_STEPS = 200
 
 # What labellers can refer to. All but the first are shares of a text's words.
-SIGNALS = ("words", "plain", "marked", "bare_signs", "lower", "upper", "short", "ending", "echoes",
-           "repeats")
+SIGNALS = {
+    "words": "the number of words",
+    "plain": "letters, with one sign around them at most",
+    "marked": "with several signs around them",
+    "bare_signs": "nothing but signs",
+    "lower": "in lower case",
+    "upper": "in upper case, and longer than one letter",
+    "short": "plain and of up to three letters, as the function words of most languages are",
+    "ending": "ending a sentence",
+    "echoes": "equal to the word before",
+    "repeats": "completing three words that the text has had before",
+}
 
 _SIGNS = string.punctuation + "«»‘’“”„¡¿…–—•"
 
@@ -52,7 +62,7 @@ LABELLERS = (
     Labeller("signs", good="marked + bare_signs < 0.05", bad="marked + bare_signs > 0.25"),
     Labeller("lower case", good="lower >= 0.7", bad="lower < 0.5 AND words >= 15"),
     Labeller("shouting", good="false", bad="upper > 0.3"),
-    Labeller("function words", good="short BETWEEN 0.15 AND 0.6", bad="short < 0.1 AND words >= 20"),
+    Labeller("short words", good="short BETWEEN 0.15 AND 0.6", bad="short < 0.1 AND words >= 20"),
     Labeller("sentence length", good="ending BETWEEN 0.02 AND 0.2", bad="ending > 0.6"),
     Labeller("stutter", good="echoes < 0.05", bad="echoes > 0.25"),
     Labeller("repeated phrases", good="repeats < 0.1", bad="repeats > 0.3"),
@@ -95,7 +105,7 @@ class _Words:
 def measure(texts: pa.Array) -> pa.Array:
     """The ``SIGNALS`` of each text."""
     words = _Words(texts)
-    shares = {name: words.tokens.mean(words.traits[name]) for name in SIGNALS[1:]}
+    shares = {name: words.tokens.mean(words.traits[name]) for name in words.traits}
     return struct_array(words=words.tokens.counts.astype(float), **shares)
 
 
@@ -169,7 +179,8 @@ class QualityModel:
 
 
 def _with_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
-    signals = batch_udf(texts.sparkSession, measure, ", ".join(f"{name} double" for name in SIGNALS))
+    fields = ", ".join(f"{name} double" for name in SIGNALS)
+    signals = batch_udf(texts.sparkSession, measure, fields)
     measured = texts.select("text", signals("text").alias("signals")).select("text", "signals.*")
     return measured.select("text", F.array(*map(Labeller.vote, labellers)).alias("votes"))
 

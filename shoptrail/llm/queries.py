@@ -45,12 +45,13 @@ def toxicity_model(
 
     The labels are sampled before the join, so that few texts are shuffled.
     """
+    key = F.col("doc_id").cast("long").alias("key")
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    labels = labels.selectExpr("CAST(doc_id AS long) AS key", "toxic <> 0 AS toxic").dropna()
+    labels = labels.select(key, F.col("toxic").cast("boolean")).dropna()
     counts = dict(labels.groupBy("toxic").count().collect())
     class_size = F.when(F.col("toxic"), counts.get(True, 0)).otherwise(counts.get(False, 0))
     labels = labels.where(lottery(F.lit("label"), "key") * class_size < labels_per_class).distinct()
-    texts = read_table(spark, data_dir, "documents").selectExpr("CAST(doc_id AS long) AS key", "text")
+    texts = read_table(spark, data_dir, "documents").select(key, "text")
     with scratch_scope(spark):
         labelled = flag_wanted(texts, labels).where("wanted").join(labels, "key")
         return toxicity.learn_toxicity(materialize(labelled))

@@ -29,6 +29,7 @@ from shoptrail.llm.subsequences import Blend, Landmarks, in_blocks
 
 THRESHOLD = 0.3
 SENTENCE_WORDS = 24
+WORD_CHARACTERS = 128
 REMEMBERED_WORDS = 500_000
 
 ROUNDS = 3
@@ -61,8 +62,13 @@ class Sentences(NamedTuple):
         """Cut at line ends, after words that end in ``.!?``, and every ``SENTENCE_WORDS`` words.
 
         Signs inside a word are dropped, and three or more single letters in a row are one word.
+        A run of over ``WORD_CHARACTERS`` without a space is read as several.
         """
-        tokens = Tokens.words(pc.replace_substring(texts, "\n", " . "))
+        texts = pc.replace_substring(texts, "\n", " . ")
+        tokens = Tokens.words(texts)
+        if pc.utf8_length(tokens.spellings).to_numpy().max(initial=0) > WORD_CHARACTERS:
+            run = rf"[^\s\pZ]{{{WORD_CHARACTERS}}}"
+            tokens = Tokens.words(pc.replace_substring_regex(texts, run, r"\0 "))
         lowered = pc.utf8_lower(tokens.spellings)
         letters = pc.replace_substring_regex(lowered, r"\PL+", "").dictionary_encode()
         closing = pc.not_equal(pc.utf8_rtrim(lowered, ".!?"), lowered).to_numpy(False)[tokens.codes]

@@ -105,8 +105,8 @@ class GlobSet:
             raise ValueError(f"the masks of {len(globs)} globs exceed {MAX_MASK_BYTES} bytes")
         self._moves, self._stays = np.zeros((2, len(self._borders), words), np.uint64)
         for stays, bit, span in parts:
-            masks = (self._stays if stays else self._moves)[slice(*self._borders.searchsorted(span))]
-            masks[:, bit // 64] |= np.uint64(1 << bit % 64)
+            masks = self._stays if stays else self._moves
+            masks[slice(*self._borders.searchsorted(span)), bit // 64] |= np.uint64(1 << bit % 64)
         self._start, self._accept = (
             np.packbits(np.isin(np.arange(64 * words), bits), bitorder="little").view("<u8")
             for bits in (starts, ends)

@@ -71,6 +71,14 @@ def _write_archive(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"archive": [name], "records": [count]})
 
 
+def _with_equal_payloads(headers: DataFrame) -> DataFrame:
+    """Each ``header`` whose digest recurs, with the first of that digest as ``original``."""
+    numbered = materialize(headers.withColumn("serial", F.monotonically_increasing_id()))
+    digests = numbered.withColumn("sha1", F.col("header.sha1"))
+    grouped = with_group_totals(digests, ["sha1"], "serial", original=(F.min, "header"))
+    return materialize(grouped.where("group_size > 1").select("header", "original").distinct())
+
+
 def write_archives(captures: DataFrame, path: str) -> DataFrame:
     """Write captures as ``.warc.gz`` files into a new folder; list each ``archive``'s ``records``.
 
@@ -99,11 +107,7 @@ def write_archives(captures: DataFrame, path: str) -> DataFrame:
     folder.make_folder()
     ship_code(spark)
     with scratch_scope(spark) as keep:
-        headers = materialize(whole.select("header", F.monotonically_increasing_id().alias("serial")))
-        grouped = with_group_totals(
-            headers.select("*", "header.sha1"), ["sha1"], "serial", original=(F.min, "header")
-        )
-        repeated = materialize(grouped.where("group_size > 1").select("header", "original").distinct())
+        repeated = _with_equal_payloads(whole.select("header"))
         unique = whole.join(repeated, "header", "left_anti")
         originals = whole.join(repeated.where("header = original"), "header", "left_semi")
         responses = unique.union(originals.dropDuplicates(["header"]))
@@ -114,7 +118,9 @@ def write_archives(captures: DataFrame, path: str) -> DataFrame:
     return written
 
 
-def _parse_archives(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_archives(
+    schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     chunks = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     rows, size = [], 0
     for archive, own in groupby(chunks, key=lambda chunk: chunk[0]):

@@ -33,8 +33,8 @@ def _target(url: str | None) -> str:
 
 def _member(fields: dict[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that readers can seek to it."""
-    fields = fields | {"WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    measures = {"WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in (fields | measures).items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(BLANK_LINE.join([head, block, b""]), COMPRESSION_LEVEL, mtime=0)
 

@@ -53,7 +53,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path)
 def test_odd_rows(spark):
     taught = [(prose(n, 300, own), name) for name, own in SYLLABLES.items() for n in range(9)]
     taught = taught[8:] + [(None, "never"), ("123", "never"), (prose(1, 50), None)]
-    model = learn_languages(cluttered(table(spark, "text string, lang string", taught)), passages=20)
+    labelled = cluttered(table(spark, "text string, lang string", taught), "language")
+    model = learn_languages(labelled, passages=20)
     assert list(model.known_texts) == list(SYLLABLES)
     assert len(model.known_texts["zz"]) <= 20 * (PASSAGE_CHARACTERS + 1)
 
