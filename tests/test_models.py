@@ -219,8 +219,8 @@ def test_the_forecast_learns_from_days_long_before_the_cutoff(spark):
 def test_churn_is_learned_from_the_whole_history_unless_told_otherwise(spark, tmp_path):
     left_long_ago = [event("2023-03-06", user_id=user) for user in range(100, 200)]
     weeks = [at("2023-12-25") - timedelta(weeks=age) for age in range(0, 8, 2)]
-    history = events(spark, *left_long_ago, *[event(day, user_id=n) for day in weeks for n in (1, 2)])
-    history = history.union(events(spark, event("2023-12-18", user_id=3)))
+    regulars = [event(day, user_id=user) for day in weeks for user in (1, 2)]
+    history = events(spark, *left_long_ago, *regulars, event("2023-12-18", user_id=3))
 
     def newcomer(**options):
         scored = predict_churn(history, TRAINING_CUTOFF, str(tmp_path / "model"), **options)
