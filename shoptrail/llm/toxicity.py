@@ -32,10 +32,10 @@ SENTENCE_WORDS = 24
 WORD_CHARACTERS = 128
 REMEMBERED_WORDS = 500_000
 
-ROUNDS = 3
-# What one round adds to the training set at most, per class.
-SENTENCES_PER_ROUND = 2_000
-WORDS_PER_ROUND = 512
+# The machine is fitted several times, each time with at most this much more to learn per class.
+FITS = 3
+SENTENCES_PER_FIT = 2_000
+WORDS_PER_FIT = 512
 # How often each insult is also taught with a random letter slipped in.
 DISGUISES = 4
 # A word is suspect if a run of its letters is this many times more common in toxic texts.
@@ -177,24 +177,24 @@ class _Lessons:
         A text whose worst word is not even suspect probably has a wrong label, and is left out.
         """
         worst = self._sample.worst(weights)
-        sentences = self._sample.words_of(worst[self._toxic[worst]][:SENTENCES_PER_ROUND])
+        sentences = self._sample.words_of(worst[self._toxic[worst]][:SENTENCES_PER_FIT])
         gists = np.array([words[weights[words].argmax()] for words in sentences], int)
         usual, suspect = np.median(weights[gists]), self.suspicion > 0
         credible = suspect[gists]
-        strong = _top(weights, suspect & (weights >= usual / 2), WORDS_PER_ROUND)
+        strong = _top(weights, suspect & (weights >= usual / 2), WORDS_PER_FIT)
         insults = self.vocabulary[np.union1d(gists[credible], strong)]
         disguised = [self._disguise(word) for word in insults for _ in range(DISGUISES)]
         alone = [[word] for word in (*insults, *disguised)]
         return [self.vocabulary[words] for words in compress(sentences, credible)] + alone
 
     def clean(self, weights: np.ndarray) -> list[Sequence[str]]:
-        """The clean sentences and harmless words that have looked worst in any round so far."""
+        """The clean sentences and harmless words that have looked worst to any fit so far."""
         sample = self._sample
         worst = sample.worst(weights)
         trusted = ~self._toxic[worst] & (sample.totals(self.suspicion)[worst] == 0)
-        hardest = worst[_top(sample.totals(weights)[worst], trusted, SENTENCES_PER_ROUND)]
+        hardest = worst[_top(sample.totals(weights)[worst], trusted, SENTENCES_PER_FIT)]
         self._hard_sentences = np.union1d(self._hard_sentences, hardest)
-        look_alikes = _top(weights, self.harmless, WORDS_PER_ROUND)
+        look_alikes = _top(weights, self.harmless, WORDS_PER_FIT)
         self._hard_words = np.union1d(self._hard_words, look_alikes)
         chosen = [*sample.words_of(self._hard_sentences), *self._hard_words[:, None]]
         return [self.vocabulary[words] for words in chosen]
@@ -214,7 +214,7 @@ def _fit(lessons: _Lessons, landmark_count: int, penalty: float) -> ToxicityMode
     look_alikes = _top(likeness, lessons.harmless, landmark_count - len(likeliest))
     landmarks = Landmarks(words[[*likeliest, *look_alikes]])
     whitening = landmarks.whitening().astype(np.float32)
-    for _ in range(ROUNDS):
+    for _ in range(FITS):
         toxic, clean = lessons.toxic(weights), lessons.clean(likeness)
         features = _kernel_rows(toxic + clean, landmarks) @ whitening
         normal, bias = fit_support_vectors(features, np.arange(len(features)) < len(toxic), penalty)
