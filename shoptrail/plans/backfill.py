@@ -36,7 +36,7 @@ def run_backfill(
         events = materialize(extract, staged)
         contents = {name: derive(events) for name, derive in FROM_EVENTS.items()}
         warehouse.replace_tables(contents, clustered=True)
-    warehouse.rebuild_ml_data()
+    warehouse.rebuild_ml_data(retire_old=True)
 
 
 def run_staged_backfill(
@@ -62,5 +62,5 @@ def run_staged_backfill(
     unstaged = [(name, rows) for name, rows in datasets.items() if not area.holds(name)]
     concurrently(warehouse.spark, [partial(area.replace, *dataset) for dataset in unstaged])
     warehouse.publish_staged_history(area, progress)
-    warehouse.rebuild_ml_data()
+    warehouse.rebuild_ml_data(retire_old=True)
     area.clear()

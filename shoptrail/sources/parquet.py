@@ -25,9 +25,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     """
     rows = spark.read.parquet(path)
     if len(rows._jdf.inputFiles()) > 1:
-        for variant in file_variants(spark, [path]):
-            if sorted(variant.dtypes) != sorted(rows.dtypes):
-                raise SchemaMismatch(f"{path} has files with {variant.dtypes} and {rows.dtypes}")
+        variants = [set(file.dtypes) for file in file_variants(spark, [path])]
+        if disputed := set.union(*variants) - set.intersection(*variants):
+            raise SchemaMismatch(f"only some files of {path} have the columns {sorted(disputed)}")
     return conform(rows, schema or rows.schema)
 
 

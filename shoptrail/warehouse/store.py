@@ -132,14 +132,19 @@ class Warehouse:
 
         concurrently(self.spark, [partial(merge, name) for name in names])
 
-    def rebuild_ml_data(self) -> None:
+    def rebuild_ml_data(self, retire_old: bool = False) -> None:
         """Replace the ML table by what all of the published core table gives.
 
-        The old table stays readable until the new one is completely written.
+        The old table stays readable until the new one is completely written. It is then overwritten
+        day by day, or with ``retire_old`` set aside whole, whatever its columns.
         """
         self.core.check()
-        self.ml.complete_revision()
-        self.ml.replace_days(ml_rows(self.core.read()), self.ml.days())
+        rows = ml_rows(self.core.read())
+        if retire_old or not self.ml.exists():
+            self.replace_tables({"ml_data": rows})
+        else:
+            self.ml.complete_revision()
+            self.ml.replace_days(rows, self.ml.days())
 
     def refresh_ml_data(self) -> None:
         """Do what ``rebuild_ml_data`` does, but only for days that are not known to be right.
