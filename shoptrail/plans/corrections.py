@@ -50,7 +50,7 @@ def reload_days(source: Source, warehouse: Warehouse, days: list[date]) -> None:
     with temporary_folder(warehouse.spark, "extract") as staged:
         events = materialize(_rows_on(source, days).distinct(), staged)
         for name, derive in reversed(FROM_EVENTS.items()):
-            table, rows = warehouse.tables[name], warehouse.admitted(derive(events))
+            table, rows = warehouse.tables[name], derive(events)
             table.complete_revision()
             if table.partition_by:
                 table.replace_days(rows, days)

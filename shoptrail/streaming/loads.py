@@ -43,8 +43,7 @@ class WarehouseLoad(StreamJob):
     def load(self, batch: DataFrame, load_id: str) -> None:
         def merge(name: str) -> None:
             rows = batch.where(F.col("dataset") == name).select(*SCHEMAS[name].names)
-            table = self.warehouse.tables[name]
-            table.merge(self.warehouse.admitted(rows), days, load_id, unknown_to_state(load_id))
+            self.warehouse.tables[name].merge(rows, days, load_id, unknown_to_state(load_id))
 
         if days := self.warehouse.core.days_in(batch):
             concurrently(self.spark, [partial(merge, name) for name in FROM_EVENTS])

@@ -75,7 +75,7 @@ class Warehouse:
             self.tables["error_values"] = self._open("error_values")
 
     def admitted(self, rows: DataFrame) -> DataFrame:
-        """A table's rows without those that name an erased user. Every load passes through here."""
+        """A table's rows without those that name an erased user. Every write passes here."""
         if "user_id" not in rows.columns or not self.erased_users.exists():
             return rows
         return rows.join(self.erased_users.read(), "user_id", "left_anti")
@@ -90,7 +90,7 @@ class Warehouse:
 
         def build(name: str, rows: DataFrame) -> None:
             self.tables[name].complete_revision()
-            self.tables[name].successor().replace(self.admitted(rows), clustered)
+            self.tables[name].successor().replace(rows, clustered)
             progress(f"built {name}")
 
         fitted = {name: self.tables[name].fitted(rows) for name, rows in contents.items()}
@@ -120,7 +120,7 @@ class Warehouse:
         if batch is None:
             log.warning("no batch for %s; the published table stays", name)
         else:
-            self.tables[name].merge(self.admitted(batch))
+            self.tables[name].merge(batch)
 
     def merge_events(
         self, events: DataFrame, days: Collection[Day], names: Iterable[str] = tuple(FROM_EVENTS)
@@ -128,7 +128,7 @@ class Warehouse:
         """Derive the named tables' rows from events on ``days`` and add those that they lack."""
 
         def merge(name: str) -> None:
-            self.tables[name].merge(self.admitted(FROM_EVENTS[name](events)), days)
+            self.tables[name].merge(FROM_EVENTS[name](events), days)
 
         concurrently(self.spark, [partial(merge, name) for name in names])
 
@@ -197,7 +197,8 @@ class Warehouse:
         added = StructType([StructField.fromJson(field) for field in noted])
         schema = StructType([*SCHEMAS[name], *added])
         partition_by = "event_time" if "event_time" in schema.names else None
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, added.names)
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, schema, partition_by, added.names, self.admitted)
 
 
 def stacked(datasets: dict[str, DataFrame]) -> DataFrame:

@@ -60,7 +60,7 @@ class Table:
     ``partition_by`` names a date column, which becomes the partition column, or a timestamp
     column, whose day is kept in the folder names as ``event_day``. Equal rows share their day, so
     a write only has to look at the days that it touches. Rows and files may lack the columns that
-    are ``optional``, which are then null.
+    are ``optional``, which are then null. Every write takes only the rows that ``admit`` returns.
     """
 
     def __init__(
@@ -70,12 +70,14 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         optional: Collection[str] = (),
+        admit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
         self.optional = optional
+        self._admit = admit
         by_date = partition_by and schema[partition_by].dataType == DateType()
         self.day_column = partition_by if by_date else "event_day"
         self._columns = [quoted(name) for name in schema.names]
@@ -275,8 +277,8 @@ class Table:
         self._complete_switch()
 
     def fitted(self, rows: DataFrame) -> DataFrame:
-        """The rows with this table's columns. Raises ``SchemaMismatch`` if they do not fit."""
-        return conform(self._padded(rows), self.schema)
+        """The admitted rows in this table's columns. Other columns raise ``SchemaMismatch``."""
+        return conform(self._admit(self._padded(rows)), self.schema)
 
     def sibling(self, suffix: str) -> "Table":
         """A table like this one, in a folder beside it."""

@@ -7,7 +7,7 @@ import pytest
 from shoptrail.cli import main
 from shoptrail.files import Location
 from shoptrail.plans.backfill import run_backfill, run_staged_backfill
-from shoptrail.plans.corrections import reload_days
+from shoptrail.plans.corrections import reload_days, restate_days
 from shoptrail.plans.daily import run_daily_load
 from shoptrail.schemas import EVENTS
 from shoptrail.warehouse.compaction import compact_closed_days
@@ -79,6 +79,7 @@ def test_erased_users_stay_erased(spark, warehouse, tmp_path):
     reopened = Warehouse(spark, warehouse.root)
     run_daily_load(source, reopened, RUN_DATE)
     reload_days(source, reopened, [date(2024, 1, 13)])
+    restate_days(source, reopened.core, date(2024, 1, 13), RUN_DATE)
     assert_erased()
     run_staged_backfill(source, reopened.staging, reopened, RUN_DATE)
     assert_erased()
