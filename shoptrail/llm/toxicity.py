@@ -81,8 +81,10 @@ class Sentences(NamedTuple):
         continues = (lengths[1:] == 1) & (lengths[:-1] == 1) & (rows[1:] == rows[:-1])
         runs = np.flatnonzero(np.diff(continues, prepend=False, append=False)).reshape(-1, 2)
         for first, last in runs[runs[:, 1] - runs[:, 0] >= 2]:
-            vocabulary.append("".join(vocabulary[word] for word in words[first : last + 1]))
-            words[first : last + 1] = len(vocabulary) - 1
+            for start in range(first, last + 1, WORD_CHARACTERS):
+                spelled_out = words[start : min(start + WORD_CHARACTERS, last + 1)]
+                vocabulary.append("".join(vocabulary[letter] for letter in spelled_out))
+                spelled_out[:] = len(vocabulary) - 1
 
         opens = (np.arange(len(spans)) - np.searchsorted(spans, spans)) % SENTENCE_WORDS == 0
         uses = np.sort((np.cumsum(opens) - 1) << 32 | words)

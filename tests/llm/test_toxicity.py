@@ -94,8 +94,8 @@ def test_disguised_insults_are_caught_and_their_harmless_parts_are_not(spark, mo
 
 
 def test_odd_rows(spark, model):
-    long = prose(1_000, 150_000)
-    texts = [None, "", "1 2 3 !", long, "x" * 200_000, long + " dimwit", "dimwit", "dimwit"]
+    long, unbroken = prose(1_000, 150_000), "x" * 200_000 + " x" * 200_000
+    texts = [None, "", "1 2 3 !", long, unbroken, long + " dimwit", "dimwit", "dimwit"]
     found = scores(spark, model, texts)
     assert found[:3] == [0, 0, 0] and max(found[3:5]) < THRESHOLD <= min(found[5:])
     rows = cluttered(documents(spark, texts), "toxicity")
