@@ -87,8 +87,8 @@ class Table:
 
     @property
     def folder(self) -> Location:
-        """The table's folder. Completes any switch, of the table or its days, that was begun."""
-        self._complete_switch()
+        """The table's folder. Completes or undoes any switch that stopped halfway."""
+        self._settle_switch()
         return Location(self.spark, self.path)
 
     def exists(self) -> bool:
@@ -256,7 +256,7 @@ class Table:
 
     def successor(self) -> "Table":
         """A table beside this one, in which a replacement can be built and checked."""
-        self._complete_switch()
+        self._settle_switch()
         return self.sibling("next")
 
     def switch_to_successor(self) -> "Table":
@@ -272,9 +272,11 @@ class Table:
 
     def switch_days_to(self, other: "Table", days: Collection[Day]) -> None:
         """Move another table's days in place of these. The old ones are kept as retired."""
-        for day in days:
-            other.day_folder(day).rename(self._beside("incoming") / self._partition(day))
-        self._complete_switch()
+        folder, replacements = self.folder, other.folder
+        for partition in map(self._partition, days):
+            (folder / partition).rename(self._beside("outgoing") / partition)
+            (replacements / partition).rename(folder / partition)
+        self._settle_switch()
 
     def fitted(self, rows: DataFrame) -> DataFrame:
         """The admitted rows in this table's columns. Other columns raise ``SchemaMismatch``."""
@@ -287,15 +289,14 @@ class Table:
 
     # Helpers
 
-    def _complete_switch(self) -> None:
+    def _settle_switch(self) -> None:
         folder, successor = Location(self.spark, self.path), self._beside("next")
         if not folder.exists() and (successor / _APPROVED).exists():
             successor.rename(folder)
-        incoming, retired = self._beside("incoming"), self._beside(RETIRED + uuid.uuid4().hex)
-        for partition in incoming.names():
-            if (folder / partition).exists():
-                (folder / partition).rename(retired / partition)
-            (incoming / partition).rename(folder / partition)
+        outgoing, retired = self._beside("outgoing"), self._beside(RETIRED + uuid.uuid4().hex)
+        for partition in outgoing.names():
+            replaced = (folder / partition).exists()
+            (outgoing / partition).rename((retired if replaced else folder) / partition)
 
     def _padded(self, rows: DataFrame) -> DataFrame:
         absent = [self.schema[name] for name in self.optional if name not in rows.columns]

@@ -44,7 +44,7 @@ def test_only_closed_days_are_compacted_and_only_once(spark, table):
     assert_rows(table.read(), [*BATCH * 3, event(user_id=9)])
 
 
-@pytest.mark.parametrize("rename", [1, 2, 3, 5], ids="stopped at rename {}".format)
+@pytest.mark.parametrize("rename", [1, 3, 5, 6], ids="stopped at rename {}".format)
 def test_a_stopped_compaction_loses_neither_old_nor_late_rows(spark, table, rename):
     with stopping_at(Location, "rename", rename):
         compact_closed_days(table, RUN_DATE)
