@@ -15,7 +15,7 @@ from shoptrail.session import Passes, materialize, scratch_scope
 
 STEPS_PER_CYCLE = 16
 # So many steps run as one query before their result is stored.
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 8
 # A cycle that starts within this factor of the tolerance takes half the steps.
 NEARLY_SETTLED = 100
 MAX_CYCLES = 500
