@@ -89,11 +89,24 @@ class PivotIndex:
         return pa.ListArray.from_arrays(offsets_of([count] * len(vectors)), orders.ravel())
 
     def lists(self, depth: int) -> Column:
-        """The lists into which a vector goes from that of a ``path``: its group, then pivots."""
-        first = F.slice("permutation", 1, self.listed + depth - 1).cast("array<long>")
-        unused = F.array_except(first, F.slice("path", 2, depth))
-        further = F.when(F.size(unused) > 0, unused).otherwise(first)
-        return F.transform(further, lambda pivot: F.array_append("path", pivot))
+        """The lists into which a vector goes from that of one ``path`` among its ``paths``.
+
+        A path is a group and a sorted set of pivots. Several can lead to the same list, which the
+        vector enters only from the first of them.
+        """
+        group, pivots = F.slice("path", 1, 1), F.slice("path", 2, depth)
+        nearest = F.slice("permutation", 1, self.listed + depth - 1).cast("array<long>")
+        unused = F.array_except(nearest, pivots)
+
+        def extended(pivot: Column) -> Column:
+            return F.concat(group, F.sort_array(F.array_append(pivots, pivot)))
+
+        def reached_earlier(longer: Column) -> Column:
+            earlier = F.filter("paths", lambda other: other < F.col("path"))
+            return F.exists(earlier, lambda other: F.size(F.array_except(other, longer)) == 0)
+
+        further = F.transform(F.when(F.size(unused) > 0, unused).otherwise(nearest), extended)
+        return F.filter(further, lambda longer: ~reached_earlier(longer))
 
     def verify(self, tile: Tile) -> pa.RecordBatch | None:
         """The links of a tile: by shared pivots first, then by cosine."""
