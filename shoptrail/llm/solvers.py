@@ -6,6 +6,7 @@ import numpy as np
 
 NEWTON_STEPS = 50
 GRADIENT_STEPS = 150
+BLOCK_ROWS = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -20,15 +21,19 @@ def fit_support_vectors(
 
     This is Newton's method on the rows inside the margin (Keerthi and DeCoste, 2005).
     """
-    rows = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
-    rows[~positive] *= -1
+    signs = np.where(positive, 1.0, -1.0)
     ridge = np.append(np.ones(features.shape[1]), 1e-6) / penalty
-    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, margins = np.zeros(len(ridge)), np.zeros(len(features))
     strides = np.append(0, 0.5 ** np.arange(8))[:, None]
     for _ in range(NEWTON_STEPS):
-        support = rows[margins < 1]
-        step = np.linalg.solve(support.T @ support + np.diag(ridge), support.sum(axis=0)) - weights
-        tried = weights + strides * step, margins + strides * (rows @ step.astype(rows.dtype))
+        curvature, pull = np.diag(ridge), np.zeros(len(ridge))
+        for part in np.array_split(np.flatnonzero(margins < 1), len(features) // BLOCK_ROWS + 1):
+            support = np.pad(features[part], [(0, 0), (0, 1)], constant_values=1)
+            curvature += support.T @ support
+            pull += signs[part] @ support
+        step = np.linalg.solve(curvature, pull) - weights
+        gains = signs * (features @ step[:-1].astype(features.dtype) + step[-1])
+        tried = weights + strides * step, margins + strides * gains
         costs = tried[0] ** 2 @ ridge + np.square(np.maximum(1 - tried[1], 0)).sum(axis=1)
         weights, margins = (values[costs.argmin()] for values in tried)
         if costs.min() > costs[0] * (1 - 1e-4):

@@ -16,7 +16,7 @@ from shoptrail.llm.batches import code_points, offsets_of, ranges, scramble
 LENGTH = 5
 MAX_GAPS = 2
 DECAY = 0.7
-BLOCK_CHARACTERS = 20_000
+BLOCK_CHARACTERS = 10_000
 
 _CODE_BITS = 44
 _GAP_BITS = MAX_GAPS.bit_length()
@@ -85,7 +85,6 @@ class Landmarks:
     """A few words, indexed by subsequence so that others can be compared with all at once."""
 
     def __init__(self, words: Sequence[str]):
-        self.count = len(words)
         self._own = own = Subsequences.of(words)
         codes, self._lists = np.unique(own.codes, return_inverse=True)
         self._sizes = np.bincount(self._lists)

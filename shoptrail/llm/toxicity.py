@@ -133,14 +133,17 @@ def _top(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
     return np.flatnonzero(eligible)[np.argsort(-values[eligible], kind="stable")[:count]]
 
 
-def _kernel_rows(sentences: list[Sequence[str]], landmarks: Landmarks) -> np.ndarray:
-    """The kernel between sentences (rows) and the landmarks (columns)."""
+def _features(
+    sentences: list[Sequence[str]], landmarks: Landmarks, whitening: np.ndarray
+) -> np.ndarray:
+    """The Nyström features of sentences: their kernels with the landmarks, whitened."""
     owners = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
-    kernel = np.zeros((len(sentences), landmarks.count), np.float32)
+    features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
     for block, found in in_blocks([word for sentence in sentences for word in sentence]):
         rows, firsts = np.unique(owners[block], return_index=True)
-        kernel[rows] += np.add.reduceat(landmarks.kernel(found), firsts)
-    return kernel
+        kernels = np.add.reduceat(landmarks.kernel(found), firsts)
+        features[rows] += kernels.astype(np.float32) @ whitening
+    return features
 
 
 class _Lessons:
@@ -148,6 +151,7 @@ class _Lessons:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
         self._sample = sample = Sentences.of(texts)
+        pa.default_memory_pool().release_unused()
         self._toxic = toxic[sample.rows]
         self._random = Random(0)
         self._hard_sentences = self._hard_words = np.zeros(0, int)
@@ -218,8 +222,8 @@ def _fit(lessons: _Lessons, landmark_count: int, penalty: float) -> ToxicityMode
     whitening = landmarks.whitening().astype(np.float32)
     for _ in range(FITS):
         toxic, clean = lessons.toxic(weights), lessons.clean(likeness)
-        features = _kernel_rows(toxic + clean, landmarks) @ whitening
-        normal, bias = fit_support_vectors(features, np.arange(len(features)) < len(toxic), penalty)
+        taught, labels = toxic + clean, np.repeat([True, False], [len(toxic), len(clean)])
+        normal, bias = fit_support_vectors(_features(taught, landmarks, whitening), labels, penalty)
         model = ToxicityModel(landmarks.blend(whitening @ normal), bias)
         weights = likeness = model.direction.kernel(words)
     return model
