@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shoptrail.llm.batches import batch_udf, code_points, offsets_of
+from shoptrail.llm.batches import batch_udf, code_points, offsets_of, struct_array
 from shoptrail.llm.groups import named
 from shoptrail.llm.viterbi import LANE_CHARACTERS, LaneSearch, Piece, Search, Vocabulary
 
@@ -138,6 +138,12 @@ class PieceModel:
         texts = [text.decode(errors="replace").removeprefix(self._lead) for text in joined]
         return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
 
+    def verify_batch(self, texts: pa.Array) -> pa.Array:
+        """The ``ids`` of each text, and whether they make the ``round_trip`` back to it."""
+        ids = self.encode_batch(texts)
+        restored = pc.equal(self.decode_batch(ids), texts)
+        return struct_array(ids=ids, round_trip=pc.coalesce(restored, texts.is_null()))
+
 
 def encode(
     documents: DataFrame, model: PieceModel, text_column: str = "text", output: str = "piece_ids"
@@ -153,6 +159,19 @@ def encode(
     return documents.withColumn(output, piece_ids(F.make_valid_utf8(named(text_column))))
 
 
+def encode_verified(
+    documents: DataFrame, model: PieceModel, text_column: str = "text"
+) -> DataFrame:
+    """Add ``piece_ids`` as ``encode`` does, and as ``round_trip`` whether they decode to the text.
+
+    ``decode`` on top of ``encode`` would make Spark run the search twice.
+    """
+    schema = "ids array<int>, round_trip boolean"
+    verify = batch_udf(documents.sparkSession, model.verify_batch, schema)
+    found = verify(F.make_valid_utf8(named(text_column)))
+    return documents.withColumns({"piece_ids": found["ids"], "round_trip": found["round_trip"]})
+
+
 def decode(
     rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids", output: str = "text"
 ) -> DataFrame:

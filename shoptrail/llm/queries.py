@@ -103,14 +103,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, their number, and whether decoding them restores the text."""
-    model = pieces.PieceModel()
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode(encoded, model, output="decoded").select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = pieces.encode_verified(read_table(spark, data_dir, "documents"), pieces.PieceModel())
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_the_window_is_bounded_and_ids_are_committed_on_the_way():
 
 def test_the_query_round_trips_and_the_library_reads_its_ids(spark):
     encoded = queries.encoded_documents(spark, data_dir("sf0.001"))
-    assert "Exchange" not in plan_of(encoded)
+    assert "Exchange" not in plan_of(encoded) and plan_of(encoded).count("in_slices") == 1
     library = SentencePieceProcessor(model_file=model_path())
     rows = encoded.join(sample(spark, "documents", "sf0.001"), "doc_id").collect()
     assert all(row.round_trip and library.decode(row.piece_ids) == row.text for row in rows)
