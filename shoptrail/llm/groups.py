@@ -32,10 +32,20 @@ def precedence() -> Column:
     return F.struct(F.col("key.id").isNull().alias("unnamed"), "key", "serial")
 
 
-def rows_with_keys(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the rows for each ``key`` in ``wanted``, with its columns unchanged."""
+def with_rows(wanted: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
+    """Add to each row of ``wanted``, as the struct ``row``, one of the rows with its ``key``.
+
+    Repeats are folded before the rows are shuffled. The join reuses that shuffle only if both keys
+    have exactly the same type, down to which fields may be null.
+    """
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = rows.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(wanted.select("key"), "key", "left_semi").select("row.*")
+    return keyed.join(wanted, "key")
+
+
+def rows_with_keys(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted``, one of the rows with its ``key``, unchanged."""
+    return with_rows(wanted.select("key"), rows, key).select("row.*")
 
 
 def with_group_totals(

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.groups import named, row_key
+from shoptrail.llm.groups import named, row_key, with_rows
 from shoptrail.operators.ordered import Running, with_positions, with_running
 from shoptrail.operators.skew import salted_join
 from shoptrail.session import materialize, scratch_scope
@@ -174,8 +174,7 @@ def mix_documents(
     key = row_key(id_column, text_column, source_column)
     with scratch_scope(documents.sparkSession) as keep:
         uses = keep(_uses(_queues(documents, curriculum, key, text_column, source_column)))
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(uses, "key").orderBy(*_TRAINING_ORDER).select("row.*")
+    return with_rows(uses, documents, key).orderBy(*_TRAINING_ORDER).select("row.*")
 
 
 def with_stored_positions(rows: DataFrame, output: str = "position") -> DataFrame:

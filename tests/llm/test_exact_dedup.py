@@ -6,8 +6,16 @@ from unittest.mock import patch
 from shoptrail.llm import queries
 from shoptrail.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from shoptrail.llm.query_sql import EXACT_COPIES_SQL
-from tests.llm.corpus import assert_matches_statement, cluttered, documents, prose, sample, table
-from tests.support import assert_rows, data_dir
+from tests.llm.corpus import (
+    assert_matches_statement,
+    cluttered,
+    documents,
+    plan_of,
+    prose,
+    sample,
+    table,
+)
+from tests.support import as_if_huge, assert_rows, data_dir
 
 LONG = prose(1, 150_000)
 
@@ -46,5 +54,12 @@ def test_one_row_stays_of_repeated_rows_and_null_ids_rank_last(spark):
     assert_rows(kept, cluttered(table(spark, "doc_id long, text string", given[::3])))
 
 
+def test_dropping_copies_shuffles_the_texts_once_and_runs_no_python(spark):
+    with as_if_huge(spark):
+        plan = plan_of(drop_exact_copies(sample(spark, "documents", "sf0.001")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+    assert "Python" not in plan
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_copies(documents(spark)).isEmpty()
