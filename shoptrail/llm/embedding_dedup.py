@@ -1,8 +1,9 @@
 """Near-duplicate vectors through a pivot-permutation index (Amato and Savino, 2008).
 
-A vector is described by its nearest pivots, in order; close vectors see the pivots alike. Each is
-entered in the inverted lists of its first few pivots, and a list that grows too long is divided by
-a further pivot. Within a list, pairs that have enough pivots in common are verified by cosine.
+A vector lives in the cell of its nearest pivot, and visits every further cell whose border is
+within half the threshold's distance. Of two near vectors in different cells, one is at least that
+close to the border between them, so it visits the other. Neighbouring cells share an inverted list,
+in which every resident is compared by cosine with all other residents and all visitors.
 """
 
 import math
@@ -11,24 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import batch_udf, offsets_of, ranges
-from shoptrail.llm.groups import bounded_sample, lottery, named, row_key
-from shoptrail.llm.linking import (
-    LINKS,
-    Tile,
-    classes,
-    deal_tiles,
-    fold_copies,
-    map_tiles,
-    split_buckets,
-)
+from shoptrail.llm.groups import bounded_sample, lottery, named, row_key, with_group_totals
+from shoptrail.llm.linking import LINKS, Tile, classes, fold_copies, map_tiles
 from shoptrail.session import materialize, scratch_scope
 
 BLOCK_ROWS = 1024
 
+# Widens the bounds, so that rounding can only add visits.
+_SLACK = 1e-6
+
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision, without overflow. Zero rows stay zero."""
@@ -38,29 +34,37 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors of any lengths, cut or padded to one width, as unit rows for finding pivots."""
+    """Vectors scaled to length 1 and then cut or padded to one width, which widens no distance."""
     offsets = vectors.offsets.to_numpy()
-    lengths = np.minimum(np.diff(offsets), width)
+    values, lengths = vectors.flatten().to_numpy(), np.diff(offsets)
     matrix = np.zeros((len(vectors), width))
-    values = vectors.flatten().to_numpy()[ranges(offsets[:-1] - offsets[0], lengths)]
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return _unit_rows(matrix).astype(np.float32)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        whole = values[ranges(offsets[rows] - offsets[0], lengths[rows])].reshape(-1, length)
+        matrix[rows, :length] = _unit_rows(whole)[:, :width]
+    return matrix
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order in which each is followed by the nearest of those left."""
+    order, left = [0], np.ones(len(pivots), bool)
+    while len(order) < len(pivots):
+        left[order[-1]] = False
+        order.append(np.where(left, pivots @ pivots[order[-1]], -np.inf).argmax())
+    return pivots[order]
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """What counts as near, and the shape of the index.
+    """What counts as near, and the shape of the index, which decides the cost but not the links.
 
-    At most ``pivots`` vectors are sampled; nothing else is fitted. Every vector is described by its
-    ``nearest`` pivots and listed under the first ``listed`` of them, or one more with each
-    division. A pair must have ``min_shared`` of the nearest in common to be verified.
+    At most ``pivots`` vectors are sampled; nothing else is fitted. The first ``max_depth`` pivots
+    of a vector's permutation rule out cells that it need not visit. Cells are joined into lists of
+    about ``list_rows`` residents, which limits the visits where few cells can be ruled out.
     """
 
     threshold: float = 0.98
     pivots: int = 4096
-    nearest: int = 16
-    listed: int = 5
-    min_shared: int = 6
     list_rows: int = 1024
     max_depth: int = 3
 
@@ -68,57 +72,84 @@ class PivotIndex:
         """Sample pivots that are well apart: among near copies, noise would decide the order."""
         sample = bounded_sample(vectors, lottery("vector"), F.lit(1), self.pivots)
         sample = sample.toArrow()["vector"].combine_chunks()
-        offered = _directions(sample, np.diff(sample.offsets).max(initial=1))
+        if not len(sample):
+            return np.ones((1, 1))
+        offered = _directions(sample, np.diff(sample.offsets).max())
         too_close = math.cos(min(2 * math.acos(self.threshold), math.pi / 4))
         apart = np.ones(len(offered), bool)
         for start in range(0, len(offered), BLOCK_ROWS):
             close = offered[start : start + BLOCK_ROWS] @ offered.T >= too_close
             apart[start : start + BLOCK_ROWS] = ~np.tril(close, start - 1).any(axis=1)
-        return offered[apart]
+        return _chained(offered[apart])
 
     def permutations(self, pivots: np.ndarray, vectors: pa.ListArray) -> pa.Array:
-        """The numbers of each vector's nearest pivots, the nearest first."""
-        count = min(self.nearest, len(pivots))
-        orders = np.zeros((len(vectors), count), np.int32)
-        for start in range(0, len(vectors), BLOCK_ROWS):
-            block = slice(start, start + BLOCK_ROWS)
-            distances = -_directions(vectors[block], pivots.shape[1]) @ pivots.T
-            near = np.argpartition(distances, count - 1)[:, :count]
-            ranks = np.argsort(np.take_along_axis(distances, near, axis=1))
-            orders[block] = np.take_along_axis(near, ranks, axis=1)
-        return pa.ListArray.from_arrays(offsets_of([count] * len(vectors)), orders.ravel())
-
-    def lists(self, depth: int) -> Column:
-        """The lists into which a vector goes from that of one ``path`` among its ``paths``.
-
-        A path is a group and a sorted set of pivots. Several can lead to the same list, which the
-        vector enters only from the first of them.
-        """
-        group, pivots = F.slice("path", 1, 1), F.slice("path", 2, depth)
-        nearest = F.slice("permutation", 1, self.listed + depth - 1).cast("array<long>")
-        unused = F.array_except(nearest, pivots)
-
-        def extended(pivot: Column) -> Column:
-            return F.concat(group, F.sort_array(F.array_append(pivots, pivot)))
-
-        def reached_earlier(longer: Column) -> Column:
-            earlier = F.filter("paths", lambda other: other < F.col("path"))
-            return F.exists(earlier, lambda other: F.size(F.array_except(other, longer)) == 0)
-
-        further = F.transform(F.when(F.size(unused) > 0, unused).otherwise(nearest), extended)
-        return F.filter(further, lambda longer: ~reached_earlier(longer))
+        """The numbers of the pivots whose cells each vector lives in or visits, nearest first."""
+        starts = range(0, max(len(vectors), 1), BLOCK_ROWS)
+        blocks = (_directions(vectors.slice(at, BLOCK_ROWS), pivots.shape[1]) for at in starts)
+        return pa.concat_arrays([self._cells(pivots, block) for block in blocks])
+
+    def _cells(self, pivots: np.ndarray, directions: np.ndarray) -> pa.Array:
+        """A vector ``v`` is ``v @ (p - q) / |p - q|`` away from the border of two pivots' cells."""
+        radius = math.sqrt(2 - 2 * self.threshold)
+        cosines, every = directions @ pivots.T, np.arange(len(directions))
+        home = cosines.argmax(axis=1)
+        spans = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
+        leads = cosines[every, home, None] - cosines
+        rows, cells = np.nonzero(leads <= radius / 2 * spans + _SLACK)
+        closeness, nearest = cosines[rows, cells], home
+        for _ in range(1, min(self.max_depth, len(pivots))):
+            # No near vector lies further than the whole radius beyond any border.
+            cosines[every, nearest] = -np.inf
+            nearest = cosines.argmax(axis=1)
+            spans = np.sqrt(np.maximum(2 - 2 * (pivots[nearest] @ pivots.T)[rows, cells], 0))
+            within = cosines[every, nearest][rows] - closeness <= radius * spans + _SLACK
+            rows, cells, closeness = rows[within], cells[within], closeness[within]
+        order = np.lexsort((-closeness, rows))
+        counts = np.bincount(rows, minlength=len(directions))
+        return pa.ListArray.from_arrays(offsets_of(counts), cells[order].astype(np.int32))
+
+    def lists(self, nodes: DataFrame, cells: int) -> DataFrame:
+        """Each node with the ``lists`` that it enters, first the one in which it lives."""
+        count = F.ceil(F.col("group_size") / self.list_rows)
+        lists = F.transform("permutation", lambda cell: F.floor(cell * count / cells))
+        return nodes.withColumn("lists", F.array_distinct(lists)).drop("permutation", "group_size")
 
     def verify(self, tile: Tile) -> pa.RecordBatch | None:
-        """The links of a tile: by shared pivots first, then by cosine."""
-        described_by = len(tile.left["permutation"][0])
-        pairs = tile.own(tile.overlaps("permutation") >= min(self.min_shared, described_by))
-        if not pairs.any():
-            return None
-        left, right = tile.matrices("vector")
-        ones, others = pairs.any(axis=1), pairs.any(axis=0)
-        cosines = _unit_rows(left[ones]) @ _unit_rows(right[others]).T
-        pairs[np.ix_(ones, others)] &= cosines >= self.threshold
-        return tile.links(pairs)
+        """The links of a tile, by the cosine of every pair."""
+        left, right = map(_unit_rows, tile.matrices("vector"))
+        pairs = tile.own(left @ right.T >= self.threshold)
+        return tile.links(pairs) if pairs.any() else None
+
+
+def _deal_tiles(nodes: DataFrame) -> DataFrame:
+    """Each node once per ``tile``: a block of a list's residents and any block of that list.
+
+    Blocks of residents are numbered from 0, and those of visitors below 0. Two nodes that visit
+    each other are compared in the ``earlier`` of their lists.
+    """
+    entries = nodes.select("*", F.posexplode("lists").alias("rank", "list"))
+    resident = F.col("rank") == 0
+    sizes = entries.groupBy("group", "list").agg(
+        F.count_if(resident).alias("residents"), F.count_if(~resident).alias("visitors")
+    )
+    shared = materialize(sizes.where("residents > 0 AND residents + visitors > 1"))
+    homes = F.greatest(F.round(F.col("residents") / BLOCK_ROWS).cast("long"), F.lit(1))
+    guests, ticket = F.ceil(F.col("visitors") / BLOCK_ROWS), F.xxhash64("digest")
+    block = F.when(resident, F.pmod(ticket, homes)).otherwise(-1 - F.pmod(ticket, guests))
+    others = F.sequence(F.when(resident, -guests).otherwise(0), homes - 1)
+    visited = F.filter("lists", lambda other: other < F.col("list"))
+    earlier = F.when(resident, visited).otherwise(F.slice("lists", 1, 1))
+    placed = entries.withColumn("earlier", earlier).join(shared, ["group", "list"])
+    placed = placed.withColumns({"block": block, "other": F.explode(others)})
+    blocks = F.least("block", "other"), F.greatest("block", "other")
+    return placed.select(
+        "node",
+        "copies",
+        "vector",
+        F.xxhash64("group", "list", *blocks).alias("tile"),
+        F.signum(F.col("block") - F.col("other")).cast("byte").alias("side"),
+        F.when(blocks[0] < 0, F.col("earlier")).otherwise(F.array()).alias("earlier"),
+    )
 
 
 def cosine_components(
@@ -130,8 +161,8 @@ def cosine_components(
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows are linked when the index brings them together and their cosine, in double precision,
-    reaches the threshold. A component is what links connect. Its smallest id names it and is kept.
+    Any two rows are linked whose cosine, in double precision, reaches the threshold. A component
+    is what links connect. Its smallest id names it and is kept.
 
     Only vectors of equal length are compared and, if a label column is given, only under equal
     labels. A null label links with nothing, nor does a vector that is null, empty or zero or has a
@@ -155,12 +186,10 @@ def cosine_components(
         rows = materialize(described)
         pivots = index.choose_pivots(rows.where("digest IS NOT NULL").select("vector"))
         permutation = batch_udf(spark, partial(index.permutations, pivots), "array<int>")
-        indexed = {"permutation": permutation("vector"), "load": F.lit(1 / BLOCK_ROWS)}
-        nodes = materialize(fold_copies(rows, "group", "vector").withColumns(indexed))
-        roots = F.array(F.array("group"))
-        lists = split_buckets(nodes, roots, index.lists, index.list_rows, index.max_depth)
-        tiled = deal_tiles(nodes.select("node", "digest", "copies", "permutation", "vector"), lists)
-        found = keep(classes(rows, nodes, map_tiles(tiled.drop("digest"), index.verify, LINKS)))
+        sized = with_group_totals(fold_copies(rows, "group", "vector"), ["group"], "digest")
+        indexed = sized.withColumn("permutation", permutation("vector"))
+        nodes = materialize(index.lists(indexed, len(pivots)))
+        found = keep(classes(rows, nodes, map_tiles(_deal_tiles(nodes), index.verify, LINKS)))
     return found.select(
         F.col("key.id").alias(id_column), "n_links", F.col("class_id").alias("component_id"), "kept"
     )

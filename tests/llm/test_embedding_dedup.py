@@ -63,6 +63,19 @@ def test_a_third_of_the_rows_may_be_near_copies_of_each_other(spark):
         assert_rows(cosine_components(rows, PivotIndex(list_rows=32, max_depth=2)), all_pairs(rows))
 
 
+def test_no_link_is_lost_in_a_dense_topic_with_long_lists(spark):
+    random = np.random.default_rng(3)
+    others = unit(random.normal(size=(4_000, 64)))
+    topic = turned(np.tile(others[0], (1_000, 1)), 0.93, random)
+    vectors = np.vstack([others, topic, turned(topic, 0.9801, random)])
+    expected = np.array([(vectors @ vector >= 0.98).sum() - 1 for vector in vectors])
+    found = cosine_components(labelled(spark, vectors), PivotIndex(pivots=1024, list_rows=8))
+    found = found.toPandas().sort_values("vec_id")
+    assert found.n_links.sum() == expected.sum() == 2_000
+    assert (found.n_links == expected).all()
+    assert found.component_id.tolist() == [*range(5_000), *range(4_000, 5_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     loners = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
