@@ -1,11 +1,15 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., 2002).
 
-Two words are alike to the extent that they hold the same letters in the same order, whether or not
+Two words are alike to the extent that they hold the same letters in the same order, however many
 others stand in between. Each skipped letter weakens an occurrence by a constant factor.
+
+The occurrences in a short word are looked up in a trie. Where they are too many to list, the same
+sum is found by dynamic programming.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from functools import cache, cached_property
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -14,92 +18,239 @@ import pandas as pd
 from shoptrail.llm.batches import code_points, offsets_of, ranges, scramble
 
 LENGTH = 5
-MAX_GAPS = 2
 DECAY = 0.7
 BLOCK_CHARACTERS = 10_000
 
+# These bound memory and choose between the two ways of summing; the kernel does not depend on them.
+_LISTED_LETTERS = 40
+_TRIE_CELLS = 1 << 26
+_GROUP_CELLS = 1 << 17
+
 _CODE_BITS = 44
-_GAP_BITS = MAX_GAPS.bit_length()
 _LEAST_EIGENVALUE = 1e-6
 
 
+@cache
+def _skips(size: int) -> np.ndarray:
+    """The weight of going to one place of a word (row) from an earlier one (column)."""
+    places = np.arange(size)
+    return np.tril(DECAY ** np.maximum(places[:, None] - places - 1, 0), -1)
+
+
+def _common(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The kernel, not yet normalised, between words that are paired as columns of letters."""
+    begun, totals = np.zeros((LENGTH - 1, *others.shape)), np.zeros(others.shape)
+    for letters in ones:
+        # Per length and last place in the other word, the weight of what has matched so far.
+        matches = (others == letters).astype(float)
+        extended = _skips(len(others)) @ begun
+        extended *= matches
+        begun *= DECAY
+        begun[0] += matches
+        begun[1:] += extended[:-1]
+        totals += extended[-1]
+    return totals.sum(axis=0)
+
+
+def _extended(begun: np.ndarray, letters: np.ndarray, taken: int) -> np.ndarray:
+    """From a row per choice of ``taken`` places, one per choice of one more, its letter added.
+
+    Choices are sorted by their last place, and leave room for the rest of a subsequence.
+    """
+    stop = len(letters) - LENGTH + taken + 1
+    longer = np.empty((comb(stop, taken + 1), letters.shape[1]), begun.dtype)
+    for last in range(taken, stop):
+        rows = slice(comb(last, taken + 1), comb(last + 1, taken + 1))
+        np.add(begun[: comb(last, taken)], letters[last], out=longer[rows])
+    return longer
+
+
+@cache
+def _decays(size: int) -> np.ndarray:
+    """The weight of each choice of ``LENGTH`` places in a word, in the order of ``_extended``."""
+    places, spans = np.arange(size)[:, None], np.zeros((1, 1), int)
+    for taken, sign in enumerate([-1, *[0] * (LENGTH - 2), 1]):
+        spans = _extended(spans, sign * places, taken)
+    return DECAY ** (spans.ravel() + 1 - LENGTH)
+
+
+class _Group(NamedTuple):
+    """Equally long words: their numbers, a column of letters each, and their lengths as vectors."""
+
+    words: np.ndarray
+    letters: np.ndarray
+    norms: np.ndarray
+
+    def kernel(self, other: "_Group") -> np.ndarray:
+        """The kernel between these words (rows) and others, by dynamic programming."""
+        if len(self.words) > len(other.words):
+            return other.kernel(self).T
+        sums = [_common(word[:, None], other.letters) for word in self.letters.T]
+        return sums / np.outer(self.norms, other.norms)
+
+
 class Subsequences(NamedTuple):
-    """Sparse unit vectors for ``count`` words, whose dot products are the normalised kernel."""
+    """Those of ``count`` words that have subsequences, in small groups, the shortest first."""
 
     count: int
-    words: np.ndarray
-    codes: np.ndarray
-    weights: np.ndarray
+    groups: list[_Group]
 
     @classmethod
-    def of(cls, words: Sequence[str], max_gaps: int = MAX_GAPS) -> "Subsequences":
-        """The hashed subsequences of each word, in which its two ends count as letters."""
-        letters = code_points("".join(f"<{word}>" for word in words)).astype(np.uint64)
-        owners = np.repeat(np.arange(len(words), dtype=np.uint64), [len(w) + 2 for w in words])
-        placed = [scramble(letters * LENGTH + at) >> (64 - _CODE_BITS) for at in range(LENGTH)]
-        found = []
-        for later in combinations(range(1, LENGTH + max_gaps), LENGTH - 1):
-            reach = later[-1]
-            starts = max(len(letters) - reach, 0)
-            keys = owners[:starts] << _CODE_BITS
-            for hashes, offset in zip(placed, (0, *later)):
-                keys ^= hashes[offset : offset + starts]
-            inside = owners[:starts] == owners[reach:]
-            found.append(keys[inside] << _GAP_BITS | (reach + 1 - LENGTH))
-
-        occurrences = np.sort(np.concatenate(found)).view(np.int64)
-        keys, gaps = occurrences >> _GAP_BITS, occurrences & ((1 << _GAP_BITS) - 1)
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        weights = np.add.reduceat((DECAY ** np.arange(max_gaps + 1))[gaps], firsts)
-        owners, codes = keys[firsts] >> _CODE_BITS, keys[firsts] & ((1 << _CODE_BITS) - 1)
-        lengths = np.sqrt(np.bincount(owners, weights**2))
-        return cls(len(words), owners, codes, weights / lengths[owners])
-
-
-def in_blocks(
-    words: Sequence[str], max_gaps: int = MAX_GAPS
-) -> Iterator[tuple[slice, Subsequences]]:
-    """The subsequences of many words, about ``BLOCK_CHARACTERS`` of them at a time."""
+    def of(cls, words: Sequence[str]) -> "Subsequences":
+        """The two ends of a word count as letters."""
+        letters = code_points("".join(f"<{word}>" for word in words))
+        sizes = np.array([len(word) + 2 for word in words], int)
+        starts, groups = offsets_of(sizes), []
+        for size in np.unique(sizes[sizes >= LENGTH]).tolist():
+            alike = np.flatnonzero(sizes == size)
+            cells = max(size**2, comb(size, LENGTH) if size <= _LISTED_LETTERS else 0)
+            step = max(_GROUP_CELLS // cells, 1)
+            for chosen in np.split(alike, range(step, len(alike), step)):
+                columns = letters[np.arange(size)[:, None] + starts[chosen]]
+                groups.append(_Group(chosen, columns, np.sqrt(_common(columns, columns))))
+        return cls(len(words), groups)
+
+
+def in_blocks(words: Sequence[str]) -> Iterator[slice]:
+    """Slices of many words, with about ``BLOCK_CHARACTERS`` in each."""
     blocks = offsets_of([len(word) + 2 for word in words])[:-1] // BLOCK_CHARACTERS
     cuts = [*np.flatnonzero(np.diff(blocks, prepend=-1)), len(words)]
-    for block in map(slice, cuts, cuts[1:]):
-        yield block, Subsequences.of(words[block], max_gaps)
+    return map(slice, cuts, cuts[1:])
+
+
+def letter_runs(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct run of ``LENGTH`` letters in a word of a block, the word's number and a hash."""
+    letters = code_points("".join(f"<{word}>" for word in words)).astype(np.uint64)
+    owners = np.repeat(np.arange(len(words), dtype=np.uint64), [len(w) + 2 for w in words])
+    starts = np.flatnonzero(owners[: 1 - LENGTH] == owners[LENGTH - 1 :])
+    keys = owners[starts] << _CODE_BITS
+    for at in range(LENGTH):
+        keys ^= scramble(letters[starts + at] * LENGTH + at) >> (64 - _CODE_BITS)
+    return np.divmod(np.unique(keys).view(np.int64), 1 << _CODE_BITS)
+
+
+class _Trie:
+    """Numbers the subsequences of some words from 1, and all others 0."""
+
+    def __init__(self, groups: list[_Group]):
+        self._alphabet = np.unique(np.concatenate([[0], *(x.letters.ravel() for x in groups)]))
+        self._edges = []
+        spelled = [self._spell(group) for group in groups]
+        nodes = [np.ones((1, 1), np.int32)] * len(groups)
+        for taken in range(LENGTH):
+            keys = [_extended(x * len(self._alphabet), y, taken) for x, y in zip(nodes, spelled)]
+            self._edges.append(np.unique(np.concatenate([[0], *map(np.ravel, keys)])))
+            nodes = [np.searchsorted(self._edges[-1], key) for key in keys]
+        self.size = len(self._edges[-1])
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tables"}
+
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        """Per depth, the node to which each node and letter lead. Rebuilt rather than sent."""
+        tables = []
+        for parents, edges in zip([2, *map(len, self._edges)], self._edges):
+            tables.append(np.zeros(parents * len(self._alphabet), np.int32))
+            tables[-1][edges] = np.arange(len(edges))
+        return tables
+
+    def _spell(self, group: _Group) -> np.ndarray:
+        places = np.searchsorted(self._alphabet, group.letters, "right") - 1
+        return np.where(self._alphabet[places] == group.letters, places, 0).astype(np.int32)
+
+    def codes(self, group: _Group) -> np.ndarray:
+        """Per choice of places (row) and word (column), the number of its subsequence."""
+        letters, nodes = self._spell(group), np.ones((1, 1), np.int32)
+        for taken, table in enumerate(self._tables):
+            nodes = table.take(_extended(nodes * len(self._alphabet), letters, taken))
+        return nodes
+
+
+class _Index(NamedTuple):
+    """Words that are ``listed`` in a trie, and the longest ones, for which it has no room."""
+
+    trie: _Trie
+    listed: list[_Group]
+    unlisted: list[_Group]
+
+    @classmethod
+    def of(cls, groups: list[_Group]) -> "_Index":
+        listed, alphabet, nodes = [], set(), 0
+        for group in groups:
+            size = len(group.letters)
+            alphabet.update(group.letters.ravel().tolist())
+            nodes += comb(size - 1, LENGTH - 1) * len(group.words)
+            if size > _LISTED_LETTERS or nodes * max(len(alphabet), size) > _TRIE_CELLS:
+                break
+            listed.append(group)
+        return cls(_Trie(listed), listed, groups[len(listed) :])
+
+    def beyond_trie(self, group: _Group) -> list[_Group]:
+        """The words whose kernel with a group takes dynamic programming."""
+        return self.unlisted + (self.listed if len(group.letters) > _LISTED_LETTERS else [])
 
 
 class Blend(NamedTuple):
-    """A weighted sum of words, as one weight per subsequence and a last 0 for all others."""
+    """A weighted sum of words, as one coefficient per word and one weight per code of the trie."""
 
-    codes: pd.Index
+    landmarks: _Index
+    coefficients: np.ndarray
     weights: np.ndarray
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with the sum."""
+        places, words = pd.factorize(np.asarray(words, object))
         sums = np.zeros(len(words))
-        for block, found in in_blocks(words):
-            products = found.weights * self.weights[self.codes.get_indexer(found.codes)]
-            sums[block] = np.bincount(found.words, products, found.count)
-        return sums
+        for group in Subsequences.of(words).groups:
+            if len(group.letters) <= _LISTED_LETTERS:
+                weights = self.weights.take(self.landmarks.trie.codes(group))
+                sums[group.words] = _decays(len(group.letters)) @ weights / group.norms
+            for own in self.landmarks.beyond_trie(group):
+                sums[group.words] += group.kernel(own) @ self.coefficients[own.words]
+        return sums[places]
 
 
 class Landmarks:
     """A few words, indexed by subsequence so that others can be compared with all at once."""
 
     def __init__(self, words: Sequence[str]):
-        self._own = own = Subsequences.of(words)
-        codes, self._lists = np.unique(own.codes, return_inverse=True)
-        self._sizes = np.bincount(self._lists)
-        self._codes, self._starts = pd.Index(codes), offsets_of(self._sizes)
-        self._entries = np.argsort(own.codes, kind="stable")
+        self._own = Subsequences.of(words)
+        self._index = _Index.of(self._own.groups)
+        keys, shares = [np.zeros(0, int)], [np.zeros(0)]
+        for group in self._index.listed:
+            columns, codes, weights = self._occurrences(group)
+            keys.append(codes.astype(int) << 32 | group.words[columns])
+            shares.append(weights)
+        keys, entries = np.unique(np.concatenate(keys), return_inverse=True)
+        self._codes, self._words = keys >> 32, keys & 0xFFFFFFFF
+        self._weights = np.bincount(entries, np.concatenate(shares))
+        self._sizes = np.bincount(self._codes, minlength=self._index.trie.size)
+        self._starts = offsets_of(self._sizes)
+
+    def _occurrences(self, group: _Group) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The column, code and normalised weight of each occurrence that the trie knows."""
+        codes = self._index.trie.codes(group).ravel()
+        known = np.flatnonzero(codes != 0)
+        choices, columns = np.divmod(known, len(group.words))
+        return columns, codes[known], _decays(len(group.letters))[choices] / group.norms[columns]
 
     def kernel(self, others: Subsequences) -> np.ndarray:
         """The kernel between other words (rows) and the landmarks (columns)."""
-        own, lists = self._own, self._codes.get_indexer(others.codes)
-        shared = np.flatnonzero(lists >= 0)
-        sizes = self._sizes[lists[shared]]
-        entries = self._entries[ranges(self._starts[lists[shared]], sizes)]
-        cells = np.repeat(others.words[shared] * own.count, sizes) + own.words[entries]
-        products = np.repeat(others.weights[shared], sizes) * own.weights[entries]
-        return np.bincount(cells, products, others.count * own.count).reshape(-1, own.count)
+        count = self._own.count
+        kernels = np.zeros((others.count, count))
+        for group in others.groups:
+            if len(group.letters) <= _LISTED_LETTERS:
+                columns, codes, weights = self._occurrences(group)
+                sizes = self._sizes[codes]
+                entries = ranges(self._starts[codes], sizes)
+                cells = np.repeat(columns * count, sizes) + self._words[entries]
+                products = np.repeat(weights, sizes) * self._weights[entries]
+                sums = np.bincount(cells, products, len(group.words) * count)
+                kernels[group.words] = sums.reshape(len(group.words), count)
+            for own in self._index.beyond_trie(group):
+                kernels[np.ix_(group.words, own.words)] = group.kernel(own)
+        return kernels
 
     def whitening(self) -> np.ndarray:
         """Turns kernels with the landmarks into features whose dot products mimic the kernel."""
@@ -109,5 +260,5 @@ class Landmarks:
 
     def blend(self, coefficients: np.ndarray) -> Blend:
         """The sum of the landmarks, each times its coefficient."""
-        shares = self._own.weights * coefficients[self._own.words]
-        return Blend(self._codes, np.bincount(self._lists, shares, len(self._codes) + 1))
+        shares = self._weights * coefficients[self._words]
+        return Blend(self._index, coefficients, np.bincount(self._codes, shares, len(self._sizes)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Tokens, batch_udf
 from shoptrail.llm.groups import bounded_sample, lottery, named, whole_text
 from shoptrail.llm.solvers import fit_support_vectors, sigmoid
-from shoptrail.llm.subsequences import Blend, Landmarks, in_blocks
+from shoptrail.llm.subsequences import Blend, Landmarks, Subsequences, in_blocks, letter_runs
 
 THRESHOLD = 0.3
 SENTENCE_WORDS = 24
@@ -139,9 +139,10 @@ def _features(
     """The Nyström features of sentences: their kernels with the landmarks, whitened."""
     owners = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
     features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
-    for block, found in in_blocks([word for sentence in sentences for word in sentence]):
+    words = [word for sentence in sentences for word in sentence]
+    for block in in_blocks(words):
         rows, firsts = np.unique(owners[block], return_index=True)
-        kernels = np.add.reduceat(landmarks.kernel(found), firsts)
+        kernels = np.add.reduceat(landmarks.kernel(Subsequences.of(words[block])), firsts)
         features[rows] += kernels.astype(np.float32) @ whitening
     return features
 
@@ -166,8 +167,9 @@ class _Lessons:
         """Per word, by how much its most toxic run of letters clears ``SUSPECT_RATIO``, or 0."""
         toxic, clean = np.zeros((2, _EVIDENCE_SLOTS))
         runs = []
-        for block, found in in_blocks(self.vocabulary, max_gaps=0):
-            owners, slots = block.start + found.words, found.codes % _EVIDENCE_SLOTS
+        for block in in_blocks(self.vocabulary):
+            words, codes = letter_runs(self.vocabulary[block])
+            owners, slots = block.start + words, codes % _EVIDENCE_SLOTS
             np.add.at(toxic, slots, in_toxic[owners])
             np.add.at(clean, slots, in_clean[owners])
             runs.append((owners, slots))

@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from functools import cache
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
 from shoptrail.llm.solvers import fit_support_vectors
-from shoptrail.llm.subsequences import DECAY, LENGTH, MAX_GAPS, Landmarks, Subsequences
+from shoptrail.llm.subsequences import DECAY, LENGTH, Landmarks, Subsequences
 from shoptrail.llm.toxicity import THRESHOLD, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpus import cluttered, documents, plan_of, prose, sample, table
 from tests.support import assert_rows, data_dir
@@ -23,12 +25,13 @@ LABELLED = "text string, toxic int"
 WORDS = st.lists(st.text("abcé", min_size=3, max_size=9), min_size=1, max_size=6)
 
 
+@cache
 def subsequence_kernel(one, other):
     def features(word):
         weights = Counter()
         for places in combinations(range(len(word)), LENGTH):
-            if (gaps := places[-1] - places[0] + 1 - LENGTH) <= MAX_GAPS:
-                weights["".join(word[place] for place in places)] += DECAY**gaps
+            gaps = places[-1] - places[0] + 1 - LENGTH
+            weights["".join(word[place] for place in places)] += DECAY**gaps
         length = math.hypot(*weights.values())
         return Counter({letters: weight / length for letters, weight in weights.items()})
 
@@ -66,6 +69,29 @@ def test_the_kernel_counts_every_gapped_subsequence(chosen, words):
     assert (ours @ whitening) @ (theirs @ whitening).T == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    "insult, stretched, likeness",
+    # The misspellings are made up for the test.
+    [("scum", "scuuuum", 0.23), ("idiot", "ixdxixoxt", 0.08), ("stupid", "stuuuupid", 0.32)],
+)
+def test_an_insult_resembles_itself_with_many_letters_slipped_in(insult, stretched, likeness):
+    found = Landmarks([insult]).kernel(Subsequences.of([stretched]))
+    assert found.item() == pytest.approx(likeness, abs=0.005)
+
+
+@pytest.mark.parametrize("trie_cells", [0, 200, 1 << 26])
+def test_words_for_which_the_trie_has_no_room_have_the_same_kernel(trie_cells):
+    # The misspellings are made up for the test.
+    chosen = ["blockhead" * 4 + "edly", "dimwit", "blockhead"]
+    words = ["d" + "i" * 35 + "mwit", "bloooockheaded", "dimwit"]
+    with patch("shoptrail.llm.subsequences._TRIE_CELLS", trie_cells):
+        landmarks = Landmarks(chosen)
+    expected = np.array([[subsequence_kernel(word, mark) for mark in chosen] for word in words])
+    assert landmarks.kernel(Subsequences.of(words)) == pytest.approx(expected)
+    coefficients = np.array([1.0, -2.0, 3.0])
+    assert landmarks.blend(coefficients).kernel(words) == pytest.approx(expected @ coefficients)
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 0.0], [0.0, 5.0], [-9.0, 1.0], [4.0, 0.0], [4.0, 5.0]])
     weights, bias = fit_support_vectors(points, points[:, 0] > 0, penalty=1e4)
