@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.categories import category_levels
 from shoptrail.functions.prices import is_free
 from shoptrail.functions.text import reads_as_nan
-from shoptrail.operators.rows import incomplete_rows
+from shoptrail.operators.rows import Distinct, any_distinct, incomplete_rows
 from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, require_columns
 
 
@@ -30,10 +30,10 @@ def free_product_rows(events: DataFrame) -> DataFrame:
     return events.where(is_free()).distinct().select(*FREE_PRODUCTS.names)
 
 
-def ml_rows(core: DataFrame) -> DataFrame:
+def ml_rows(core: DataFrame, distinct: Distinct = any_distinct) -> DataFrame:
     """Each distinct core row, except those whose main category a model would read as NaN."""
     require_columns(core, CORE.names)
-    return core.where(~reads_as_nan(F.col("main_category"))).distinct()
+    return distinct(core.where(~reads_as_nan(F.col("main_category"))))
 
 
 # The tables that loads fill straight from events. The ML table follows the published core table.

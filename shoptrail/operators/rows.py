@@ -5,7 +5,7 @@ NaN, -0.0 equals 0.0 and text compares exactly. Every comparison is an aggregati
 copies together before the shuffle, however many of them there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow
@@ -18,6 +18,14 @@ from shoptrail.functions.faults import has_missing_value, missing_columns
 from shoptrail.functions.text import blank_to_null, quoted
 from shoptrail.schemas import conform
 
+# A way to get each row once. All ways give the same rows, but arrange them differently.
+Distinct = Callable[[DataFrame], DataFrame]
+
+
+def any_distinct(rows: DataFrame) -> DataFrame:
+    """Each row once, in no particular arrangement."""
+    return rows.distinct()
+
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few rows, or none, as part of the query plan, so that no Python worker has to start."""

@@ -17,6 +17,9 @@ from shoptrail.schemas import (
 )
 from shoptrail.sources.footers import file_variants
 
+# Random session ids make up much of an event, and Snappy cannot shorten those.
+EVENT_CODEC = "zstd"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder. Any file that does not fit the schema fails the read at once.

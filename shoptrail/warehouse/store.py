@@ -12,7 +12,8 @@ from shoptrail.datasets.transforms import FROM_EVENTS, ml_rows
 from shoptrail.files import Location
 from shoptrail.functions.text import quoted
 from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, SchemaMismatch, subset
-from shoptrail.session import concurrently
+from shoptrail.session import concurrently, scratch_scope
+from shoptrail.warehouse.clustering import distinct_in_place, sortable_scans
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.staging import HISTORY_PREFIX, Staging
@@ -139,12 +140,13 @@ class Warehouse:
         day by day, or with ``retire_old`` set aside whole, whatever its columns.
         """
         self.core.check()
-        rows = ml_rows(self.core.read())
-        if retire_old or not self.ml.exists():
-            self.replace_tables({"ml_data": rows})
-        else:
-            self.ml.complete_revision()
-            self.ml.replace_days(rows, self.ml.days())
+        with scratch_scope(self.spark), sortable_scans(self.spark):
+            rows = ml_rows(self.core.read(), distinct_in_place)
+            if retire_old or not self.ml.exists():
+                self.replace_tables({"ml_data": rows}, clustered=True)
+            else:
+                self.ml.complete_revision()
+                self.ml.replace_days(rows, self.ml.days(), clustered=True)
 
     def refresh_ml_data(self) -> None:
         """Do what ``rebuild_ml_data`` does, but only for days that are not known to be right.

@@ -19,6 +19,7 @@ from shoptrail.functions.times import day_of
 from shoptrail.operators.rows import literal_rows, unseen_rows
 from shoptrail.schemas import SchemaMismatch, conform, schema_of
 from shoptrail.sources.footers import file_variants
+from shoptrail.sources.parquet import EVENT_CODEC
 from shoptrail.warehouse.ledger import Ledger
 
 # None stands for the partition of rows without a time.
@@ -348,4 +349,4 @@ class Table:
         if not clustered:
             rows = rows.hint("rebalance", self.day_column)
         ordered = rows.sortWithinPartitions(self.day_column, self.partition_by)
-        return ordered.write.partitionBy(self.day_column)
+        return ordered.write.partitionBy(self.day_column).option("compression", EVENT_CODEC)

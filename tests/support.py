@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -26,6 +27,8 @@ TABLES = (
     "cache_objects",
 )
 
+BULK_BYTES = 400_000
+
 _COMPLETE_EVENT = {
     "event_type": "view",
     "product_id": 1,
@@ -67,10 +70,32 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def _task_total(spark: SparkSession, name: str) -> int:
+    metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return metrics.metricRegistry().counter(name).getCount()
+
+
 def rows_shuffled(spark: SparkSession) -> int:
     """How many rows the tasks of a local session have written to shuffles so far."""
-    metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return metrics.metricRegistry().counter("shuffleRecordsWritten").getCount()
+    return _task_total(spark, "shuffleRecordsWritten")
+
+
+@contextmanager
+def shuffling_under(spark: SparkSession, limit: float) -> Iterator[None]:
+    """Assert that a block writes fewer bytes than this to shuffles."""
+    before = _task_total(spark, "shuffleBytesWritten")
+    yield
+    written = _task_total(spark, "shuffleBytesWritten") - before
+    assert written < limit, f"{written} bytes were shuffled, not under {limit}"
+
+
+def bulky_events() -> list[tuple]:
+    """Events of 100 users on two days. Their made-up sessions are ``BULK_BYTES`` of noise."""
+    noise = Random(0).randbytes
+    return [
+        event(f"2024-01-1{n % 2} 08:00", user_id=n, user_session=noise(BULK_BYTES // 200).hex())
+        for n in range(100)
+    ]
 
 
 def duck(folder: str):

@@ -1,7 +1,9 @@
 """Whole loads: reruns, restarts, empty days and cleanup."""
 
+import math
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +23,17 @@ from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.staging import IncompleteDataset
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
-from tests.support import assert_rows, at, data_files, event, events, stopping_at
+from tests.support import (
+    BULK_BYTES,
+    assert_rows,
+    at,
+    bulky_events,
+    data_files,
+    event,
+    events,
+    shuffling_under,
+    stopping_at,
+)
 
 RUN_DATE = date(2024, 1, 16)
 EARLIER = [
@@ -268,3 +280,23 @@ def test_a_staged_backfill_resumes_without_the_source_and_then_starts_afresh(spa
     assert counts(warehouse) == [1, 1, 1, 0, 1]
     assert warehouse.staging.root.names() == left_by_the_stop
     assert len(warehouse.staging.expired_folders()) == len(left_by_the_stop) == 1
+
+
+def test_a_daily_load_rebuilds_the_ml_table_without_shuffling_the_history(spark, warehouse):
+    warehouse.core.replace(core_rows(events(spark, *bulky_events())))
+    with shuffling_under(spark, BULK_BYTES / 4):
+        run_daily_load(events(spark, *YESTERDAY), warehouse, RUN_DATE)
+    assert_rows(warehouse.ml.read(), core_rows(events(spark, *bulky_events(), *YESTERDAY)))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["many repeats", "few repeats"])
+def test_the_ml_table_loses_copies_but_no_rows_that_hash_alike(spark, warehouse, broadcast_keys):
+    alike = [event(brand="x", price=None, user_id=None, user_session=None)]
+    alike += [event(brand=None, price=None, user_id=None, user_session="x")]
+    copies = [event(None), event(price=math.nan), event(price=0.0)]
+    warehouse.core.replace(core_rows(events(spark, *alike, *copies, event(price=-0.0, user_id=2))))
+    warehouse.core.append(core_rows(events(spark, *copies, event(price=-0.0))))
+    with patch("shoptrail.warehouse.clustering.MAX_BROADCAST_KEYS", broadcast_keys):
+        warehouse.rebuild_ml_data()
+    expected = core_rows(events(spark, *alike, *copies, event(price=0.0, user_id=2)))
+    assert sorted(map(repr, warehouse.ml.read().collect())) == sorted(map(repr, expected.collect()))
