@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import DAY, midnight
-from shoptrail.operators.rows import blanks_to_null
+from shoptrail.operators.rows import Distinct, any_distinct, blanks_to_null
 from shoptrail.schemas import EVENTS, conform
 
 
@@ -40,9 +40,9 @@ def timed_rows(source: DataFrame) -> DataFrame:
     return blanks_to_null(source.where("event_time IS NOT NULL"))
 
 
-def distinct_events(source: DataFrame) -> DataFrame:
+def distinct_events(source: DataFrame, distinct: Distinct = any_distinct) -> DataFrame:
     """The events behind source rows: those with a time, blank strings as null, each once."""
-    return timed_rows(source).distinct()
+    return distinct(timed_rows(source))
 
 
 def extract_history(source: DataFrame, run_date: date, schema: StructType = EVENTS) -> DataFrame:

@@ -50,7 +50,8 @@ def run_staged_backfill(
     """Backfill through staging, so that a run with the same date takes up a stopped one's work.
 
     The history is extracted some weeks at a time. The four derived datasets are staged, and then
-    published together. Staging is cleared only when the ML table has been rebuilt as well.
+    published together. Staging is cleared only when the ML table has been rebuilt as well. The
+    extract clusters the events by day, and they stay so through all later steps.
     """
     area = staging.workspace(f"backfill-{run_date}")
     extract = WeeklyExtract(source, (area.root / (HISTORY_PREFIX + EXTRACT)).path, run_date)
@@ -61,6 +62,6 @@ def run_staged_backfill(
     datasets = {HISTORY_PREFIX + name: derive(events) for name, derive in FROM_EVENTS.items()}
     unstaged = [(name, rows) for name, rows in datasets.items() if not area.holds(name)]
     concurrently(warehouse.spark, [partial(area.replace, *dataset) for dataset in unstaged])
-    warehouse.publish_staged_history(area, progress)
+    warehouse.publish_staged_history(area, progress, clustered=True)
     warehouse.rebuild_ml_data(retire_old=True)
     area.clear()

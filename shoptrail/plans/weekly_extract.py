@@ -10,7 +10,10 @@ from shoptrail.datasets.extract import distinct_events
 from shoptrail.files import Location
 from shoptrail.functions.times import DAY, days_between, week_of
 from shoptrail.schemas import EVENTS, schema_of
+from shoptrail.session import materialize, scratch_scope
 from shoptrail.sources.events import Source, by_day
+from shoptrail.sources.jdbc import EventDatabase
+from shoptrail.warehouse.clustering import distinct_by_time
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.store import Progress, log_step
 from shoptrail.warehouse.table import Table
@@ -53,8 +56,13 @@ class WeeklyExtract:
     def write(self, weeks: list[tuple[date, int]]) -> None:
         """Stage the distinct events of some weeks, in place of anything left in their folders."""
         days = [day for monday, _ in weeks for day in days_between(monday, monday + 6 * DAY)]
-        events = distinct_events(self._source.read_on(days))
-        self.staged.replace_days(events.withColumn("week_start", week_of()))
+        with scratch_scope(self._source.spark):
+            rows = self._source.read_on(days)
+            if isinstance(self._source, EventDatabase):
+                # Counting and sampling the rows would fetch them again.
+                rows = materialize(rows)
+            events = distinct_events(rows, distinct_by_time)
+            self.staged.replace_days(events.withColumn("week_start", week_of()), clustered=True)
 
     def finish(self, weeks: list[tuple[date, int]]) -> None:
         """Stage some weeks and then record them, so that no later attempt touches them."""

@@ -34,9 +34,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return conform(rows, schema or rows.schema)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace a Parquet folder's content by the rows, and return what it then holds."""
-    rows.write.parquet(path, "overwrite")
+    rows.write.parquet(path, "overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

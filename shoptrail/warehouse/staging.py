@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shoptrail.files import Location, OwnFolder
 from shoptrail.schemas import EVENTS
-from shoptrail.sources.parquet import read_parquet, write_parquet
+from shoptrail.sources.parquet import EVENT_CODEC, read_parquet, write_parquet
 from shoptrail.warehouse.table import Day, Table
 
 HISTORY_PREFIX = "h_"
@@ -38,7 +38,7 @@ class Staging:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset and return its stored content."""
-        stored = write_parquet(rows, (self.root / name).path)
+        stored = write_parquet(rows, (self.root / name).path, EVENT_CODEC)
         _mark(self.root / name, _COMPLETE)
         return stored
 

@@ -95,17 +95,19 @@ class Warehouse:
             progress(f"built {name}")
 
         fitted = {name: self.tables[name].fitted(rows) for name, rows in contents.items()}
-        concurrently(self.spark, [partial(build, *table) for table in fitted.items()])
+        with sortable_scans(self.spark):
+            concurrently(self.spark, [partial(build, *table) for table in fitted.items()])
         for name in contents:
             self.tables[name].switch_to_successor()
 
     def publish_staged_history(
-        self, staging: Staging | None = None, progress: Progress = log_step
+        self, staging: Staging | None = None, progress: Progress = log_step, clustered: bool = False
     ) -> list[str]:
         """Replace each table by its staged ``h_`` version; return the names of those without one.
 
         Tables without a staged version stay as they are, and so does the staged data. A version
-        that is only half staged fails the call before any table changes.
+        that is only half staged fails the call before any table changes. Versions whose files are
+        ``clustered`` by day are not shuffled.
         """
         staging = staging or self.staging
         staged = {name: staging.read(HISTORY_PREFIX + name) for name in FROM_EVENTS}
@@ -113,7 +115,7 @@ class Warehouse:
         for name in skipped:
             log.warning("%s is not staged; the published table stays", HISTORY_PREFIX + name)
             del staged[name]
-        self.replace_tables(staged, progress=progress)
+        self.replace_tables(staged, clustered, progress)
         return skipped
 
     def merge_batch(self, name: str, batch: DataFrame | None) -> None:

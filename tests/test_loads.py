@@ -300,3 +300,11 @@ def test_the_ml_table_loses_copies_but_no_rows_that_hash_alike(spark, warehouse,
         warehouse.rebuild_ml_data()
     expected = core_rows(events(spark, *alike, *copies, event(price=0.0, user_id=2)))
     assert sorted(map(repr, warehouse.ml.read().collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_staged_backfill_shuffles_its_events_once(spark, warehouse):
+    source = events(spark, *bulky_events(), *bulky_events()[:3])
+    with shuffling_under(spark, 1.5 * BULK_BYTES):
+        run_staged_backfill(source, warehouse.staging, warehouse, RUN_DATE)
+    assert counts(warehouse) == [100, 100, 0, 0, 100]
+    assert_rows(warehouse.core.read(), core_rows(events(spark, *bulky_events())))
