@@ -45,9 +45,14 @@ def distinct_events(source: DataFrame, distinct: Distinct = any_distinct) -> Dat
     return distinct(timed_rows(source))
 
 
-def extract_history(source: DataFrame, run_date: date, schema: StructType = EVENTS) -> DataFrame:
+def extract_history(
+    source: DataFrame,
+    run_date: date,
+    schema: StructType = EVENTS,
+    distinct: Distinct = any_distinct,
+) -> DataFrame:
     """The distinct events of a backfill, from a source with the declared event columns."""
-    return distinct_events(up_to_cutoff(conform(source, schema), run_date))
+    return distinct_events(up_to_cutoff(conform(source, schema), run_date), distinct)
 
 
 def extract_day(source: DataFrame, run_date: date, schema: StructType = EVENTS) -> DataFrame:

@@ -13,11 +13,11 @@ from shoptrail.datasets.extract import extract_history
 from shoptrail.datasets.transforms import FROM_EVENTS
 from shoptrail.plans.weekly_extract import WEEKS_PER_STEP, WeeklyExtract
 from shoptrail.schemas import event_schema
-from shoptrail.session import concurrently, materialize, temporary_folder
+from shoptrail.session import concurrently, temporary_folder
 from shoptrail.sources.events import Source
+from shoptrail.warehouse.clustering import distinct_by_time
 from shoptrail.warehouse.staging import EXTRACT, HISTORY_PREFIX, Staging
 from shoptrail.warehouse.store import Progress, Warehouse, log_step
-from shoptrail.warehouse.table import cluster_by_day
 
 
 def run_backfill(
@@ -25,15 +25,15 @@ def run_backfill(
 ) -> None:
     """Backfill in one pass, which is the fastest way but starts from zero after a stop.
 
-    The source is read once, and to its end, before any table is touched. The extract is staged
-    clustered by day, so the tables are written from it without another shuffle. Further source
-    columns are refused unless ``extra_columns`` lets them through to the error table.
+    The source is counted, sampled and then read to its end before any table is touched. One shuffle
+    drops its repeats and clusters it by day, so the tables are written without another. Further
+    source columns are refused unless ``extra_columns`` lets them through to the error table.
     """
     schema = event_schema(source, extra_columns)
-    extract = cluster_by_day(extract_history(source, run_date, schema))
+    extract = extract_history(source, run_date, schema, distinct_by_time)
     warehouse.widen(schema)
     with temporary_folder(warehouse.spark, "extract") as staged:
-        events = materialize(extract, staged)
+        events = Staging(warehouse.spark, staged).replace(EXTRACT, extract)
         contents = {name: derive(events) for name, derive in FROM_EVENTS.items()}
         warehouse.replace_tables(contents, clustered=True)
     warehouse.rebuild_ml_data(retire_old=True)

@@ -308,3 +308,15 @@ def test_a_staged_backfill_shuffles_its_events_once(spark, warehouse):
         run_staged_backfill(source, warehouse.staging, warehouse, RUN_DATE)
     assert counts(warehouse) == [100, 100, 0, 0, 100]
     assert_rows(warehouse.core.read(), core_rows(events(spark, *bulky_events())))
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000], ids=["many tasks", "few tasks"])
+def test_a_backfill_shuffles_its_events_once(spark, warehouse, rows_per_task):
+    source = events(spark, *bulky_events(), *bulky_events()[:3])
+    with (
+        patch("shoptrail.warehouse.clustering.ROWS_PER_TASK", rows_per_task),
+        shuffling_under(spark, 1.5 * BULK_BYTES),
+    ):
+        run_backfill(source, warehouse, RUN_DATE)
+    assert counts(warehouse) == [100, 100, 0, 0, 100]
+    assert_rows(warehouse.core.read(), core_rows(events(spark, *bulky_events())))
