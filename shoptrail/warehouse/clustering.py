@@ -26,6 +26,11 @@ def sortable_scans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def can_broadcast(keys: DataFrame) -> bool:
+    """Whether a stored list of 64-bit keys is short enough for every executor to hold."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def distinct_by_time(events: DataFrame) -> DataFrame:
     """Each row once, clustered by day. Equal rows share their time, so one shuffle does both.
 
@@ -46,7 +51,7 @@ def distinct_in_place(events: DataFrame) -> DataFrame:
     digest = F.xxhash64(*map(quoted, events.columns))
     counts = events.groupBy(digest.alias("_digest")).count()
     repeated = materialize(counts.where("count > 1").select("_digest"))
-    if repeated.count() > MAX_BROADCAST_KEYS:
+    if not can_broadcast(repeated):
         return distinct_by_time(events)
     single, shared = (
         events.join(F.broadcast(repeated), digest == F.col("_digest"), how)

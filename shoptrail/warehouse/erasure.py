@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import midnight
 from shoptrail.session import concurrently
+from shoptrail.warehouse.clustering import can_broadcast, sortable_scans
 from shoptrail.warehouse.store import SCHEMAS, Warehouse
 from shoptrail.warehouse.table import Table
 
@@ -29,12 +30,15 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> None:
     what a stopped one left. Folders in ``Warehouse.leftovers`` and the quarantine are not touched.
     """
     warehouse.erased_users.merge(users.select("user_id").dropna())
+    erased = warehouse.erased_users.read()
+    erased = F.broadcast(erased) if can_broadcast(erased) else erased
 
     def erase(table: Table) -> None:
         table.complete_revision()
-        theirs = table.read().join(warehouse.erased_users.read(), "user_id", "left_semi")
+        theirs = table.read().join(erased, "user_id", "left_semi")
         if days := table.days_in(theirs):
-            table.revise(f"erasure-{uuid.uuid4().hex}", warehouse.admitted, days)
+            table.revise(f"erasure-{uuid.uuid4().hex}", warehouse.admitted, days, clustered=True)
 
     tables = [warehouse.tables[name] for name in TABLES_WITH_USERS]
-    concurrently(warehouse.spark, [partial(erase, table) for table in tables])
+    with sortable_scans(warehouse.spark):
+        concurrently(warehouse.spark, [partial(erase, table) for table in tables])

@@ -13,11 +13,11 @@ from shoptrail.files import Location
 from shoptrail.functions.text import quoted
 from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, SchemaMismatch, subset
 from shoptrail.session import concurrently, scratch_scope
-from shoptrail.warehouse.clustering import distinct_in_place, sortable_scans
+from shoptrail.warehouse.clustering import can_broadcast, distinct_in_place, sortable_scans
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.staging import HISTORY_PREFIX, Staging
-from shoptrail.warehouse.table import LOAD_COLUMN, RETIRED, Day, Table
+from shoptrail.warehouse.table import LOAD_COLUMN, RETIRED, Day, Table, cluster_by_day
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +76,16 @@ class Warehouse:
             self.tables["error_values"] = self._open("error_values")
 
     def admitted(self, rows: DataFrame) -> DataFrame:
-        """A table's rows without those that name an erased user. Every write passes here."""
+        """A table's rows without those that name an erased user. Every write passes here.
+
+        Rows that are clustered by day stay so. Only a list too long to broadcast shuffles them.
+        """
         if "user_id" not in rows.columns or not self.erased_users.exists():
             return rows
-        return rows.join(self.erased_users.read(), "user_id", "left_anti")
+        erased = self.erased_users.read()
+        if can_broadcast(erased):
+            return rows.join(F.broadcast(erased), "user_id", "left_anti")
+        return cluster_by_day(rows.join(erased, "user_id", "left_anti"))
 
     def replace_tables(
         self, contents: dict[str, DataFrame], clustered: bool = False, progress: Progress = log_step

@@ -1,10 +1,12 @@
 """Compaction and erasure: what they change, what they leave, and what a stop does to them."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from shoptrail.cli import main
+from shoptrail.datasets.transforms import core_rows
 from shoptrail.files import Location
 from shoptrail.plans.backfill import run_backfill, run_staged_backfill
 from shoptrail.plans.corrections import reload_days, restate_days
@@ -14,7 +16,17 @@ from shoptrail.warehouse.compaction import compact_closed_days
 from shoptrail.warehouse.erasure import TABLES_WITH_USERS, erase_users
 from shoptrail.warehouse.store import Warehouse
 from shoptrail.warehouse.table import Table
-from tests.support import assert_rows, data_files, event, events, stopping_at
+from tests.support import (
+    BULK_BYTES,
+    as_if_huge,
+    assert_rows,
+    bulky_events,
+    data_files,
+    event,
+    events,
+    shuffling_under,
+    stopping_at,
+)
 
 RUN_DATE = date(2024, 1, 16)
 BATCH = [event("2024-01-14"), event(), event(user_id=2), event("2024-01-16"), event(None)]
@@ -83,3 +95,20 @@ def test_erased_users_stay_erased(spark, warehouse, tmp_path):
     assert_erased()
     run_staged_backfill(source, reopened.staging, reopened, RUN_DATE)
     assert_erased()
+
+
+def test_erasing_shuffles_no_events(spark, warehouse):
+    rows = core_rows(events(spark, *bulky_events()))
+    warehouse.core.replace(rows)
+    with as_if_huge(spark), shuffling_under(spark, BULK_BYTES / 4):
+        erase_users(warehouse, rows.where("user_id < 10"))
+    assert_rows(warehouse.core.read(), rows.where("user_id >= 10"))
+
+
+def test_a_list_too_long_to_broadcast_is_erased_too(spark, warehouse):
+    rows = core_rows(events(spark, *bulky_events(), event(user_id=None)))
+    warehouse.core.replace(rows)
+    with as_if_huge(spark), patch("shoptrail.warehouse.clustering.MAX_BROADCAST_KEYS", 5):
+        erase_users(warehouse, rows.where("user_id < 10"))
+    assert_rows(warehouse.core.read(), rows.where("user_id >= 10 OR user_id IS NULL"))
+    assert file_counts(warehouse.core) == [1, 1, 1]
