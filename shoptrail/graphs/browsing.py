@@ -35,8 +35,10 @@ def pagerank(source: DataFrame, damping: float = 0.85) -> DataFrame:
     they are left out of the iteration and restored by normalising at the end.
     """
     views = _view_rows(source)
+    # A repeated view only adds a move from a product to itself, so repeats can stay.
+    stops = views.where(has("event_time")).select(*SESSION, *_PATH_ORDER)
     moves = materialize(
-        _with_next_product(_stops(views), views).groupBy("product_id", "next_product").count()
+        _with_next_product(stops, views).groupBy("product_id", "next_product").count()
     )
     links = moves.where("product_id <> next_product").toDF("source", "target", "moves")
     departures = links.groupBy("source").agg(F.sum("moves").alias("departures"))

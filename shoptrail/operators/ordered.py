@@ -111,7 +111,7 @@ def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], sort: list[Column], band: Column, sources: dict[str, str]
 ) -> DataFrame:
     inside_band = Window.partitionBy(*keys, "_band").orderBy(*sort)
-    across_bands = Window.partitionBy(*keys).orderBy(*sort)
+    across_bands = Window.partitionBy(*keys).orderBy(*sort, F.desc("_opens"))
     linked = rows.withColumn("_band", band).withColumns(
         {
             "_opens": F.lag("_band").over(inside_band).isNull(),
@@ -131,14 +131,14 @@ def _with_neighbour(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column, **sources: str
 ) -> DataFrame:
-    """Add columns of the key's previous row, as ``new_name="column"``. The order has no ties."""
+    """Add columns of the key's previous row, as ``new_name="column"``. Only copies may tie."""
     return _with_neighbour(rows, keys, [F.asc(column) for column in order], band, sources)
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column, **sources: str
 ) -> DataFrame:
-    """Add columns of the key's next row, as ``new_name="column"``. The order has no ties."""
+    """Add columns of the key's next row, as ``new_name="column"``. Only copies may tie."""
     return _with_neighbour(rows, keys, [F.desc(column) for column in order], band, sources)
 
 

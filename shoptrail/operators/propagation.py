@@ -6,16 +6,17 @@ successive estimates and jumps to the mix of them that would change least, which
 extrapolation (Sidi, 1991). Only a small matrix of inner products leaves the executors.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HOT_KEY_ROWS, fits_broadcast, salted_join
+from shoptrail.operators.skew import HOT_KEY_ROWS, fewest_tasks, salted_join
 from shoptrail.session import Passes, materialize, scratch_scope
 
 STEPS_PER_CYCLE = 16
-# So many steps run as one query before their result is stored.
-STEPS_PER_PASS = 8
+EDGES_PER_TASK = 3_000_000
 # A cycle that starts within this factor of the tolerance takes half the steps.
 NEARLY_SETTLED = 100
 MAX_CYCLES = 500
@@ -45,14 +46,15 @@ def settle(
         salted = salted_join(edges, hubs, ["source"], "left").selectExpr(
             "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
         )
-        # A loop brings each node its base and its earlier estimates, so a step reads them once.
+        # A loop brings each node its base and its salts, so a step reads the values only once.
         loops = bases.selectExpr("node AS source", "0 AS salt", "node AS target", "value AS base")
         routes = materialize(salted.unionByName(loops, allowMissingColumns=True))
-        if not fits_broadcast(routes):
-            # The edges then stay where they are, and each step shuffles only the values.
-            routes = routes.repartition("source", "salt").sortWithinPartitions("source", "salt")
-            routes.persist()
+        # The edges stay where they are, and a step shuffles one sum per target and task.
+        routes = routes.repartition(fewest_tasks(routes, EDGES_PER_TASK), "source", "salt")
+        routes = routes.sortWithinPartitions("source", "salt").persist()
         try:
+            # Spark relies on the arrangement of cached rows only once they are cached.
+            routes.count()
             return keep(_iterate(bases, routes, tolerance))
         finally:
             routes.unpersist()
@@ -60,14 +62,12 @@ def settle(
 
 def _iterate(bases: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
     values, steps, passes = bases, STEPS_PER_CYCLE, Passes(bases.sparkSession)
-    routes = F.broadcast(routes) if fits_broadcast(routes) else routes
     for _ in range(MAX_CYCLES):
-        estimates = values.selectExpr("node", "salts", "value AS x0")
-        for step in range(steps):
-            estimates = _step(estimates, routes, step)
-            if (steps - step - 1) % STEPS_PER_PASS == 0:
-                estimates = passes.advance(estimates)
-        values = _extrapolate(estimates, steps)
+        with scratch_scope(bases.sparkSession):
+            estimates = [values.select("node", "salts", "value")]
+            for _ in range(steps):
+                estimates.append(materialize(_step(estimates[-1], routes)))
+            values = passes.advance(_extrapolate(materialize(_side_by_side(estimates)), steps))
         (error,) = values.selectExpr("coalesce(max(error / (1 + abs(value))), 0)").first()
         if error <= tolerance:
             return values.select("node", "value")
@@ -75,18 +75,27 @@ def _iterate(bases: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame
     raise NotConverged(f"the values still move after {MAX_CYCLES} cycles")
 
 
-def _step(estimates: DataFrame, routes: DataFrame, latest: int) -> DataFrame:
-    """Add the next to each node's successive estimates ``x0``, ``x1`` and so on."""
-    carried = [f"max(if(base IS NULL, NULL, {name})) AS {name}" for name in estimates.columns[1:]]
-    following = f"sum(coalesce(base, weight * x{latest})) AS x{latest + 1}"
+def _step(values: DataFrame, routes: DataFrame) -> DataFrame:
+    """The next estimate of each node's ``value``."""
+    salts = "max(if(base IS NULL, NULL, salts)) AS salts"
+    following = "sum(coalesce(base, weight * value)) AS value"
     return (
-        estimates.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "*")
+        values.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "*")
         .join(routes, ["source", "salt"])
         .groupBy(F.col("target").alias("node"))
-        .agg(*map(F.expr, [*carried, following]))
+        .agg(F.expr(salts), F.expr(following))
     )
 
 
+def _side_by_side(estimates: list[DataFrame]) -> DataFrame:
+    """One row per node with its successive estimates ``x0``, ``x1`` and so on."""
+    numbered = [values.withColumn("step", F.lit(step)) for step, values in enumerate(estimates)]
+    columns = [f"max(if(step = {step}, value, NULL)) AS x{step}" for step in range(len(estimates))]
+    # Merging before the shuffle would only widen the rows, as a task sees each node once.
+    by_node = reduce(DataFrame.union, numbered).repartition("node").groupBy("node")
+    return by_node.agg(F.max("salts").alias("salts"), *map(F.expr, columns))
+
+
 def _extrapolate(estimates: DataFrame, steps: int) -> DataFrame:
     """The best mix of the estimates as ``value``, with an estimate of its ``error``.
 

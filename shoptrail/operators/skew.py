@@ -41,6 +41,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fewest_tasks(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks it takes to hold the rows and to use all cores. Counts the rows at once.
+
+    An aggregation shuffles a row per key and task, so it pays to have few and full tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // rows_per_task + 1)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

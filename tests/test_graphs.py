@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from shoptrail.definitions import with_shared_views
+from shoptrail.graphs.browsing import pagerank
 from shoptrail.graphs.queries import path_purchase_chance, product_pagerank
-from tests.support import duck
+from tests.support import as_if_huge, duck, event, events
 
 SESSIONS = """
 SELECT list((event_time, product_id) ORDER BY event_time, product_id)
@@ -53,3 +54,10 @@ def test_purchase_chances_equal_the_absorption_probabilities(spark, folder):
     assert [row[:2] for row in found] == list(zip(products, totals.tolist()))
     expected = np.linalg.solve(np.diag(totals) - weights[:, :-2], weights[:, -2])
     assert [row.buy_chance for row in found] == pytest.approx(expected, abs=1e-9)
+
+
+def test_repeated_views_in_a_hot_session_change_no_edge(spark):
+    views = [event(f"2024-01-15 0{hour}:00", product_id=hour) for hour in range(4)]
+    with as_if_huge(spark):
+        ranks = pagerank(events(spark, *views * 5, event(None, product_id=9))).collect()
+    assert sorted(row[:2] for row in ranks) == [(0, 0), (1, 1), (2, 1), (3, 1)]

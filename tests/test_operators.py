@@ -26,7 +26,7 @@ from shoptrail.operators.propagation import settle
 from shoptrail.operators.rows import literal_rows
 from shoptrail.operators.skew import salted_join
 from shoptrail.session import overriding
-from tests.support import as_if_huge, assert_rows
+from tests.support import as_if_huge, assert_rows, rows_shuffled
 
 
 @pytest.fixture
@@ -125,6 +125,20 @@ def test_propagation_solves_the_linear_system(table, edges):
     assert found == pytest.approx(np.linalg.solve(system, bases), rel=1e-8, abs=1e-10)
 
 
+def test_propagation_shuffles_no_more_when_the_session_has_more_partitions(spark):
+    nodes = spark.range(400).selectExpr("id AS node", "1D AS base")
+    targets = nodes.where("node < 50").selectExpr("node AS target", "0.01D AS weight")
+    edges = nodes.where("node >= 50").selectExpr("node AS source").crossJoin(targets)
+
+    def shuffled(partitions):
+        before = rows_shuffled(spark)
+        with as_if_huge(spark), overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert_rows(settle(nodes, edges), [(n, 4.5 if n < 50 else 1.0) for n in range(400)])
+        return rows_shuffled(spark) - before
+
+    assert shuffled("48") < 1.1 * shuffled("4")
+
+
 def random_groups():
     """Small groups, and large ones that overlap in items which no small group holds."""
     chance = random.Random(4)
