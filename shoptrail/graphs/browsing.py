@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.datasets.extract import distinct_events
+from shoptrail.datasets.extract import timed_rows
 from shoptrail.functions.actions import PURCHASE, SESSION, VIEW, has, in_session, is_type
+from shoptrail.functions.text import quoted
 from shoptrail.operators.ordered import time_band, with_next
 from shoptrail.operators.propagation import settle
 from shoptrail.operators.skew import for_hot_keys, salted_join
@@ -17,15 +18,11 @@ def _view_rows(source: DataFrame) -> DataFrame:
     return source.where(is_type(VIEW) & in_session() & has("product_id"))
 
 
-def _stops(view_rows: DataFrame) -> DataFrame:
-    """One row per session, time and product, with its number of distinct view events."""
-    views = distinct_events(view_rows).groupBy(*SESSION, *_PATH_ORDER)
-    return views.agg(F.count("*").alias("views"))
-
-
-def _with_next_product(stops: DataFrame, view_rows: DataFrame) -> DataFrame:
-    band = for_hot_keys(time_band(), view_rows, SESSION)
-    return with_next(stops, SESSION, _PATH_ORDER, band, next_product="product_id")
+def _with_next_product(
+    stops: DataFrame, view_rows: DataFrame, *tie_breaks: str, **sources: str
+) -> DataFrame:
+    band, order = for_hot_keys(time_band(), view_rows, SESSION), [*_PATH_ORDER, *tie_breaks]
+    return with_next(stops, SESSION, order, band, next_product="product_id", **sources)
 
 
 def pagerank(source: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -66,14 +63,18 @@ def purchase_chances(source: DataFrame) -> DataFrame:
         .groupBy(*SESSION)
         .agg(F.min("event_time").alias("bought_at"))
     )
-    paths = salted_join(_stops(views), first_purchases, SESSION, "left", count_in=views).where(
+    # Sorting by all columns puts the copies of a view side by side, where only the last counts.
+    details = [quoted(name) for name in views.drop(*SESSION, *_PATH_ORDER, "event_type").columns]
+    stops = timed_rows(views).select(*SESSION, *_PATH_ORDER, F.struct(*details).alias("details"))
+    copied = "product_id <=> next_product AND event_time <=> next_time AND details <=> next_details"
+    paths = salted_join(stops, first_purchases, SESSION, "left", count_in=views).where(
         "bought_at IS NULL OR event_time <= bought_at"
     )
     moves = materialize(
-        _with_next_product(paths, views)
+        _with_next_product(paths, views, "details", next_time="event_time", next_details="details")
         .groupBy(F.col("product_id").alias("source"), F.col("next_product").alias("target"))
         .agg(
-            F.sum("views").alias("views"),
+            F.count_if(~F.expr(copied)).alias("views"),
             F.count("*").alias("moves"),
             F.count_if(F.expr("next_product IS NULL AND bought_at IS NOT NULL")).alias("buys"),
         )

@@ -1,14 +1,24 @@
 """The browsing models agree with dense linear algebra on paths that are built in plain Python."""
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from shoptrail.definitions import with_shared_views
-from shoptrail.graphs.browsing import pagerank
+from shoptrail.graphs.browsing import pagerank, purchase_chances
 from shoptrail.graphs.queries import path_purchase_chance, product_pagerank
-from tests.support import as_if_huge, duck, event, events
+from tests.support import (
+    BULK_BYTES,
+    as_if_huge,
+    assert_rows,
+    bulky_events,
+    duck,
+    event,
+    events,
+    shuffling_under,
+)
 
 SESSIONS = """
 SELECT list((event_time, product_id) ORDER BY event_time, product_id)
@@ -61,3 +71,12 @@ def test_repeated_views_in_a_hot_session_change_no_edge(spark):
     with as_if_huge(spark):
         ranks = pagerank(events(spark, *views * 5, event(None, product_id=9))).collect()
     assert sorted(row[:2] for row in ranks) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
+def test_purchase_chances_shuffle_the_views_once_and_count_each_event_once(spark):
+    copies = [{"price": 0.0}, {"price": -0.0}, {"brand": " "}, {"brand": None}]
+    copies += [{"price": math.nan}] * 2
+    views = [event(product_id=2, **changes) for changes in copies]
+    source = events(spark, *bulky_events(), *views, event(event_type="purchase"))
+    with as_if_huge(spark), shuffling_under(spark, 1.5 * BULK_BYTES):
+        assert_rows(purchase_chances(source), [(1, 100, 0.0), (2, 3, 1.0)])
