@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from shoptrail.datasets.extract import distinct_events
 from shoptrail.functions.actions import SESSION, has, in_session
 from shoptrail.models.categories import known_categories
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import fewest_tasks, for_hot_keys, salted_join
 from shoptrail.session import materialize
+from shoptrail.warehouse.clustering import distinct_by_time
 
 DIMENSIONS = 32
 MIN_SESSIONS = 20
 PASSES = 2
+MEMBERS_PER_TASK = 2_000_000
 
 # Of a product's own part in a session's mean, this much is taken out again. The rest keeps a
 # product that is always alone from ending at the origin.
@@ -35,47 +37,60 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("length", length).select("product_id", *scaled)
 
 
-def _towards_neighbours(vectors: DataFrame, members: DataFrame, placed: DataFrame) -> DataFrame:
-    """One pass. ``placed`` has a row per member of a session, with that product's vector."""
+def _session_sums(placed: DataFrame) -> DataFrame:
+    """``placed`` has a row per member of a session, with that product's vector."""
     # Averages would double the aggregation's state and run several times slower.
-    sessions = placed.groupBy("session").agg(
+    return placed.groupBy("session").agg(
         (1 / F.count("*")).alias("share"), *_per_axis("sum({x}) AS {x}")
     )
+
+
+def _towards_neighbours(vectors: DataFrame, summed: DataFrame) -> DataFrame:
+    """One pass. ``summed`` has a row per member of a session, with that session's sums."""
     own_part = (F.sum("share") * OWN_PART_REMOVED).alias("own_part")
-    pulls = (
-        salted_join(members, sessions, ["session"])
-        .groupBy("product_id")
-        .agg(own_part, *_per_axis("sum({x} * share) AS pull_{x}"))
-    )
+    pulls = summed.groupBy("product_id").agg(own_part, *_per_axis("sum({x} * share) AS pull_{x}"))
     moved = _per_axis("pull_{x} - own_part * {x} AS {x}")
     return materialize(_unit_length(pulls.join(vectors, "product_id").select("product_id", *moved)))
 
 
+def _learn_vectors(products: DataFrame, members: DataFrame) -> DataFrame:
+    """Run all passes. A session is summed in the task that holds its members, and stays there.
+
+    Only hot sessions are spread over many tasks. They are few, so their sums are broadcast.
+    """
+    is_hot = for_hot_keys(F.lit(True), members, ["session"]).isNotNull()
+    tasks = fewest_tasks(members, MEMBERS_PER_TASK)
+    hot, ordinary = members.where(is_hot), members.where(~is_hot).repartition(tasks, "session")
+    start = _per_axis("xxhash64('{x}', product_id) / pow(2, 63) AS {x}")
+    vectors = products.select("product_id", *start)
+    placed, placed_hot = (rows.select("session", *start) for rows in (ordinary, hot))
+    for done in range(PASSES):
+        if done:
+            placed = salted_join(ordinary, vectors, ["product_id"], count_in=members)
+            placed = placed.repartition(tasks, "session")
+            placed_hot = salted_join(hot, vectors, ["product_id"])
+        summed = ordinary.join(_session_sums(placed).hint("merge"), "session")
+        summed_hot = hot.join(F.broadcast(_session_sums(placed_hot)), "session")
+        vectors = _towards_neighbours(vectors, summed.union(summed_hot))
+    return vectors
+
+
 def embed_products(source: DataFrame, min_sessions: int = MIN_SESSIONS) -> DataFrame:
     """A unit ``embedding`` for each product seen in enough sessions.
 
     Only co-occurrence shapes the vectors. ``known_category`` is there to evaluate them.
     """
     rows = source.where(has("event_time", "product_id"))
-    visits = materialize(rows.where(in_session()).select(*SESSION, "product_id").distinct())
+    visits = rows.where(in_session()).select(*SESSION, "product_id").distinct()
+    visits = materialize(visits.select(F.xxhash64(*SESSION).alias("session"), "product_id"))
     products = materialize(
         visits.groupBy("product_id")
         .agg(F.count("*").alias("session_count"))
         .where(F.col("session_count") >= min_sessions)
     )
-    members = materialize(
-        salted_join(visits, products, ["product_id"], "left_semi").select(
-            F.xxhash64(*SESSION).alias("session"), "product_id"
-        )
-    )
-    start = _per_axis("xxhash64('{x}', product_id) / pow(2, 63) AS {x}")
-    vectors, placed = products.select("product_id", *start), members.select("session", *start)
-    vectors = _towards_neighbours(vectors, members, placed)
-    for _ in range(PASSES - 1):
-        placed = salted_join(members, vectors, ["product_id"])
-        vectors = _towards_neighbours(vectors, members, placed)
+    members = materialize(salted_join(visits, products, ["product_id"], "left_semi"))
     return (
-        products.join(vectors, "product_id")
-        .join(known_categories(distinct_events(rows)), "product_id")
+        products.join(_learn_vectors(products, members), "product_id")
+        .join(known_categories(distinct_events(rows, distinct_by_time)), "product_id")
         .select("product_id", "session_count", "known_category", F.array(*_AXES).alias("embedding"))
     )

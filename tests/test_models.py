@@ -17,11 +17,22 @@ from shoptrail.models.anomalies import score_sessions
 from shoptrail.models.carts import predict_cart_purchases
 from shoptrail.models.categories import impute_categories
 from shoptrail.models.churn import predict_churn
+from shoptrail.models.embeddings import DIMENSIONS, embed_products
 from shoptrail.models.forecast import forecast_revenue
 from shoptrail.models.recommendations import TASTE_SHARE, TASTE_SMOOTHING
 from shoptrail.models.segments import MEASURES, segment_users
+from shoptrail.session import overriding
 from shoptrail.sources.parquet import read_history
-from tests.support import assert_rows, at, data_dir, duck, event, events
+from tests.support import (
+    as_if_huge,
+    assert_rows,
+    at,
+    data_dir,
+    duck,
+    event,
+    events,
+    shuffling_under,
+)
 
 KNOWN_CATEGORIES = """
 SELECT product_id, first(main_category ORDER BY n DESC, main_category) FILTER (n > 0)
@@ -247,6 +258,32 @@ def test_nearest_vectors_mostly_share_their_category(spark, sample):
     assert (categories[nearest] == categories).mean() >= 0.7
 
 
+def browsing(users, products):
+    chance = np.random.default_rng(0)
+    visits = [(user, chance.choice(products, 3, replace=False).tolist()) for user in range(users)]
+    return [event(user_id=user, product_id=product) for user, seen in visits for product in seen]
+
+
+def test_embedding_shuffles_no_vector_per_session(spark):
+    source = events(spark, *browsing(users=10_000, products=50))
+    with (
+        overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        shuffling_under(spark, 2 * 10_000 * DIMENSIONS * 8),
+    ):
+        assert embed_products(source).count() == 50
+
+
+def test_hot_sessions_give_the_same_vectors(spark):
+    crawl = [event(user_id=-1, product_id=product) for product in range(12)]
+    source = events(spark, *browsing(users=40, products=12), *crawl)
+    plain = sorted(embed_products(source, min_sessions=2).collect())
+    with as_if_huge(spark):
+        spread = sorted(embed_products(source, min_sessions=2).collect())
+    assert len(plain) == 12 and [row[:3] for row in spread] == [row[:3] for row in plain]
+    vectors = [np.array([row.embedding for row in rows]) for rows in (spread, plain)]
+    assert vectors[0] == pytest.approx(vectors[1], abs=1e-12)
+
+
 def test_scraping_and_free_loading_get_the_highest_anomaly_scores(spark):
     start = at("2024-01-15 12:00")
     shoppers = [
