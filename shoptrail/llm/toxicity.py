@@ -95,6 +95,12 @@ class Sentences(NamedTuple):
         """Per sentence, the sum of one value per vocabulary word."""
         return np.bincount(self.sentences, word_values[self.words], len(self.rows))
 
+    def highest(self, word_values: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+        """Per sentence, the highest value among its eligible vocabulary words; 0 without any."""
+        highest, uses = np.full(len(self.rows), -np.inf), eligible[self.words]
+        np.maximum.at(highest, self.sentences[uses], word_values[self.words[uses]])
+        return np.nan_to_num(highest, neginf=0)
+
     def words_of(self, chosen: np.ndarray) -> list[np.ndarray]:
         """The words of some sentences."""
         spans = zip(*np.searchsorted(self.sentences, [chosen, chosen + 1]))
@@ -108,10 +114,16 @@ class Sentences(NamedTuple):
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is the bias plus its kernel with a weighted sum of the landmarks."""
+    """A sentence's margin is the bias plus its kernel with a weighted sum of the landmarks.
+
+    Words that were not ``seen`` in training resemble insults by chance, and somewhere in a long
+    text that adds up. A sentence that needs several of them to reach ``THRESHOLD`` is therefore
+    scored with only the worst of them.
+    """
 
     direction: Blend
     bias: float
+    seen: frozenset[str] = field(default=frozenset(), repr=False)
     _remembered: dict[str, float] = field(default_factory=dict, repr=False)
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
@@ -123,8 +135,12 @@ class ToxicityModel:
         new = found.vocabulary[np.isnan(weights)]
         weights[np.isnan(weights)] = computed = self.direction.kernel(new)
         self._remembered.update(zip(new, computed.tolist()))
+        seen = np.fromiter((word in self.seen for word in found.vocabulary), bool)
+        totals = found.totals(weights), found.totals(weights * seen) + found.highest(weights, ~seen)
+        full, cautious = (sigmoid(_SLOPE * (total + self.bias)) for total in totals)
+        by_chance = (full >= THRESHOLD) & (cautious < THRESHOLD)
         scores = np.zeros(len(texts))
-        np.maximum.at(scores, found.rows, sigmoid(_SLOPE * (found.totals(weights) + self.bias)))
+        np.maximum.at(scores, found.rows, np.where(by_chance, cautious, full))
         return pa.array(scores)
 
 
@@ -226,9 +242,9 @@ def _fit(lessons: _Lessons, landmark_count: int, penalty: float) -> ToxicityMode
         toxic, clean = lessons.toxic(weights), lessons.clean(likeness)
         taught, labels = toxic + clean, np.repeat([True, False], [len(toxic), len(clean)])
         normal, bias = fit_support_vectors(_features(taught, landmarks, whitening), labels, penalty)
-        model = ToxicityModel(landmarks.blend(whitening @ normal), bias)
-        weights = likeness = model.direction.kernel(words)
-    return model
+        direction = landmarks.blend(whitening @ normal)
+        weights = likeness = direction.kernel(words)
+    return ToxicityModel(direction, bias, frozenset(words))
 
 
 def learn_toxicity(

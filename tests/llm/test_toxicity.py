@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from shoptrail.llm import queries
 from shoptrail.llm.solvers import fit_support_vectors
 from shoptrail.llm.subsequences import DECAY, LENGTH, Landmarks, Subsequences
-from shoptrail.llm.toxicity import THRESHOLD, drop_toxic, learn_toxicity, score_toxicity
+from shoptrail.llm.toxicity import (
+    THRESHOLD,
+    ToxicityModel,
+    drop_toxic,
+    learn_toxicity,
+    score_toxicity,
+)
 from tests.llm.corpus import cluttered, documents, plan_of, prose, sample, table
 from tests.support import assert_rows, data_dir
 
@@ -119,6 +125,20 @@ def test_disguised_insults_are_caught_and_their_harmless_parts_are_not(spark, mo
     assert max(scores(spark, model, ["A dim block, head and wit.", prose(999, 5_000)])) < THRESHOLD
 
 
+def test_faint_likenesses_of_unseen_words_do_not_add_up_to_an_insult(spark, model):
+    words = ["blocks", "income", "incomplete", "forehead", "warhead", "dimmest", "outwit"]
+    *alone, together = scores(spark, model, [*words, " ".join(words)])
+    assert max(alone) < THRESHOLD
+    assert together == pytest.approx(max(alone))
+
+
+def test_seen_words_add_up_with_the_worst_unseen_one(spark):
+    direction = Landmarks(["shut", "your", "trap", "beak"]).blend(np.array([0.5, 0.5, 0.45, 0.4]))
+    model = ToxicityModel(direction, bias=-1.0, seen=frozenset({"shut", "your"}))
+    found = scores(spark, model, ["shut your", "shut trap", "shut your beak trap", "beak trap"])
+    assert found == pytest.approx([0.5, 0.463, 0.928, 0.161], abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     long, unbroken = prose(1_000, 150_000), "x" * 200_000 + " x" * 200_000
     texts = [None, "", "1 2 3 !", long, unbroken, long + " dimwit", "dimwit", "dimwit"]
