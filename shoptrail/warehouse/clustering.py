backfill_then_daily: search unchanged days for repeats only once

Symptom: Every rebuild of ml_data read the whole core table three times, although a daily load changes at most one day of it.
Evidence: With 2.5 million history events the query read 79,439,557 rows and shuffled 430 MB in 160 stages; two scans of each of its six rebuilds only found the same 1,432 repeats again.
Fix: A Warehouse object keeps the repeated rows in scratch space and searches only days whose files changed; ml_data is still rewritten in full, and a process that runs a single load gains nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2071 -> 1713 s, shuffle 4.40 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9895 -> 6338 s, shuffle 26.44 -> 17.75 GB, spill 0.00 -> 0.00 GB, read 81.96 -> 49.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2026 -> 1583 s, shuffle 4.45 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 8.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,14 +1,16 @@
 """Keeps events together by day, so that tables can be written from them without a shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import OwnFolder
 from shoptrail.functions.text import quoted
-from shoptrail.session import materialize, overriding
-from shoptrail.warehouse.table import cluster_by_day
+from shoptrail.functions.times import day_of
+from shoptrail.session import materialize, overriding, scratch_path
+from shoptrail.warehouse.table import Day, Table, cluster_by_day
 
 # What one task compares and sorts in memory: so many events, or so many bytes of Parquet.
 ROWS_PER_TASK = 500_000
@@ -42,22 +44,79 @@ def distinct_by_time(events: DataFrame) -> DataFrame:
     return events.repartitionByRange(*keys).distinct()
 
 
-def distinct_in_place(events: DataFrame) -> DataFrame:
+def _digest(events: DataFrame) -> Column:
+    return F.xxhash64(*map(quoted, events.columns))
+
+
+def _among(day: Column, days: Collection[Day]) -> Column:
+    return F.when(day.isNull(), None in days).otherwise(day.isin(sorted(filter(None, days))))
+
+
+class RepeatSearch:
+    """Finds a table's repeated rows, and keeps them in scratch space for the next search.
+
+    Equal rows share their day, and a write never reuses a file's name. So only the days whose files
+    differ from those at the last search are read again.
+    """
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._searched: dict[Day, set[str]] = {}
+        self._found: DataFrame | None = None
+        self._folder: OwnFolder | None = None
+        self._outdated: set[Day] = set()
+
+    def find(self, events: DataFrame) -> DataFrame | None:
+        """Once each, the rows that share their hash; None if there are too many to broadcast.
+
+        ``events`` is a scan of the whole table, filtered in the same way at every call.
+        """
+        files, searched = self._table.files_behind(events), self._searched
+        changed = {day for day in {*files, *searched} if files.get(day) != searched.get(day)}
+        self._searched = {day: files[day] for day in files.keys() - changed}
+        self._outdated |= changed
+        found = events.limit(0) if self._found is None else self._found
+        found = found.where(~_among(day_of(), self._outdated))
+        if not changed:
+            return found
+        digest = _digest(events)
+        fresh = events.where(_among(F.col(self._table.day_column), changed))
+        counts = fresh.groupBy(digest.alias("_digest")).count()
+        repeated = materialize(counts.where("count > 1").select("_digest"))
+        if not repeated.isEmpty():
+            if not can_broadcast(repeated.union(found.select(digest))):
+                return None
+            shared = fresh.join(F.broadcast(repeated), digest == F.col("_digest"), "left_semi")
+            found = self._keep(found.union(shared.distinct()))
+        self._searched = files
+        return found
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        spark, previous = self._table.spark, self._folder
+        folder = OwnFolder(spark, scratch_path(spark, "repeats"))
+        self._found = materialize(cluster_by_day(rows), folder.path)
+        self._folder, self._outdated = folder, set()
+        if previous:
+            previous.remove()
+        return self._found
+
+
+def distinct_in_place(events: DataFrame, search: RepeatSearch) -> DataFrame:
     """Like ``distinct_by_time``, for stored events that are already clustered by day.
 
     A row whose hash occurs once has no copy and stays in its task. Only the others are shuffled
     and compared in full. If there are too many of them to broadcast their hashes, all rows are.
     """
-    digest = F.xxhash64(*map(quoted, events.columns))
-    counts = events.groupBy(digest.alias("_digest")).count()
-    repeated = materialize(counts.where("count > 1").select("_digest"))
-    if not can_broadcast(repeated):
+    shared = search.find(events)
+    if shared is None:
         return distinct_by_time(events)
-    single, shared = (
-        events.join(F.broadcast(repeated), digest == F.col("_digest"), how)
-        for how in ("left_anti", "left_semi")
-    )
+    keys = shared.select(_digest(shared).alias("_digest"), day_of().alias("_day"))
+    # Days are searched at different times, so a hash stands only for the rows of its own day.
+    undated = day_of().isNull() & F.isnull("_day")
+    same_day = undated | (F.datediff(day_of(), "_day") == 0)
+    listed = (_digest(events) == F.col("_digest")) & same_day
+    single = events.join(F.broadcast(keys), listed, "left_anti")
     # Adding zero turns -0.0 into 0.0, as comparing whole rows does.
     floats = [name for name, kind in events.dtypes if kind in ("float", "double")]
     unsigned = {name: F.col(quoted(name)) + F.lit(0).cast("float") for name in floats}
-    return single.withColumns(unsigned).union(cluster_by_day(shared.distinct()))
+    return single.withColumns(unsigned).union(shared)

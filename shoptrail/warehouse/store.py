@@ -13,7 +13,12 @@ from shoptrail.files import Location
 from shoptrail.functions.text import quoted
 from shoptrail.schemas import CORE, EVENTS, FREE_PRODUCTS, REVENUE, SchemaMismatch, subset
 from shoptrail.session import concurrently, scratch_scope
-from shoptrail.warehouse.clustering import can_broadcast, distinct_in_place, sortable_scans
+from shoptrail.warehouse.clustering import (
+    RepeatSearch,
+    can_broadcast,
+    distinct_in_place,
+    sortable_scans,
+)
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.staging import HISTORY_PREFIX, Staging
@@ -51,6 +56,7 @@ class Warehouse:
         self.tables = {name: self._open(name) for name in SCHEMAS}
         self.core = self.tables["core_data"]
         self.ml = self.tables["ml_data"]
+        self._repeats = RepeatSearch(self.core)
         self.erased_users = Table(spark, f"{self.root}/erased_users", subset(EVENTS, "user_id"))
         self.staging = Staging(spark, staging_root or f"{self.root}/staging")
         self.quarantine = Quarantine(spark, f"{self.root}/rejected_lines")
@@ -145,11 +151,13 @@ class Warehouse:
         """Replace the ML table by what all of the published core table gives.
 
         The old table stays readable until the new one is completely written. It is then overwritten
-        day by day, or with ``retire_old`` set aside whole, whatever its columns.
+        day by day, or with ``retire_old`` set aside whole, whatever its columns. Every day is read
+        and written, but one that this object has searched for repeats before is not searched again
+        unless it has changed.
         """
         self.core.check()
         with scratch_scope(self.spark), sortable_scans(self.spark):
-            rows = ml_rows(self.core.read(), distinct_in_place)
+            rows = ml_rows(self.core.read(), partial(distinct_in_place, search=self._repeats))
             if retire_old or not self.ml.exists():
                 self.replace_tables({"ml_data": rows}, clustered=True)
             else:

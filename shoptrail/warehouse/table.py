@@ -139,6 +139,14 @@ class Table:
         sums = files.groupBy(self.day_column).agg(F.count("*"), F.sum("count"), F.bit_xor("file"))
         return {day: DayFiles(*figures) for day, *figures in sums.collect()}
 
+    def files_behind(self, scan: DataFrame) -> dict[Day, set[str]]:
+        """Per day, the names of the files that a scan of this table has listed. None is opened."""
+        files = {}
+        for path in scan.inputFiles():
+            partition, _, name = path[path.rindex(f"{self.day_column}=") :].partition("/")
+            files.setdefault(_parse_day(partition), set()).add(name)
+        return files
+
     def check(self, days: Collection[Day] | None = None) -> None:
         """Raise ``SchemaMismatch`` if the table has another layout, or a file has other columns.
 

@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators.rows import literal_rows
 from shoptrail.schemas import EVENTS
@@ -65,6 +66,11 @@ def events(spark: SparkSession, *rows: tuple) -> DataFrame:
     return literal_rows(spark, EVENTS, rows)
 
 
+def for_many_users(rows: DataFrame, users: int) -> DataFrame:
+    """Each row once for each of so many users."""
+    return rows.withColumn("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(users))))
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The data files under a folder. Their names change whenever they are written again."""
     return set(Path(folder).rglob("part-*"))
@@ -80,6 +86,11 @@ def rows_shuffled(spark: SparkSession) -> int:
     return _task_total(spark, "shuffleRecordsWritten")
 
 
+def rows_read(spark: SparkSession) -> int:
+    """How many rows the tasks of a local session have read from storage so far."""
+    return _task_total(spark, "recordsRead")
+
+
 @contextmanager
 def shuffling_under(spark: SparkSession, limit: float) -> Iterator[None]:
     """Assert that a block writes fewer bytes than this to shuffles."""

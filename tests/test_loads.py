@@ -31,6 +31,8 @@ from tests.support import (
     data_files,
     event,
     events,
+    for_many_users,
+    rows_read,
     shuffling_under,
     stopping_at,
 )
@@ -302,6 +304,46 @@ def test_the_ml_table_loses_copies_but_no_rows_that_hash_alike(spark, warehouse,
     assert sorted(map(repr, warehouse.ml.read().collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_a_later_daily_load_reads_the_history_once_and_still_rewrites_it(spark, warehouse):
+    history = for_many_users(events(spark, event("2024-01-10")), 5_000)
+    warehouse.core.replace(core_rows(history.union(events(spark, event("2024-01-10")))))
+    warehouse.rebuild_ml_data()
+    old_files, before = data_files(warehouse.ml.path), rows_read(spark)
+    run_daily_load(events(spark, *YESTERDAY), warehouse, RUN_DATE)
+    assert 5_000 < rows_read(spark) - before < 5_500
+    assert not old_files & data_files(warehouse.ml.path)
+    assert_rows(warehouse.ml.read(), ml_rows(warehouse.core.read()))
+
+
+@pytest.mark.parametrize("broadcast_keys", [3, 100], ids=["many repeats", "few repeats"])
+def test_ml_rebuilds_follow_repeats_that_come_and_go(spark, warehouse, broadcast_keys):
+    def rebuild_after(write, rows, *days):
+        write(core_rows(events(spark, *rows)), *days)
+        with patch("shoptrail.warehouse.clustering.MAX_BROADCAST_KEYS", broadcast_keys):
+            warehouse.rebuild_ml_data()
+        assert_rows(warehouse.ml.read(), ml_rows(core.read()))
+
+    core = Warehouse(spark, warehouse.root).core
+    odd = [event(None), event(price=math.nan, brand=None), event("2024-01-10", user_id=None)]
+    rebuild_after(core.replace, [])
+    rebuild_after(core.append, [*odd, event(category_code="nan")] * 2 + [event("2024-01-11")])
+    rebuild_after(core.append, [event("2024-01-11")])
+    rebuild_after(core.replace_days, [event(None, user_id=2)], [date(2024, 1, 10)])
+    rebuild_after(core.append, [event(None, user_id=2)])
+
+
+def test_a_new_row_that_hashes_like_an_old_repeat_reaches_the_ml_table(spark, warehouse):
+    # Hashes skip nulls, so the first row's time counts like the second one's product.
+    old = event("1970-01-01 00:00:01", event_type=None, product_id=None)
+    new = event(None, event_type=None, product_id=1_000_000)
+    both = core_rows(events(spark, old, new))
+    assert both.select(F.xxhash64("*")).distinct().count() == 1
+    for rows in ([old, old], [new]):
+        warehouse.core.append(core_rows(events(spark, *rows)))
+        warehouse.rebuild_ml_data()
+    assert_rows(warehouse.ml.read(), both)
+
+
 def test_a_staged_backfill_shuffles_its_events_once(spark, warehouse):
     source = events(spark, *bulky_events(), *bulky_events()[:3])
     with shuffling_under(spark, 1.5 * BULK_BYTES):
