staged_backfill: keep the tables that a stopped publish built

Symptom: After a failed publish, the restart read all staged data again and rebuilt four tables that were already complete beside the old ones.
Evidence: With 2.5 million history events the query read 54,466,132 rows and wrote 381 MB; the second build took 5,507,012 of those rows and 17 s of task CPU.
Fix: A finished table gets a marker for its input files, columns and size, and a restart switches it in as it is; restaged data, newly erased users or a changed table still cause a rebuild.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1317 -> 1059 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 6.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6254 -> 5030 s, shuffle 12.57 -> 12.57 GB, spill 21.22 -> 10.98 GB, read 44.93 -> 38.04 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1309 -> 1039 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 6.33 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -94,16 +94,23 @@ class Warehouse:
         return cluster_by_day(rows.join(erased, "user_id", "left_anti"))
 
     def replace_tables(
-        self, contents: dict[str, DataFrame], clustered: bool = False, progress: Progress = log_step
+        self,
+        contents: dict[str, DataFrame],
+        clustered: bool = False,
+        progress: Progress = log_step,
+        resume: bool = False,
     ) -> None:
         """Build new versions of some tables beside them, and switch over once all are written.
 
         Wherever this fails, each table is complete, old or new. The old ones are kept as retired.
+        With ``resume``, a version that a stopped call built from the same files is used as it is.
         """
 
         def build(name: str, rows: DataFrame) -> None:
             self.tables[name].complete_revision()
-            self.tables[name].successor().replace(rows, clustered)
+            successor = self.tables[name].successor()
+            write = successor.replace_once if resume else successor.replace
+            write(rows, clustered)
             progress(f"built {name}")
 
         fitted = {name: self.tables[name].fitted(rows) for name, rows in contents.items()}
@@ -119,7 +126,8 @@ class Warehouse:
 
         Tables without a staged version stay as they are, and so does the staged data. A version
         that is only half staged fails the call before any table changes. Versions whose files are
-        ``clustered`` by day are not shuffled.
+        ``clustered`` by day are not shuffled. A table that a stopped call built but did not switch
+        in is built again only if its staged version, its columns or the erased users have changed.
         """
         staging = staging or self.staging
         staged = {name: staging.read(HISTORY_PREFIX + name) for name in FROM_EVENTS}
@@ -127,7 +135,7 @@ class Warehouse:
         for name in skipped:
             log.warning("%s is not staged; the published table stays", HISTORY_PREFIX + name)
             del staged[name]
-        self.replace_tables(staged, clustered, progress)
+        self.replace_tables(staged, clustered, progress, resume=True)
         return skipped
 
     def merge_batch(self, name: str, batch: DataFrame | None) -> None:

@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -29,6 +30,7 @@ LOAD_COLUMN = "load_id"
 RETIRED = "retired-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPROVED = "_APPROVED"
+_BUILT = "_BUILT-"
 _DRAFT_NOTE = "_DRAFTED"
 
 # A merge of at most this many rows into at least this many bytes broadcasts the rows' hashes.
@@ -177,6 +179,22 @@ class Table:
         writer.option("partitionOverwriteMode", "static").parquet(self.folder.path, "overwrite")
         self._checked.add(self.path)
 
+    def replace_once(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Like ``replace``, but keep what a finished call wrote from the same files, if intact.
+
+        The rows must follow from their input files alone. A write never reuses a file's name, so
+        the names tell whether the input has changed.
+        """
+        files = sorted(rows.inputFiles())
+
+        def marker() -> Location:
+            facts = json.dumps([files, self.schema.simpleString(), self.size()])
+            return self.folder / (_BUILT + sha256(facts.encode()).hexdigest())
+
+        if not marker().exists():
+            self.replace(rows, clustered)
+            marker().create()
+
     def replace_days(
         self, rows: DataFrame, days: Collection[Day] = (), clustered: bool = False
     ) -> None:
@@ -273,7 +291,8 @@ class Table:
         folder, successor = self.folder, self._beside("next")
         retired = self.sibling(RETIRED + uuid.uuid4().hex)
         if folder.exists():
-            (successor / _APPROVED).create()
+            if not (successor / _APPROVED).exists():
+                (successor / _APPROVED).create()
             folder.rename(retired.folder)
         successor.rename(folder)
         self._checked.add(self.path)

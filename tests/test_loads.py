@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.datasets.transforms import core_rows, ml_rows
-from shoptrail.functions.times import moment
+from shoptrail.files import Location
+from shoptrail.functions.times import DAY, moment
 from shoptrail.plans.arrivals import ArrivalLoad
 from shoptrail.plans.backfill import run_backfill, run_staged_backfill
 from shoptrail.plans.corrections import load_missed_days, reload_days, restate_days
@@ -17,8 +18,10 @@ from shoptrail.plans.daily import run_daily_load
 from shoptrail.plans.product_dimension import ProductDimension
 from shoptrail.plans.revenue_summary import RevenueSummary
 from shoptrail.plans.weekly_extract import WeeklyExtract
+from shoptrail.sandbox import stop_after
 from shoptrail.schemas import SchemaMismatch
 from shoptrail.session import scratch_path
+from shoptrail.warehouse.erasure import erase_users
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.staging import IncompleteDataset
 from shoptrail.warehouse.store import Warehouse
@@ -284,6 +287,49 @@ def test_a_staged_backfill_resumes_without_the_source_and_then_starts_afresh(spa
     assert len(warehouse.staging.expired_folders()) == len(left_by_the_stop) == 1
 
 
+def test_a_staged_backfill_publishes_the_tables_that_a_stopped_run_built(spark, warehouse):
+    odd = [event(None), event("2024-01-11", price=math.nan, user_id=None, brand=" ")]
+    source = events(spark, *EARLIER * 2, *odd * 2)
+    with stop_after("built core_data") as stop:
+        run_staged_backfill(source, warehouse.staging, warehouse, RUN_DATE, progress=stop)
+    built = {file.name for file in data_files(warehouse.root) if ".next" in str(file)}
+    assert counts(warehouse) == [0, 0, 0, 0, 0]
+
+    run_staged_backfill(source, warehouse.staging, Warehouse(spark, warehouse.root), RUN_DATE)
+    published = [file for table in warehouse.tables.values() for file in data_files(table.path)]
+    assert built and built < {file.name for file in published}
+    assert counts(warehouse) == [4, 4, 2, 2, 4]
+
+
+@pytest.mark.parametrize("change", ["restaged", "erased", "overwritten", "emptied"])
+def test_a_built_table_that_is_out_of_date_is_built_again(spark, warehouse, change):
+    both = core_rows(events(spark, event(user_id=1), event(user_id=2)))
+    one = both.where("user_id = 1")
+    warehouse.staging.replace("h_core_data", both if change in ("restaged", "erased") else one)
+    with stop_after("built core_data") as stop:
+        warehouse.publish_staged_history(progress=stop)
+    changes = {
+        "restaged": lambda: warehouse.staging.replace("h_core_data", one),
+        "erased": lambda: erase_users(warehouse, both.where("user_id = 2")),
+        "overwritten": lambda: warehouse.core.successor().replace(both),
+        "emptied": lambda: warehouse.core.successor().replace_days(one.limit(0), [RUN_DATE - DAY]),
+    }
+    changes[change]()
+    warehouse.publish_staged_history()
+    assert_rows(warehouse.core.read(), one)
+
+
+def test_a_publish_resumes_after_a_stop_just_before_the_switch(spark, warehouse):
+    warehouse.core.replace(core_rows(events(spark, event())))
+    staged = warehouse.staging.replace("h_core_data", core_rows(events(spark, *EARLIER)))
+    with stop_after("built core_data") as stop:
+        warehouse.publish_staged_history(progress=stop)
+    with stopping_at(Location, "rename", call=2):
+        warehouse.core.switch_to_successor()
+    warehouse.publish_staged_history()
+    assert_rows(warehouse.core.read(), staged)
+
+
 def test_a_daily_load_rebuilds_the_ml_table_without_shuffling_the_history(spark, warehouse):
     warehouse.core.replace(core_rows(events(spark, *bulky_events())))
     with shuffling_under(spark, BULK_BYTES / 4):
