@@ -2,13 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.datasets.extract import timed_rows
 from shoptrail.datasets.transforms import FROM_EVENTS
 from shoptrail.files import Location
+from shoptrail.functions.categories import LEVELS, category_levels
+from shoptrail.functions.faults import has_missing_value
+from shoptrail.functions.prices import is_free
 from shoptrail.operators.rows import literal_rows
 from shoptrail.schemas import EVENTS, FILE_LINES, conform
 from shoptrail.session import concurrently, temporary_folder
@@ -21,12 +24,37 @@ from shoptrail.streaming.job import (
     unknown_to_state,
 )
 from shoptrail.warehouse.quarantine import Quarantine
-from shoptrail.warehouse.store import SCHEMAS, Warehouse, stacked
+from shoptrail.warehouse.store import SCHEMAS, Warehouse
 from shoptrail.warehouse.table import Table
 
 _FILE_EVENTS = StructType([FILE_LINES["object_name"], *EVENTS])
 
 
+def _kept_by(table: str, column: str) -> Column:
+    """As much of an event's column as a table keeps: all, some category levels, or nothing."""
+    stored = SCHEMAS[table].names
+    if column in stored:
+        return F.col(column)
+    levels = [level for level in LEVELS if level in stored]
+    return F.concat_ws(".", *levels) if column == "category_code" and levels else F.lit(None)
+
+
+def _routed(events: DataFrame) -> DataFrame:
+    """A copy of each event for every table that takes it, which ``dataset`` names, in one scan.
+
+    A copy holds only what its table keeps, so copies are equal exactly if they give the same row.
+    """
+    takes = {"free_product_data": is_free(), "error_values": has_missing_value(EVENTS)}
+    tables = F.array(*[F.when(takes.get(table, F.lit(True)), table) for table in FROM_EVENTS])
+    copies = events.withColumns(category_levels()).withColumn("dataset", F.explode(tables))
+
+    def kept(column: str) -> Column:
+        cases = [F.when(copies.dataset == table, _kept_by(table, column)) for table in FROM_EVENTS]
+        return F.coalesce(*cases).alias(column)
+
+    return copies.where("dataset IS NOT NULL").select("dataset", *map(kept, EVENTS.names))
+
+
 class WarehouseLoad(StreamJob):
     """Routes arriving events into the warehouse's four event tables, each row once."""
 
@@ -37,12 +65,11 @@ class WarehouseLoad(StreamJob):
         self.warehouse = warehouse
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = timed_rows(conform(stream, EVENTS))
-        return first_deliveries(stacked({name: rows(events) for name, rows in FROM_EVENTS.items()}))
+        return first_deliveries(_routed(timed_rows(conform(stream, EVENTS))))
 
     def load(self, batch: DataFrame, load_id: str) -> None:
         def merge(name: str) -> None:
-            rows = batch.where(F.col("dataset") == name).select(*SCHEMAS[name].names)
+            rows = FROM_EVENTS[name](batch.where(F.col("dataset") == name).drop("dataset"))
             self.warehouse.tables[name].merge(rows, days, load_id, unknown_to_state(load_id))
 
         if days := self.warehouse.core.days_in(batch):

@@ -1,10 +1,13 @@
 """Streams give the same result however their batches fall and wherever they are stopped."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.datasets.extract import timed_rows
+from shoptrail.datasets.transforms import FROM_EVENTS
 from shoptrail.definitions import sql_definitions
 from shoptrail.sandbox import restored_csv
 from shoptrail.schemas import EVENTS
@@ -99,6 +102,33 @@ def test_a_stop_inside_a_batch_counts_no_event_twice(deliver, stop):
     assert_rows(deliver(HourlyRevenue, sale), [(at("2024-03-10 02:00"), "kitchen", 1, 1, 10.0)])
 
 
+def warehouse_load(spark, path):
+    return WarehouseLoad(Warehouse(spark, path), path)
+
+
+def test_the_warehouse_load_reads_each_event_once(spark, tmp_path):
+    rows = events(spark, event(), event(price=0.0), event(brand=None))
+    stream = replay(rows, str(tmp_path / "landing"), batches=1)
+    query = warehouse_load(spark, str(tmp_path / "job")).start(stream)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+    assert len(query.lastProgress.stateOperators) == 1
+
+
+def test_events_that_differ_only_in_what_a_table_drops_give_it_one_row(spark, deliver, tmp_path):
+    codes = [None, "unknown.unknown.unknown", " ", "unknown.unknown", "a.b.c.d", "a.b.c.e"]
+    codes += ["a.b", "a.b.", "a.", "a..c", "a", ".", "..", " . "]
+    rows = [event(category_code=code) for code in codes]
+    rows += [event(price=price) for price in (-0.0, 0.0, math.nan, math.nan, None)]
+    rows += [event(price=0.0, **{name: None}) for name in EVENTS.names if name != "price"]
+    for batch in (rows[::2] * 2, rows):
+        deliver(warehouse_load, *batch)
+    tables = Warehouse(spark, str(tmp_path / "job")).tables
+    for name, derive in FROM_EVENTS.items():
+        expected = derive(timed_rows(events(spark, *rows))).distinct().collect()
+        assert sorted(map(repr, tables[name].read().collect())) == sorted(map(repr, expected))
+
+
 def test_a_file_written_long_ago_is_still_taken_when_it_lands(spark, deliver, tmp_path):
     deliver(Deduplication, event(user_id=1))
     events(spark, event(user_id=2)).write.parquet(str(tmp_path / "delayed"))
