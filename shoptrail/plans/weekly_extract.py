staged_backfill: size extract steps from the planned row counts

Symptom: Each step of the weekly extract scanned the source just to count rows that its stored plan had already counted.
Evidence: With 2.5 million history events the two steps' counts read 5,007,266 of the query's 48,962,724 rows, in 2 of its 31 scans.
Fix: A step takes its number of tasks from the planned counts of its weeks; rows that reach those weeks after planning are still extracted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1317 -> 1059 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 6.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6254 -> 5030 s, shuffle 12.57 -> 12.57 GB, spill 21.22 -> 10.98 GB, read 44.93 -> 38.04 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1309 -> 1039 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 6.33 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
@@ -56,12 +57,13 @@ class WeeklyExtract:
     def write(self, weeks: list[tuple[date, int]]) -> None:
         """Stage the distinct events of some weeks, in place of anything left in their folders."""
         days = [day for monday, _ in weeks for day in days_between(monday, monday + 6 * DAY)]
+        distinct = partial(distinct_by_time, row_count=sum(rows for _, rows in weeks))
         with scratch_scope(self._source.spark):
             rows = self._source.read_on(days)
             if isinstance(self._source, EventDatabase):
-                # Counting and sampling the rows would fetch them again.
+                # Sampling the rows would fetch them again.
                 rows = materialize(rows)
-            events = distinct_events(rows, distinct_by_time)
+            events = distinct_events(rows, distinct)
             self.staged.replace_days(events.withColumn("week_start", week_of()), clustered=True)
 
     def finish(self, weeks: list[tuple[date, int]]) -> None:

@@ -33,12 +33,14 @@ def can_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
-def distinct_by_time(events: DataFrame) -> DataFrame:
+def distinct_by_time(events: DataFrame, row_count: int | None = None) -> DataFrame:
     """Each row once, clustered by day. Equal rows share their time, so one shuffle does both.
 
-    The rows are counted and sampled first. A crowded instant is divided by user and product.
+    The rows are sampled first, and counted unless ``row_count`` is given; it only sets the number
+    of tasks. A crowded instant is divided by user and product.
     """
-    keys, tasks = ["event_time", "user_id", "product_id"], events.count() // ROWS_PER_TASK + 1
+    row_count = events.count() if row_count is None else row_count
+    keys, tasks = ["event_time", "user_id", "product_id"], row_count // ROWS_PER_TASK + 1
     if tasks > events.sparkSession.sparkContext.defaultParallelism:
         return events.repartitionByRange(tasks, *keys).distinct()
     return events.repartitionByRange(*keys).distinct()

@@ -20,7 +20,7 @@ from shoptrail.plans.revenue_summary import RevenueSummary
 from shoptrail.plans.weekly_extract import WeeklyExtract
 from shoptrail.sandbox import stop_after
 from shoptrail.schemas import SchemaMismatch
-from shoptrail.session import scratch_path
+from shoptrail.session import materialize, scratch_path
 from shoptrail.warehouse.erasure import erase_users
 from shoptrail.warehouse.ledger import Ledger
 from shoptrail.warehouse.staging import IncompleteDataset
@@ -172,6 +172,23 @@ def test_a_weekly_extract_resumes_without_redoing_finished_weeks(spark, tmp_path
         WeeklyExtract(source, str(tmp_path), date(2024, 2, 1))
 
 
+def test_a_weekly_extract_does_not_count_its_planned_rows_again(spark, tmp_path):
+    source = materialize(for_many_users(events(spark, event("2024-01-10")), 1_000))
+    extract = WeeklyExtract(source, str(tmp_path), RUN_DATE)
+    weeks, before = extract.pending(), rows_read(spark)
+    extract.finish(weeks)
+    assert rows_read(spark) - before < 2_500
+    assert_rows(extract.staged.read().drop("week_start"), source)
+
+
+def test_a_weekly_extract_takes_rows_that_came_after_it_was_planned(spark, tmp_path):
+    early, late = event("2024-01-10"), event("2024-01-11", user_id=None, price=math.nan)
+    WeeklyExtract(events(spark, early), str(tmp_path), RUN_DATE).pending()
+    resumed = WeeklyExtract(events(spark, early, late, late, event(None)), str(tmp_path), RUN_DATE)
+    resumed.run()
+    assert_rows(resumed.staged.read().drop("week_start"), [early, late])
+
+
 def test_catch_up_loads_absent_and_emptied_days_once(spark, warehouse):
     held = [event("2024-01-12 01:00"), event("2024-01-13 01:00")]
     offered = [event(f"2024-01-{day} 02:00") for day in (12, 13, 14)]
