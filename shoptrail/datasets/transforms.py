@@ -24,10 +24,10 @@ def revenue_rows(core: DataFrame) -> DataFrame:
     return core.select(*REVENUE.names)
 
 
-def free_product_rows(events: DataFrame) -> DataFrame:
+def free_product_rows(events: DataFrame, distinct: Distinct = any_distinct) -> DataFrame:
     """Product, brand and price of each distinct event at a price of zero."""
     require_columns(events, FREE_PRODUCTS.names)
-    return events.where(is_free()).distinct().select(*FREE_PRODUCTS.names)
+    return distinct(events.where(is_free())).select(*FREE_PRODUCTS.names)
 
 
 def ml_rows(core: DataFrame, distinct: Distinct = any_distinct) -> DataFrame:

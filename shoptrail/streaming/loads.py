@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.datasets.extract import timed_rows
-from shoptrail.datasets.transforms import FROM_EVENTS
+from shoptrail.datasets.transforms import FROM_EVENTS, free_product_rows
 from shoptrail.files import Location
 from shoptrail.functions.categories import LEVELS, category_levels
 from shoptrail.functions.faults import has_missing_value
@@ -28,6 +28,10 @@ from shoptrail.warehouse.store import SCHEMAS, Warehouse
 from shoptrail.warehouse.table import Table
 
 _FILE_EVENTS = StructType([FILE_LINES["object_name"], *EVENTS])
+# The stream's state has already dropped a batch's repeats.
+_FROM_BATCH = FROM_EVENTS | {
+    "free_product_data": partial(free_product_rows, distinct=lambda rows: rows)
+}
 
 
 def _kept_by(table: str, column: str) -> Column:
@@ -69,7 +73,7 @@ class WarehouseLoad(StreamJob):
 
     def load(self, batch: DataFrame, load_id: str) -> None:
         def merge(name: str) -> None:
-            rows = FROM_EVENTS[name](batch.where(F.col("dataset") == name).drop("dataset"))
+            rows = _FROM_BATCH[name](batch.where(F.col("dataset") == name).drop("dataset"))
             self.warehouse.tables[name].merge(rows, days, load_id, unknown_to_state(load_id))
 
         if days := self.warehouse.core.days_in(batch):

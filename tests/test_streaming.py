@@ -2,6 +2,7 @@
 
 import math
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,15 @@ def test_the_warehouse_load_reads_each_event_once(spark, tmp_path):
     assert len(query.lastProgress.stateOperators) == 1
 
 
+def test_a_batch_reaches_its_merges_without_another_deduplication(spark, tmp_path):
+    job = warehouse_load(spark, str(tmp_path / "job"))
+    batch = events(spark, event(price=0.0)).withColumn("dataset", F.lit("free_product_data"))
+    with patch.object(Table, "merge") as merge:
+        job.load(batch, "stream-0")
+    plans = [call.args[0]._jdf.queryExecution().toString() for call in merge.call_args_list]
+    assert len(plans) == 4 and not any("Aggregate" in plan for plan in plans)
+
+
 def test_events_that_differ_only_in_what_a_table_drops_give_it_one_row(spark, deliver, tmp_path):
     codes = [None, "unknown.unknown.unknown", " ", "unknown.unknown", "a.b.c.d", "a.b.c.e"]
     codes += ["a.b", "a.b.", "a.", "a..c", "a", ".", "..", " . "]
